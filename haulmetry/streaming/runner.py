@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from haulmetry.session import default_settings
 from haulmetry.sources.files import SharedPath
@@ -62,10 +63,19 @@ class StreamRunner:
         """Make ``run`` return; to be called from another thread or a signal handler."""
         self._stopping.set()
 
-    def state(self, name: str) -> DataFrame | None:
-        """The ``key`` and ``value`` rows that an aggregating output still holds; ``None`` before its first batch."""
+    def open_groups(self, name: str, columns: Sequence[str]) -> DataFrame | None:
+        """The groups that an aggregating output still holds; ``None`` before its first batch.
+
+        Rows have the struct ``key`` and the stored values, which Spark keeps in the order in which the
+        output uses its aggregates but under no usable names. ``columns`` names them.
+        """
         folder = self.checkpoint / f"queries/{name}"
-        return self.spark.read.format("statestore").load(str(folder)) if (folder / "commits").names() else None
+        if not (folder / "commits").names():
+            return None
+        state = self.spark.read.format("statestore").load(str(folder))
+        stored = zip(columns, state.schema["value"].dataType, strict=True)
+        named = StructType([StructField(column, field.dataType) for column, field in stored])
+        return state.withColumn("value", state["value"].cast(named)).select("key", "value.*")
 
     def _supervise(self, outputs: Sequence[Output]) -> None:
         queries: dict[str, StreamingQuery] = {}

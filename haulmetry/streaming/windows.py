@@ -36,10 +36,8 @@ def average_windows(messages: DataFrame, folder: str, runner: StreamRunner, leng
 def read_window_averages(folder: str, runner: StreamRunner) -> DataFrame:
     """The windows written by ``average_windows`` and those still open."""
     written = PARQUET.read(runner.spark, f"{folder}/averages", WINDOW_AVERAGES)
-    state = runner.state("averages")
-    if state is None:
-        return written
-    return written.union(_as_averages(state.select("key.*", "value.*").toDF("truck_id", "window", *measure_totals())))
+    windows = runner.open_groups("averages", list(measure_totals()))
+    return written if windows is None else written.union(_as_averages(windows.select("key.*", "*")))
 
 
 def summarise_live_trips(messages: DataFrame, folder: str, runner: StreamRunner, pause: int = TRIP_PAUSE_SECONDS) -> None:
@@ -53,10 +51,8 @@ def summarise_live_trips(messages: DataFrame, folder: str, runner: StreamRunner,
 def read_live_trips(folder: str, runner: StreamRunner) -> DataFrame:
     """The trips written by ``summarise_live_trips`` and those still under way."""
     written = PARQUET.read(runner.spark, f"{folder}/trips", TRIPS)
-    state = runner.state("trips")
-    if state is None:
-        return written
-    return written.union(_as_trips(state.select("value.*").toDF("truck_id", "session_window", *_trip_totals())))
+    sessions = runner.open_groups("trips", ["truck_id", "session_window", *_trip_totals()])
+    return written if sessions is None else written.union(_as_trips(sessions))
 
 
 def alert_on_silence(messages: DataFrame, folder: str, runner: StreamRunner, silence: int = DAY) -> None:
@@ -77,10 +73,9 @@ def alert_on_silence(messages: DataFrame, folder: str, runner: StreamRunner, sil
 def read_silence_alerts(folder: str, runner: StreamRunner) -> DataFrame:
     """The alerts written by ``alert_on_silence``, and those that are due but still within the arrival slack."""
     written = PARQUET.read(runner.spark, f"{folder}/silences", SILENCES)
-    state = runner.state("silences")
-    if state is None:
+    sessions = runner.open_groups("silences", ["truck_id", "session_window", "last_seen", "keyed"])
+    if sessions is None:
         return written
-    sessions = state.select("value.*").toDF("truck_id", "session_window", "last_seen", "keyed")
     now = sessions.agg(F.max("last_seen")).scalar()
     return written.union(_as_alerts(sessions.where(F.col("session_window.end") < now)))
 
