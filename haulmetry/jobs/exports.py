@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from haulmetry.functions.times import day_label, parse_clock
 from haulmetry.operators.ranks import greatest_id
+from haulmetry.schemas import SCALED_READINGS
 from haulmetry.sources.formats import BOUNDED_PARQUET, CSV, EXPORT_ROWS_PER_FILE
 from haulmetry.sources.tables import Batch, FolderTable, Partitioning
 
-SCALED_READINGS = (
-    "ts_text string, distance_covered double, engine_speed double, fuel_consumed double, speed_doubled double"
-)
-
 _SNAPSHOT_WRITER = "copied up to reading_id"
 
 

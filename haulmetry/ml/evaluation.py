@@ -12,14 +12,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmetry.ml.classifiers import FEATURES, fit_forest, fit_logistic, score, training_rows
+from haulmetry.ml.classifiers import FEATURES, TRAINERS, fit_forest, score, training_rows
 from haulmetry.ml.store import ModelStore
 from haulmetry.operators.series import Series
 from haulmetry.session import in_parallel
 from haulmetry.sources.scratch import materialize
 
 FOLDS = 5
-TRAINERS = {"logistic": fit_logistic, "forest": fit_forest}
 
 
 def forest_with_holdout(labelled: DataFrame, models: ModelStore) -> DataFrame:

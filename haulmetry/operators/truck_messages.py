@@ -22,6 +22,13 @@ _WRAPPER = "np.float64("
 _STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _STRING_OR_WRAPPED_NUMBER = rf"({_STRING})|np\.float64\(\s*(-?(?:\d[\d.eE+-]*|NaN|Infinity))\s*\)"
 
+# Nearly all messages hold just the four fields, in order, with plain decimals. One pattern reads those
+# in less than half the time of the JSON parser; for any other text its groups stay empty.
+_DECIMAL = r"-?+(?!0\d)\d++\.\d++"
+_USUAL_MEASURES = "".join(rf", ?+\1{name}\1: ?+(?:({_DECIMAL})|np\.float64\(({_DECIMAL})\))" for name in MEASURES)
+_USUAL_OR_ANY = rf"""\A(?:\{{(["'])timestamp\1: ?+\1([\d .:-]++)\1{_USUAL_MEASURES}\}}\z|(?s:.*+))"""
+_USUAL_VALUES = "$2,$3$4,$5$6,$7$8"
+
 
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Add ``ts_text``, the three measures and ``corrupt`` to every message; no row is lost.
@@ -31,19 +38,23 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     and marks the message corrupt. A blank payload gives nulls; anything else that is not a complete
     object gives nulls and is corrupt.
     """
-    text = payload_text()
+    values = F.split(F.regexp_replace(F.col("payload").cast("string"), _USUAL_OR_ANY, _USUAL_VALUES), ",")
+    matched = messages.withColumn("_usual", computed_once(values))
+
+    text = F.when(F.expr("_usual[0] = ''"), payload_text())
     plain = F.when(text.contains(_WRAPPER), F.regexp_replace(text, _STRING_OR_WRAPPED_NUMBER, "$1$2")).otherwise(text)
-    fields = {"ts_text": F.col("_object.timestamp"), **{name: json_number(f"_object.{name}") for name in MEASURES}}
+    parsed = with_json_object(matched, "_object", plain, _FIELDS, single_quotes=True)
+
+    fields = {"ts_text": F.expr("if(_usual[0] <> '', _usual[0], _object.timestamp)")}
+    for place, name in enumerate(MEASURES, start=1):
+        usual = F.expr(f"if(_usual[0] <> '', double(_usual[{place}]), NULL)")
+        fields[name] = F.coalesce(usual, json_number(f"_object.{name}"))
     mistyped = " OR ".join(
-        f"({name} IS NULL AND _object.{name} IS NOT NULL AND NOT is_variant_null(_object.{name}))" for name in MEASURES
-    )
-    corrupt = rf"if(_object IS NULL, payload IS NOT NULL AND string(payload) RLIKE r'\S', {mistyped})"
-    return (
-        with_json_object(messages, "_object", plain, _FIELDS, single_quotes=True)
-        .withColumns(fields)
-        .withColumn("corrupt", F.expr(corrupt))
-        .drop("_object")
+        f"(_object.{name} IS NOT NULL AND NOT is_variant_null(_object.{name}) AND {name} IS NULL)" for name in MEASURES
     )
+    unreadable = r"payload IS NOT NULL AND _usual[0] = '' AND string(payload) RLIKE r'\S'"
+    corrupt = F.expr(f"if(_object IS NULL, {unreadable}, {mistyped})")
+    return parsed.withColumns(fields).withColumn("corrupt", corrupt).drop("_usual", "_object")
 
 
 def with_event_time(readings: DataFrame) -> DataFrame:

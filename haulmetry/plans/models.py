@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulmetry.jobs.scoring import score_stored_readings, train_classifier
 from haulmetry.ml import classifiers, evaluation
 from haulmetry.ml.styles import cluster_styles
 from haulmetry.plans.workspace import Workspace
@@ -25,9 +26,7 @@ def assemble_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the logistic classifier, and report its coefficients."""
     labelled = _labelled(spark, data_dir)
-    model = classifiers.fit_logistic(labelled)
-    Workspace(spark).models().save(model)
-    return classifiers.describe_logistic(model, labelled)
+    return classifiers.describe_logistic(train_classifier(labelled, Workspace(spark).models()), labelled)
 
 
 def fit_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +37,9 @@ def fit_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a saved classifier to every stored reading and write the scores to a table."""
     work = Workspace(spark)
-    models = work.models()
-    models.save(classifiers.fit_logistic(_labelled(spark, data_dir)))
-    scores = classifiers.score(models.load(), load(spark, data_dir, "truck_history").drop("reading_ts"))
-    return work.copy("scores", scores).read()
+    train_classifier(_labelled(spark, data_dir), work.models())
+    score_stored_readings(load(spark, data_dir, "truck_history"), work.models(), work.table("scores"))
+    return work.table("scores").read()
 
 
 def classifier_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

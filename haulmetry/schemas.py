@@ -17,14 +17,14 @@ QUATERNION = ("qx", "qy", "qz", "qw")
 # The pair that identifies a message within its topic.
 LOG_POSITION = ("log_partition", "log_offset")
 
-_MEASURES = "distance_covered double, engine_speed double, fuel_consumed double"
+MEASURE_COLUMNS = "distance_covered double, engine_speed double, fuel_consumed double"
 _ENVELOPE = "log_offset bigint, log_partition bigint, topic string, broker_ts timestamp"
 
 TRUCK_MESSAGES = f"{_ENVELOPE}, truck_id bigint, payload binary"
 PHONE_MESSAGES = f"{_ENVELOPE}, device_id bigint, truck_id bigint, payload binary"
-TRUCK_HISTORY = f"reading_id bigint, truck_id bigint, reading_ts timestamp, {_MEASURES}"
-READING_UPDATES = f"update_id bigint, truck_id bigint, reading_ts timestamp, {_MEASURES}"
-LABELLED_READINGS = f"example_id bigint, truck_id bigint, reading_ts timestamp, {_MEASURES}, label double"
+TRUCK_HISTORY = f"reading_id bigint, truck_id bigint, reading_ts timestamp, {MEASURE_COLUMNS}"
+READING_UPDATES = f"update_id bigint, truck_id bigint, reading_ts timestamp, {MEASURE_COLUMNS}"
+LABELLED_READINGS = f"example_id bigint, truck_id bigint, reading_ts timestamp, {MEASURE_COLUMNS}, label double"
 TRIP_STEPS = "step_id bigint, truck_id bigint, step_ts timestamp, engine_speed double, time_elapsed double"
 SENSOR_DUMPS = "device_id bigint, captured_at timestamp, dump string"
 ORIENTATION_LOG = (
@@ -32,6 +32,9 @@ ORIENTATION_LOG = (
     "qz double, qy double, qx double, qw double, roll double, pitch double, yaw double"
 )
 
+# The columns, in file order, of the CSV export of whole readings.
+SCALED_READINGS = f"ts_text string, {MEASURE_COLUMNS}, speed_doubled double"
+
 TABLES = {
     "truck_messages": TRUCK_MESSAGES,
     "phone_messages": PHONE_MESSAGES,

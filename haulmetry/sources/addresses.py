@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from haulmetry.schemas import require_schema
 from haulmetry.session import settings_under
-from haulmetry.sources.dataset import BYTES_PER_BATCH
+from haulmetry.sources.formats import PARQUET
 from haulmetry.sources.jdbc import JdbcTable
 from haulmetry.sources.tables import FolderTable, Partitioning, Table
 from haulmetry.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -19,6 +19,13 @@ from haulmetry.sources.topics import FolderTopic, KafkaTopic, Topic
 JDBC_SETTINGS = "spark.haulmetry.jdbc."
 TOPIC_SETTINGS = "spark.haulmetry.topic."
 
+_BROKER = "kafka://"
+_FOLDER_TOPIC = "topic:"
+
+
+class AddressError(ValueError):
+    """An address has none of the accepted forms."""
+
 
 def open_table(spark: SparkSession, address: str, by_day: str | None = None) -> Table:
     """Open ``jdbc:<url>#<table>[#<column to split reads on>]`` or a folder, divided by day of ``by_day`` if given."""
@@ -27,17 +34,17 @@ def open_table(spark: SparkSession, address: str, by_day: str | None = None) ->
     url, _, target = address.partition("#")
     name, _, split_on = target.partition("#")
     if not name:
-        raise ValueError("a database address must end in #<table>")
+        raise AddressError("a database address must end in #<table>")
     return JdbcTable(spark, url, name, settings_under(spark, JDBC_SETTINGS), split_on or None)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """Open ``kafka://<servers>/<topic>`` or a folder."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
-        raise ValueError("a broker address must have the form kafka://<servers>/<topic>")
+    """Open ``kafka://<servers>/<topic>`` or ``topic:<folder>``."""
+    if address.startswith(_FOLDER_TOPIC):
+        return FolderTopic(spark, address.removeprefix(_FOLDER_TOPIC))
+    servers, _, name = address.removeprefix(_BROKER).partition("/")
+    if not (address.startswith(_BROKER) and servers and name):
+        raise AddressError(f"{address!r} is neither kafka://<servers>/<topic> nor topic:<folder>")
     return KafkaTopic(spark, servers, name, settings_under(spark, TOPIC_SETTINGS))
 
 
@@ -50,6 +57,8 @@ def read_rows(spark: SparkSession, address: str, schema: str) -> DataFrame:
     return declared
 
 
-def read_file_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Follow a folder into which finished Parquet files are dropped."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)
+def read_messages(spark: SparkSession, address: str, schema: str, key: str, streaming: bool) -> DataFrame:
+    """Read a topic, or Parquet files that archive one, as a table or a stream."""
+    if address.startswith((_BROKER, _FOLDER_TOPIC)):
+        return open_topic(spark, address).read(schema, key, streaming)
+    return PARQUET.follow(spark, address, schema) if streaming else read_rows(spark, address, schema)

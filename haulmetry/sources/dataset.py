@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulmetry.schemas import TABLES
 from haulmetry.sources.files import SharedPath
-
-# The most input that one micro-batch takes from a backlog of files.
-BYTES_PER_BATCH = 256 << 30
+from haulmetry.sources.formats import PARQUET
 
 # Tables whose rows cost far more to parse than to read, each with a column that spreads them evenly.
 _PARSED_TABLES = {"truck_messages": "log_offset", "phone_messages": "log_offset", "sensor_dumps": "captured_at"}
@@ -33,10 +31,7 @@ def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
 
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table in place as a stream, in no particular order. See ``replay`` for an ordered one."""
-    # A file stream takes a folder or a pattern. The braces make a pattern, which also matches a single file.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    stream = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
-    return _spread(stream, data_dir, table)
+    return _spread(PARQUET.follow(spark, table_path(data_dir, table), TABLES[table]), data_dir, table)
 
 
 def _spread(rows: DataFrame, data_dir: str, table: str) -> DataFrame:

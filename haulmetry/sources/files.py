@@ -26,6 +26,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file, rather than a folder or nothing, is there."""
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
     def is_local(self) -> bool:
         """Whether the path lies on a locally mounted file system."""
         return self._fs.getUri().getScheme() == "file"

@@ -8,8 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from haulmetry.sources.files import SharedPath
+
 EXPORT_ROWS_PER_FILE = 100_000
 
+# The most input that one micro-batch takes from a backlog of files.
+BYTES_PER_BATCH = 256 << 30
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -23,6 +28,15 @@ class FileFormat:
         """Read files with a declared schema. In a stream's output folder only finished batches are seen."""
         return spark.read.load(paths, self.source, schema, **self.read_options, **options)
 
+    def follow(self, spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+        """Stream the files that are in a folder or appear there later, in no promised order."""
+        if SharedPath(spark, path).is_file():
+            # A file stream takes a folder or a pattern, and braces turn a file's name into a pattern.
+            folder, _, name = path.rpartition("/")
+            path = f"{folder or '.'}/{{{name}}}"
+        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.load(path, self.source, schema, **self.read_options, **options)
+
 
 PARQUET = FileFormat("parquet")
 BOUNDED_PARQUET = FileFormat("parquet", {"maxRecordsPerFile": EXPORT_ROWS_PER_FILE})

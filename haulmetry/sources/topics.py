@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulmetry.schemas import TRUCK_MESSAGES
-from haulmetry.sources.dataset import BYTES_PER_BATCH
 from haulmetry.sources.files import OwnFolder, SharedPath
+from haulmetry.sources.formats import PARQUET
 from haulmetry.sources.tables import Batch
 
 # Wait for all replicas, compress with LZ4 and retry five times without reordering or repeating a message.
@@ -133,9 +133,9 @@ class FolderTopic(Topic):
         return 0 if last is None or first is None else max(0, last + 1 - first)
 
     def _messages(self, fields: StructType, streaming: bool) -> DataFrame:
-        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH) if streaming else self.spark.read
+        read = PARQUET.follow if streaming else PARQUET.read
         schema = fields if "key" in fields.names else StructType(list(fields)).add("key", "binary")
-        return reader.schema(schema).option("recursiveFileLookup", True).parquet(str(self._log))
+        return read(self.spark, str(self._log), schema, recursiveFileLookup="true")
 
 
 def _batch_name(batch: Batch) -> str:

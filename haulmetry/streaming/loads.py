@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmetry.functions.columns import present
-from haulmetry.jobs.exports import SCALED_READINGS
 from haulmetry.operators.metrics import scale_speed
 from haulmetry.operators.phone_messages import decode_sensor_values, has_sensor_value
 from haulmetry.operators.truck_messages import decode_readings, timed_readings, with_finite_measures
-from haulmetry.schemas import LOG_POSITION, MEASURES, SENSOR_FIELDS
+from haulmetry.schemas import LOG_POSITION, MEASURE_COLUMNS, MEASURES, SCALED_READINGS, SENSOR_FIELDS
 from haulmetry.sources.formats import CSV
 from haulmetry.sources.tables import Batch, Table
 from haulmetry.streaming.outputs import to_files, to_handler, to_table
 from haulmetry.streaming.runner import StreamRunner
 
+STORED_MESSAGES = f"log_partition bigint, log_offset bigint, truck_id bigint, ts_text string, {MEASURE_COLUMNS}"
 CSV_EXPORT = f"log_partition bigint, log_offset bigint, {SCALED_READINGS}, run_no int"
 
 

@@ -11,9 +11,8 @@ from haulmetry.operators.metrics import combine_metrics, distance_speed_ratio, s
 from haulmetry.operators.speeding_join import join_speeding
 from haulmetry.operators.truck_messages import decode_readings, with_finite_measures
 from haulmetry.schemas import MEASURES
-from haulmetry.sources.addresses import read_file_stream
 from haulmetry.sources.files import SharedPath
-from haulmetry.sources.formats import CSV
+from haulmetry.sources.formats import CSV, PARQUET
 from haulmetry.sources.tables import Table
 from haulmetry.streaming.outputs import to_files, to_table
 from haulmetry.streaming.runner import StreamRunner
@@ -57,7 +56,7 @@ def run_truck_etl(
     decoded = decode_readings(messages).select("truck_id", "ts_text", *MEASURES)
     staged = SharedPath(runner.spark, f"{folder}/decoded")
     staged.make_folder()
-    readings = read_file_stream(runner.spark, str(staged), decoded.schema)
+    readings = PARQUET.follow(runner.spark, str(staged), decoded.schema)
     runner.run(
         *(to_files(name, rows, f"{folder}/{name}", CSV, writers) for name, rows in export_views(readings).items()),
         to_table("table", with_finite_measures(readings), table),
