@@ -17,13 +17,13 @@ UNIT_TOLERANCE = 0.01
 
 
 def sample_status() -> Column:
-    """``incomplete`` if a time or value is missing or not finite, ``not_unit`` for a bad quaternion, else ``loaded``."""
+    """``incomplete`` for a missing or non-finite value, ``not_unit`` for a bad quaternion, else ``loaded``."""
     complete = present("logged_at") & is_finite("seconds_elapsed", *QUATERNION, "roll", "pitch", "yaw")
     return first_label({"incomplete": ~F.coalesce(complete, F.lit(False)), "not_unit": ~_is_unit()}, "loaded")
 
 
 def turn_rates(log: DataFrame) -> DataFrame:
-    """Per recording: the total angle turned between consecutive valid samples, and the fastest turn in radians a second."""
+    """Per recording: the radians turned between consecutive valid samples, in total and at most per second."""
     valid = log.where(is_finite("seconds_elapsed") & _is_unit()).select(*SAMPLE_KEY, "seconds_elapsed", *QUATERNION)
     measured = valid.distinct().withColumn("length", vector_length(*QUATERNION))
     unit = measured.withColumns({name: F.try_divide(name, "length") for name in QUATERNION})

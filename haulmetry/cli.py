@@ -139,7 +139,9 @@ JOBS = {
     ),
     "backfill-history": Job(history_upkeep.backfill_history, {"messages": TRUCK_LOG, "history": TABLE}),
     "republish-history": Job(history_upkeep.republish_history, {"history": HISTORY, "topic": TOPIC}),
-    "refresh-hours": Job(history_upkeep.refresh_hours, {"history": HISTORY, "updates": UPDATES, "hourly": HOURLY_TABLE}),
+    "refresh-hours": Job(
+        history_upkeep.refresh_hours, {"history": HISTORY, "updates": UPDATES, "hourly": HOURLY_TABLE}
+    ),
     "export-snapshot": Job(exports.export_snapshot, {"history": HISTORY, "folder": FOLDER}),
     "compact-csv": Job(exports.compact_csv, {"source": FOLDER, "target": FOLDER}),
 }

@@ -39,14 +39,3 @@ def computed_once(value: Column) -> Column:
     for the output of a generator, and a one-element array generates exactly one row.
     """
     return F.explode(F.array(value))
-
-
-def bounds_reached(value: Column, bounds: Column, count: int) -> Column:
-    """How many of the ``count`` ascending ``bounds`` are at most ``value``, found by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
-
-    def advance(reached: Column, stride: Column) -> Column:
-        probe = reached + stride
-        return F.when(F.try_element_at(bounds, probe) <= value, probe).otherwise(reached)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -1 +1 @@
-"""Batch jobs that write to topics and tables. Each can be run again after a stop without doubling anything."""
+"""Batch jobs that write to topics and tables. A job that is run again doubles no table rows."""

@@ -66,7 +66,7 @@ def compact_csv(spark: SparkSession, source: str, target: str, schema: str = SCA
     dealt = rows.withColumn("writer", F.pmod(F.xxhash64("_metadata.file_path", *rows.columns), writers))
 
     compacted = FolderTable(spark, target, Partitioning.by_column("event_day"), CSV)
-    compacted.replace_checked(dealt.repartition("event_day", "writer").drop("writer"), check)
+    compacted.replace(dealt.repartition("event_day", "writer").drop("writer"), check)
     return compacted
 
 

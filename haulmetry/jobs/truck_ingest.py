@@ -23,7 +23,9 @@ from haulmetry.sources.tables import Batch, FolderTable, Table
 from haulmetry.sources.topics import Topic
 
 
-def ingest_steps(steps: DataFrame, topic: Topic, history: Table, outbox: FolderTable, tank: float = TANK_LITRES) -> None:
+def ingest_steps(
+    steps: DataFrame, topic: Topic, history: Table, outbox: FolderTable, tank: float = TANK_LITRES
+) -> None:
     """Publish and store a reading for each step not handled before, until its truck's tank is empty.
 
     Counters continue from the truck's last stored reading and every run starts with a full tank.

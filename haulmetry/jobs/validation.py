@@ -15,10 +15,11 @@ from haulmetry.sources.tables import Table
 def split_messages(messages: DataFrame, clean: Table, quarantine: Table) -> None:
     """Store sound readings in ``clean``, and all other messages with raw payload and defect in ``quarantine``."""
     identity = [*LOG_POSITION, "broker_ts", "truck_id", "event_ts"]
-    judged = timed_readings(messages).withColumn("status", message_status())
+    checked = timed_readings(messages).withColumn("status", message_status())
+    payload_if_defective = "if(status = 'ok', NULL, payload) AS payload"
     with scratch_scope():
         # Written out once, so that the two tables do not each decode the topic.
-        rows = materialize(judged.selectExpr(*identity, *MEASURES, "status", "if(status = 'ok', NULL, payload) payload"))
+        rows = materialize(checked.selectExpr(*identity, *MEASURES, "status", payload_if_defective))
         clean.append_missing(rows.where("status = 'ok'").select(*identity, *MEASURES), LOG_POSITION)
         quarantine.append_missing(rows.where("status <> 'ok'").select(*identity, "payload", "status"), LOG_POSITION)
 
@@ -26,9 +27,9 @@ def split_messages(messages: DataFrame, clean: Table, quarantine: Table) -> None
 def load_orientation(upload: DataFrame, samples: Table, quarantine: Table) -> None:
     """Append an upload's sound samples to ``samples``, and the others with their status to ``quarantine``."""
     require_schema(upload.schema, ORIENTATION_LOG, "the orientation table")
-    judged = upload.distinct().withColumn("status", sample_status())
-    samples.append_missing(judged.where("status = 'loaded'").drop("status"), SAMPLE_KEY)
-    quarantine.append_missing(judged.where("status <> 'loaded'"), SAMPLE_KEY)
+    checked = upload.distinct().withColumn("status", sample_status())
+    samples.append_missing(checked.where("status = 'loaded'").drop("status"), SAMPLE_KEY)
+    quarantine.append_missing(checked.where("status <> 'loaded'"), SAMPLE_KEY)
 
 
 def read_both(clean: Table, quarantine: Table, clean_status: str) -> DataFrame:

@@ -14,7 +14,7 @@ from haulmetry.schemas import MEASURES
 
 FEATURES = MEASURES
 
-# Declaring both classes spares MLlib a pass over the labels, and holds even if one class is absent.
+# Told of both classes, a forest gives a chance for each even if one is absent from its training rows.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MODEL_COLUMNS = {"probabilityCol": "class_chances", "predictionCol": "likeliest_class"}
 
@@ -36,7 +36,8 @@ def fit_logistic(labelled: DataFrame, max_iterations: int = 10) -> PipelineModel
 
 def fit_forest(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 0) -> PipelineModel:
     """Fit a random forest. The model includes its feature assembly."""
-    return _fit(RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **_MODEL_COLUMNS), labelled)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **_MODEL_COLUMNS)
+    return _fit(forest, labelled.withMetadata("label", _TWO_CLASSES))
 
 
 TRAINERS = {"logistic": fit_logistic, "forest": fit_forest}
@@ -75,5 +76,4 @@ def _assembler() -> VectorAssembler:
 
 
 def _fit(classifier: Estimator, labelled: DataFrame) -> PipelineModel:
-    examples = training_rows(labelled).select(*FEATURES, "label").withMetadata("label", _TWO_CLASSES)
-    return Pipeline(stages=[_assembler(), classifier]).fit(examples)
+    return Pipeline(stages=[_assembler(), classifier]).fit(training_rows(labelled).select(*FEATURES, "label"))

@@ -1,4 +1,4 @@
-"""Judging classifiers on trucks that they never saw.
+"""Testing classifiers on trucks that they never saw.
 
 Readings of one truck resemble each other, so rows are held out by truck rather than at random.
 """
@@ -32,7 +32,8 @@ def cross_validate(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Test each kind of classifier on each non-empty fold of trucks after training it on the others."""
     fold = F.expr(f"int(pmod(coalesce(truck_id, 0), {folds})) AS fold")
     examples = materialize(training_rows(labelled).select(fold, *FEATURES, "label"))
-    sizes = examples.groupBy("fold").agg(F.count("*").alias("rows"), F.expr("count_if(label = 1) AS positives")).collect()
+    counts = F.count("*").alias("rows"), F.expr("count_if(label = 1) AS positives")
+    sizes = examples.groupBy("fold").agg(*counts).collect()
 
     def test_scores(model_name: str, fold_no: int) -> DataFrame:
         others = [size for size in sizes if size.fold != fold_no]

@@ -12,6 +12,7 @@ from haulmetry.operators.ranks import number_rows
 from haulmetry.operators.series import Series
 from haulmetry.operators.skew import lookup
 from haulmetry.schemas import MEASURES
+from haulmetry.sources.scratch import materialize
 
 READING_KEY = ("truck_id", "reading_ts")
 TIME_ORDER = ("reading_ts", "reading_id")
@@ -56,7 +57,7 @@ def merge_updates(history: DataFrame, updates: DataFrame, last_id: int | None) -
     """
     if "update_id" not in history.columns:
         history = history.withColumn("update_id", F.lit(None).cast("bigint"))
-    winners = (
+    winners = materialize(
         updates.where(present(*READING_KEY))
         .groupBy(*READING_KEY)
         .agg(
@@ -71,7 +72,9 @@ def merge_updates(history: DataFrame, updates: DataFrame, last_id: int | None) -
         *(f"if({newer}, winner.{name}, {name}) AS {name}" for name in (*MEASURES, "update_id")),
         f"if({newer}, 'updated', 'kept') AS change_type",
     )
-    unknown = winners.join(history.select(*READING_KEY).distinct(), list(READING_KEY), "left_anti")
+    # The semi-join lets Spark match a small set of updates against the history without shuffling the latter.
+    known = history.select(*READING_KEY).distinct().join(winners, list(READING_KEY), "left_semi")
+    unknown = winners.join(known, list(READING_KEY), "left_anti")
     if last_id is None:
         inserted = unknown.withColumn("reading_id", F.lit(None))
     else:

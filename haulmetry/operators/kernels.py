@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -21,6 +22,7 @@ OPENS_SEGMENT = "_opens_segment"
 
 Kernel = Callable[..., Sequence[np.ndarray]]
 Batches = Iterable[pa.RecordBatch]
+Point = tuple[float, float]
 
 
 def per_segment(kernel: Kernel, inputs: Sequence[str], names: Sequence[str]) -> Callable[[Batches], Batches]:
@@ -87,26 +89,41 @@ def next_due(burnt: np.ndarray, tank: float) -> tuple[np.ndarray]:
 def curve_vertices(times: np.ndarray, values: np.ndarray, tolerance: float) -> tuple[np.ndarray]:
     """Mark points whose connecting lines pass within ``tolerance`` of all others; at most twice the fewest possible.
 
-    Always drawing the longest line is fast and usually good. It is accepted when a lower bound
-    proves that; otherwise a breadth-first search finds the fewest points exactly.
+    A narrow search is fast and usually good. It is widened until a lower bound proves its result good
+    enough, or until it has tried every point and so found the fewest.
     """
-    curve = times.tolist(), values.tolist()
-    last = len(times) - 1
-    path = [0]
-    while path[-1] < last:
-        path.append(max(_line_ends(*curve, path[-1], tolerance)))
-    if len(path) > 2 * _least_vertices(*curve, tolerance):
-        path = _shortest_path(*curve, tolerance)
-    kept = np.zeros(len(times), dtype=bool)
+    points = list(zip(times.tolist(), values.tolist()))
+    allowed, width = 2 * _least_vertices(points, tolerance), 1
+    path, exhaustive = _short_path(points, tolerance, width)
+    while len(path) > allowed and not exhaustive:
+        width *= 4
+        path, exhaustive = _short_path(points, tolerance, width)
+    kept = np.zeros(len(points), dtype=bool)
     kept[path] = True
     return (kept,)
 
 
-def _line_ends(times: list[float], values: list[float], start: int, tolerance: float) -> Iterator[int]:
+def _short_path(points: list[Point], tolerance: float, width: int) -> tuple[list[int], bool]:
+    """Search breadth first from at most ``width`` points per level, the farthest among them; say if that was all."""
+    came_from, frontier, exhaustive = {0: 0}, [0], True
+    while frontier[0] < len(points) - 1:
+        exhaustive &= len(frontier) <= width
+        reached: dict[int, int] = {}
+        for start in frontier[:: math.ceil(len(frontier) / width)]:
+            reached |= {end: start for end in _line_ends(points, start, tolerance) if end not in came_from}
+        came_from |= reached
+        frontier = sorted(reached, reverse=True)
+    path = [frontier[0]]
+    while path[-1]:
+        path.append(came_from[path[-1]])
+    return path, exhaustive
+
+
+def _line_ends(points: list[Point], start: int, tolerance: float) -> Iterator[int]:
     """The points to which a line from ``start`` stays within ``tolerance`` of every point between."""
-    low, high = -math.inf, math.inf
-    for end in range(start + 1, len(times)):
-        run, rise = times[end] - times[start], values[end] - values[start]
+    (start_time, start_value), low, high = points[start], -math.inf, math.inf
+    for end in range(start + 1, len(points)):
+        run, rise = points[end][0] - start_time, points[end][1] - start_value
         if low <= rise / run <= high:
             yield end
         low, high = max(low, (rise - tolerance) / run), min(high, (rise + tolerance) / run)
@@ -114,35 +131,29 @@ def _line_ends(times: list[float], values: list[float], start: int, tolerance: f
             return
 
 
-def _least_vertices(times: list[float], values: list[float], tolerance: float) -> int:
-    """A lower bound on the points needed.
+def _least_vertices(points: list[Point], tolerance: float) -> int:
+    """A lower bound: one more than the fewest stretches that each fit under any straight line.
 
-    Any stretch under a valid line is itself valid at twice the tolerance. So no line that covers
-    ``start`` reaches the first end that fails from ``start`` at twice the tolerance.
+    This is O'Rourke's method (1981). ``floors`` is the convex hull of the points lowered by the
+    tolerance. Its lowest tangent to a raised point limits the slope from above; the mirror image
+    limits it from below, and a stretch ends when the limits cross.
     """
-    count, start = 1, 0
-    while start < len(times) - 1:
-        for end in _line_ends(times, values, start, 2 * tolerance):
-            if end > start + 1:
-                break
-            start = end
-        count += 1
+    count, floors, steepest = 2, (deque(), deque()), [math.inf, math.inf]
+    for time, value in points:
+        for side, level in enumerate((value, -value)):
+            hull, ceiling = floors[side], (time, level + tolerance)
+            while len(hull) > 1 and _slope(hull[1], ceiling) <= _slope(hull[0], ceiling):
+                hull.popleft()
+            steepest[side] = min(steepest[side], _slope(hull[0], ceiling) if hull else math.inf)
+        if sum(steepest) < 0:
+            count, floors, steepest = count + 1, (deque(), deque()), [math.inf, math.inf]
+        for hull, level in zip(floors, (value, -value)):
+            floor = (time, level - tolerance)
+            while len(hull) > 1 and _slope(hull[-2], hull[-1]) <= _slope(hull[-1], floor):
+                hull.pop()
+            hull.append(floor)
     return count
 
 
-def _shortest_path(times: list[float], values: list[float], tolerance: float) -> list[int]:
-    last = len(times) - 1
-    came_from, frontier = {0: 0}, [0]
-    while last not in came_from:
-        reached = []
-        for start in sorted(frontier, reverse=True):
-            ends = [end for end in _line_ends(times, values, start, tolerance) if end not in came_from]
-            came_from.update(dict.fromkeys(ends, start))
-            reached += ends
-            if last in came_from:
-                break
-        frontier = reached
-    path = [last]
-    while path[-1]:
-        path.append(came_from[path[-1]])
-    return path
+def _slope(start: Point, end: Point) -> float:
+    return (end[1] - start[1]) / (end[0] - start[0])

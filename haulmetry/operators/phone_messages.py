@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmetry.functions.columns import computed_once
 from haulmetry.functions.numeric import finite_or_null
 from haulmetry.operators.payloads import as_message, json_number, payload_text, with_json_object
 from haulmetry.schemas import ACCELEROMETER, GYROSCOPE, ORIENTATION, SENSOR_FIELDS
@@ -19,9 +18,8 @@ SECTIONS = {
 }
 SECTION_LINES = 4
 
-_ANY_HEADER = "|".join(SECTIONS)
-_SECTION = rf"(?dm)^.*?(?:{_ANY_HEADER}).*(?:\n(?!.*?(?:{_ANY_HEADER})).*){{0,{SECTION_LINES}}}"
-_ENDS_IN_NUMBER = r" ([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)[ \t]*+\z"
+_LINE_WITHOUT_HEADER = rf"\n(?![^\n]*?(?:{'|'.join(SECTIONS)}))[^\n]*+"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def extract_sensor_values(dumps: DataFrame) -> DataFrame:
@@ -32,23 +30,20 @@ def extract_sensor_values(dumps: DataFrame) -> DataFrame:
     label, if that token is a finite number. A malformed line nulls only its own field.
     """
     text = F.replace("dump", F.lit("\r\n"), F.lit("\n"))
-    sections = dumps.withColumn("_sections", computed_once(F.regexp_extract_all(text, F.lit(_SECTION), 0)))
-    bodies = {f"_body_{number}": _section_lines(header) for number, header in enumerate(SECTIONS)}
+    bodies = {f"_body_{number}": _section_lines(text, header) for number, header in enumerate(SECTIONS)}
     values = [
         _labelled_number(body, field.removeprefix("gyro_")).alias(field)
         for body, fields in zip(bodies, SECTIONS.values())
         for field in fields
     ]
-    extracted = sections.withColumns(bodies).select(*dumps.columns, F.inline(F.array(F.struct(*values))))
-    return _with_finite_values(extracted)
+    return _with_values(dumps.withColumns(bodies), values).drop(*bodies)
 
 
 def decode_sensor_values(messages: DataFrame) -> DataFrame:
     """Add the nine sensor fields of each phone message: finite JSON numbers, and null for anything else."""
     fields = ", ".join(f"{name} variant" for name in SENSOR_FIELDS)
     values = [json_number(f"_object.{name}").alias(name) for name in SENSOR_FIELDS]
-    parsed = with_json_object(messages, "_object", payload_text(), fields)
-    return _with_finite_values(parsed.select(*messages.columns, F.inline(F.array(F.struct(*values)))))
+    return _with_values(with_json_object(messages, "_object", payload_text(), fields), values).drop("_object")
 
 
 def has_sensor_value() -> Column:
@@ -63,18 +58,19 @@ def encode_sensor_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _section_lines(header: str) -> Column:
-    """The lines of all sections under ``header``, each after a line feed. A line's first listed header counts."""
-    kind = "CASE " + " ".join(f"WHEN contains(section, '{name}') THEN '{name}'" for name in SECTIONS) + " END"
-    own = f"filter(_sections, section -> {kind} = '{header}')"
-    after_header = r"substr(section, length(substring_index(section, '\n', 1)) + 1)"
-    return F.expr(f"array_join(transform({own}, section -> {after_header}), '')")
+def _section_lines(text: Column, header: str) -> Column:
+    """The lines of all sections under ``header``, each after a line feed."""
+    section = rf"{header}[^\n]*+((?:{_LINE_WITHOUT_HEADER}){{0,{SECTION_LINES}}})"
+    return F.array_join(F.regexp_extract_all(text, F.lit(section), 1), "")
 
 
 def _labelled_number(body: str, label: str) -> Column:
-    last_line = rf"try_element_at(regexp_extract_all({body}, r'\n[ \t]*+({label}:[^\n]*)'), -1)"
-    return F.expr(f"try_cast(regexp_extract({last_line}, r'{_ENDS_IN_NUMBER}') AS double)")
+    """The number that ends the last line with ``label``. That part is optional, so no earlier line stands in."""
+    last_line = rf"(?s)\A.*\n[ \t]*+{label}:(?:[^\n]* ({_DECIMAL})[ \t]*+(?:\n|\z))?"
+    return F.regexp_extract(body, last_line, 1).try_cast("double")
 
 
-def _with_finite_values(records: DataFrame) -> DataFrame:
+def _with_values(rows: DataFrame, values: list[Column]) -> DataFrame:
+    """Add the nine fields where finite. They come from a generator, so later filters do not parse again."""
+    records = rows.select("*", F.inline(F.array(F.struct(*values))))
     return records.withColumns({name: finite_or_null(name) for name in SENSOR_FIELDS})

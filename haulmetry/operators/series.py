@@ -13,16 +13,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from haulmetry.functions.columns import ColumnOrName, as_column, bounds_reached
+from haulmetry.functions.columns import ColumnOrName, as_column
 from haulmetry.operators import kernels
+from haulmetry.operators.ranges import BOUND_FORMAT, with_range_number
 from haulmetry.operators.skew import has_key_hash, key_hash, sample_load
 
 SEGMENT = "_segment"
 
-_CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True, eq=False)
 class Series:
@@ -44,16 +43,13 @@ class Series:
         Cut points are sampled from ``like`` if given. Pass the stored table that ``rows`` was
         filtered or decoded from, so that sampling does not repeat that work.
         """
-        columns = [*keys, *order]
         cuts = _sample_cuts(rows if like is None else like, keys, order)
         if keys and not cuts:
             return cls(rows.withColumn(SEGMENT, F.lit(0)), tuple(keys), tuple(order), None)
 
-        listed = F.lit("[" + ",".join(cuts) + "]")
-        bounds = F.sort_array(F.from_json(listed, ArrayType(rows.select(*columns).schema), _CUT_FORMAT))
         split = has_key_hash(keys, set(cuts.values())) if keys else F.lit(True)
-        segment = F.when(split, bounds_reached(F.struct(*columns), bounds, len(cuts))).otherwise(0)
-        return cls(rows.withColumn(SEGMENT, segment), tuple(keys), tuple(order), split if cuts else None)
+        placed = with_range_number(rows, SEGMENT, _position(keys, order), list(cuts))
+        return cls(placed, tuple(keys), tuple(order), split if cuts else None)
 
     def to_frame(self) -> DataFrame:
         """The rows, without the segment number."""
@@ -213,14 +209,19 @@ class Series:
         )
 
 
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place in one order over all keys, in which a cut can only fall between rows of the same key."""
+    return F.struct(key_hash(keys).alias("_key"), *order)
+
+
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, int]:
-    """The points, as JSON, at which hot keys start a new segment, each with the hash of its key."""
+    """The ascending positions, as JSON, at which hot keys start a new segment, each with the hash of its key."""
     sample = sample_load(rows, [*keys, *order])
     if sample is None:
         return {}
     cuts = (
         sample.rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(f"_place % {sample.per_segment} = 0")
-        .select(F.to_json(F.struct(*keys, *order), _CUT_FORMAT), key_hash(keys))
+        .select(key_hash(keys), "_place", F.to_json(_position(keys, order), BOUND_FORMAT))
     )
-    return dict(cuts.collect())
+    return {position: hashed for hashed, _, position in sorted(cuts.collect())}

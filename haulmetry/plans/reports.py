@@ -16,11 +16,13 @@ from haulmetry.analytics import (
     topic_health,
     trips,
 )
+from haulmetry.functions.columns import present
 from haulmetry.operators import metrics, truck_messages
 from haulmetry.operators.history import READING_KEY, latest_readings, newest_reading
+from haulmetry.operators.phone_messages import decode_sensor_values
 from haulmetry.operators.speeding_join import join_speeding_in_blocks
-from haulmetry.operators.steps import running_totals, step_series
-from haulmetry.schemas import LOG_POSITION, MEASURES
+from haulmetry.operators.steps import resume_trips, running_totals, step_series
+from haulmetry.schemas import GYROSCOPE, LOG_POSITION, MEASURES
 from haulmetry.sources.dataset import load, load_for_parsing
 
 
@@ -85,6 +87,13 @@ def running_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resumed_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driving step's counters continued from the history, to preview what ingesting the steps would store."""
+    steps = _steps(spark, data_dir)
+    totals = resume_trips(step_series(steps), _history(spark, data_dir), like=steps)
+    return totals.select("step_id", "truck_id", "distance_covered", "fuel_consumed", "fuel_remaining")
+
+
 def range_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each truck gets on one tank, and at which step it runs dry."""
     return fuel.tank_range(_steps(spark, data_dir))
@@ -207,7 +216,8 @@ def message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets lost from the two topics."""
-    return topic_health.offset_gaps({name: load(spark, data_dir, name) for name in ("truck_messages", "phone_messages")})
+    topics = {name: load(spark, data_dir, name) for name in ("truck_messages", "phone_messages")}
+    return topic_health.offset_gaps(topics)
 
 
 def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +250,12 @@ def sensor_dump_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return phones.dump_coverage(load(spark, data_dir, "sensor_dumps"))
 
 
+def gyroscope_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three gyroscope axes of every phone message that has them all."""
+    values = decode_sensor_values(load_for_parsing(spark, data_dir, "phone_messages"))
+    return values.where(present(*GYROSCOPE)).select(*LOG_POSITION, "device_id", "broker_ts", *GYROSCOPE)
+
+
 def phone_motion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's acceleration, rotation and heading per minute."""
     return phones.motion_per_minute(load_for_parsing(spark, data_dir, "phone_messages"))

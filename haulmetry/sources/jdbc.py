@@ -72,7 +72,7 @@ class JdbcTable(Table):
         self._write(rows, batch, displaced=lambda staging: f"EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})")
 
     def _write(self, rows: DataFrame, batch: Batch | None, displaced: Callable[[str], str] | None) -> None:
-        """Store ``rows``; ``displaced`` builds, from the staging table's name, the condition of the rows they replace."""
+        """Store ``rows``; ``displaced`` maps the staging table's name to a condition on the rows they replace."""
         if self.holds(batch):
             return
         self._prepare_tables(rows)

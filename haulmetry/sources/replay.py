@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmetry.functions.columns import bounds_reached
+from haulmetry.operators.ranges import with_range_number
 from haulmetry.sources.files import SharedPath
 from haulmetry.sources.scratch import new_folder
 
@@ -35,9 +35,8 @@ def replay(
 
     folders, streams = [], []
     for table, place in zip(tables, places, strict=True):
-        slice_no = bounds_reached(place, F.lit(bounds).cast("array<bigint>"), len(bounds))
         folder = SharedPath(spark, new_folder(spark, "replay"))
-        table.withColumn("slice", slice_no).write.partitionBy("slice").parquet(f"{folder}/waiting")
+        with_range_number(table, "slice", place, bounds).write.partitionBy("slice").parquet(f"{folder}/waiting")
         (folder / "arrived").make_folder()
         folders.append(folder)
         streams.append(spark.readStream.schema(table.schema).parquet(f"{folder}/arrived/*"))
@@ -50,9 +49,9 @@ def replay(
         job(*streams)
 
 
-def _slice_bounds(table: DataFrame, place: Column, slices: int | None) -> list[int]:
+def _slice_bounds(table: DataFrame, place: Column, slices: int | None) -> list[str]:
     slices = slices or max(MIN_SLICES, math.ceil(table.count() / ROWS_PER_SLICE))
     if slices == 1:
         return []
     quantiles = F.percentile_approx(place, [step / slices for step in range(1, slices)], accuracy=20 * slices)
-    return sorted(set(table.agg(quantiles).first()[0] or []))
+    return [str(bound) for bound in sorted(set(table.agg(quantiles).first()[0] or []))]

@@ -78,20 +78,24 @@ class Table(ABC):
 
 
 class Partitioning(NamedTuple):
-    """Divides a table into folders ``name=value``. ``value`` is non-null text of few values, such as a day."""
+    """Divides a table into folders ``name=value``. ``value`` is non-null text of few values, such as a day.
+
+    With ``gather``, each partition's rows are brought together before writing, so that it gets few files.
+    """
 
     name: str
     value: Column
+    gather: bool
 
     @classmethod
     def by_day(cls, time: str, name: str = "day") -> Partitioning:
         """One folder per UTC day of the column ``time``."""
-        return cls(name, day_label(time))
+        return cls(name, day_label(time), gather=True)
 
     @classmethod
     def by_column(cls, name: str) -> Partitioning:
-        """One folder per value of a text column."""
-        return cls(name, F.col(name))
+        """One folder per value of a text column, written by the tasks that hold the rows."""
+        return cls(name, F.col(name), gather=False)
 
 
 @dataclass(frozen=True)
@@ -142,13 +146,10 @@ class FolderTable(Table):
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.holds(batch):
-            self._publish(self._stage(self._gathered(rows), batch))
-
-    def replace(self, rows: DataFrame) -> None:
-        self.replace_checked(self._gathered(rows), check=None)
+            self._publish(self._stage(rows, batch))
 
-    def replace_checked(self, rows: DataFrame, check: Callable[[DataFrame], None] | None) -> None:
-        """``replace`` that keeps the caller's task layout and lets ``check`` reject the written files by raising."""
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """``check`` sees the written files before they are published, and rejects them by raising."""
         commit = self._stage(rows, None)
         commit = replace(commit, since=commit.number, partitions_since={}, unfinished=[])
         if check:
@@ -168,7 +169,7 @@ class FolderTable(Table):
             stored = self._scan(touched)
             require_schema(rows.schema, stored.schema, str(self.path))
             merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
-            commit = self._stage(self._gathered(merged), batch)
+            commit = self._stage(merged, batch)
         if touched is None:
             self._publish(replace(commit, since=commit.number))
         else:
@@ -216,23 +217,20 @@ class FolderTable(Table):
             return None
         return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together so that it gets few files. Spark splits oversized ones again."""
-        if self.partitioning is None:
-            return rows
-        name, value = self.partitioning
-        return rows.withColumn(name, value).hint("rebalance", name).select(*rows.columns)
-
     def _stage(self, rows: DataFrame, batch: Batch | None) -> _Commit:
         """Write the files of the next commit and return its marker, not yet published."""
         head = self._head() or _Commit(rows.schema.json())
         schema = StructType.fromJson(json.loads(head.schema))
         require_schema(rows.schema, schema, str(self.path))
         number = self._last_number() + 1
-        folders = dict([self.partitioning] if self.partitioning else [])
-        rows.select(*schema.names).withColumns(folders).write.save(
-            self._folder(number), self.file_format.source, partitionBy=list(folders), **self.file_format.write_options
-        )
+        rows, folders = rows.select(*schema.names), []
+        if self.partitioning:
+            name, value, gather = self.partitioning
+            rows, folders = rows.withColumn(name, value), [name]
+            # Unlike a repartition, a rebalance splits an oversized partition among several tasks.
+            rows = rows.hint("rebalance", name) if gather else rows
+        source, options = self.file_format.source, self.file_format.write_options
+        rows.write.save(self._folder(number), source, partitionBy=folders, **options)
         return replace(
             head,
             number=number,

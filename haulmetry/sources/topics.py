@@ -148,5 +148,6 @@ def _header_bytes(name: str, kind: str) -> Column:
 
 
 def _header_value(name: str, kind: str) -> Column:
-    text = F.try_element_at(F.filter("headers", lambda header: header["key"] == name), F.lit(-1))["value"].cast("string")
+    matching = F.filter("headers", lambda header: header["key"] == name)
+    text = F.try_element_at(matching, F.lit(-1))["value"].cast("string")
     return F.timestamp_micros(text.try_cast("bigint")) if kind == "timestamp" else text.try_cast(kind)

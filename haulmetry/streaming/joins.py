@@ -61,7 +61,9 @@ def read_speeding_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return PARQUET.read(spark, f"{folder}/pairs", SPEEDING_PAIRS)
 
 
-def pair_jolts(messages: DataFrame, phone_messages: DataFrame, folder: str, runner: StreamRunner, reach: int = 5) -> None:
+def pair_jolts(
+    messages: DataFrame, phone_messages: DataFrame, folder: str, runner: StreamRunner, reach: int = 5
+) -> None:
     """Pair each phone jolt with its truck's punctual speeding messages within ``reach`` seconds either way.
 
     Joined on the truck alone, a busy truck's whole state would sit under one key and be scanned for
@@ -75,9 +77,8 @@ def pair_jolts(messages: DataFrame, phone_messages: DataFrame, folder: str, runn
         decode_sensor_values(phone_messages.where(present("truck_id")))
         .withColumn("accel", vector_length(*ACCELEROMETER))
         .where(F.col("accel") > JOLT_ACCELERATION)
-        .selectExpr(
-            "log_partition AS phone_partition", "log_offset AS phone_offset", "truck_id", "broker_ts AS jolt_ts", "accel"
-        )
+        .select(*LOG_POSITION, "truck_id", "broker_ts", "accel")
+        .toDF("phone_partition", "phone_offset", "truck_id", "jolt_ts", "accel")
         .withWatermark("jolt_ts", ARRIVAL_SLACK)
         .withColumn("slot", F.explode(F.array(*(slot(add_seconds("jolt_ts", shift)) for shift in (-reach, reach)))))
     )
@@ -110,20 +111,20 @@ def alert_above_baseline(
 ) -> None:
     """Append to ``alerts`` the messages faster than their truck's baseline, or else than the fleet's.
 
-    ``baselines`` is computed from ``history`` only if absent, so a resumed stream judges by the same values.
+    ``baselines`` is computed from ``history`` only if absent, so a resumed stream uses the same values.
     """
     if not baselines.exists():
         baselines.replace(speed_baselines(history))
     fleet_max = F.lit(baselines.read().where("truck_id IS NULL").first().usual_max).cast("double")
     trucks = baselines.read().where(present("truck_id")).withColumnRenamed("usual_max", "truck_max")
 
-    def judge(rows: DataFrame, batch: Batch) -> None:
-        judged = lookup(rows, trucks, ["truck_id"]).select(
+    def flag(rows: DataFrame, batch: Batch) -> None:
+        compared = lookup(rows, trucks, ["truck_id"]).select(
             *rows.columns,
             F.coalesce("truck_max", fleet_max).alias("usual_max"),
             F.expr("if(truck_max IS NULL, 'fleet', 'truck') AS baseline"),
         )
-        alerts.append(judged.where("engine_speed > usual_max"), batch)
+        alerts.append(compared.where("engine_speed > usual_max"), batch)
 
-    speeds = decode_readings(messages).where(is_finite("engine_speed")).select(*LOG_POSITION, "truck_id", "engine_speed")
-    runner.run(to_handler("alerts", speeds, judge))
+    speeds = decode_readings(messages).select(*LOG_POSITION, "truck_id", "engine_speed")
+    runner.run(to_handler("alerts", speeds.where(is_finite("engine_speed")), flag))

@@ -24,7 +24,7 @@ from haulmetry.operators.truck_messages import clock_not_ahead, timed_readings,
 from haulmetry.schemas import LOG_POSITION, MEASURES
 from haulmetry.sources.scratch import materialize
 from haulmetry.sources.tables import Batch, Table
-from haulmetry.streaming.outputs import BatchHandler, to_handler
+from haulmetry.streaming.outputs import Output, to_handler
 from haulmetry.streaming.runner import StreamRunner
 
 TRIP_STATE = "step_id bigint, truck_id bigint, distance_covered double, fuel_consumed double, fuel_remaining double"
@@ -38,7 +38,9 @@ HOURLY_TOTALS = (
 )
 
 
-def track_trips(steps: DataFrame, readings: Table, totals: Table, runner: StreamRunner, tank: float = TANK_LITRES) -> None:
+def track_trips(
+    steps: DataFrame, readings: Table, totals: Table, runner: StreamRunner, tank: float = TANK_LITRES
+) -> None:
     """Append each truck's running distance, fuel and tank level to ``readings`` until its tank is empty.
 
     ``totals`` keeps every truck's last step, also past the empty tank, so a restart neither refills nor
@@ -75,7 +77,7 @@ def track_status(messages: DataFrame, status: Table, runner: StreamRunner) -> No
         return merged.select("truck_id", "newest.*", "messages")
 
     changes = readings.selectExpr("truck_id", *newest_first, "1L AS messages")
-    runner.run(to_handler("status", changes, _merging_into(status, ["truck_id"], combine)))
+    runner.run(_merged_into("status", changes, status, ["truck_id"], combine))
 
 
 def read_status(status: Table) -> DataFrame:
@@ -105,7 +107,7 @@ def track_hours(messages: DataFrame, hourly: Table, runner: StreamRunner) -> Non
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
-    runner.run(to_handler("hours", changes, _merging_into(hourly, keys, combine)))
+    runner.run(_merged_into("hours", changes, hourly, keys, combine))
 
 
 def read_hours(hourly: Table) -> DataFrame:
@@ -121,7 +123,9 @@ def read_hours(hourly: Table) -> DataFrame:
     )
 
 
-def apply_corrections(updates: DataFrame, stored: DataFrame, history: Table, rejected: Table, runner: StreamRunner) -> None:
+def apply_corrections(
+    updates: DataFrame, stored: DataFrame, history: Table, rejected: Table, runner: StreamRunner
+) -> None:
     """Merge a stream of updates, in any order, into ``history``, which starts as a copy of ``stored`` if absent.
 
     Each row remembers the ``update_id`` it reflects, so an update that is repeated or overtaken changes
@@ -146,13 +150,14 @@ def corrected_readings(history: Table) -> DataFrame:
     return corrected.groupBy(*READING_KEY, "update_id", *MEASURES).agg(F.count("*").alias("stored_rows"))
 
 
-def _merging_into(table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    """A handler that folds each batch into ``table``. ``combine`` reduces rows, new or stored, to one per key."""
+def _merged_into(
+    name: str, changes: DataFrame, table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> Output:
+    """An output that folds each batch into ``table``. ``combine`` reduces rows, new or stored, to one per key."""
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        changes = combine(rows)
         if table.exists():
-            changes = combine(changes.unionByName(table.read_near(rows).join(changes, list(keys), "left_semi")))
-        table.upsert(changes, keys, batch)
+            rows = combine(rows.unionByName(table.read_near(rows).join(rows, list(keys), "left_semi")))
+        table.upsert(rows, keys, batch)
 
-    return merge
+    return to_handler(name, changes, merge, condense=combine)

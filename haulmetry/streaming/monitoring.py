@@ -22,16 +22,16 @@ def monitor_topic(messages: DataFrame, folder: str, runner: StreamRunner) -> Dat
     Returns, when the streams end, each one's progress totals beside the size of its result.
     """
     readings = decode_readings(messages).select(*LOG_POSITION, "truck_id", "ts_text", *MEASURES)
+    views = {"readings": readings, "speeding": filter_speeding(readings)}
     # Keyless messages are dropped after counting; dropped at the scan, they could go unreported as input.
     per_truck = messages.groupBy("truck_id").agg(F.count("truck_id").alias("messages")).where("messages > 0")
     counts = FolderTable(runner.spark, f"{folder}/truck_counts")
     runner.run(
-        to_files("readings", readings, f"{folder}/readings"),
-        to_files("speeding", filter_speeding(readings), f"{folder}/speeding"),
+        *(to_files(name, rows, f"{folder}/{name}") for name, rows in views.items()),
         to_handler("truck_counts", per_truck, lambda rows, batch: counts.upsert(rows, ["truck_id"], batch), "update"),
     )
 
-    results = {name: PARQUET.read(runner.spark, f"{folder}/{name}", readings.schema) for name in ("readings", "speeding")}
+    results = {name: PARQUET.read(runner.spark, f"{folder}/{name}", readings.schema) for name in views}
     results["truck_counts"] = counts.read_or_empty(per_truck.schema)
     sizes = (rows.selectExpr(f"'{name}' AS stream_name", "count(*) AS result_rows") for name, rows in results.items())
     return (

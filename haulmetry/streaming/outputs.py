@@ -30,14 +30,20 @@ def to_files(
     return Output(name, rows.writeStream.format(file_format.source).options(path=path, **file_format.write_options))
 
 
-def to_table(name: str, rows: DataFrame, table: Table, mode: str = "append") -> Output:
-    """Append every batch to a table."""
-    return _for_each_batch(name, rows, table.append, mode)
+def to_table(name: str, rows: DataFrame, table: Table) -> Output:
+    """Append every batch of a stream without state to a table."""
+    return _for_each_batch(name, rows, table.append, "append")
 
 
-def to_handler(name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> Output:
-    """Hand every batch to ``handle`` as a stored copy, which it may read any number of times."""
-    return _for_each_batch(name, rows, lambda batch_rows, batch: handle(materialize(batch_rows), batch), mode)
+def to_handler(
+    name: str,
+    rows: DataFrame,
+    handle: BatchHandler,
+    mode: str = "append",
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Output:
+    """Hand every batch, shrunk by ``condense``, to ``handle`` as a stored copy that it may read many times."""
+    return _for_each_batch(name, rows, lambda new, batch: handle(materialize(condense(new)), batch), mode)
 
 
 def to_console(name: str, rows: DataFrame, table: Table | None = None, shown: int = 20) -> Output:

@@ -30,7 +30,9 @@ CLUSTER_SETTINGS = {
 
 # A local disk renames atomically and Hadoop already checksums its files, so the slower safeguards add nothing.
 _LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -79,10 +81,9 @@ class StreamRunner:
 
     def _supervise(self, outputs: Sequence[Output]) -> None:
         queries: dict[str, StreamingQuery] = {}
-        storage = _LOCAL_DISK_SETTINGS if self.checkpoint.is_local() else CLUSTER_SETTINGS
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         try:
-            with default_settings(self.spark, _COMMON_SETTINGS | storage):
+            with default_settings(self.spark, self._settings()):
                 for name, writer in outputs:
                     located = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
                     queries[name] = located.trigger(**trigger).start()
@@ -92,6 +93,13 @@ class StreamRunner:
                 query.stop()
             self.progress.record(queries, final=True)
 
+    def _settings(self) -> dict[str, str]:
+        context = self.spark.sparkContext
+        # Adaptive execution cannot merge the partitions of state, so a single machine gets one per core.
+        one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        settings = _COMMON_SETTINGS | (one_machine if context.master.startswith("local") else CLUSTER_SETTINGS)
+        return settings | _LOCAL_DISK_SETTINGS if self.checkpoint.is_local() else settings
+
     def _wait(self, queries: dict[str, StreamingQuery]) -> None:
         while not self._stopping.is_set():
             running = [query for query in queries.values() if query.isActive]

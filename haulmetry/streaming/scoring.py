@@ -22,7 +22,9 @@ SCORED_MESSAGES = (
 VERSIONED_SCORES = f"{SCORED_MESSAGES}, model_version int"
 
 
-def classify_stream(labelled: DataFrame, messages: DataFrame, runner: StreamRunner, scores: Table | None = None) -> None:
+def classify_stream(
+    labelled: DataFrame, messages: DataFrame, runner: StreamRunner, scores: Table | None = None
+) -> None:
     """Fit the logistic classifier on stored rows, then score the stream, show it and keep it in ``scores`` if given."""
     model = fit_logistic(labelled)
     runner.run(to_console("scores", score(model, _measures(messages)), scores))

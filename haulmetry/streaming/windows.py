@@ -1,7 +1,7 @@
 """Streams that group by time: window averages, trips and silences.
 
-Each writes a group once, when no later message can change it, and then forgets it. The readers
-add the groups that are still open, straight from the checkpoint, so the job can always go on.
+Each writes a group once, when no later message can change it, and then forgets it. For a stopped
+job, the readers add the groups still open in its checkpoint. Nothing is flushed, so the job can go on.
 """
 
 from __future__ import annotations
@@ -25,9 +25,14 @@ TRIPS = "truck_id bigint, start_ts timestamp, end_ts timestamp, readings bigint,
 SILENCES = "truck_id bigint, last_seen timestamp, alert_ts timestamp"
 
 
-def average_windows(messages: DataFrame, folder: str, runner: StreamRunner, length: int = 5 * MINUTE) -> None:
-    """Write each truck's message count and mean finite measures per window of ``length`` seconds."""
-    window = F.window("event_ts", f"{length} seconds")
+def average_windows(
+    messages: DataFrame, folder: str, runner: StreamRunner, length: int = 5 * MINUTE, slide: int | None = None
+) -> None:
+    """Write each truck's message count and mean finite measures per time window.
+
+    Windows last ``length`` seconds and start every ``slide`` seconds; by default they do not overlap.
+    """
+    window = F.window("event_ts", f"{length} seconds", f"{slide or length} seconds")
     readings, aside = split_punctual(messages, f"{folder}/aside")
     averages = _as_averages(_totals_per_truck(readings, window, measure_totals()))
     runner.run(to_files("averages", averages, f"{folder}/averages"), aside)
@@ -40,7 +45,9 @@ def read_window_averages(folder: str, runner: StreamRunner) -> DataFrame:
     return written if windows is None else written.union(_as_averages(windows.select("key.*", "*")))
 
 
-def summarise_live_trips(messages: DataFrame, folder: str, runner: StreamRunner, pause: int = TRIP_PAUSE_SECONDS) -> None:
+def summarise_live_trips(
+    messages: DataFrame, folder: str, runner: StreamRunner, pause: int = TRIP_PAUSE_SECONDS
+) -> None:
     """Write a summary of each trip once its truck has paused for more than ``pause`` seconds."""
     session = F.session_window("event_ts", f"{pause} seconds")
     readings, aside = split_punctual(messages, f"{folder}/aside")
