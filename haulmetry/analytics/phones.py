@@ -17,16 +17,26 @@ _SHORTEST_DIRECTION = 1e-6
 
 
 def dump_coverage(dumps: DataFrame) -> DataFrame:
-    """Per phone: its distinct dumps, those that yield nothing, and those that yield each sensor in full."""
-    sensors = {"accelerometer": ACCELEROMETER, "gyroscope": GYROSCOPE, "orientation": ORIENTATION}
+    """Per phone: its distinct dumps, those that yield nothing, and those that yield each sensor in full.
+
+    Repeats are recognised by a SHA-256 digest of the whole text, so the long texts are not shuffled.
+    """
+    sensors = {"full_accelerometer": ACCELEROMETER, "full_gyroscope": GYROSCOPE, "full_orientation": ORIENTATION}
+    findings = extract_sensor_values(dumps.where(present("device_id"))).select(
+        "device_id",
+        "captured_at",
+        F.unhex(F.sha2("dump", 256)).alias("digest"),
+        has_sensor_value().alias("good"),
+        *(present(*fields).alias(name) for name, fields in sensors.items()),
+    )
     return (
-        extract_sensor_values(dumps.where(present("device_id")).distinct())
+        findings.distinct()
         .groupBy("device_id")
         .agg(
             F.count("*").alias("dumps"),
-            F.count_if(~has_sensor_value()).alias("empty_dumps"),
-            *(F.count_if(present(*fields)).alias(f"full_{sensor}") for sensor, fields in sensors.items()),
-            F.max(F.when(has_sensor_value(), F.col("captured_at"))).alias("last_good_at"),
+            F.expr("count_if(NOT good) AS empty_dumps"),
+            *(F.count_if(name).alias(name) for name in sensors),
+            F.expr("max(captured_at) FILTER (WHERE good) AS last_good_at"),
         )
     )
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmetry.functions.columns import present
 from haulmetry.functions.driving import SPEED_LIMIT_KMH, is_speeding
 from haulmetry.functions.times import seconds_between, utc_date
-from haulmetry.operators.history import READING_KEY, continues_trip, timeline
-from haulmetry.operators.series import Series
+from haulmetry.operators.history import READING_KEY, TIME_ORDER, continues_trip, timeline
 
 FLEET = "fleet"
 
@@ -19,18 +18,45 @@ _READING = ("reading_id", "truck_id", "reading_ts", "engine_speed")
 def speeding_episodes(history: DataFrame, limit: float = SPEED_LIMIT_KMH) -> DataFrame:
     """One row per unbroken sequence of speeding readings within a trip, with its duration and peak."""
     series = timeline(history, "engine_speed").with_previous("reading_ts", "engine_speed")
-    continues = continues_trip() & is_speeding("previous.engine_speed", limit)
-    episodes = _runs(series, member=is_speeding(limit=limit), continues=continues)
-    duration = seconds_between("start_ts", "end_ts").cast("long").alias("duration_seconds")
-    return episodes.select("truck_id", "first_id", "start_ts", "end_ts", duration, "readings", "peak_speed")
+    opens = ~(continues_trip() & is_speeding("previous.engine_speed", limit))
+    return (
+        series.with_running_sum(episode=opens.cast("long"))
+        .rows.where(is_speeding(limit=limit))
+        .groupBy("truck_id", "episode")
+        .agg(
+            F.max(F.when(opens, F.col("reading_id"))).alias("first_id"),
+            F.min("reading_ts").alias("start_ts"),
+            F.max("reading_ts").alias("end_ts"),
+            seconds_between(F.min("reading_ts"), F.max("reading_ts")).cast("long").alias("duration_seconds"),
+            F.count("*").alias("readings"),
+            F.max("engine_speed").alias("peak_speed"),
+        )
+        .drop("episode")
+    )
 
 
 def stuck_runs(history: DataFrame, min_readings: int = 5) -> DataFrame:
-    """Frozen speed sensors: runs of at least ``min_readings`` readings with the very same positive speed."""
-    series = timeline(history, "engine_speed").with_previous("engine_speed")
-    runs = _runs(series, member=F.expr("engine_speed > 0"), continues=F.expr("engine_speed <=> previous.engine_speed"))
-    return runs.where(F.col("readings") >= min_readings).selectExpr(
-        "truck_id", "first_id", "last_id", "start_ts", "end_ts", "peak_speed AS engine_speed", "readings"
+    """Frozen speed sensors: runs of at least ``min_readings``, two or more, with the very same positive speed.
+
+    Only readings that repeat the one before are grouped, so the many runs of one are never shuffled.
+    """
+    series = timeline(history, "engine_speed").with_previous(*TIME_ORDER, "engine_speed")
+    repeats = F.expr("engine_speed <=> previous.engine_speed")
+    first, last = F.min("previous"), F.max(F.struct(*TIME_ORDER))
+    return (
+        series.with_running_sum(run=(~repeats).cast("long"))
+        .rows.where(repeats & (F.col("engine_speed") > 0))
+        .groupBy("truck_id", "run")
+        .agg(
+            first["reading_id"].alias("first_id"),
+            last["reading_id"].alias("last_id"),
+            first["reading_ts"].alias("start_ts"),
+            last["reading_ts"].alias("end_ts"),
+            F.max("engine_speed").alias("engine_speed"),
+            (F.count("*") + 1).alias("readings"),
+        )
+        .where(F.col("readings") >= min_readings)
+        .drop("run")
     )
 
 
@@ -86,20 +112,3 @@ def estimated_percentiles(history: DataFrame, accuracy: int = 2_000) -> DataFram
     return trucks.unionByName(fleet, allowMissingColumns=True).selectExpr(
         f"coalesce(string(truck_id), '{FLEET}') AS series", "readings", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99"
     )
-
-
-def _runs(series: Series, member: Column, continues: Column) -> DataFrame:
-    """Summarise maximal sequences of ``member`` readings in which each ``continues`` the one before."""
-    numbered = series.with_columns(opens=member & ~continues).with_running_sum(run_no=F.col("opens").cast("long"))
-    return (
-        numbered.rows.where(member)
-        .groupBy("truck_id", "run_no")
-        .agg(
-            F.expr("max(reading_id) FILTER (WHERE opens) AS first_id"),
-            F.expr("max(struct(reading_ts, reading_id)).reading_id AS last_id"),
-            F.min("reading_ts").alias("start_ts"),
-            F.max("reading_ts").alias("end_ts"),
-            F.count("*").alias("readings"),
-            F.max("engine_speed").alias("peak_speed"),
-        )
-    )

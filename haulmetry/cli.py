@@ -23,8 +23,7 @@ from haulmetry.ml.classifiers import TRAINERS
 from haulmetry.ml.store import ModelStore
 from haulmetry.plans.catalog import named_queries
 from haulmetry.session import build_session
-from haulmetry.sources.addresses import AddressError, open_table, open_topic, read_messages, read_rows
-from haulmetry.sources.formats import PARQUET
+from haulmetry.sources.addresses import AddressError, follow_files, open_table, open_topic, read_messages, read_rows
 from haulmetry.sources.tables import FolderTable
 from haulmetry.streaming import joins, loads, merges, scoring, windows
 from haulmetry.streaming.dashboard_chain import run_dashboard_chain
@@ -34,14 +33,15 @@ from haulmetry.streaming.truck_etl import run_truck_etl
 
 
 class Address(NamedTuple):
-    """A required option that names an input or a target, and how to open it."""
+    """An option that names an input or a target, and how to open it."""
 
     help: str
     open: Callable[[SparkSession, str], object]
+    required: bool = True
 
 
 class Job(NamedTuple):
-    """A command. Its options are named after the function's parameters; ``tuning`` holds the optional ones."""
+    """A command. Its options are named after the function's parameters; ``tuning`` holds the plain values."""
 
     function: Callable[..., object]
     addresses: Mapping[str, Address]
@@ -58,7 +58,7 @@ def _stored(what: str, schema: str) -> Address:
 
 
 def _arriving(what: str, schema: str) -> Address:
-    return Address(f"folder in which Parquet files of {what} arrive", partial(PARQUET.follow, schema=schema))
+    return Address(f"folder in which Parquet files of {what} arrive", partial(follow_files, schema=schema))
 
 
 def _messages(what: str, schema: str, key: str, streaming: bool) -> Address:
@@ -74,6 +74,7 @@ UPDATES = _stored("corrections", schemas.READING_UPDATES)
 LABELLED = _stored("inspected readings", schemas.LABELLED_READINGS)
 TOPIC = Address("topic to publish to", open_topic)
 TABLE = Address("table to write, created if absent", open_table)
+EXTRA_TABLE = Address("table in which to keep the rows as well", open_table, required=False)
 DAILY_TABLE = Address(TABLE.help, partial(open_table, by_day="reading_ts"))
 HOURLY_TABLE = Address(TABLE.help, partial(open_table, by_day="hour_start"))
 OUTBOX = Address("folder in which the job records what it has produced", FolderTable)
@@ -81,14 +82,15 @@ MODELS = Address("folder of saved models", ModelStore)
 FOLDER = Address("folder", lambda _spark, path: path)
 
 _WRITERS = {"writers": {"type": int, "help": "tasks, and so at least as many files, per CSV batch"}}
+_LANES = {"lanes": {"type": int, "help": "tasks that share one join key; fixed by the first run"}}
 _PRODUCER = {"steps": STEPS, "topic": TOPIC, "history": TABLE, "outbox": OUTBOX}
 _STREAM_TO_FOLDER = {"messages": TRUCK_STREAM, "folder": FOLDER}
 
 JOBS = {
-    "truck-etl": Job(run_truck_etl, {**_STREAM_TO_FOLDER, "table": TABLE}, _WRITERS),
+    "truck-etl": Job(run_truck_etl, {**_STREAM_TO_FOLDER, "table": TABLE}, _WRITERS | _LANES),
     "truck-ingest": Job(truck_ingest.ingest_steps, _PRODUCER),
     "phone-ingest": Job(phone_ingest.ingest_dumps, {"dumps": _stored("dumps", schemas.SENSOR_DUMPS), "topic": TOPIC}),
-    "classify": Job(scoring.classify_stream, {"labelled": LABELLED, "messages": TRUCK_STREAM}),
+    "classify": Job(scoring.classify_stream, {"labelled": LABELLED, "messages": TRUCK_STREAM, "scores": EXTRA_TABLE}),
     "dashboard-chain": Job(run_dashboard_chain, {**_PRODUCER, "hourly": HOURLY_TABLE}),
     "track-hours": Job(merges.track_hours, {"messages": TRUCK_STREAM, "hourly": HOURLY_TABLE}),
     "track-status": Job(merges.track_status, {"messages": TRUCK_STREAM, "status": TABLE}),
@@ -111,8 +113,8 @@ JOBS = {
     "window-averages": Job(windows.average_windows, _STREAM_TO_FOLDER),
     "live-trips": Job(windows.summarise_live_trips, _STREAM_TO_FOLDER),
     "silence-alerts": Job(windows.alert_on_silence, _STREAM_TO_FOLDER),
-    "speeding-pairs": Job(joins.pair_speeding, _STREAM_TO_FOLDER),
-    "jolt-pairs": Job(joins.pair_jolts, {**_STREAM_TO_FOLDER, "phone_messages": PHONE_STREAM}),
+    "speeding-pairs": Job(joins.pair_speeding, _STREAM_TO_FOLDER, _LANES),
+    "jolt-pairs": Job(joins.pair_jolts, {**_STREAM_TO_FOLDER, "phone_messages": PHONE_STREAM}, _LANES),
     "baseline-alerts": Job(
         joins.alert_above_baseline, {"messages": TRUCK_STREAM, "history": HISTORY, "baselines": TABLE, "alerts": TABLE}
     ),
@@ -154,7 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job.function), description=_described(job.function))
         for option, address in job.addresses.items():
-            command.add_argument(f"--{option.replace('_', '-')}", required=True, help=address.help)
+            command.add_argument(f"--{option.replace('_', '-')}", required=address.required, help=address.help)
         for option, settings in job.tuning.items():
             command.add_argument(f"--{option}", default=argparse.SUPPRESS, **settings)
         if job.streams:
@@ -206,7 +208,7 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:
     given = vars(options)
-    arguments = {name: address.open(spark, given[name]) for name, address in job.addresses.items()}
+    arguments = {name: address.open(spark, given[name]) for name, address in job.addresses.items() if given[name]}
     arguments |= {name: given[name] for name in job.tuning if name in given}
     if "spark" in inspect.signature(job.function).parameters:
         arguments["spark"] = spark

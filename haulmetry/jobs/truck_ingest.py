@@ -16,7 +16,7 @@ from haulmetry.functions.times import SECOND, floor_time, format_clock
 from haulmetry.operators.history import HISTORY_COLUMNS
 from haulmetry.operators.metrics import round_measures
 from haulmetry.operators.ranks import greatest_id, number_rows
-from haulmetry.operators.steps import resume_trips, step_series, usable_steps
+from haulmetry.operators.steps import resume_trips, usable_steps
 from haulmetry.operators.truck_messages import encode_readings
 from haulmetry.schemas import MEASURES, TRUCK_HISTORY
 from haulmetry.sources.tables import Batch, FolderTable, Table
@@ -42,7 +42,7 @@ def ingest_steps(
 
     run = Batch(writer, (last_run or 0) + 1)
     stored = history.read_or_empty(TRUCK_HISTORY)
-    totals = round_measures(resume_trips(step_series(steps, fresh), stored, like=steps, tank=tank))
+    totals = round_measures(resume_trips(steps, stored, fresh, tank))
     planned = totals.selectExpr("step_id", "truck_id", "step_ts", *MEASURES, "fuel_remaining > 0 AS fuelled")
     numbered = number_rows(planned, "reading_id", ["step_id"], after=greatest_id(stored), only=F.col("fuelled"))
     outbox.append(numbered.drop("fuelled").withColumn("run_no", F.lit(run.number)), run)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from haulmetry.functions.columns import ColumnOrName, as_column
+from haulmetry.functions.columns import ColumnOrName
 from haulmetry.operators import kernels
 from haulmetry.operators.ranges import BOUND_FORMAT, with_range_number
 from haulmetry.operators.skew import has_key_hash, key_hash, sample_load
@@ -158,7 +158,7 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(reach, -1)
 
     def _last(self, value: ColumnOrName) -> Column:
-        return F.max_by(value, F.struct(*self.order) if len(self.order) > 1 else as_column(self.order[0]))
+        return F.max_by(value, F.struct(*self.order))
 
     def _solved(self, name: str) -> Series:
         return self.with_computed(f"{name} double", kernels.linear_recurrence, "_decay", "_gain", "_inherited")

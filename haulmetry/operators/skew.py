@@ -84,3 +84,15 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFr
         return facts.join(table, on, "left")
     busy = facts.where(hot).join(F.broadcast(table.where(hot)), on, "left")
     return busy.unionByName(facts.where(~hot).join(table, on, "left"))
+
+
+def salted_join(few: DataFrame, many: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
+    """An inner join in which ``lanes`` tasks share each key; for streams, which cannot be sampled beforehand.
+
+    Each row of ``many`` goes to one lane and each row of ``few`` to all of them.
+    """
+    if lanes == 1:
+        return few.join(many, list(keys))
+    copied = few.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+    dealt = many.withColumn("_lane", F.pmod(F.xxhash64(*many.columns), F.lit(lanes)))
+    return copied.join(dealt, [*keys, "_lane"]).drop("_lane")

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from haulmetry.functions.columns import present
 from haulmetry.functions.driving import SPEED_LIMIT_KMH, is_speeding
 from haulmetry.operators.metrics import filter_speeding
-from haulmetry.operators.skew import lookup
+from haulmetry.operators.skew import lookup, salted_join
 from haulmetry.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 1_000_000
 
 
-def join_speeding(readings: DataFrame, on: Sequence[str], limit: float = SPEED_LIMIT_KMH) -> DataFrame:
+def join_speeding(readings: DataFrame, on: Sequence[str], limit: float = SPEED_LIMIT_KMH, lanes: int = 1) -> DataFrame:
     """Pair each speeding reading with every reading, itself included, that has the same non-null ``on``.
 
     The speeding reading keeps its column names; the partner's get the prefix ``other_``. On a stream,
     pairs match across batches, and state is dropped only if a watermarked column is part of ``on``.
+    A time in ``on`` already spreads a busy truck; more ``lanes`` also spread a flood at one instant.
     """
-    return filter_speeding(readings, limit).join(_as_partners(readings, on), list(on))
+    return salted_join(filter_speeding(readings, limit), _as_partners(readings, on), on, lanes)
 
 
 def join_speeding_in_blocks(

@@ -11,7 +11,6 @@ from haulmetry.functions.columns import all_of, present
 from haulmetry.functions.driving import TANK_LITRES, fuel_rate, step_distance
 from haulmetry.operators.history import latest_readings
 from haulmetry.operators.series import Series
-from haulmetry.operators.skew import lookup
 
 
 def usable_steps(steps: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def usable_steps(steps: DataFrame) -> DataFrame:
 
 
 def step_series(steps: DataFrame, usable: DataFrame | None = None) -> Series:
-    """Each truck's usable steps, or the given selection of them, in driving order."""
+    """Each truck's usable steps in driving order. ``usable`` stands in for them if it was already derived."""
     return Series.of(usable_steps(steps) if usable is None else usable, ["truck_id"], ["step_id"], like=steps)
 
 
@@ -44,14 +43,23 @@ def until_empty(totals: DataFrame) -> DataFrame:
     return totals.where("fuel_remaining > 0")
 
 
-def resume_trips(series: Series, history: DataFrame, like: DataFrame, tank: float = TANK_LITRES) -> DataFrame:
-    """Running totals whose two counters continue from each truck's last stored reading.
+def resume_trips(
+    steps: DataFrame, history: DataFrame, usable: DataFrame | None = None, tank: float = TANK_LITRES
+) -> DataFrame:
+    """``running_totals`` whose two counters continue from each truck's last stored reading.
 
     A truck that was never stored, or a counter stored as null, starts at zero. The tank always
-    starts full. ``like`` is the stored table of steps, from which busy trucks are recognised.
+    starts full. The stored reading enters as a step before all others, so no join is needed.
     """
-    counters = ("distance_covered", "fuel_consumed")
-    stored = latest_readings(history).select("truck_id", F.struct(*counters).alias("_stored"))
-    totals = lookup(running_totals(series, tank).to_frame(), stored, ["truck_id"], like)
-    continued = {name: F.expr(f"coalesce(_stored.{name}, 0) + {name}") for name in counters}
-    return totals.withColumns(continued).drop("_stored")
+    stored = latest_readings(history).selectExpr(
+        "truck_id",
+        "coalesce(distance_covered, 0) AS step_km",
+        "coalesce(fuel_consumed, 0) AS _stored_litres",
+        "0D AS step_litres",
+    )
+    rows = (usable_steps(steps) if usable is None else usable).unionByName(stored, allowMissingColumns=True)
+    totals = step_series(steps, rows).with_running_sum(
+        distance_covered="step_km", fuel_consumed=F.coalesce("_stored_litres", "step_litres"), _burnt="step_litres"
+    )
+    driven = totals.to_frame().where(present("step_id"))
+    return driven.withColumn("fuel_remaining", F.lit(tank) - F.col("_burnt")).drop("_stored_litres", "_burnt")

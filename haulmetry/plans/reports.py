@@ -89,8 +89,7 @@ def running_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resumed_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driving step's counters continued from the history, to preview what ingesting the steps would store."""
-    steps = _steps(spark, data_dir)
-    totals = resume_trips(step_series(steps), _history(spark, data_dir), like=steps)
+    totals = resume_trips(_steps(spark, data_dir), _history(spark, data_dir))
     return totals.select("step_id", "truck_id", "distance_covered", "fuel_consumed", "fuel_remaining")
 
 
@@ -247,7 +246,7 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_dump_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per phone, how many dumps yield nothing and how many yield each sensor in full."""
-    return phones.dump_coverage(load(spark, data_dir, "sensor_dumps"))
+    return phones.dump_coverage(load_for_parsing(spark, data_dir, "sensor_dumps"))
 
 
 def gyroscope_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ TABLES = {
 
 
 class SchemaMismatch(ValueError):
-    """Rows do not have the columns that a table declares."""
+    """Rows do not have the columns, or files the layout, that a table declares."""
 
 
 def require_schema(actual: StructType, declared: StructType | str, subject: str) -> None:

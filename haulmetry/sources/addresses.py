@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from haulmetry.schemas import require_schema
 from haulmetry.session import settings_under
+from haulmetry.sources.files import SharedPath
 from haulmetry.sources.formats import PARQUET
 from haulmetry.sources.jdbc import JdbcTable
 from haulmetry.sources.tables import FolderTable, Partitioning, Table
@@ -24,7 +25,7 @@ _FOLDER_TOPIC = "topic:"
 
 
 class AddressError(ValueError):
-    """An address has none of the accepted forms."""
+    """An address has none of the accepted forms, or names an input that does not exist."""
 
 
 def open_table(spark: SparkSession, address: str, by_day: str | None = None) -> Table:
@@ -51,7 +52,8 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 def read_rows(spark: SparkSession, address: str, schema: str) -> DataFrame:
     """Read the columns of ``schema`` from a table, or from plain Parquet files, and check their types."""
     table = open_table(spark, address)
-    rows = table.read() if isinstance(table, JdbcTable) or table.exists() else spark.read.parquet(address)
+    is_plain = isinstance(table, FolderTable) and (table.holds_other_files() or not table.exists())
+    rows = spark.read.parquet(_found(spark, address)) if is_plain else table.read()
     declared = rows.select(*(name for name in StructType.fromDDL(schema).names if name in rows.columns))
     require_schema(declared.schema, schema, "the declared input")
     return declared
@@ -61,4 +63,15 @@ def read_messages(spark: SparkSession, address: str, schema: str, key: str, stre
     """Read a topic, or Parquet files that archive one, as a table or a stream."""
     if address.startswith((_BROKER, _FOLDER_TOPIC)):
         return open_topic(spark, address).read(schema, key, streaming)
-    return PARQUET.follow(spark, address, schema) if streaming else read_rows(spark, address, schema)
+    return follow_files(spark, address, schema) if streaming else read_rows(spark, address, schema)
+
+
+def follow_files(spark: SparkSession, address: str, schema: str) -> DataFrame:
+    """Stream the Parquet files that are in a folder or arrive there."""
+    return PARQUET.follow(spark, _found(spark, address), schema)
+
+
+def _found(spark: SparkSession, path: str) -> str:
+    if not SharedPath(spark, path).exists():
+        raise AddressError(f"there is nothing at {path}")
+    return path

@@ -55,3 +55,5 @@ CSV = FileFormat(
     },
     read_options={"escape": '"', "lineSep": "\n", "multiLine": True, "mode": "FAILFAST"},
 )
+
+READERS = {file_format.source: file_format for file_format in (PARQUET, CSV)}

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulmetry.functions.times import day_label
-from haulmetry.schemas import require_schema
+from haulmetry.schemas import SchemaMismatch, require_schema
 from haulmetry.sources.files import SharedPath
-from haulmetry.sources.formats import PARQUET, FileFormat
+from haulmetry.sources.formats import PARQUET, READERS, FileFormat
 from haulmetry.sources.scratch import materialize, scratch_scope
 
 
@@ -100,9 +100,11 @@ class Partitioning(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """The marker of one finished write. It says which earlier writes still count."""
+    """The marker of one finished write. It describes the table and says which earlier writes still count."""
 
     schema: str
+    source: str
+    divided_by: str | None
     number: int = 0
     since: int = 1
     partitions_since: dict[str, int] = field(default_factory=dict)
@@ -116,6 +118,7 @@ class FolderTable(Table):
     Spark's own overwrite removes the old files first, and its append can stop halfway. Here every
     write goes to a new folder ``commit=N``, and counts only once its small marker file is in place.
     No file is ever changed or removed; ``superseded`` lists what a retention policy may clear.
+    Only writers need to be given ``partitioning`` and ``file_format``.
     """
 
     def __init__(
@@ -134,6 +137,10 @@ class FolderTable(Table):
     def exists(self) -> bool:
         return self._head() is not None
 
+    def holds_other_files(self) -> bool:
+        """Whether the path is taken by plain files instead of a table."""
+        return any(not name.startswith(("commit=", "_", ".")) for name in self.path.names())
+
     def read(self) -> DataFrame:
         return self._scan()
 
@@ -185,7 +192,7 @@ class FolderTable(Table):
             if number < head.since or number in head.unfinished:
                 folders.append(folder)
                 continue
-            stale = {f"{self.partitioning.name}={v}" for v, since in head.partitions_since.items() if number < since}
+            stale = {f"{head.divided_by}={value}" for value, since in head.partitions_since.items() if number < since}
             folders += [f"{folder}/{name}" for name in SharedPath(self.spark, folder).names() if name in stale]
         return sorted(folders)
 
@@ -210,6 +217,8 @@ class FolderTable(Table):
         for marker in map(self._marker, range(self._last_number(), 0, -1)):
             if marker.exists():
                 return _Commit(**json.loads(marker.read_text()))
+        if self.holds_other_files():
+            raise SchemaMismatch(f"{self.path} holds other files, not a table")
         return None
 
     def _partitions_of(self, rows: DataFrame) -> list[str] | None:
@@ -219,18 +228,20 @@ class FolderTable(Table):
 
     def _stage(self, rows: DataFrame, batch: Batch | None) -> _Commit:
         """Write the files of the next commit and return its marker, not yet published."""
-        head = self._head() or _Commit(rows.schema.json())
+        source, divided_by = self.file_format.source, self.partitioning.name if self.partitioning else None
+        head = self._head() or _Commit(rows.schema.json(), source, divided_by)
+        if (head.source, head.divided_by) != (source, divided_by):
+            raise SchemaMismatch(f"{self.path} holds {head.source} files divided by {head.divided_by or 'nothing'}")
         schema = StructType.fromJson(json.loads(head.schema))
         require_schema(rows.schema, schema, str(self.path))
         number = self._last_number() + 1
-        rows, folders = rows.select(*schema.names), []
+        rows = rows.select(*schema.names)
         if self.partitioning:
             name, value, gather = self.partitioning
-            rows, folders = rows.withColumn(name, value), [name]
+            rows = rows.withColumn(name, value)
             # Unlike a repartition, a rebalance splits an oversized partition among several tasks.
             rows = rows.hint("rebalance", name) if gather else rows
-        source, options = self.file_format.source, self.file_format.write_options
-        rows.write.save(self._folder(number), source, partitionBy=folders, **options)
+        rows.write.save(self._folder(number), source, partitionBy=divided_by, **self.file_format.write_options)
         return replace(
             head,
             number=number,
@@ -250,12 +261,12 @@ class FolderTable(Table):
         schema = StructType.fromJson(json.loads(head.schema))
         live = [self._folder(n) for n in range(head.since, head.number + 1) if n not in head.unfinished]
         on_disk = StructType(list(schema)).add("commit", "long")
-        if self.partitioning and self.partitioning.name not in schema.names:
-            on_disk.add(self.partitioning.name, "string")
-        rows = self.file_format.read(self.spark, live, on_disk, basePath=str(self.path))
+        if head.divided_by and head.divided_by not in schema.names:
+            on_disk.add(head.divided_by, "string")
+        rows = READERS[head.source].read(self.spark, live, on_disk, basePath=str(self.path))
         if head.partitions_since:
             since = F.from_json(F.lit(json.dumps(head.partitions_since)), "map<string, bigint>")
-            rows = rows.where(F.col("commit") >= F.coalesce(since[F.col(self.partitioning.name)], F.lit(0)))
-        if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.name).isin(partitions))
+            rows = rows.where(F.col("commit") >= F.coalesce(since[F.col(head.divided_by)], F.lit(0)))
+        if head.divided_by and partitions is not None:
+            rows = rows.where(F.col(head.divided_by).isin(partitions))
         return rows.select(*schema.names)

@@ -11,7 +11,7 @@ from haulmetry.functions.numeric import is_finite, vector_length
 from haulmetry.functions.times import add_seconds, floor_time
 from haulmetry.operators.phone_messages import decode_sensor_values
 from haulmetry.operators.ranks import distribution, nearest_rank
-from haulmetry.operators.skew import lookup
+from haulmetry.operators.skew import lookup, salted_join
 from haulmetry.operators.speeding_join import join_speeding
 from haulmetry.operators.truck_messages import decode_readings, is_punctual, timed_readings
 from haulmetry.schemas import ACCELEROMETER, LOG_POSITION
@@ -35,16 +35,19 @@ BASELINE_ALERTS = (
 
 # In m/s² with gravity included, so a phone at rest reads about 9.8.
 JOLT_ACCELERATION = 15.0
+JOLT_LANES = 8
 
 
-def pair_speeding(messages: DataFrame, folder: str, runner: StreamRunner) -> None:
+def pair_speeding(messages: DataFrame, folder: str, runner: StreamRunner, lanes: int = 1) -> None:
     """Pair each punctual speeding message with every such message of its truck in the same second.
 
     The watermarked second is a join key, so Spark drops a reading once no partner can still arrive.
     """
+    runner.pin("lanes", lanes)
     punctual, aside = split_punctual(messages, f"{folder}/aside")
     readings = punctual.select(*LOG_POSITION, "truck_id", "event_second", "distance_covered", "engine_speed")
-    pairs = join_speeding(readings.withWatermark("event_second", EVENT_SLACK), ["truck_id", "event_second"]).selectExpr(
+    watched = readings.withWatermark("event_second", EVENT_SLACK)
+    pairs = join_speeding(watched, ["truck_id", "event_second"], lanes=lanes).selectExpr(
         *LOG_POSITION,
         "other_log_partition AS other_partition",
         "other_log_offset AS other_offset",
@@ -62,13 +65,21 @@ def read_speeding_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_jolts(
-    messages: DataFrame, phone_messages: DataFrame, folder: str, runner: StreamRunner, reach: int = 5
+    messages: DataFrame,
+    phone_messages: DataFrame,
+    folder: str,
+    runner: StreamRunner,
+    reach: int = 5,
+    lanes: int = JOLT_LANES,
 ) -> None:
     """Pair each phone jolt with its truck's punctual speeding messages within ``reach`` seconds either way.
 
     Joined on the truck alone, a busy truck's whole state would sit under one key and be scanned for
     every jolt. A time slot in the key spreads it; a jolt's reach touches exactly two slots.
+    Jolts are rare, so copying them to several ``lanes``, which spreads a crowded slot too, costs little.
     """
+    runner.pin("lanes", lanes)
+    runner.pin("reach", reach)
 
     def slot(instant: Column | str) -> Column:
         return floor_time(instant, 2 * reach)
@@ -89,7 +100,7 @@ def pair_jolts(
         .withWatermark("event_ts", EVENT_SLACK)
     )
     close = f"event_ts >= jolt_ts - INTERVAL {reach} SECONDS AND event_ts <= jolt_ts + INTERVAL {reach} SECONDS"
-    pairs = jolts.join(speeding, ["truck_id", "slot"]).where(close).drop("slot")
+    pairs = salted_join(jolts, speeding, ["truck_id", "slot"], lanes).where(close).drop("slot")
     runner.run(to_files("jolts", pairs, f"{folder}/jolts"))
 
 

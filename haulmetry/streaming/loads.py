@@ -64,4 +64,4 @@ def drop_retries(messages: DataFrame, table: Table, runner: StreamRunner) -> Non
         .groupBy("truck_id", "event_ts", *MEASURES)
         .agg(F.expr("min(batch_ts) = max(batch_ts) AS is_new"))
     )
-    runner.run(to_handler("distinct", seen.where("is_new").drop("is_new"), table.append, mode="update"))
+    runner.run(to_table("distinct", seen.where("is_new").drop("is_new"), table, mode="update"))

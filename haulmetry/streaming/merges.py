@@ -133,12 +133,16 @@ def apply_corrections(
     """
     if not history.exists():
         history.replace(stored.withColumn("update_id", F.lit(None).cast("bigint")))
+    last_id = greatest_id(history.read())
 
     def merge(rows: DataFrame, batch: Batch) -> None:
+        nonlocal last_id
         if history.holds(batch):
             return
         rejected.append_missing(rejected_updates(rows), ["update_id"])
-        merged = merge_updates(history.read_near(rows), rows, greatest_id(history.read()))
+        # The filter lets the scan skip all files but those with ids given out since the last look.
+        last_id = max(last_id, greatest_id(history.read().where(F.col("reading_id") > last_id)))
+        merged = merge_updates(history.read_near(rows), rows, last_id)
         history.upsert(merged.where("change_type <> 'kept'").drop("change_type"), ["reading_id"], batch)
 
     runner.run(to_handler("corrections", updates, merge))

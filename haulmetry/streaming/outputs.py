@@ -30,9 +30,17 @@ def to_files(
     return Output(name, rows.writeStream.format(file_format.source).options(path=path, **file_format.write_options))
 
 
-def to_table(name: str, rows: DataFrame, table: Table) -> Output:
-    """Append every batch of a stream without state to a table."""
-    return _for_each_batch(name, rows, table.append, "append")
+def to_table(name: str, rows: DataFrame, table: Table, mode: str = "append") -> Output:
+    """Append every batch to a table."""
+
+    def append(batch_rows: DataFrame, batch: Batch) -> None:
+        if table.holds(batch):
+            # The rows are stored already, but Spark saves a stream's state only by computing them.
+            batch_rows.write.format("noop").mode("append").save()
+        else:
+            table.append(batch_rows, batch)
+
+    return _for_each_batch(name, rows, append, mode)
 
 
 def to_handler(

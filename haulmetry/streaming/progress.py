@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import time
 import uuid
 from collections.abc import Mapping
 
@@ -21,7 +20,6 @@ PROGRESS = (
     "stream_name string, batch_no bigint, started_at timestamp, input_rows bigint, duration_ms bigint, "
     "rows_per_second double, state_rows bigint, state_bytes bigint, late_rows bigint"
 )
-_FLUSH_SECONDS = 30
 
 
 class ProgressLog:
@@ -30,18 +28,16 @@ class ProgressLog:
     def __init__(self, folder: SharedPath):
         self.folder = folder
         self._last_batch: dict[str, int] = {}
-        self._unwritten: list[str] = []
-        self._flushed_at = time.monotonic()
-
-    def record(self, queries: Mapping[str, StreamingQuery], final: bool = False) -> None:
-        """Log the batches finished since the last call. They are written out twice a minute, and when ``final``."""
-        for name, query in queries.items():
-            for progress in self._new_batches(query):
-                self._unwritten.append(json.dumps(_entry(name, progress)))
-                logger.info("%s", self._unwritten[-1])
-        if self._unwritten and (final or time.monotonic() - self._flushed_at >= _FLUSH_SECONDS):
-            (self.folder / f"{uuid.uuid4().hex}.json").write_text("\n".join(self._unwritten))
-            self._unwritten, self._flushed_at = [], time.monotonic()
+
+    def record(self, queries: Mapping[str, StreamingQuery]) -> None:
+        """Log and store the batches finished since the last call."""
+        entries = [_entry(name, progress) for name, query in queries.items() for progress in self._new_batches(query)]
+        for entry in entries:
+            logger.info("%s", entry)
+            if entry["late_rows"]:
+                logger.warning("%(stream_name)s dropped %(late_rows)d rows that came out of arrival order", entry)
+        if entries:
+            (self.folder / f"{uuid.uuid4().hex}.json").write_text("\n".join(map(json.dumps, entries)))
 
     def batches(self) -> DataFrame:
         """Rows read, duration, rate and state size of each batch, over all runs."""

@@ -36,6 +36,9 @@ _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A query copies the session's settings as it starts, so jobs that share a session start one at a time.
+_starting = threading.Lock()
+
 
 class StreamRunner:
     """Runs a job's outputs from one checkpoint folder, so that a later run resumes where this one stopped.
@@ -61,6 +64,14 @@ class StreamRunner:
             if stage and not self._stopping.is_set():
                 self._supervise(stage)
 
+    def pin(self, name: str, value: object) -> None:
+        """Record a parameter that shapes the job's state, and refuse to resume with another value."""
+        pinned = self.checkpoint / f"parameters/{name}"
+        if not pinned.exists():
+            pinned.write_text(str(value))
+        elif pinned.read_text() != str(value):
+            raise ValueError(f"{self.checkpoint} was started with {name}={pinned.read_text()}, not {value}")
+
     def stop(self) -> None:
         """Make ``run`` return; to be called from another thread or a signal handler."""
         self._stopping.set()
@@ -83,7 +94,7 @@ class StreamRunner:
         queries: dict[str, StreamingQuery] = {}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         try:
-            with default_settings(self.spark, self._settings()):
+            with _starting, default_settings(self.spark, self._settings()):
                 for name, writer in outputs:
                     located = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
                     queries[name] = located.trigger(**trigger).start()
@@ -91,7 +102,7 @@ class StreamRunner:
         finally:
             for query in queries.values():
                 query.stop()
-            self.progress.record(queries, final=True)
+            self.progress.record(queries)
 
     def _settings(self) -> dict[str, str]:
         context = self.spark.sparkContext

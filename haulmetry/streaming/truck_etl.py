@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulmetry.operators.metrics import combine_metrics, distance_speed_ratio, scale_speed
 from haulmetry.operators.speeding_join import join_speeding
 from haulmetry.operators.truck_messages import decode_readings, with_finite_measures
-from haulmetry.schemas import MEASURES
+from haulmetry.schemas import LOG_POSITION, MEASURES
 from haulmetry.sources.files import SharedPath
 from haulmetry.sources.formats import CSV, PARQUET
 from haulmetry.sources.tables import Table
@@ -27,13 +27,13 @@ CSV_OUTPUTS = {
 }
 
 
-def export_views(readings: DataFrame) -> dict[str, DataFrame]:
+def export_views(readings: DataFrame, lanes: int = 1) -> dict[str, DataFrame]:
     """The content of each CSV folder, for a table or a stream of decoded readings.
 
     ``joined`` pairs readings on their exact clock text however far apart they arrive, so on a stream
     its state grows without end. ``streaming.joins.pair_speeding`` is the variant that forgets.
     """
-    pairs = join_speeding(readings.drop("fuel_consumed"), ["truck_id", "ts_text"])
+    pairs = join_speeding(readings, ["truck_id", "ts_text"], lanes=lanes)
     views = {
         "full": scale_speed(readings),
         "speed": scale_speed(readings),
@@ -45,20 +45,22 @@ def export_views(readings: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_truck_etl(
-    messages: DataFrame, folder: str, table: Table, runner: StreamRunner, writers: int | None = None
+    messages: DataFrame, folder: str, table: Table, runner: StreamRunner, writers: int | None = None, lanes: int = 1
 ) -> None:
     """Write the five CSV outputs under ``folder`` and append the decoded readings to ``table``.
 
     Streaming queries share no work, so six of them would read and parse the topic seven times.
     One query decodes it into Parquet instead, and the six follow that. ``writers`` limits the
-    tasks, and so the small files, of each CSV batch.
+    tasks, and so the small files, of each CSV batch; ``lanes`` tasks share each key of the join.
     """
-    decoded = decode_readings(messages).select("truck_id", "ts_text", *MEASURES)
+    runner.pin("lanes", lanes)
+    decoded = decode_readings(messages).select(*LOG_POSITION, "truck_id", "ts_text", *MEASURES)
     staged = SharedPath(runner.spark, f"{folder}/decoded")
     staged.make_folder()
     readings = PARQUET.follow(runner.spark, str(staged), decoded.schema)
+    views = export_views(readings, lanes)
     runner.run(
-        *(to_files(name, rows, f"{folder}/{name}", CSV, writers) for name, rows in export_views(readings).items()),
+        *(to_files(name, rows, f"{folder}/{name}", CSV, writers) for name, rows in views.items()),
         to_table("table", with_finite_measures(readings), table),
         upstream=[to_files("decoded", decoded, str(staged))],
     )

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from haulmetry.operators.skew import MIN_ROWS_SETTING
 from haulmetry.plans.workspace import Workspace
 from haulmetry.session import build_session, default_settings
+from tests.awkward_dataset import AwkwardDataset
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A made-up dataset full of ties, nulls and values on boundaries."""
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardDataset(seed=1).write(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def database_url(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """An in-memory Derby database inside the session's own JVM; it needs no server and opens no port."""

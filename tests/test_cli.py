@@ -47,7 +47,8 @@ def test_a_query_replaces_its_output_table(spark, run, data_root, tmp_path):
     assert open_table(spark, str(tmp_path)).read().count() == 1
 
 
-def test_input_with_the_wrong_columns_is_a_usage_error(run, data_root, tmp_path, capsys):
+@pytest.mark.parametrize(("source", "complaint"), [("trip_steps", "dump string"), ("absent", "there is nothing at")])
+def test_unfitting_or_missing_input_is_a_usage_error(run, data_root, tmp_path, capsys, source, complaint):
     with pytest.raises(SystemExit):
-        run(f"phone-ingest --dumps {data_root}/sf0.001/trip_steps.parquet --topic topic:{tmp_path}")
-    assert "dump string" in capsys.readouterr().err
+        run(f"phone-ingest --dumps {data_root}/sf0.001/{source}.parquet --topic topic:{tmp_path}")
+    assert complaint in capsys.readouterr().err

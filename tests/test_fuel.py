@@ -8,8 +8,8 @@ import pytest
 
 from haulmetry.analytics.fuel import economy_ranking, tank_range
 from haulmetry.analytics.refuelling import tankfuls
-from haulmetry.operators.steps import running_totals, step_series, until_empty, usable_steps
-from haulmetry.schemas import TRIP_STEPS
+from haulmetry.operators.steps import resume_trips, running_totals, step_series, until_empty, usable_steps
+from haulmetry.schemas import TRIP_STEPS, TRUCK_HISTORY
 from tests.builders import INF, NAN, at, frame, tuples
 
 
@@ -33,6 +33,14 @@ def test_the_step_that_empties_the_tank_is_excluded(spark):
     assert ranges == [(1, 2, 160, pytest.approx(0.4), 2, at(2)), (2, 0, 0, 2, 9, at(0))]
 
 
+def test_counters_resume_when_all_early_steps_were_already_handled(spark, any_segments):
+    steps = frame(spark, TRIP_STEPS, [burning(n, 1, 1.0) for n in range(40)])
+    history = frame(spark, TRUCK_HISTORY, [(1, 1, None, 9.0, 0.0, 9.0), (2, 1, None, 5000.0, 0.0, 700.0)])
+    totals = resume_trips(steps, history, usable_steps(steps).where("step_id >= 38"))
+    result = sorted(tuples(totals, "distance_covered", "fuel_consumed", "fuel_remaining"))
+    assert result == [(5100, 701, 599), (5200, 702, 598)]
+
+
 def test_equally_thrifty_trucks_share_a_place(spark):
     speeds = {1: 50.0, 2: 70.0, 3: 140.0, 4: 250.0, 5: 0.0}
     steps = frame(spark, TRIP_STEPS, [(truck, truck, at(0), kmh, 1234.5) for truck, kmh in speeds.items()])

@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from haulmetry.operators.skew import MIN_ROWS_SETTING
 from haulmetry.plans import reports
 from haulmetry.plans.catalog import named_queries
 from haulmetry.plans.sql import statement, statement_names
+from haulmetry.session import default_settings
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in statement_names()]
 
-# One query for each way of stitching a split key's segments together again.
-STITCHED = [
-    "distance_correlation_table",
-    "delivery_lag_report",
-    "lifetime_odometer",
-    "odometer_minute_grid",
-    "out_of_order_messages",
-    "phone_truck_asof",
-    "rolling_speed_anomalies",
-    "smoothed_speed",
-    "speeding_episodes",
-    "truck_reading_ingest",
-]
-
-
-def plan_of(rows) -> str:
+
+def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def run_selected(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """The plan and rows of each query that a selected test needs. Small queries mostly wait, so several run at once."""
+
+    def run(name: str) -> tuple[str, pa.Table]:
+        result = QUERIES[name](spark, data_dir)
+        return plan_of(result), result.toArrow()
+
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in users)}
+
+
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, data_root) -> dict[str, Future]:
+    return run_selected(request, spark, f"{data_root}/sf0.01")
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir) -> dict[str, Future]:
+    with default_settings(spark, {MIN_ROWS_SETTING: "3"}):
+        return run_selected(request, spark, awkward_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_statement(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    expected = run_sql(statement(name), data_dir)
-
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+def test_query_matches_its_statement(ordinary_results, data_root, name):
+    plan, rows = ordinary_results[name].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(statement(name), f"{data_root}/sf0.01"))
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("name", STITCHED)
-def test_splitting_hot_keys_changes_no_result(spark, data_root, tiny_segments, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(statement(name), data_dir))
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_on_awkward_rows_with_hot_keys_split(awkward_results, awkward_dir, name):
+    _, rows = awkward_results[name].result()
+    assert_same_rows(rows, run_sql(statement(name), awkward_dir))
 
 
 def test_speed_filter_and_projection_reach_the_scan(spark, data_root):

@@ -176,6 +176,13 @@ def test_a_window_waits_for_the_latest_punctual_message_and_is_then_forgotten(sp
     assert sorted(tuples(spark.read.parquet(f"{work.folder}/aside"), "log_offset")) == [(3,), (5,)]
 
 
+def test_sliding_windows_count_a_message_in_each_that_covers_it(work, inbox):
+    job = partial(windows.average_windows, folder=work.folder, runner=work.runner(), length=600, slide=300)
+    feed(inbox, job, [message(1, 1, 0, speed=10.0), message(2, 1, 300, speed=20.0), message(3, 1, DAY, speed=30.0)])
+    averages = dict(tuples(windows.read_window_averages(work.folder, work.runner()), "window_start", "avg_speed"))
+    assert averages == {at(-300): 10, at(0): 15, at(300): 20, at(DAY - 300): 30, at(DAY): 30}
+
+
 def test_a_straggler_merges_two_trips_with_cluster_state_settings(spark, work, inbox):
     job = partial(windows.summarise_live_trips, folder=work.folder, runner=work.runner())
     first = [message(1, 1, 0), message(2, 1, 2000), message(3, 2, 0), message(4, 2, 1800.000001)]
@@ -201,14 +208,17 @@ def test_silence_alerts_need_more_than_a_day_and_no_further_message(spark, work,
     assert sorted(tuples(written, "truck_id", "last_seen")) == [(1, at(0)), (2, at(DAY)), (3, at(0.000001))]
 
 
-def test_speeding_pairs_match_across_restarts_and_are_then_forgotten(spark, work, inbox):
-    job = partial(joins.pair_speeding, folder=work.folder, runner=work.runner())
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_speeding_pairs_match_across_restarts_and_are_then_forgotten(spark, work, inbox, lanes):
+    job = partial(joins.pair_speeding, folder=work.folder, runner=work.runner(), lanes=lanes)
     first = [message(1, 1, 0.1, speed=NAN), message(2, 2, 1200, arrival=600, speed=90.0)]
     second = [message(3, 1, 0.9, arrival=600), message(4, 1, 0, arrival=601), message(5, 3, DAY, speed=90.0)]
     feed(inbox, job, first, second)
     pairs = joins.read_speeding_pairs(spark, work.folder)
     assert sorted(tuples(pairs, "log_offset", "other_offset")) == [(1, 1), (1, 3), (2, 2), (5, 5)]
-    assert state_rows(work.runner(), "pairs") == 2
+    assert state_rows(work.runner(), "pairs") == 1 + lanes
+    with pytest.raises(ValueError, match="started with lanes"):
+        job(inbox.stream, lanes=2)
 
 
 def test_jolts_wait_for_a_truck_stream_that_lags_and_the_reverse(spark, work, inbox, tmp_path):
@@ -231,7 +241,8 @@ def test_jolts_wait_for_a_truck_stream_that_lags_and_the_reverse(spark, work, in
 
     pairs = joins.read_jolt_pairs(spark, work.folder)
     assert sorted(tuples(pairs, "phone_offset", "log_offset")) == [(1, 1), (1, 2), (4, 4)]
-    assert state_rows(work.runner(), "jolts") == 3
+    # What is left is the last jolt, in two slots of every lane, and the last message.
+    assert state_rows(work.runner(), "jolts") == 2 * joins.JOLT_LANES + 1
 
 
 def test_baselines_stay_fixed_when_the_stream_resumes(spark, work, inbox):
