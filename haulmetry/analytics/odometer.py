@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from haulmetry.functions.times import HOUR, MINUTE, seconds_between
 from haulmetry.operators import kernels
 from haulmetry.operators.history import READING_KEY, continues_trip, timeline
 from haulmetry.operators.series import Series
+from haulmetry.sources.scratch import materialize
 
 # A counter may be off by this much before a change counts as a restart, drop or jump.
 SLACK_KM = 1.0
@@ -71,12 +70,23 @@ def resample(history: DataFrame, every: int = MINUTE) -> DataFrame:
 def compress(history: DataFrame, tolerance_km: float = 0.1) -> DataFrame:
     """A small subset of each truck's points whose connecting lines stay within ``tolerance_km`` of all the others.
 
-    Each segment keeps its ends and at most twice the fewest points that would do for it.
+    Each segment keeps its ends and at most twice the fewest points that would do for it. Where a truck
+    was split, a second pass over the kept points spends the unused tolerance on removing those ends.
     """
-    curve = _curve(history).with_columns(second=F.unix_seconds("reading_ts"))
-    simplify = partial(kernels.curve_vertices, tolerance=tolerance_km + _ROUNDING / 2)
-    marked = curve.with_computed("kept boolean", simplify, "second", "distance_covered")
-    return marked.rows.where("kept").select("reading_id", *READING_KEY, "distance_covered")
+    curve = _curve(history).with_columns(tolerance=F.lit(tolerance_km + _ROUNDING / 2))
+    kept = _simplified(curve)
+    if curve.split is not None:
+        kept = materialize(kept)
+        rejoined = Series.of(kept.where(curve.split), curve.keys, curve.order)
+        kept = kept.where(~curve.split).unionByName(_simplified(rejoined))
+    return kept.drop("tolerance")
+
+
+def _simplified(curve: Series) -> DataFrame:
+    marked = curve.with_columns(second=F.unix_seconds("reading_ts")).with_computed(
+        "kept boolean, unused double", kernels.curve_vertices, "second", "distance_covered", "tolerance"
+    )
+    return marked.rows.where("kept").selectExpr("reading_id", *READING_KEY, "distance_covered", "unused AS tolerance")
 
 
 def _curve(history: DataFrame) -> Series:

@@ -65,6 +65,14 @@ def _messages(what: str, schema: str, key: str, streaming: bool) -> Address:
     return Address(f"{what} topic or its archive", partial(read_messages, schema=schema, key=key, streaming=streaming))
 
 
+def _target(what: str, by_day: str | None = None, required: bool = True) -> Address:
+    return Address(f"table of {what}, created if absent", partial(open_table, by_day=by_day), required)
+
+
+def _folder(what: str) -> Address:
+    return Address(f"folder {what}", lambda _spark, path: path)
+
+
 TRUCK_STREAM = _messages("truck", schemas.TRUCK_MESSAGES, "truck_id", streaming=True)
 TRUCK_LOG = _messages("truck", schemas.TRUCK_MESSAGES, "truck_id", streaming=False)
 PHONE_STREAM = _messages("phone", schemas.PHONE_MESSAGES, "device_id", streaming=True)
@@ -73,50 +81,67 @@ STEPS = _stored("driving steps", schemas.TRIP_STEPS)
 UPDATES = _stored("corrections", schemas.READING_UPDATES)
 LABELLED = _stored("inspected readings", schemas.LABELLED_READINGS)
 TOPIC = Address("topic to publish to", open_topic)
-TABLE = Address("table to write, created if absent", open_table)
-EXTRA_TABLE = Address("table in which to keep the rows as well", open_table, required=False)
-DAILY_TABLE = Address(TABLE.help, partial(open_table, by_day="reading_ts"))
-HOURLY_TABLE = Address(TABLE.help, partial(open_table, by_day="hour_start"))
-OUTBOX = Address("folder in which the job records what it has produced", FolderTable)
 MODELS = Address("folder of saved models", ModelStore)
-FOLDER = Address("folder", lambda _spark, path: path)
+OUTPUT_FOLDER = _folder("for the job's output files")
+READINGS = _target("decoded readings")
+QUARANTINE = _target("rows set aside")
+REJECTED = _target("corrections without truck or time")
+SCORES = _target("scores")
+HOURLY = _target("figures per truck and hour", by_day="hour_start")
 
 _WRITERS = {"writers": {"type": int, "help": "tasks, and so at least as many files, per CSV batch"}}
 _LANES = {"lanes": {"type": int, "help": "tasks that share one join key; fixed by the first run"}}
-_PRODUCER = {"steps": STEPS, "topic": TOPIC, "history": TABLE, "outbox": OUTBOX}
-_STREAM_TO_FOLDER = {"messages": TRUCK_STREAM, "folder": FOLDER}
+_STREAM_TO_FOLDER = {"messages": TRUCK_STREAM, "folder": OUTPUT_FOLDER}
+_PRODUCER = {
+    "steps": STEPS,
+    "topic": TOPIC,
+    "history": _target("stored readings"),
+    "outbox": Address("folder in which the job records what it has produced", FolderTable),
+}
 
 JOBS = {
-    "truck-etl": Job(run_truck_etl, {**_STREAM_TO_FOLDER, "table": TABLE}, _WRITERS | _LANES),
+    "truck-etl": Job(run_truck_etl, {**_STREAM_TO_FOLDER, "table": READINGS}, _WRITERS | _LANES),
     "truck-ingest": Job(truck_ingest.ingest_steps, _PRODUCER),
     "phone-ingest": Job(phone_ingest.ingest_dumps, {"dumps": _stored("dumps", schemas.SENSOR_DUMPS), "topic": TOPIC}),
-    "classify": Job(scoring.classify_stream, {"labelled": LABELLED, "messages": TRUCK_STREAM, "scores": EXTRA_TABLE}),
-    "dashboard-chain": Job(run_dashboard_chain, {**_PRODUCER, "hourly": HOURLY_TABLE}),
-    "track-hours": Job(merges.track_hours, {"messages": TRUCK_STREAM, "hourly": HOURLY_TABLE}),
-    "track-status": Job(merges.track_status, {"messages": TRUCK_STREAM, "status": TABLE}),
+    "classify": Job(
+        scoring.classify_stream,
+        {"labelled": LABELLED, "messages": TRUCK_STREAM, "scores": _target("scores", required=False)},
+    ),
+    "dashboard-chain": Job(run_dashboard_chain, {**_PRODUCER, "hourly": HOURLY}),
+    "track-hours": Job(merges.track_hours, {"messages": TRUCK_STREAM, "hourly": HOURLY}),
+    "track-status": Job(merges.track_status, {"messages": TRUCK_STREAM, "status": _target("each truck's status")}),
     "track-trips": Job(
-        merges.track_trips, {"steps": _arriving("steps", schemas.TRIP_STEPS), "readings": TABLE, "totals": TABLE}
+        merges.track_trips,
+        {
+            "steps": _arriving("steps", schemas.TRIP_STEPS),
+            "readings": _target("totals after every step"),
+            "totals": _target("each truck's last totals"),
+        },
     ),
     "apply-corrections": Job(
         merges.apply_corrections,
         {
             "updates": _arriving("corrections", schemas.READING_UPDATES),
             "stored": HISTORY,
-            "history": DAILY_TABLE,
-            "rejected": TABLE,
+            "history": _target("corrected readings", by_day="reading_ts"),
+            "rejected": REJECTED,
         },
     ),
-    "append-readings": Job(loads.append_readings, {"messages": TRUCK_STREAM, "table": TABLE}),
-    "drop-retries": Job(loads.drop_retries, {"messages": TRUCK_STREAM, "table": TABLE}),
+    "append-readings": Job(loads.append_readings, {"messages": TRUCK_STREAM, "table": READINGS}),
+    "drop-retries": Job(loads.drop_retries, {"messages": TRUCK_STREAM, "table": _target("distinct readings")}),
     "export-csv": Job(loads.export_csv, _STREAM_TO_FOLDER, _WRITERS),
-    "load-phones": Job(loads.load_phone_messages, {"messages": PHONE_STREAM, "table": TABLE, "quarantine": TABLE}),
+    "load-phones": Job(
+        loads.load_phone_messages,
+        {"messages": PHONE_STREAM, "table": _target("sensor values"), "quarantine": QUARANTINE},
+    ),
     "window-averages": Job(windows.average_windows, _STREAM_TO_FOLDER),
     "live-trips": Job(windows.summarise_live_trips, _STREAM_TO_FOLDER),
     "silence-alerts": Job(windows.alert_on_silence, _STREAM_TO_FOLDER),
     "speeding-pairs": Job(joins.pair_speeding, _STREAM_TO_FOLDER, _LANES),
     "jolt-pairs": Job(joins.pair_jolts, {**_STREAM_TO_FOLDER, "phone_messages": PHONE_STREAM}, _LANES),
     "baseline-alerts": Job(
-        joins.alert_above_baseline, {"messages": TRUCK_STREAM, "history": HISTORY, "baselines": TABLE, "alerts": TABLE}
+        joins.alert_above_baseline,
+        {"messages": TRUCK_STREAM, "history": HISTORY, "baselines": _target("baselines"), "alerts": _target("alerts")},
     ),
     "monitor": Job(monitor_topic, _STREAM_TO_FOLDER),
     "refit-and-score": Job(
@@ -124,28 +149,35 @@ JOBS = {
         {
             "messages": TRUCK_STREAM,
             "labelled": _arriving("inspected readings", schemas.LABELLED_READINGS),
-            "examples": TABLE,
+            "examples": _target("all examples so far"),
             "models": MODELS,
-            "scores": TABLE,
+            "scores": SCORES,
         },
     ),
     "train": Job(train_classifier, {"labelled": LABELLED, "models": MODELS}, {"kind": {"choices": list(TRAINERS)}}),
-    "score": Job(score_stored_readings, {"history": HISTORY, "models": MODELS, "scores": TABLE}),
-    "validate": Job(validation.split_messages, {"messages": TRUCK_LOG, "clean": TABLE, "quarantine": TABLE}),
+    "score": Job(score_stored_readings, {"history": HISTORY, "models": MODELS, "scores": SCORES}),
+    "validate": Job(
+        validation.split_messages, {"messages": TRUCK_LOG, "clean": _target("sound readings"), "quarantine": QUARANTINE}
+    ),
     "load-orientation": Job(
         validation.load_orientation,
-        {"upload": _stored("orientation samples", schemas.ORIENTATION_LOG), "samples": TABLE, "quarantine": TABLE},
+        {
+            "upload": _stored("orientation samples", schemas.ORIENTATION_LOG),
+            "samples": _target("sound samples"),
+            "quarantine": QUARANTINE,
+        },
     ),
     "upsert-history": Job(
-        history_upkeep.upsert_history, {"history": HISTORY, "updates": UPDATES, "merged": TABLE, "rejected": TABLE}
+        history_upkeep.upsert_history,
+        {"history": HISTORY, "updates": UPDATES, "merged": _target("corrected readings"), "rejected": REJECTED},
     ),
-    "backfill-history": Job(history_upkeep.backfill_history, {"messages": TRUCK_LOG, "history": TABLE}),
-    "republish-history": Job(history_upkeep.republish_history, {"history": HISTORY, "topic": TOPIC}),
-    "refresh-hours": Job(
-        history_upkeep.refresh_hours, {"history": HISTORY, "updates": UPDATES, "hourly": HOURLY_TABLE}
+    "backfill-history": Job(
+        history_upkeep.backfill_history, {"messages": TRUCK_LOG, "history": _target("stored readings")}
     ),
-    "export-snapshot": Job(exports.export_snapshot, {"history": HISTORY, "folder": FOLDER}),
-    "compact-csv": Job(exports.compact_csv, {"source": FOLDER, "target": FOLDER}),
+    "republish-history": Job(history_upkeep.republish_history, {"history": HISTORY, "topic": TOPIC}),
+    "refresh-hours": Job(history_upkeep.refresh_hours, {"history": HISTORY, "updates": UPDATES, "hourly": HOURLY}),
+    "export-snapshot": Job(exports.export_snapshot, {"history": HISTORY, "folder": OUTPUT_FOLDER}),
+    "compact-csv": Job(exports.compact_csv, {"source": _folder("of small CSV files"), "target": OUTPUT_FOLDER}),
 }
 
 

@@ -22,7 +22,9 @@ OPENS_SEGMENT = "_opens_segment"
 
 Kernel = Callable[..., Sequence[np.ndarray]]
 Batches = Iterable[pa.RecordBatch]
-Point = tuple[float, float]
+
+# Time and value, and for a point of a curve also how far a line may miss it.
+Point = tuple[float, ...]
 
 
 def per_segment(kernel: Kernel, inputs: Sequence[str], names: Sequence[str]) -> Callable[[Batches], Batches]:
@@ -86,31 +88,36 @@ def next_due(burnt: np.ndarray, tank: float) -> tuple[np.ndarray]:
     return (due[last],)
 
 
-def curve_vertices(times: np.ndarray, values: np.ndarray, tolerance: float) -> tuple[np.ndarray]:
-    """Mark points whose connecting lines pass within ``tolerance`` of all others; at most twice the fewest possible.
+def curve_vertices(times: np.ndarray, values: np.ndarray, tolerances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark points whose connecting lines pass all others within their ``tolerances``: at most twice the fewest.
 
     A narrow search is fast and usually good. It is widened until a lower bound proves its result good
-    enough, or until it has tried every point and so found the fewest.
+    enough, or until it has tried every point and so found the fewest. The second result is, for each
+    marked point, how far the lines beside it could still move.
     """
-    points = list(zip(times.tolist(), values.tolist()))
-    allowed, width = 2 * _least_vertices(points, tolerance), 1
-    path, exhaustive = _short_path(points, tolerance, width)
+    points = list(zip(times.tolist(), values.tolist(), tolerances.tolist()))
+    allowed, width = 2 * _least_vertices(points), 1
+    path, exhaustive = _short_path(points, width)
     while len(path) > allowed and not exhaustive:
         width *= 4
-        path, exhaustive = _short_path(points, tolerance, width)
+        path, exhaustive = _short_path(points, width)
     kept = np.zeros(len(points), dtype=bool)
     kept[path] = True
-    return (kept,)
+
+    unused = tolerances - np.abs(np.interp(times, times[kept], values[kept]) - values)
+    per_line = np.minimum.reduceat(unused, np.flatnonzero(kept)).clip(min=0)
+    unused[kept] = np.minimum(per_line, np.append(per_line[0], per_line[:-1]))
+    return kept, unused
 
 
-def _short_path(points: list[Point], tolerance: float, width: int) -> tuple[list[int], bool]:
+def _short_path(points: list[Point], width: int) -> tuple[list[int], bool]:
     """Search breadth first from at most ``width`` points per level, the farthest among them; say if that was all."""
     came_from, frontier, exhaustive = {0: 0}, [0], True
     while frontier[0] < len(points) - 1:
         exhaustive &= len(frontier) <= width
         reached: dict[int, int] = {}
         for start in frontier[:: math.ceil(len(frontier) / width)]:
-            reached |= {end: start for end in _line_ends(points, start, tolerance) if end not in came_from}
+            reached |= {end: start for end in _line_ends(points, start) if end not in came_from}
         came_from |= reached
         frontier = sorted(reached, reverse=True)
     path = [frontier[0]]
@@ -119,11 +126,12 @@ def _short_path(points: list[Point], tolerance: float, width: int) -> tuple[list
     return path, exhaustive
 
 
-def _line_ends(points: list[Point], start: int, tolerance: float) -> Iterator[int]:
+def _line_ends(points: list[Point], start: int) -> Iterator[int]:
     """The points to which a line from ``start`` stays within ``tolerance`` of every point between."""
-    (start_time, start_value), low, high = points[start], -math.inf, math.inf
+    (start_time, start_value, _), low, high = points[start], -math.inf, math.inf
     for end in range(start + 1, len(points)):
-        run, rise = points[end][0] - start_time, points[end][1] - start_value
+        time, value, tolerance = points[end]
+        run, rise = time - start_time, value - start_value
         if low <= rise / run <= high:
             yield end
         low, high = max(low, (rise - tolerance) / run), min(high, (rise + tolerance) / run)
@@ -131,15 +139,15 @@ def _line_ends(points: list[Point], start: int, tolerance: float) -> Iterator[in
             return
 
 
-def _least_vertices(points: list[Point], tolerance: float) -> int:
+def _least_vertices(points: list[Point]) -> int:
     """A lower bound: one more than the fewest stretches that each fit under any straight line.
 
-    This is O'Rourke's method (1981). ``floors`` is the convex hull of the points lowered by the
+    This is O'Rourke's method (1981). ``floors`` is the convex hull of the points lowered by their
     tolerance. Its lowest tangent to a raised point limits the slope from above; the mirror image
     limits it from below, and a stretch ends when the limits cross.
     """
     count, floors, steepest = 2, (deque(), deque()), [math.inf, math.inf]
-    for time, value in points:
+    for time, value, tolerance in points:
         for side, level in enumerate((value, -value)):
             hull, ceiling = floors[side], (time, level + tolerance)
             while len(hull) > 1 and _slope(hull[1], ceiling) <= _slope(hull[0], ceiling):

@@ -53,12 +53,12 @@ def sample_load(rows: DataFrame, columns: Sequence[str]) -> LoadSample | None:
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A 64-bit stand-in for a key of any types, nulls included."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_key_hash_sql(keys))
 
 
 def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    """True for rows whose key has one of the hashes."""
-    return key_hash(keys).isin(sorted(hashes))
+    """True for rows whose ``key_hash`` is among ``hashes``. As SQL text, thousands reach the JVM in one call."""
+    return F.expr(f"{_key_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -96,3 +96,7 @@ def salted_join(few: DataFrame, many: DataFrame, keys: Sequence[str], lanes: int
     copied = few.withColumn("_lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
     dealt = many.withColumn("_lane", F.pmod(F.xxhash64(*many.columns), F.lit(lanes)))
     return copied.join(dealt, [*keys, "_lane"]).drop("_lane")
+
+
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulmetry.functions.columns import present
 from haulmetry.functions.driving import SPEED_LIMIT_KMH, is_speeding
 from haulmetry.operators.metrics import filter_speeding
-from haulmetry.operators.skew import lookup, salted_join
+from haulmetry.operators.skew import lookup, salted_join, segment_rows
 from haulmetry.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 1_000_000
@@ -32,24 +32,25 @@ def join_speeding_in_blocks(
     """``join_speeding`` for a table, with crowded moments spread over many tasks.
 
     A moment with s speeding readings among n yields s * n pairs, so a stuck clock can make a
-    small input enormous. Such a moment's speeding readings are dealt into blocks of about
-    ``pairs_per_block`` pairs, and its partners are copied to each block.
+    small input enormous. A moment with too many pairs or readings for one task has its partners dealt
+    into blocks, and its speeding readings, which are never more, copied to each block.
     """
+    spark = readings.sparkSession
     keyed = readings.where(present(*on))
-    speeding = F.count_if(is_speeding(limit=limit))
-    blocks = F.least(speeding, F.ceil(speeding * (F.count("*") / pairs_per_block)))
-    crowded = keyed.groupBy(*on).agg(blocks.alias("_blocks")).where("_blocks > 1")
+    partners, speeding = F.count("*"), F.count_if(is_speeding(limit=limit))
+    load = F.greatest(speeding * (partners / pairs_per_block), partners / segment_rows(spark, readings.count()))
+    crowded = keyed.groupBy(*on).agg(F.least(partners, F.ceil(load)).alias("_blocks")).where("_blocks > 1")
     if crowded.isEmpty():
         return join_speeding(readings, on, limit)
 
     sized = lookup(keyed, materialize(crowded), on).fillna({"_blocks": 1})
-    dealt = filter_speeding(sized, limit).withColumn("_block", F.pmod(F.xxhash64(*readings.columns), "_blocks"))
-    copied = sized.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))")).drop("_blocks")
+    copied = filter_speeding(sized, limit).withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
+    dealt = sized.withColumn("_block", F.pmod(F.xxhash64(*readings.columns), "_blocks")).drop("_blocks")
     block = [*on, "_block"]
     # A stated partition count keeps Spark from merging blocks again because their input looks small.
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partners = _as_partners(copied, block).repartition(tasks, *block)
-    return dealt.repartition(tasks, *block).join(partners.hint("merge"), block).drop("_block", "_blocks")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    others = _as_partners(dealt, block).repartition(tasks, *block)
+    return copied.repartition(tasks, *block).join(others.hint("merge"), block).drop("_block", "_blocks")
 
 
 def _as_partners(readings: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from haulmetry.analytics.odometer import compress
 from haulmetry.operators.kernels import curve_vertices
 from haulmetry.plans.sql import statement
+from haulmetry.schemas import TRUCK_HISTORY
 from haulmetry.sources.dataset import load
-from tests.builders import tuples
+from tests.builders import at, frame, tuples
 from tests.compare import run_sql
 
 TOLERANCE = 0.1 + 1e-9
@@ -36,13 +37,20 @@ def fewest_points(times: np.ndarray, values: np.ndarray) -> int:
 def test_any_small_curve(points, rising):
     gaps, hundredths = np.array(points).T
     times, values = gaps.cumsum(), (np.abs(hundredths).cumsum() if rising else hundredths) / 100
-    (kept,) = curve_vertices(times, values, 0.1 + 5e-10)
+    kept, unused = curve_vertices(times, values, np.full(len(times), 0.1 + 5e-10))
+    kept_again, _ = curve_vertices(times[kept], values[kept], unused[kept])
 
     assert kept[0] and kept[-1]
     assert fits(times, values, kept)
+    assert fits(times, values, np.flatnonzero(kept)[kept_again])
     assert kept.sum() <= 2 * fewest_points(times, values)
 
 
+def test_splitting_a_busy_steady_truck_leaves_no_seams(spark):
+    rows = [(n, 1, at(n), round(n / 45, 2), 80.0, None) for n in range(120_000)]
+    assert sorted(tuples(compress(frame(spark, TRUCK_HISTORY, rows)), "reading_id")) == [(0,), (119_999,)]
+
+
 def test_stored_curves(spark, data_root, any_segments):
     data_dir = f"{data_root}/sf0.001"
     curves = defaultdict(list)

@@ -59,8 +59,8 @@ def test_stacked_views(spark, by_name, under_speed):
     )
 
 
-def test_a_crowded_second_is_joined_whole_and_by_many_tasks(spark):
-    readings = history(spark, [(0, 1.0, 70.0 + n % 20) for n in range(300)], SAMPLE)
+def assert_joined_whole_and_by_many_tasks(spark, speeds):
+    readings = history(spark, [(0, 1.0, kmh) for kmh in speeds], SAMPLE)
     pair = "reading_id", "other_reading_id"
     blocked = join_speeding_in_blocks(readings, READING_KEY, pairs_per_block=1_000)
     rows = tuples(blocked.select(*pair, F.spark_partition_id()))
@@ -69,6 +69,14 @@ def test_a_crowded_second_is_joined_whole_and_by_many_tasks(spark):
     assert max(Counter(row[2] for row in rows).values()) < len(rows) / 3
 
 
+def test_a_second_with_too_many_pairs_is_spread(spark):
+    assert_joined_whole_and_by_many_tasks(spark, [70.0 + n % 20 for n in range(300)])
+
+
+def test_a_second_with_too_many_readings_is_spread_though_only_one_speeds(spark, tiny_segments):
+    assert_joined_whole_and_by_many_tasks(spark, [90.0] + [50.0] * 900)
+
+
 def test_a_pause_of_exactly_half_an_hour_continues_a_trip(spark):
     readings = history(spark, [(10, None, 40.0), (1810, 5.0, None), (1810, 3.0, 60.0), (3611, None, None)])
     assert bag(trips.summarise_trips(readings)) == Counter(
