@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.operators.series import Series
@@ -33,13 +33,8 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ``tied`` counts the rows with that value, ``at_most`` those with that value or a smaller one, and
     ``total`` all rows of the key.
     """
-
-    def total(window: WindowSpec | None) -> Column:
-        return F.sum("tied") if window is None else F.sum("tied").over(window)
-
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("tied"))
-    series = Series.of(materialize(counts), keys, [value])
-    return series.with_overall("total", total).with_running_sum(at_most="tied").to_frame()
+    return Series.of(materialize(counts), keys, [value]).with_tally("tied", "at_most", "total").to_frame()
 
 
 def nearest_rank(value: str, percent: int) -> Column:

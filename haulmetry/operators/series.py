@@ -69,7 +69,7 @@ class Series:
         return self._continued(
             self.rows.withColumn("previous", F.lag(current).over(self._window)),
             summaries={"previous": self._last(current)},
-            fold=F.last,
+            inherited=lambda name: F.last(name).over(self._earlier_segments()),
             merge=lambda inherited, own: F.coalesce(own, inherited),
         )
 
@@ -81,12 +81,23 @@ class Series:
             name: F.sum(value) if isinstance(rows.schema[name].dataType, IntegralType) else self._last(name)
             for name, value in values.items()
         }
-        return self._continued(rows, summaries, F.sum, lambda inherited, own: F.coalesce(inherited + own, own))
+        return self._continued(rows, summaries, lambda name: F.sum(name).over(self._earlier_segments()), _added)
+
+    def with_tally(self, counts: str, so_far: str, total: str) -> Series:
+        """Add the running sum of ``counts`` and their sum over the whole key, in one pass over the segments."""
+        frames = {so_far: self._so_far, total: Window.partitionBy(*self._group)}
+        inherited = {
+            so_far: F.sum(so_far).over(self._earlier_segments()),
+            total: F.sum(total).over(Window.partitionBy(*self.keys)) - F.col(total),
+        }
+        rows = self.rows.withColumns({name: F.sum(counts).over(frame) for name, frame in frames.items()})
+        return self._continued(rows, dict.fromkeys(frames, F.sum(counts)), inherited.get, _added)
 
     def with_running_max(self, **values: ColumnOrName) -> Series:
         """Add the greatest non-null value among the key's rows up to and including this one."""
         rows = self.rows.withColumns({name: F.max(value).over(self._so_far) for name, value in values.items()})
-        return self._continued(rows, {name: F.max(value) for name, value in values.items()}, F.max, F.greatest)
+        summaries = {name: F.max(value) for name, value in values.items()}
+        return self._continued(rows, summaries, lambda name: F.max(name).over(self._earlier_segments()), F.greatest)
 
     def with_overall(self, name: str, aggregate: Callable[[WindowSpec | None], Column]) -> Series:
         """Repeat an aggregate of all the key's rows on each of them.
@@ -167,22 +178,21 @@ class Series:
         self,
         rows: DataFrame,
         summaries: Mapping[str, Column],
-        fold: Callable[[str], Column],
+        inherited: Callable[[str], Column],
         merge: Callable[[Column, Column], Column],
     ) -> Series:
         """Correct columns of ``rows`` that were computed as if each segment began its key.
 
-        ``summaries`` reduces a segment to one value per column, ``fold`` combines those of all earlier
-        segments, and ``merge`` applies the outcome to a row's own value.
+        ``summaries`` reduces a segment to one value per column, ``inherited`` is a window over those values
+        that gives what a segment lacks, and ``merge`` applies that to a row's own value.
         """
         if self.split is None:
             return self.with_rows(rows)
-        earlier = self._earlier_segments()
         segments = (
             rows.where(self.split)
             .groupBy(*self._group)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .withColumn("_inherited", F.struct(*(fold(name).over(earlier).alias(name) for name in summaries)))
+            .withColumn("_inherited", F.struct(*(inherited(name).alias(name) for name in summaries)))
         )
         corrected = {name: merge(F.col("_inherited")[name], F.col(name)) for name in summaries}
         return self.with_rows(self._inherit(rows, segments).withColumns(corrected).drop("_inherited"))
@@ -209,6 +219,10 @@ class Series:
         )
 
 
+def _added(inherited: Column, own: Column) -> Column:
+    return F.coalesce(inherited + own, own)
+
+
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     """A row's place in one order over all keys, in which a cut can only fall between rows of the same key."""
     return F.struct(key_hash(keys).alias("_key"), *order)

@@ -1,4 +1,4 @@
-"""Decoding, timing, judging and encoding truck messages. Everything here works on tables and streams."""
+"""Decoding, timing, checking and encoding truck messages. Everything here works on tables and streams."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
 -- Each pass finds, for every truck, the end of the run that follows its last discarded step.
+-- The cost is a truck's steps times its runs, so this suits small datasets only.
 WITH RECURSIVE runs(truck_id, run_no, after_id, empty_step_id, burnt) AS (
     SELECT truck_id, 0::BIGINT, NULL::BIGINT, min(step_id) - 1, 0::DOUBLE FROM driven_steps GROUP BY truck_id
     UNION ALL

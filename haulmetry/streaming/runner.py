@@ -59,7 +59,6 @@ class StreamRunner:
 
         ``upstream`` outputs feed the others, so over a backlog they finish first.
         """
-        self._stopping.clear()
         for stage in [[*upstream, *outputs]] if self.every else [upstream, outputs]:
             if stage and not self._stopping.is_set():
                 self._supervise(stage)
@@ -73,7 +72,7 @@ class StreamRunner:
             raise ValueError(f"{self.checkpoint} was started with {name}={pinned.read_text()}, not {value}")
 
     def stop(self) -> None:
-        """Make ``run`` return; to be called from another thread or a signal handler."""
+        """Make the current or coming ``run`` return; to be called from another thread or a signal handler."""
         self._stopping.set()
 
     def open_groups(self, name: str, columns: Sequence[str]) -> DataFrame | None:

@@ -32,6 +32,7 @@ def average_windows(
 
     Windows last ``length`` seconds and start every ``slide`` seconds; by default they do not overlap.
     """
+    runner.pin("windows", (length, slide or length))
     window = F.window("event_ts", f"{length} seconds", f"{slide or length} seconds")
     readings, aside = split_punctual(messages, f"{folder}/aside")
     averages = _as_averages(_totals_per_truck(readings, window, measure_totals()))

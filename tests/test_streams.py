@@ -280,6 +280,13 @@ def test_a_timed_job_runs_until_stopped_and_logs_more_batches_than_spark_keeps(s
     assert sorted(tuples(runner.progress.batches(), "batch_no", "input_rows"))[:5] == [(n, 1) for n in range(5)]
 
 
+def test_a_stop_that_comes_while_a_job_is_still_preparing_is_not_lost(spark, work, inbox):
+    runner = StreamRunner(spark, f"{work.folder}/checkpoint")
+    runner.stop()
+    feed(inbox, partial(loads.append_readings, table=work.table("readings"), runner=runner), [message(1, 1, 0)])
+    assert not work.table("readings").exists()
+
+
 def test_replay_delivers_every_row_once_and_in_order(spark, work):
     runner, folder, arrived = work.runner(), f"{work.folder}/out", []
 
