@@ -226,7 +226,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             StreamRunner(spark, options.checkpoint).progress.totals().show(truncate=False)
         else:
             _run_job(spark, JOBS[options.command], options)
-    except (AddressError, schemas.SchemaMismatch) as error:
+    except (AddressError, FileNotFoundError, schemas.SchemaMismatch) as error:
         parser.error(str(error))
 
 

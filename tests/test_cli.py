@@ -41,6 +41,17 @@ def test_producer_and_consumer_meet_at_a_topic(spark, run, data_root, database_u
     assert f"|readings   |{stored} " in capsys.readouterr().out
 
 
+def test_scoring_needs_a_trained_model(spark, run, data_root, tmp_path, capsys):
+    data, models = f"{data_root}/sf0.001", tmp_path / "models"
+    scoring = f"score --history {data}/truck_history.parquet --models {models} --scores {tmp_path}/scores"
+    with pytest.raises(SystemExit):
+        run(scoring)
+    assert "no model in" in capsys.readouterr().err
+    run(f"train --labelled {data}/labelled_readings.parquet --models {models} --kind forest")
+    run(scoring)
+    assert not open_table(spark, f"{tmp_path}/scores").read().where("prediction = 1").isEmpty()
+
+
 def test_a_query_replaces_its_output_table(spark, run, data_root, tmp_path):
     for _ in range(2):
         run(f"query fleet_latest_reading --data-dir {data_root}/sf0.001 --output {tmp_path}")

@@ -195,6 +195,8 @@ def test_a_straggler_merges_two_trips_with_cluster_state_settings(spark, work, i
         (3, at(DAY), at(DAY), 1, None, None),
     ]
     assert state_rows(work.runner(), "trips") == 1
+    assert "RocksDB" in (work.runner().checkpoint / "queries/trips/offsets/0").read_text()
+    assert not CLUSTER_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
 def test_silence_alerts_need_more_than_a_day_and_no_further_message(spark, work, inbox):
