@@ -10,18 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from haulmetry.schemas import TABLES
-from haulmetry.sources.dataset import table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement with the dataset's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(table_path(data_dir, table))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
