@@ -45,7 +45,7 @@ class IndexLayout:
 def near_links(codes: DataFrame, max_distance: int, layout: IndexLayout = IndexLayout()) -> DataFrame:
     """Links ``a`` - ``b`` that connect the distinct values of ``code`` just as all near pairs together would.
 
-    Each pair of pages contributes a spanning forest of its near pairs, never the pairs themselves.
+    Near pairs are never emitted. A pair of pages groups its codes by them and links each code to its group's first.
     """
     pages, count = _build_pages(codes, layout.page_size)
     levels = [pages]
