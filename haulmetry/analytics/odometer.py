@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from haulmetry.functions.columns import present
+from haulmetry.functions.columns import over, present
 from haulmetry.functions.times import HOUR, MINUTE, seconds_between
-from haulmetry.operators import kernels
+from haulmetry.operators import polyline
 from haulmetry.operators.history import READING_KEY, continues_trip, timeline
-from haulmetry.operators.series import Series
+from haulmetry.operators.series import SEGMENT, Series
 from haulmetry.sources.scratch import materialize
 
 # A counter may be off by this much before a change counts as a restart, drop or jump.
 SLACK_KM = 1.0
 _ROUNDING = 1e-9
 
+_POINT = ("reading_id", *READING_KEY, "distance_covered")
+_AXES = ("second", "distance_covered")
+_WORTHWHILE_SHRINKING = 0.75
+
 
 def repair_restarts(history: DataFrame) -> DataFrame:
     """Add ``restarts`` and ``lifetime_km``, which goes on counting where the counter fell to less than half."""
@@ -68,25 +74,58 @@ def resample(history: DataFrame, every: int = MINUTE) -> DataFrame:
 
 
 def compress(history: DataFrame, tolerance_km: float = 0.1) -> DataFrame:
-    """A small subset of each truck's points whose connecting lines stay within ``tolerance_km`` of all the others.
+    """Points of each truck whose connecting lines stay within ``tolerance_km`` of all its others.
 
-    Each segment keeps its ends and at most twice the fewest points that would do for it. Where a truck
-    was split, a second pass over the kept points spends the unused tolerance on removing those ends.
+    They are at most twice the fewest that would do, wherever a busy truck is cut into segments.
     """
-    curve = _curve(history).with_columns(tolerance=F.lit(tolerance_km + _ROUNDING / 2))
-    kept = _simplified(curve)
-    if curve.split is not None:
-        kept = materialize(kept)
-        rejoined = Series.of(kept.where(curve.split), curve.keys, curve.order)
-        kept = kept.where(~curve.split).unionByName(_simplified(rejoined))
-    return kept.drop("tolerance")
-
-
-def _simplified(curve: Series) -> DataFrame:
-    marked = curve.with_columns(second=F.unix_seconds("reading_ts")).with_computed(
-        "kept boolean, unused double", kernels.curve_vertices, "second", "distance_covered", "tolerance"
-    )
-    return marked.rows.where("kept").selectExpr("reading_id", *READING_KEY, "distance_covered", "unused AS tolerance")
+    tolerance = tolerance_km + _ROUNDING / 2
+    curve = _curve(history).with_columns(second=F.unix_seconds("reading_ts"))
+    if curve.split is None:
+        return _vertices(curve, tolerance)
+    ordinary, busy = (curve.with_rows(curve.rows.where(part)) for part in (~curve.split, curve.split))
+    return _vertices(ordinary, tolerance).unionByName(_vertices_across_segments(busy, tolerance))
+
+
+def _vertices(curve: Series, tolerance: float) -> DataFrame:
+    marked = curve.with_computed("kept boolean", partial(polyline.vertices, tolerance=tolerance), *_AXES)
+    return marked.rows.where("kept").select(*_POINT)
+
+
+def _vertices_across_segments(busy: Series, tolerance: float) -> DataFrame:
+    """Shrink each segment to its outline, then join the outlines and shrink those, while that still pays.
+
+    The segments' lower bounds then prove the result good enough. A curve for which they cannot is simplified in one
+    piece instead. Even that task does not get the truck's readings, only its one point per second.
+    """
+    ends = busy.with_overall("ends", _first_and_last_second)
+    marked = ends.with_columns(is_end=F.array_contains("ends", F.col("second")), vertex=F.lit(True))
+    bound = partial(polyline.least_vertices, tolerance=tolerance)
+    outlines = _outlines(marked.with_computed("needed bigint", bound, *_AXES, "is_end"), tolerance)
+    needed = outlines.select("truck_id", SEGMENT, "needed").distinct()
+
+    while True:
+        joined, size = Series.of(outlines.drop(SEGMENT), busy.keys, busy.order), outlines.count()
+        outlines = _outlines(joined, tolerance)
+        if joined.split is None or outlines.count() > _WORTHWHILE_SHRINKING * size:
+            break
+
+    kept = outlines.where("vertex").select(*_POINT)
+    tally = kept.unionByName(needed, allowMissingColumns=True).groupBy("truck_id")
+    excess = tally.agg(F.expr("count(reading_id) - 2 * sum(needed) AS excess")).where("excess > 0")
+    # Only split trucks are here, and their number is capped.
+    unproven = F.col("truck_id").isin([row.truck_id for row in excess.collect()])
+    whole = busy.with_rows(busy.rows.where(unproven).withColumn(SEGMENT, F.lit(0)))
+    return kept.where(~unproven).unionByName(_vertices(whole, tolerance))
+
+
+def _outlines(curve: Series, tolerance: float) -> DataFrame:
+    shrink = partial(polyline.outline, tolerance=tolerance)
+    marked = curve.with_computed("chosen boolean, retained boolean", shrink, *_AXES, "vertex").rows.where("retained")
+    return materialize(marked.drop("vertex", "retained").withColumnRenamed("chosen", "vertex"))
+
+
+def _first_and_last_second(window: WindowSpec | None) -> Column:
+    return F.array(over(F.min("second"), window), over(F.max("second"), window))
 
 
 def _curve(history: DataFrame) -> Series:

@@ -3,14 +3,17 @@
 Where a tank runs dry depends on where the one before it did, so the steps form a chain that no
 window function can follow. Within a segment a short NumPy walk does. Across the segments of a busy
 truck the chain is followed by pointer doubling, so that no task ever sees that truck whole.
+
+Fuel is added up in whole units of about 1e-12 litres. Unlike sums of floating-point numbers, such
+totals do not depend on where a truck was cut into segments.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.functions.driving import TANK_LITRES
@@ -20,6 +23,10 @@ from haulmetry.operators.series import SEGMENT, Series
 from haulmetry.operators.steps import step_series
 from haulmetry.sources.scratch import materialize
 
+# A tank has fewer than 2 ** _TANK_BITS units, so that a double holds any part of one exactly.
+_TANK_BITS = 50
+_TOTAL = "decimal(38, 0)"
+
 
 def tankfuls(steps: DataFrame, tank: float = TANK_LITRES) -> DataFrame:
     """One row per truck and tankful, with the steps, distance and fuel that it covered.
@@ -27,12 +34,15 @@ def tankfuls(steps: DataFrame, tank: float = TANK_LITRES) -> DataFrame:
     The step that would leave no fuel, ``empty_step_id``, ends a run and is discarded. The next step
     starts with a full tank.
     """
-    series = step_series(steps)
-    # A step that burns more than a tank ends its run either way; capped, it cannot swamp the running total.
-    series = series.with_running_sum(burnt=F.least("step_litres", F.lit(tank)))
-    series = series.with_rows(series.rows.select("truck_id", SEGMENT, "step_id", "step_km", "step_litres", "burnt"))
-    marked = _with_known_dry(series, tank).with_computed(
-        "dry boolean, piece_no bigint", partial(kernels.dry_steps, tank=tank), "burnt", "known_dry"
+    units_per_litre = 2.0 ** (_TANK_BITS - math.frexp(tank)[1])
+    full = F.lit(round(tank * units_per_litre)).cast(_TOTAL)
+    # A step that burns more than a tank ends its run just as one that burns exactly a tank does.
+    units = F.rint(F.least("step_litres", F.lit(tank)) * units_per_litre).cast("long").cast(_TOTAL)
+    series = step_series(steps).with_running_sum(burnt=units)
+    parts = F.call_function("div", "burnt", full).alias("tanks"), (F.col("burnt") % full).cast("long").alias("rest")
+    needed = series.rows.select("truck_id", SEGMENT, "step_id", "step_km", "step_litres", "burnt", *parts)
+    marked = _with_known_dry(series.with_rows(needed), full).with_computed(
+        "dry boolean, piece_no bigint", kernels.dry_steps, "tanks", "rest", "known_dry"
     )
 
     # A piece is the part of a run that lies in one segment.
@@ -56,26 +66,27 @@ def tankfuls(steps: DataFrame, tank: float = TANK_LITRES) -> DataFrame:
     )
 
 
-def _with_known_dry(series: Series, tank: float) -> Series:
+def _with_known_dry(series: Series, full: Column) -> Series:
     """Add ``known_dry``, whose first true row in a segment is the first step there that empties a tank."""
-    first_tank_used = F.col("burnt") >= tank
+    first_tank_used = F.col("tanks") > 0
     if series.split is None:
         return series.with_columns(known_dry=first_tank_used)
-    entries = _first_dry_steps(series.with_rows(series.rows.where(series.split & first_tank_used)), tank)
+    entries = _first_dry_steps(series.with_rows(series.rows.where(series.split & first_tank_used)), full)
     # At most one entry per segment, and the number of segments is capped.
     rows = series.rows.join(F.broadcast(entries.withColumn("entry", F.lit(True))), "step_id", "left")
     known_dry = F.when(series.split, F.col("entry").isNotNull()).otherwise(first_tank_used)
     return series.with_rows(rows.withColumn("known_dry", known_dry).drop("entry"))
 
 
-def _first_dry_steps(busy: Series, tank: float) -> DataFrame:
+def _first_dry_steps(busy: Series, full: Column) -> DataFrame:
     """The ``step_id`` at which the chain of empty tanks enters each segment of the busy trucks.
 
     A node is a running total, ``due``, at which a tank may be empty. It leads to the first step that
     reaches that total, and from there to the next total due beyond that step's segment.
     """
-    candidates = materialize(busy.with_computed("next_due double", partial(kernels.next_due, tank=tank), "burnt").rows)
-    start = candidates.select("truck_id", F.lit(float(tank)).alias("due")).distinct()
+    ahead = busy.with_computed("due_tanks bigint, due_rest bigint", kernels.next_due, "tanks", "rest").rows
+    candidates = materialize(ahead.withColumn("next_due", F.col("due_tanks") * full + F.col("due_rest")))
+    start = candidates.select("truck_id", full.alias("due")).distinct()
     nodes = start.union(candidates.select("truck_id", "next_due")).distinct()
     # Negated totals turn "the first step at or above" into the as-of join's "the last at or below".
     reaching = candidates.selectExpr("truck_id", "-burnt AS level", "-step_id AS earliest", "step_id", "next_due")

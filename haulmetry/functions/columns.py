@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -27,6 +27,11 @@ def present(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def over(aggregate: Column, window: WindowSpec | None) -> Column:
+    """An aggregate over ``window``, or over the group for ``None``."""
+    return aggregate if window is None else aggregate.over(window)
+
+
 def first_label(rules: Mapping[str, Column], otherwise: str) -> Column:
     """The label of the first rule whose condition holds."""
     return F.coalesce(*(F.when(condition, label) for label, condition in rules.items()), F.lit(otherwise))

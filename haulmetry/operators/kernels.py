@@ -6,9 +6,7 @@ task. The module is pickled by value, so executors do not need the package insta
 
 from __future__ import annotations
 
-import math
 import sys
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -23,9 +21,6 @@ OPENS_SEGMENT = "_opens_segment"
 Kernel = Callable[..., Sequence[np.ndarray]]
 Batches = Iterable[pa.RecordBatch]
 
-# Time and value, and for a point of a curve also how far a line may miss it.
-Point = tuple[float, ...]
-
 
 def per_segment(kernel: Kernel, inputs: Sequence[str], names: Sequence[str]) -> Callable[[Batches], Batches]:
     """Adapt ``kernel`` to ``mapInArrow`` over sorted rows, appending its results as columns.
@@ -60,108 +55,40 @@ def _whole_segments(batches: Batches) -> Iterator[pa.Table]:
 
 
 def linear_recurrence(decay: np.ndarray, gain: np.ndarray, initial: np.ndarray) -> tuple[np.ndarray]:
-    """Evaluate ``value = decay * value + gain`` row by row, starting from ``initial[0]``."""
-    value = float(initial[0])
-    return (np.array([value := factor * value + term for factor, term in zip(decay.tolist(), gain.tolist())]),)
-
-
-def dry_steps(burnt: np.ndarray, known_dry: np.ndarray, tank: float) -> tuple[np.ndarray, np.ndarray]:
+    """Solve ``value = decay * value + gain`` from ``initial[0]`` on. Each pass doubles the rows that a value covers."""
+    decay, value = decay.astype(float), gain.astype(float)
+    value[0] += decay[0] * initial[0]
+    covered = 1
+    while decay[covered:].any():
+        value[covered:] += decay[covered:] * value[:-covered]
+        decay[covered:] *= decay[:-covered]
+        covered *= 2
+    return (value,)
+
+
+def dry_steps(tanks: np.ndarray, rest: np.ndarray, known_dry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mark the steps that empty a tank, from the first ``known_dry`` one on, and count the marks before each step.
 
-    ``burnt`` is the running fuel total; the tank is refilled after every marked step.
+    The running fuel total is given as whole ``tanks`` and a ``rest``; the tank is refilled after every marked step.
     """
-    dry = np.zeros(len(burnt), dtype=bool)
-    step = int(known_dry.argmax()) if known_dry.any() else len(burnt)
-    while step < len(burnt):
+    dry, following = np.zeros(len(tanks), dtype=bool), _a_tank_later(tanks, rest)
+    step = known_dry.argmax() if known_dry.any() else len(dry)
+    while step < len(dry):
         dry[step] = True
-        step = int(burnt.searchsorted(burnt[step] + tank))
+        step = following[step]
     return dry, dry.cumsum() - dry
 
 
-def next_due(burnt: np.ndarray, tank: float) -> tuple[np.ndarray]:
+def next_due(tanks: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each step, supposing it empties a tank: the first running total past the segment at which one is empty."""
-    due = burnt + tank
-    following = burnt.searchsorted(due)
-    last = np.where(following < len(burnt), following, np.arange(len(burnt)))
+    following = _a_tank_later(tanks, rest)
+    last = np.where(following < len(tanks), following, np.arange(len(tanks)))
     while not np.array_equal(further := last[last], last):
         last = further
-    return (due[last],)
+    return tanks[last] + 1, rest[last]
 
 
-def curve_vertices(times: np.ndarray, values: np.ndarray, tolerances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark points whose connecting lines pass all others within their ``tolerances``: at most twice the fewest.
-
-    A narrow search is fast and usually good. It is widened until a lower bound proves its result good
-    enough, or until it has tried every point and so found the fewest. The second result is, for each
-    marked point, how far the lines beside it could still move.
-    """
-    points = list(zip(times.tolist(), values.tolist(), tolerances.tolist()))
-    allowed, width = 2 * _least_vertices(points), 1
-    path, exhaustive = _short_path(points, width)
-    while len(path) > allowed and not exhaustive:
-        width *= 4
-        path, exhaustive = _short_path(points, width)
-    kept = np.zeros(len(points), dtype=bool)
-    kept[path] = True
-
-    unused = tolerances - np.abs(np.interp(times, times[kept], values[kept]) - values)
-    per_line = np.minimum.reduceat(unused, np.flatnonzero(kept)).clip(min=0)
-    unused[kept] = np.minimum(per_line, np.append(per_line[0], per_line[:-1]))
-    return kept, unused
-
-
-def _short_path(points: list[Point], width: int) -> tuple[list[int], bool]:
-    """Search breadth first from at most ``width`` points per level, the farthest among them; say if that was all."""
-    came_from, frontier, exhaustive = {0: 0}, [0], True
-    while frontier[0] < len(points) - 1:
-        exhaustive &= len(frontier) <= width
-        reached: dict[int, int] = {}
-        for start in frontier[:: math.ceil(len(frontier) / width)]:
-            reached |= {end: start for end in _line_ends(points, start) if end not in came_from}
-        came_from |= reached
-        frontier = sorted(reached, reverse=True)
-    path = [frontier[0]]
-    while path[-1]:
-        path.append(came_from[path[-1]])
-    return path, exhaustive
-
-
-def _line_ends(points: list[Point], start: int) -> Iterator[int]:
-    """The points to which a line from ``start`` stays within ``tolerance`` of every point between."""
-    (start_time, start_value, _), low, high = points[start], -math.inf, math.inf
-    for end in range(start + 1, len(points)):
-        time, value, tolerance = points[end]
-        run, rise = time - start_time, value - start_value
-        if low <= rise / run <= high:
-            yield end
-        low, high = max(low, (rise - tolerance) / run), min(high, (rise + tolerance) / run)
-        if low > high:
-            return
-
-
-def _least_vertices(points: list[Point]) -> int:
-    """A lower bound: one more than the fewest stretches that each fit under any straight line.
-
-    This is O'Rourke's method (1981). ``floors`` is the convex hull of the points lowered by their
-    tolerance. Its lowest tangent to a raised point limits the slope from above; the mirror image
-    limits it from below, and a stretch ends when the limits cross.
-    """
-    count, floors, steepest = 2, (deque(), deque()), [math.inf, math.inf]
-    for time, value, tolerance in points:
-        for side, level in enumerate((value, -value)):
-            hull, ceiling = floors[side], (time, level + tolerance)
-            while len(hull) > 1 and _slope(hull[1], ceiling) <= _slope(hull[0], ceiling):
-                hull.popleft()
-            steepest[side] = min(steepest[side], _slope(hull[0], ceiling) if hull else math.inf)
-        if sum(steepest) < 0:
-            count, floors, steepest = count + 1, (deque(), deque()), [math.inf, math.inf]
-        for hull, level in zip(floors, (value, -value)):
-            floor = (time, level - tolerance)
-            while len(hull) > 1 and _slope(hull[-2], hull[-1]) <= _slope(hull[-1], floor):
-                hull.pop()
-            hull.append(floor)
-    return count
-
-
-def _slope(start: Point, end: Point) -> float:
-    return (end[1] - start[1]) / (end[0] - start[0])
+def _a_tank_later(tanks: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """For each step, the first whose total is a full tank higher. Complex numbers sort like pairs, and exactly."""
+    totals = tanks + 1j * rest
+    return totals.searchsorted(totals + 1)

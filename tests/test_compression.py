@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulmetry.analytics.odometer import compress
-from haulmetry.operators.kernels import curve_vertices
+from haulmetry.operators import polyline
+from haulmetry.operators.skew import MIN_ROWS_SETTING
 from haulmetry.plans.sql import statement
 from haulmetry.schemas import TRUCK_HISTORY
+from haulmetry.session import default_settings
 from haulmetry.sources.dataset import load
 from tests.builders import at, frame, tuples
 from tests.compare import run_sql
 
 TOLERANCE = 0.1 + 1e-9
+KERNEL_TOLERANCE = 0.1 + 5e-10
 
 
 def fits(times: np.ndarray, values: np.ndarray, kept: np.ndarray | list[int]) -> bool:
@@ -33,17 +38,58 @@ def fewest_points(times: np.ndarray, values: np.ndarray) -> int:
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.integers(1, 50), st.integers(-15, 15)), min_size=1, max_size=25), st.booleans())
-def test_any_small_curve(points, rising):
+@given(
+    st.lists(st.tuples(st.integers(1, 50), st.integers(-15, 15)), min_size=1, max_size=25),
+    st.booleans(),
+    st.lists(st.integers(0, 25), max_size=3),
+)
+def test_any_small_curve_whole_and_in_segments(points, rising, cuts):
     gaps, hundredths = np.array(points).T
     times, values = gaps.cumsum(), (np.abs(hundredths).cumsum() if rising else hundredths) / 100
-    kept, unused = curve_vertices(times, values, np.full(len(times), 0.1 + 5e-10))
-    kept_again, _ = curve_vertices(times[kept], values[kept], unused[kept])
-
+    (kept,) = polyline.vertices(times, values, KERNEL_TOLERANCE)
+    fewest = fewest_points(times, values)
     assert kept[0] and kept[-1]
     assert fits(times, values, kept)
-    assert fits(times, values, np.flatnonzero(kept)[kept_again])
-    assert kept.sum() <= 2 * fewest_points(times, values)
+    assert kept.sum() <= 2 * fewest
+
+    segments = [part for part in np.split(np.arange(len(times)), sorted(cuts)) if len(part)]
+    is_end = np.isin(times, times[[0, -1]])
+    bounds = (polyline.least_vertices(times[own], values[own], is_end[own], KERNEL_TOLERANCE) for own in segments)
+    assert sum(bound[0] for (bound,) in bounds) <= fewest
+
+    outlines = [polyline.outline(times[own], values[own], own >= 0, KERNEL_TOLERANCE) for own in segments]
+    chosen, retained = map(np.concatenate, zip(*outlines))
+    rejoined, _ = polyline.outline(times[retained], values[retained], chosen[retained], KERNEL_TOLERANCE)
+    assert fits(times, values, np.flatnonzero(retained)[rejoined])
+
+
+def noisy_line(points: int, seed: int) -> np.ndarray:
+    return (np.arange(points) / 45 + np.random.default_rng(seed).uniform(-0.08, 0.08, points)).round(2)
+
+
+def test_work_on_noisy_lines_grows_in_proportion_to_their_points(monkeypatch):
+    scan, cells = polyline._Lines._scan, Counter()
+
+    def counted_scan(lines, starts, reach):
+        cells[len(lines.times)] += len(starts) * reach
+        return scan(lines, starts, reach)
+
+    monkeypatch.setattr(polyline._Lines, "_scan", counted_scan)
+    for points, seed in product((60_000, 120_000), range(10)):
+        times, values = np.arange(points), noisy_line(points, seed)
+        (kept,) = polyline.vertices(times, values, KERNEL_TOLERANCE)
+        assert fits(times, values, kept) and kept.sum() <= 16
+    assert all(work / 10 <= 100 * points for points, work in cells.items())
+
+
+@pytest.mark.parametrize("segment_rows", [300, 1000, 2500, 25_000])
+def test_a_noisy_line_stays_within_twice_its_two_ends_wherever_it_is_cut(spark, segment_rows):
+    values = [0.0, *noisy_line(6000, seed=1)[1:-1], round(5999 / 45, 2)]
+    history = frame(spark, TRUCK_HISTORY, [(n, 1, at(n), km, None, None) for n, km in enumerate(values)])
+    with default_settings(spark, {MIN_ROWS_SETTING: str(segment_rows)}):
+        kept = sorted(n for (n,) in tuples(compress(history), "reading_id"))
+    assert (kept[0], kept[-1]) == (0, 5999) and len(kept) <= 4
+    assert fits(np.arange(6000), np.array(values), kept)
 
 
 def test_splitting_a_busy_steady_truck_leaves_no_seams(spark):

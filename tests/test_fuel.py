@@ -8,8 +8,11 @@ import pytest
 
 from haulmetry.analytics.fuel import economy_ranking, tank_range
 from haulmetry.analytics.refuelling import tankfuls
+from haulmetry.operators.skew import MIN_ROWS_SETTING
 from haulmetry.operators.steps import resume_trips, running_totals, step_series, until_empty, usable_steps
 from haulmetry.schemas import TRIP_STEPS, TRUCK_HISTORY
+from haulmetry.session import default_settings
+from haulmetry.sources.scratch import materialize
 from tests.builders import INF, NAN, at, frame, tuples
 
 
@@ -71,3 +74,22 @@ def test_tankfuls_equal_a_step_by_step_drive(spark, any_segments):
     rows = [burning(n * 10 + truck, truck, litres) for truck, burns in fleet.items() for n, litres in enumerate(burns)]
     runs = tankfuls(frame(spark, TRIP_STEPS, rows + rows[:9]))
     assert sorted(tuples(runs.drop("km"))) == expected
+
+
+@pytest.mark.parametrize("segment_rows", [7000, 25_000, 40_000, 100_000])
+def test_every_oversize_step_ends_a_run_wherever_the_truck_is_cut(spark, segment_rows):
+    chance, rows, dry, level = random.Random(1), [], [], 600.0
+    for step_id in range(100_000):
+        speed = chance.uniform(60, 120)
+        seconds = 4294967.295 if chance.random() < 0.5 else chance.uniform(1, 600)
+        rows.append((step_id, 1, at(0), speed, seconds))
+        level -= seconds / 3600 * speed * (0.01 + max(speed - 80, 0) * 0.09 / 120)
+        if level <= 0:
+            dry.append(step_id)
+            level = 600.0
+
+    steps = materialize(frame(spark, TRIP_STEPS, rows))
+    with default_settings(spark, {MIN_ROWS_SETTING: str(segment_rows)}):
+        runs = sorted(tuples(tankfuls(steps), "run_no", "empty_step_id", "litres"))
+    assert [run[:2] for run in runs[: len(dry)]] == list(enumerate(dry, 1))
+    assert len(runs) == len(dry) + (dry[-1] != rows[-1][0]) and max(run[2] for run in runs) < 600
