@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.functions.columns import present
-from haulmetry.functions.numeric import pearson
+from haulmetry.functions.numeric import magnitude, pearson
 from haulmetry.operators.ranks import distribution, mean_rank, median
+from haulmetry.operators.series import Series
 from haulmetry.operators.skew import lookup
 from haulmetry.operators.steps import running_totals, step_series
 from haulmetry.schemas import MEASURES
@@ -43,12 +44,18 @@ def profile_measures(history: DataFrame) -> DataFrame:
 
 def correlate_measures(history: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of each pair of measures, over the readings that have all three."""
-    complete = history.where(present(*MEASURES)).select(*MEASURES)
+    complete = history.where(present(*MEASURES))
     ranks = materialize(_measure_distributions(complete).select("measure", "value", mean_rank().alias("rank")))
-    ranked = complete
-    for name in MEASURES:
-        own = ranks.where(F.col("measure") == name).selectExpr(f"value AS {name}", f"rank AS {name}_rank")
-        ranked = lookup(ranked, own, [name], like=history)
+    scales = dict(ranks.groupBy("measure").agg(magnitude("value")).collect())
+    cells = lookup(complete.unpivot("reading_id", list(MEASURES), "measure", "value"), ranks, ["measure", "value"])
+
+    def of_measure(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == name, F.col(column)))
+
+    ranked = cells.groupBy("reading_id").agg(
+        *((of_measure(name, "value") / scales.get(name, 1.0)).alias(name) for name in MEASURES),
+        *(of_measure(name, "rank").alias(f"{name}_rank") for name in MEASURES),
+    )
     pairs = [
         F.struct(
             F.lit(a).alias("measure_a"),
@@ -64,15 +71,19 @@ def correlate_measures(history: DataFrame) -> DataFrame:
 
 def distance_correlations(steps: DataFrame) -> DataFrame:
     """Each step's running distance and length, with the correlation of the two over its truck's steps."""
-    series = running_totals(step_series(steps))
-    correlated = series.with_overall("correlation", partial(pearson, "distance_covered", "time_elapsed"))
-    return correlated.rows.select("step_id", "truck_id", "distance_covered", "time_elapsed", "correlation")
+    return _correlated(running_totals(step_series(steps)), "distance_covered", "time_elapsed")
 
 
 def speed_correlations(steps: DataFrame) -> DataFrame:
     """Each step's speed and length, with the correlation of the two over its truck's steps."""
-    correlated = step_series(steps).with_overall("correlation", partial(pearson, "engine_speed", "time_elapsed"))
-    return correlated.rows.select("step_id", "truck_id", "engine_speed", "time_elapsed", "correlation")
+    return _correlated(step_series(steps), "engine_speed", "time_elapsed")
+
+
+def _correlated(steps: Series, *pair: str) -> DataFrame:
+    measured = steps.with_overall("scales", lambda window: F.array(*(magnitude(name, window) for name in pair)))
+    scaled = (F.col(name) / F.col("scales")[place] for place, name in enumerate(pair))
+    correlated = measured.with_overall("correlation", partial(pearson, *scaled))
+    return correlated.rows.select("step_id", "truck_id", *pair, "correlation")
 
 
 def _measure_distributions(readings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+import sys
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
@@ -11,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from haulmetry.functions.columns import ColumnOrName, all_of, as_column
+from haulmetry.functions.columns import ColumnOrName, all_of, as_column, over
 
 
 def is_finite(*values: ColumnOrName) -> Column:
@@ -44,15 +45,19 @@ def vector_length(*components: ColumnOrName) -> Column:
     return F.sqrt(reduce(operator.add, (part * part for part in map(as_column, components))))
 
 
+def magnitude(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """A power of two near the greatest absolute value in the group or ``window``. Dividing by it is exact."""
+    exponent = F.floor(F.log2(over(F.max(F.abs(value)), window)))
+    return F.pow(2.0, F.least(F.coalesce(exponent, F.lit(0)), F.lit(sys.float_info.max_exp - 1)))
+
+
 def pearson(x: ColumnOrName, y: ColumnOrName, window: WindowSpec | None = None) -> Column:
     """Pearson correlation of two non-null columns, over the group or over ``window``.
 
-    Null, rather than an error or rounding noise, when either column is constant.
+    Null, rather than an error or rounding noise, when either column is constant. It is also null if the squares
+    overflow, which dividing each column by its ``magnitude`` rules out.
     """
-
-    def over(aggregate: Column) -> Column:
-        return aggregate if window is None else aggregate.over(window)
-
-    spread = over(F.stddev_pop(x)) * over(F.stddev_pop(y))
-    both_vary = (over(F.min(x)) < over(F.max(x))) & (over(F.min(y)) < over(F.max(y))) & (spread > 0)
-    return F.when(both_vary, F.greatest(F.least(over(F.covar_pop(x, y)) / spread, F.lit(1.0)), F.lit(-1.0)))
+    spread = over(F.stddev_pop(x), window) * over(F.stddev_pop(y), window)
+    both_vary = all_of(over(F.min(value), window) < over(F.max(value), window) for value in (x, y))
+    ratio = F.try_divide(over(F.covar_pop(x, y), window), spread)
+    return F.when(both_vary & is_finite(spread, ratio), F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))

@@ -11,16 +11,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from haulmetry.functions.columns import ColumnOrName
 from haulmetry.operators import kernels
 from haulmetry.operators.ranges import BOUND_FORMAT, with_range_number
-from haulmetry.operators.skew import has_key_hash, key_hash, sample_load
+from haulmetry.operators.skew import is_among, key_hash, key_marks, sample_load
+from haulmetry.sources.scratch import materialize
 
 SEGMENT = "_segment"
+_UNCUT = -1
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,19 +39,33 @@ class Series:
     split: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Series:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        drop_copies: bool = False,
+    ) -> Series:
         """Segment ``rows``. With no ``keys`` the whole table is one sequence.
 
         Cut points are sampled from ``like`` if given. Pass the stored table that ``rows`` was
-        filtered or decoded from, so that sampling does not repeat that work.
+        filtered or decoded from, so that sampling does not repeat that work. With ``drop_copies``,
+        rows that are equal in key and order count once; that takes no shuffle of its own.
         """
         cuts = _sample_cuts(rows if like is None else like, keys, order)
-        if keys and not cuts:
-            return cls(rows.withColumn(SEGMENT, F.lit(0)), tuple(keys), tuple(order), None)
-
-        split = has_key_hash(keys, set(cuts.values())) if keys else F.lit(True)
-        placed = with_range_number(rows, SEGMENT, _position(keys, order), list(cuts))
-        return cls(placed, tuple(keys), tuple(order), split if cuts else None)
+        if not keys:
+            placed = with_range_number(rows, SEGMENT, _position(keys, order), list(cuts))
+        elif not cuts:
+            placed = rows.withColumn(SEGMENT, F.lit(_UNCUT))
+        else:
+            # What segments inherit is worked out from the hot rows alone, so those are set aside once.
+            is_hot = is_among(keys, cuts.values())
+            hot = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
+            stored = materialize(with_range_number(hot, SEGMENT, _position(keys, order), list(cuts)))
+            placed = rows.where(~is_hot).withColumn(SEGMENT, F.lit(_UNCUT)).unionByName(stored)
+        series = cls(placed, tuple(keys), tuple(order), F.col(SEGMENT) != _UNCUT if cuts else None)
+        return series._without_copies() if drop_copies else series
 
     def to_frame(self) -> DataFrame:
         """The rows, without the segment number."""
@@ -171,6 +187,11 @@ class Series:
     def _last(self, value: ColumnOrName) -> Column:
         return F.max_by(value, F.struct(*self.order))
 
+    def _without_copies(self) -> Series:
+        place = F.struct(*self.order)
+        marked = self.rows.withColumn("_is_copy", F.lag(place).over(self._window).eqNullSafe(place))
+        return self.with_rows(marked.where("NOT _is_copy").drop("_is_copy"))
+
     def _solved(self, name: str) -> Series:
         return self.with_computed(f"{name} double", kernels.linear_recurrence, "_decay", "_gain", "_inherited")
 
@@ -228,14 +249,15 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(key_hash(keys).alias("_key"), *order)
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, int]:
-    """The ascending positions, as JSON, at which hot keys start a new segment, each with the hash of its key."""
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Row]:
+    """The ascending positions, as JSON, at which hot keys start a new segment, each with the marks of its key."""
     sample = sample_load(rows, [*keys, *order])
     if sample is None:
         return {}
     cuts = (
         sample.rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(f"_place % {sample.per_segment} = 0")
-        .select(key_hash(keys), "_place", F.to_json(_position(keys, order), BOUND_FORMAT))
+        .select(key_marks(rows, keys), "_place", F.to_json(_position(keys, order), BOUND_FORMAT))
     )
-    return {position: hashed for hashed, _, position in sorted(cuts.collect())}
+    ordered = sorted(cuts.collect(), key=lambda cut: (cut[0]["_hash"], cut["_place"]))
+    return {position: marks for marks, _, position in ordered}

@@ -8,11 +8,12 @@ a sample. The sample only decides where rows are processed, never what a result
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 MIN_ROWS_SETTING = "spark.haulmetry.segment.minRows"
 DEFAULT_MIN_ROWS = 25_000
@@ -56,9 +57,26 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(_key_hash_sql(keys))
 
 
-def has_key_hash(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    """True for rows whose ``key_hash`` is among ``hashes``. As SQL text, thousands reach the JVM in one call."""
-    return F.expr(f"{_key_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in sorted(hashes))})")
+def key_marks(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A struct by which ``is_among`` recognises a key: its hash, and those of its columns that are whole numbers."""
+    numbers = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+    return F.struct(key_hash(keys).alias("_hash"), *numbers)
+
+
+def is_among(keys: Sequence[str], marks: Collection[Row]) -> Column:
+    """True, and otherwise false, for rows whose key has one of these ``key_marks``.
+
+    The tests on the plain columns reach the file scan. As SQL text, thousands of values take one call to the JVM.
+    """
+
+    def test(name: str) -> str:
+        subject = _key_hash_sql(keys) if name == "_hash" else f"`{name}`"
+        values = {mark[name] for mark in marks}
+        listed = ", ".join(f"{value}L" for value in sorted(values - {None}))
+        among = f"{subject} IN ({listed})" if listed else "false"
+        return f"({subject} IS NULL OR {among})" if None in values else f"{subject} IS NOT NULL AND {among}"
+
+    return F.expr(" AND ".join(map(test, next(iter(marks)).asDict())))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -66,9 +84,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     sample = sample_load(rows, keys)
     if sample is None:
         return None
-    frequent = sample.rows.groupBy(key_hash(keys).alias("hash")).count().where(f"count >= {sample.per_segment}")
-    hashes = [row.hash for row in frequent.collect()]
-    return has_key_hash(keys, hashes) if hashes else None
+    frequent = sample.rows.groupBy(key_marks(rows, keys)).count().where(f"count >= {sample.per_segment}")
+    marks = [mark for mark, _ in frequent.collect()]
+    return is_among(keys, marks) if marks else None
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.functions.columns import all_of, present
@@ -18,18 +18,15 @@ def usable_steps(steps: DataFrame) -> DataFrame:
 
     Adds ``step_km``, ``fuel_rate`` (litres per km) and ``step_litres``.
     """
-    sane = all_of((F.col(name) >= 0) & (F.col(name) < math.inf) for name in ("engine_speed", "time_elapsed"))
-    return (
-        steps.where(present("truck_id") & sane)
-        .distinct()
-        .withColumns({"step_km": step_distance(), "fuel_rate": fuel_rate()})
-        .withColumn("step_litres", F.expr("step_km * fuel_rate"))
-    )
+    return steps.where(_is_sane()).distinct().withColumns(_consumption())
 
 
 def step_series(steps: DataFrame, usable: DataFrame | None = None) -> Series:
     """Each truck's usable steps in driving order. ``usable`` stands in for them if it was already derived."""
-    return Series.of(usable_steps(steps) if usable is None else usable, ["truck_id"], ["step_id"], like=steps)
+    if usable is not None:
+        return Series.of(usable, ["truck_id"], ["step_id"], like=steps)
+    series = Series.of(steps.where(_is_sane()), ["truck_id"], ["step_id"], like=steps, drop_copies=True)
+    return series.with_columns(**_consumption())
 
 
 def running_totals(series: Series, tank: float = TANK_LITRES) -> Series:
@@ -63,3 +60,12 @@ def resume_trips(
     )
     driven = totals.to_frame().where(present("step_id"))
     return driven.withColumn("fuel_remaining", F.lit(tank) - F.col("_burnt")).drop("_stored_litres", "_burnt")
+
+
+def _is_sane() -> Column:
+    in_range = ((F.col(name) >= 0) & (F.col(name) < math.inf) for name in ("engine_speed", "time_elapsed"))
+    return present("truck_id") & all_of(in_range)
+
+
+def _consumption() -> dict[str, Column]:
+    return {"step_km": step_distance(), "fuel_rate": fuel_rate(), "step_litres": step_distance() * fuel_rate()}

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from haulmetry.operators.skew import MIN_ROWS_SETTING
+from haulmetry.operators.skew import MIN_ROWS_SETTING, hot_keys
 from haulmetry.plans import reports
 from haulmetry.plans.catalog import named_queries
 from haulmetry.plans.sql import statement, statement_names
 from haulmetry.session import default_settings
+from haulmetry.sources.dataset import load
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
@@ -77,3 +79,33 @@ def test_chained_windows_share_one_shuffle(spark, data_root):
 
 def test_top_speeders_are_trimmed_before_the_shuffle(spark, data_root):
     assert "10, Partial" in plan_of(reports.top_speeders_daily(spark, f"{data_root}/sf0.001"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "shuffles"),
+    [
+        ("running_trip_totals", "trip_steps", 1, 3),
+        ("lifetime_odometer", "truck_history", 1, 5),
+        ("smoothed_speed", "truck_history", 1, 7),
+        ("out_of_order_messages", "truck_messages", 1, 3),
+        ("measure_correlation_matrix", "truck_history", 2, 3),
+    ],
+)
+def test_splitting_hot_keys_adds_no_scan_of_the_input(spark, data_root, name, table, scans, shuffles):
+    with default_settings(spark, {MIN_ROWS_SETTING: "3"}):
+        result = QUERIES[name](spark, f"{data_root}/sf0.01")
+        result.toArrow()
+    final = plan_of(result).partition("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final
+    assert 0 < len(re.findall(rf"FileScan .*{table}\.parquet", final)) <= scans
+    assert len(re.findall("- Exchange ", final)) <= shuffles
+
+
+def test_repeated_steps_are_dropped_in_the_shuffle_of_the_window(spark, data_root):
+    assert plan_of(reports.running_trip_totals(spark, f"{data_root}/sf0.001")).count("Exchange") == 1
+
+
+def test_the_test_for_hot_keys_reaches_the_scan(spark, data_root, tiny_segments):
+    history = load(spark, f"{data_root}/sf0.01", "truck_history")
+    hot = history.where(hot_keys(history, ["truck_id"]))
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(truck_id", plan_of(hot))
