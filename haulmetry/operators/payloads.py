@@ -2,33 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.functions.columns import ColumnOrName, computed_once
 
+_TAG = "_tag"
+
+# Each match runs from the end of the one before to the next number outside any string. The first group is what
+# precedes the number, which is in the second group or, if it was wrapped, in the third.
+_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|NaN|-?+Infinity)"
+_BEFORE_NUMBER = rf"""\G((?:{_STRING}|[^"'\dNIn-]++|null)*+)"""
+_AFTER_NUMBER = r"(?=\s*+[,\]}])"
+_UP_TO_NUMBER = f"{_BEFORE_NUMBER}{_NUMBER}(){_AFTER_NUMBER}"
+_UP_TO_WRAPPED_NUMBER = rf"{_BEFORE_NUMBER}(?:{_NUMBER}|np\.float64\(\s*+{_NUMBER}\s*+\)){_AFTER_NUMBER}"
+
 
 def payload_text(payload: str = "payload") -> Column:
     """The payload bytes as text; null if they are not UTF-8."""
     return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: str, single_quotes: bool = False) -> DataFrame:
-    """Add the struct ``name`` with the DDL ``fields`` of ``text``; null unless the text is exactly one object.
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, fields: Sequence[str], python_style: bool = False
+) -> DataFrame:
+    """Add the struct ``name`` with the top-level ``fields`` of ``text``; null unless the text is exactly one object.
+
+    Read its fields with ``json_number`` and ``json_text``. ``python_style`` also admits single quotes and numbers
+    written as ``np.float64(1.5)``.
 
-    ``from_json`` on its own stops at the closing brace and ignores whatever follows. Parsing the
-    text as the first of two array elements makes it read to the end.
+    All fields are parsed as text, so no odd value can spoil another field. To tell numbers from strings and keep
+    their digits, they are first quoted behind a tag that a payload cannot contain: its own hash. ``from_json``
+    ignores whatever follows the closing brace, so the text is parsed inside an array that must end in that tag too.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    options = {"allowSingleQuotes": str(single_quotes).lower(), "columnNameOfCorruptRecord": "unreadable"}
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, unreadable string", options)
-    whole = F.expr("if(_parsed.unreadable IS NULL AND array_size(_parsed.items) = 2, get(_parsed.items, 0), NULL)")
-    return rows.withColumn("_parsed", computed_once(parsed)).withColumn(name, whole).drop("_parsed")
+    tag = F.concat(F.lit("<"), F.hex(F.xxhash64("_text")), F.lit(">"))
+    pattern = _UP_TO_WRAPPED_NUMBER if python_style else _UP_TO_NUMBER
+    quoted = F.regexp_replace("_text", F.lit(pattern), F.concat(F.lit('$1"'), tag, F.lit('$2$3"')))
+    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{_TAG}":"'), tag, F.lit('"}]}'))
+
+    item = ", ".join(f"`{field}` string" for field in (*fields, _TAG))
+    options = {
+        "allowSingleQuotes": str(python_style).lower(),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "unreadable",
+    }
+    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, unreadable string", options)
+    found, closing = (F.get("_parsed.items", place) for place in (0, 1))
+    is_whole = F.expr("_parsed.unreadable IS NULL AND array_size(_parsed.items) = 2") & (closing[_TAG] == tag)
+    read = rows.withColumn("_text", text).withColumn("_parsed", computed_once(parsed))
+    return read.withColumn(name, F.when(is_whole, found.withField(_TAG, closing[_TAG]))).drop("_text", "_parsed")
+
+
+def json_number(struct: str, field: str) -> Column:
+    """A field as a double if it is a JSON number. Quoted numbers and all other types give null."""
+    value, tag = F.col(struct)[field], F.col(struct)[_TAG]
+    return F.when(value.startswith(tag), F.substr(value, F.length(tag) + 1).try_cast("double"))
 
 
-def json_number(field: str) -> Column:
-    """A variant field as a double if it is a JSON number. Quoted numbers and all other types give null."""
-    return F.expr(f"if(schema_of_variant({field}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({field} AS double))")
+def json_text(struct: str, field: str) -> Column:
+    """A field as text: a string's content, a number as it was written, or anything else as JSON."""
+    value, tag = F.col(struct)[field], F.col(struct)[_TAG]
+    untagged = F.regexp_replace(value, F.concat(F.lit('"?'), tag, F.lit('([^"]*+)"?')), F.lit("$1"))
+    return F.when(value.contains(tag), untagged).otherwise(value)
 
 
 def as_message(key: str, *fields: ColumnOrName) -> list[Column]:

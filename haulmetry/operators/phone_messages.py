@@ -41,9 +41,8 @@ def extract_sensor_values(dumps: DataFrame) -> DataFrame:
 
 def decode_sensor_values(messages: DataFrame) -> DataFrame:
     """Add the nine sensor fields of each phone message: finite JSON numbers, and null for anything else."""
-    fields = ", ".join(f"{name} variant" for name in SENSOR_FIELDS)
-    values = [json_number(f"_object.{name}").alias(name) for name in SENSOR_FIELDS]
-    return _with_values(with_json_object(messages, "_object", payload_text(), fields), values).drop("_object")
+    values = [json_number("_object", name).alias(name) for name in SENSOR_FIELDS]
+    return _with_values(with_json_object(messages, "_object", payload_text(), SENSOR_FIELDS), values).drop("_object")
 
 
 def has_sensor_value() -> Column:

@@ -8,20 +8,12 @@ from pyspark.sql import functions as F
 from haulmetry.functions.columns import computed_once, first_label, present
 from haulmetry.functions.numeric import finite_or_null, is_finite
 from haulmetry.functions.times import DAY, MINUTE, SECOND, floor_time, format_clock, parse_clock, seconds_between
-from haulmetry.operators.payloads import as_message, json_number, payload_text, with_json_object
+from haulmetry.operators.payloads import as_message, json_number, json_text, payload_text, with_json_object
 from haulmetry.schemas import MEASURES
 
 CLOCK_TOLERANCE_SECONDS = 10 * MINUTE
 MAX_DELAY_SECONDS = 7 * DAY
 
-_FIELDS = "timestamp string, " + ", ".join(f"{name} variant" for name in MEASURES)
-
-# Some units print a Python dict instead of JSON, with numbers as np.float64(1.5). Strings are
-# matched first, so that the same letters inside a string are left alone.
-_WRAPPER = "np.float64("
-_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
-_STRING_OR_WRAPPED_NUMBER = rf"({_STRING})|np\.float64\(\s*(-?(?:\d[\d.eE+-]*|NaN|Infinity))\s*\)"
-
 # Nearly all messages hold just the four fields, in order, with plain decimals. One pattern reads those
 # in less than half the time of the JSON parser; for any other text its groups stay empty.
 _DECIMAL = r"-?+(?!0\d)\d++\.\d++"
@@ -42,16 +34,13 @@ def decode_readings(messages: DataFrame) -> DataFrame:
     matched = messages.withColumn("_usual", computed_once(values))
 
     text = F.when(F.expr("_usual[0] = ''"), payload_text())
-    plain = F.when(text.contains(_WRAPPER), F.regexp_replace(text, _STRING_OR_WRAPPED_NUMBER, "$1$2")).otherwise(text)
-    parsed = with_json_object(matched, "_object", plain, _FIELDS, single_quotes=True)
+    parsed = with_json_object(matched, "_object", text, ["timestamp", *MEASURES], python_style=True)
 
-    fields = {"ts_text": F.expr("if(_usual[0] <> '', _usual[0], _object.timestamp)")}
+    fields = {"ts_text": F.coalesce(F.expr("nullif(_usual[0], '')"), json_text("_object", "timestamp"))}
     for place, name in enumerate(MEASURES, start=1):
         usual = F.expr(f"if(_usual[0] <> '', double(_usual[{place}]), NULL)")
-        fields[name] = F.coalesce(usual, json_number(f"_object.{name}"))
-    mistyped = " OR ".join(
-        f"(_object.{name} IS NOT NULL AND NOT is_variant_null(_object.{name}) AND {name} IS NULL)" for name in MEASURES
-    )
+        fields[name] = F.coalesce(usual, json_number("_object", name))
+    mistyped = " OR ".join(f"(_object.{name} IS NOT NULL AND {name} IS NULL)" for name in MEASURES)
     unreadable = r"payload IS NOT NULL AND _usual[0] = '' AND string(payload) RLIKE r'\S'"
     corrupt = F.expr(f"if(_object IS NULL, {unreadable}, {mistyped})")
     return parsed.withColumns(fields).withColumn("corrupt", corrupt).drop("_usual", "_object")

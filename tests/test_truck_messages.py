@@ -49,6 +49,16 @@ PAYLOADS = {
     '{"timestamp": "np.float64(1.5)", "fuel_consumed": np.float64(2)}': ("np.float64(1.5)", None, None, 2.0, False),
     """{'note': "it's", 'timestamp': '', 'engine_speed': np.float64(3.0)}""": ("", None, 3.0, None, False),
     '{"timestamp": 17}': ("17", None, None, None, False),
+    '{"timestamp":1.50}': ("1.50", None, None, None, False),
+    '{"timestamp":[1e2,"x"],"note":"7, NaN]"}': ('[1e2,"x"]', None, None, None, False),
+    '{"timestamp":"t","engine_speed":{"a":1,"a":2},"fuel_consumed":1.5}': ("t", None, None, 1.5, True),
+    '{"engine_speed":90},null]} junk': UNREADABLE,
+    '{"engine_speed":90},{"_tag":"<0>"}]} junk': UNREADABLE,
+    '{"_tag":"1","engine_speed":"12"}': (None, None, None, None, True),
+    '{1: 2, "engine_speed": 3}': UNREADABLE,
+    usual("+INF"): UNREADABLE,
+    usual("1."): UNREADABLE,
+    usual("1" + "0" * 2000 + "e-2000"): (T, 1.0, 80.5, 0.25, False),
     "{}": BLANK,
     "": BLANK,
     " \n": BLANK,
