@@ -11,21 +11,31 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from haulmetry import schemas
-from haulmetry.jobs import exports, history_upkeep, phone_ingest, truck_ingest, validation
+from haulmetry.jobs import exports, history_upkeep, retention, truck_ingest, validation
 from haulmetry.jobs.scoring import score_stored_readings, train_classifier
 from haulmetry.ml.classifiers import TRAINERS
 from haulmetry.ml.store import ModelStore
 from haulmetry.plans.catalog import named_queries
 from haulmetry.session import build_session
-from haulmetry.sources.addresses import AddressError, follow_files, open_table, open_topic, read_messages, read_rows
+from haulmetry.sources.addresses import (
+    AddressError,
+    follow_files,
+    open_backlog,
+    open_existing_table,
+    open_table,
+    open_topic,
+    read_messages,
+    read_rows,
+)
 from haulmetry.sources.tables import FolderTable
-from haulmetry.streaming import joins, loads, merges, scoring, windows
+from haulmetry.streaming import backlog, joins, loads, merges, phones, scoring, windows
 from haulmetry.streaming.dashboard_chain import run_dashboard_chain
 from haulmetry.streaming.monitoring import monitor_topic
 from haulmetry.streaming.runner import DEFAULT_INTERVAL, StreamRunner
@@ -75,8 +85,10 @@ def _folder(what: str) -> Address:
 
 TRUCK_STREAM = _messages("truck", schemas.TRUCK_MESSAGES, "truck_id", streaming=True)
 TRUCK_LOG = _messages("truck", schemas.TRUCK_MESSAGES, "truck_id", streaming=False)
+TRUCK_BACKLOG = Address(TRUCK_LOG.help, partial(open_backlog, schema=schemas.TRUCK_MESSAGES, key="truck_id"))
 PHONE_STREAM = _messages("phone", schemas.PHONE_MESSAGES, "device_id", streaming=True)
 HISTORY = _stored("stored readings", schemas.TRUCK_HISTORY)
+LIVE_HISTORY = Address("table of stored readings, which is changed", partial(open_existing_table, day_of="reading_ts"))
 STEPS = _stored("driving steps", schemas.TRIP_STEPS)
 UPDATES = _stored("corrections", schemas.READING_UPDATES)
 LABELLED = _stored("inspected readings", schemas.LABELLED_READINGS)
@@ -102,7 +114,7 @@ _PRODUCER = {
 JOBS = {
     "truck-etl": Job(run_truck_etl, {**_STREAM_TO_FOLDER, "table": READINGS}, _WRITERS | _LANES),
     "truck-ingest": Job(truck_ingest.ingest_steps, _PRODUCER),
-    "phone-ingest": Job(phone_ingest.ingest_dumps, {"dumps": _stored("dumps", schemas.SENSOR_DUMPS), "topic": TOPIC}),
+    "phone-ingest": Job(phones.publish_dumps, {"dumps": _arriving("dumps", schemas.SENSOR_DUMPS), "topic": TOPIC}),
     "classify": Job(
         scoring.classify_stream,
         {"labelled": LABELLED, "messages": TRUCK_STREAM, "scores": _target("scores", required=False)},
@@ -128,6 +140,11 @@ JOBS = {
         },
     ),
     "append-readings": Job(loads.append_readings, {"messages": TRUCK_STREAM, "table": READINGS}),
+    "catch-up": Job(
+        backlog.catch_up,
+        {"topic": TRUCK_BACKLOG, "table": READINGS, "positions": _target("read positions after each batch")},
+        {"batch_limit": {"type": int, "help": f"most messages per batch (default: {backlog.MESSAGES_PER_BATCH:,})"}},
+    ),
     "drop-retries": Job(loads.drop_retries, {"messages": TRUCK_STREAM, "table": _target("distinct readings")}),
     "export-csv": Job(loads.export_csv, _STREAM_TO_FOLDER, _WRITERS),
     "load-phones": Job(
@@ -137,6 +154,15 @@ JOBS = {
     "window-averages": Job(windows.average_windows, _STREAM_TO_FOLDER),
     "live-trips": Job(windows.summarise_live_trips, _STREAM_TO_FOLDER),
     "silence-alerts": Job(windows.alert_on_silence, _STREAM_TO_FOLDER),
+    "export-open": Job(
+        windows.export_with_open_groups,
+        {
+            "folder": _folder("of the window job's output files"),
+            "checkpoint": Address("the window job's checkpoint folder", StreamRunner),
+            "table": _target("finished and open groups"),
+        },
+        {"job": {"choices": list(windows.READERS), "required": True}},
+    ),
     "speeding-pairs": Job(joins.pair_speeding, _STREAM_TO_FOLDER, _LANES),
     "jolt-pairs": Job(joins.pair_jolts, {**_STREAM_TO_FOLDER, "phone_messages": PHONE_STREAM}, _LANES),
     "baseline-alerts": Job(
@@ -175,7 +201,12 @@ JOBS = {
         history_upkeep.backfill_history, {"messages": TRUCK_LOG, "history": _target("stored readings")}
     ),
     "republish-history": Job(history_upkeep.republish_history, {"history": HISTORY, "topic": TOPIC}),
-    "refresh-hours": Job(history_upkeep.refresh_hours, {"history": HISTORY, "updates": UPDATES, "hourly": HOURLY}),
+    "refresh-hours": Job(history_upkeep.refresh_hours, {"history": LIVE_HISTORY, "updates": UPDATES, "hourly": HOURLY}),
+    "archive-history": Job(
+        retention.archive_old_readings,
+        {"live": LIVE_HISTORY, "archive": _target("archived readings", by_day="reading_ts")},
+        {"cutoff": {"type": datetime.fromisoformat, "required": True, "help": "ISO date or time, UTC by default"}},
+    ),
     "export-snapshot": Job(exports.export_snapshot, {"history": HISTORY, "folder": OUTPUT_FOLDER}),
     "compact-csv": Job(exports.compact_csv, {"source": _folder("of small CSV files"), "target": OUTPUT_FOLDER}),
 }
@@ -190,7 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option, address in job.addresses.items():
             command.add_argument(f"--{option.replace('_', '-')}", required=address.required, help=address.help)
         for option, settings in job.tuning.items():
-            command.add_argument(f"--{option}", default=argparse.SUPPRESS, **settings)
+            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
         if job.streams:
             command.add_argument("--checkpoint", required=True, help="shared folder from which the job resumes")
             pace = command.add_mutually_exclusive_group()

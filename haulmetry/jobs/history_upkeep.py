@@ -62,20 +62,24 @@ def republished_readings(topic: Topic) -> DataFrame:
     )
 
 
-def refresh_hours(history: DataFrame, updates: DataFrame, hourly: Table) -> DataFrame:
-    """Recompute the truck-hours of ``hourly`` that ``updates`` touch, and return them with their old values.
+def refresh_hours(history: Table, updates: DataFrame, hourly: Table) -> DataFrame:
+    """Merge ``updates`` into ``history``, recompute the truck-hours of ``hourly`` that they touch, and return those.
 
-    The table is first built from ``history`` if it is absent. It makes no difference whether ``history``
-    already contains the updates.
+    The returned hours also have their old values. ``hourly`` is first built from ``history`` if it is absent.
+    Merging again changes nothing, so a run that stops between the two tables is completed by repeating it.
     """
+    stored = history.read()
     if not hourly.exists():
-        hourly.replace(hourly_speeds(history))
+        hourly.replace(hourly_speeds(stored))
     hour = floor_time("reading_ts", HOUR)
     touched = updates.where(present(*READING_KEY)).select("truck_id", hour.alias("hour_start")).distinct()
-    flagged = lookup(history.withColumn("hour_start", hour), touched.withColumn("touched", F.lit(True)), HOUR_KEY)
-    affected = materialize(flagged.where("touched").select(*HISTORY_COLUMNS))
-    fresh = materialize(hourly_speeds(merge_updates(affected, updates, last_id=None)))
+    flagged = lookup(stored.withColumn("hour_start", hour), touched.withColumn("touched", F.lit(True)), HOUR_KEY)
+    affected = materialize(flagged.where("touched").select(*stored.columns))
+    merged = materialize(merge_updates(affected, updates, greatest_id(stored)))
+    history.upsert(merged.where("change_type <> 'kept'").select(*stored.columns), ["reading_id"])
 
+    fresh = materialize(hourly_speeds(merged))
     before = hourly.read().selectExpr(*HOUR_KEY, "readings AS old_readings", "avg_speed AS old_avg_speed")
+    changes = materialize(before.join(fresh, HOUR_KEY, "right").fillna({"old_readings": 0}))
     hourly.upsert(fresh, HOUR_KEY)
-    return before.join(fresh, HOUR_KEY, "right").fillna({"old_readings": 0})
+    return changes

@@ -17,7 +17,7 @@ def ingest_dumps(dumps: DataFrame, topic: Topic, batch: Batch | None = None) ->
 
     The payload holds only the fields found; the capture time travels as a header.
     """
-    topic.publish(encode_sensor_records(extract_sensor_values(dumps)), batch)
+    topic.publish(encode_sensor_records(extract_sensor_values(dumps)), batch, ordered=False)
 
 
 def published_records(topic: Topic) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from haulmetry.sources.files import SharedPath
+from haulmetry.sources.files import OwnFolder, SharedPath
 
 
 class ModelStore:
@@ -14,24 +16,34 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self.path = SharedPath(spark, path)
 
-    def save(self, model: PipelineModel) -> int:
-        """Save ``model``, with its feature order, as the next version and return that number."""
-        version = max(self._versions(), default=0) + 1
-        model.save(f"{self.path}/{version}")
-        (self.path / f"{version}/_SUCCESS").write_text("")
+    def save(self, model: PipelineModel, version: int | None = None) -> int:
+        """Save ``model``, with its feature order, as an unused ``version`` or else the next, and return that number."""
+        version = max(self.versions(), default=0) + 1 if version is None else version
+        draft = OwnFolder(self.path, "draft")
+        model.save(f"{draft}/model")
+        (draft / "model").rename_to(self.path / str(version))
+        draft.remove()
         return version
 
+    def versions(self) -> list[int]:
+        """The numbers of all saved models, in ascending order."""
+        return sorted(int(name) for name in self.path.names() if name.removeprefix("-").isdigit())
+
     def newest_version(self) -> int | None:
-        """The number of the newest complete model, if there is one."""
-        complete = (version for version in self._versions() if (self.path / f"{version}/_SUCCESS").exists())
-        return next(complete, None)
+        """The number of the newest model, if there is one."""
+        return max(self.versions(), default=None)
 
     def load(self, version: int | None = None) -> PipelineModel:
         """Load a version, by default the newest."""
-        version = version or self.newest_version()
+        version = self.newest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no model in {self.path}")
         return PipelineModel.load(f"{self.path}/{version}")
 
-    def _versions(self) -> list[int]:
-        return sorted((int(name) for name in self.path.names() if name.isdigit()), reverse=True)
+    def load_or_fit(self, version: int, fit: Callable[[], PipelineModel | None]) -> PipelineModel | None:
+        """The saved ``version``. If there is none, ``fit`` is asked for it, and what it returns is saved."""
+        if version in self.versions():
+            return self.load(version)
+        if (model := fit()) is not None:
+            self.save(model, version)
+        return model

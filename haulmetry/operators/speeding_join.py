@@ -15,6 +15,10 @@ from haulmetry.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 1_000_000
 
+# The tasks that share each key of a streaming join. A stream cannot be sampled and its state cannot be dealt anew,
+# so it is salted from the start, at the price of one copy of each speeding reading per lane.
+STREAM_LANES = 8
+
 
 def join_speeding(readings: DataFrame, on: Sequence[str], limit: float = SPEED_LIMIT_KMH, lanes: int = 1) -> DataFrame:
     """Pair each speeding reading with every reading, itself included, that has the same non-null ``on``.

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmetry.analytics import dashboards, statistics
-from haulmetry.jobs import history_upkeep, phone_ingest, truck_ingest, validation
+from haulmetry.jobs import history_upkeep, phone_ingest, retention, truck_ingest, validation
 from haulmetry.plans.workspace import Workspace
 from haulmetry.schemas import LOG_POSITION
-from haulmetry.sources.dataset import load, load_for_parsing, table_path
+from haulmetry.sources.dataset import load, table_path
 from haulmetry.sources.tables import Partitioning
 
+RETENTION_CUTOFFS = (datetime(2024, 2, 23), datetime(2024, 2, 26), datetime(2024, 2, 26))
+
 
 def truck_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn driving steps into readings that continue the stored counters; publish and store them."""
@@ -23,7 +27,7 @@ def truck_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract sensor values from the captured dumps and publish each non-empty record."""
     topic = Workspace(spark).topic("phone-sensors")
-    phone_ingest.ingest_dumps(load_for_parsing(spark, data_dir, "sensor_dumps"), topic)
+    phone_ingest.ingest_dumps(load(spark, data_dir, "sensor_dumps"), topic)
     return phone_ingest.published_records(topic)
 
 
@@ -38,7 +42,7 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_backfill_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the readings that reached the topic but never the history table."""
     history = Workspace(spark).copy("history", load(spark, data_dir, "truck_history"))
-    return history_upkeep.backfill_history(load_for_parsing(spark, data_dir, "truck_messages"), history)
+    return history_upkeep.backfill_history(load(spark, data_dir, "truck_messages"), history)
 
 
 def history_replay_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split truck messages into clean readings and a quarantine that names each defect."""
     work = Workspace(spark)
     clean, quarantine = work.table("clean"), work.table("quarantine")
-    validation.split_messages(load_for_parsing(spark, data_dir, "truck_messages"), clean, quarantine)
+    validation.split_messages(load(spark, data_dir, "truck_messages"), clean, quarantine)
     return validation.read_both(clean, quarantine, "ok").select(*LOG_POSITION, "truck_id", "event_ts", "status")
 
 
@@ -84,6 +88,16 @@ def dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the hourly dashboard table up to date, recomputing only the hours that corrections touch."""
-    hourly = Workspace(spark).table("hourly", Partitioning.by_day("hour_start"))
-    history, updates = load(spark, data_dir, "truck_history"), load(spark, data_dir, "reading_updates")
-    return history_upkeep.refresh_hours(history, updates, hourly)
+    work = Workspace(spark)
+    history = work.copy("history", load(spark, data_dir, "truck_history"))
+    hourly = work.table("hourly", Partitioning.by_day("hour_start"))
+    return history_upkeep.refresh_hours(history, load(spark, data_dir, "reading_updates"), hourly)
+
+
+def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive old readings in three runs, of which the last repeats a cutoff, and show where every reading is."""
+    work, by_day = Workspace(spark), Partitioning.by_day("reading_ts")
+    live, archive = work.copy("live", load(spark, data_dir, "truck_history"), by_day), work.table("archive", by_day)
+    for cutoff in RETENTION_CUTOFFS:
+        retention.archive_old_readings(live, archive, cutoff)
+    return retention.read_retained(live, archive)

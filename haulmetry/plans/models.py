@@ -12,7 +12,7 @@ from haulmetry.jobs.scoring import score_stored_readings, train_classifier
 from haulmetry.ml import classifiers, evaluation
 from haulmetry.ml.styles import cluster_styles
 from haulmetry.plans.workspace import Workspace
-from haulmetry.sources.dataset import load, load_for_parsing, load_stream
+from haulmetry.sources.dataset import load, load_stream
 from haulmetry.sources.replay import replay
 from haulmetry.streaming import scoring
 
@@ -61,11 +61,11 @@ def classify_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the classifier as inspections arrive, and score each truck message with the newest model."""
+    """Refit the classifier every three days, and score each truck message with the newest model before it."""
     work = Workspace(spark)
     scores = work.table("scores")
     targets = {"examples": work.table("examples"), "models": work.models(), "scores": scores, "runner": work.runner()}
-    tables = load_for_parsing(spark, data_dir, "truck_messages"), _labelled(spark, data_dir)
+    tables = load(spark, data_dir, "truck_messages"), _labelled(spark, data_dir)
     replay(partial(scoring.refit_and_score, **targets), *tables, order=["broker_ts", "reading_ts"])
     return scores.read_or_empty(scoring.VERSIONED_SCORES)
 

@@ -23,7 +23,7 @@ from haulmetry.operators.phone_messages import decode_sensor_values
 from haulmetry.operators.speeding_join import join_speeding_in_blocks
 from haulmetry.operators.steps import resume_trips, running_totals, step_series
 from haulmetry.schemas import GYROSCOPE, LOG_POSITION, MEASURES
-from haulmetry.sources.dataset import load, load_for_parsing
+from haulmetry.sources.dataset import load
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,18 +246,18 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_dump_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per phone, how many dumps yield nothing and how many yield each sensor in full."""
-    return phones.dump_coverage(load_for_parsing(spark, data_dir, "sensor_dumps"))
+    return phones.dump_coverage(load(spark, data_dir, "sensor_dumps"))
 
 
 def gyroscope_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gyroscope axes of every phone message that has them all."""
-    values = decode_sensor_values(load_for_parsing(spark, data_dir, "phone_messages"))
+    values = decode_sensor_values(load(spark, data_dir, "phone_messages"))
     return values.where(present(*GYROSCOPE)).select(*LOG_POSITION, "device_id", "broker_ts", *GYROSCOPE)
 
 
 def phone_motion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's acceleration, rotation and heading per minute."""
-    return phones.motion_per_minute(load_for_parsing(spark, data_dir, "phone_messages"))
+    return phones.motion_per_minute(load(spark, data_dir, "phone_messages"))
 
 
 def phone_truck_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,4 +284,4 @@ def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_for_parsing(spark, data_dir, "truck_messages")
+    return load(spark, data_dir, "truck_messages")

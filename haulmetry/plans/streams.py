@@ -6,15 +6,17 @@ replay, during which they stop and resume from their checkpoint.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulmetry.plans.workspace import Workspace
-from haulmetry.sources.dataset import load, load_for_parsing, load_stream
+from haulmetry.sources.dataset import load, load_stream
 from haulmetry.sources.replay import replay
 from haulmetry.sources.tables import Partitioning
-from haulmetry.streaming import joins, loads, merges, truck_etl, windows
+from haulmetry.streaming import backlog, joins, loads, merges, truck_etl, windows
 from haulmetry.streaming.dashboard_chain import run_dashboard_chain
 from haulmetry.streaming.monitoring import monitor_topic
 
@@ -82,6 +84,16 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_topic(load_stream(spark, data_dir, "truck_messages"), work.folder, work.runner())
 
 
+def stream_backlog_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the whole truck topic in about five batches, and report what still waited after each."""
+    work = Workspace(spark)
+    messages, table, positions = load(spark, data_dir, "truck_messages"), work.table("table"), work.table("positions")
+    limit = max(math.ceil(messages.count() / 5), 1000)
+    backlog.catch_up(messages, table, positions, work.runner(), limit)
+    report = backlog.report_catch_up(table, positions)
+    return report.select(*report.columns[:-1], F.lit(limit).cast("long").alias("batch_limit"), "waiting")
+
+
 def stream_trip_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry each truck's distance, fuel and tank level across batches and restarts."""
     work = Workspace(spark)
@@ -95,7 +107,7 @@ def stream_speeding_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the speeding self-join on the stream with bounded state."""
     work = Workspace(spark)
     job = partial(joins.pair_speeding, folder=work.folder, runner=work.runner())
-    replay(job, load_for_parsing(spark, data_dir, "truck_messages"))
+    replay(job, load(spark, data_dir, "truck_messages"))
     return joins.read_speeding_pairs(spark, work.folder)
 
 
@@ -103,7 +115,7 @@ def stream_jolt_while_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two topics to catch phone jolts that happen while the truck is speeding."""
     work = Workspace(spark)
     job = partial(joins.pair_jolts, folder=work.folder, runner=work.runner())
-    replay(job, load_for_parsing(spark, data_dir, "truck_messages"), load(spark, data_dir, "phone_messages"))
+    replay(job, load(spark, data_dir, "truck_messages"), load(spark, data_dir, "phone_messages"))
     return joins.read_jolt_pairs(spark, work.folder)
 
 
@@ -111,7 +123,7 @@ def stream_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each truck's five-minute averages from the stream."""
     work = Workspace(spark)
     job = partial(windows.average_windows, folder=work.folder, runner=work.runner())
-    replay(job, load_for_parsing(spark, data_dir, "truck_messages"))
+    replay(job, load(spark, data_dir, "truck_messages"))
     return windows.read_window_averages(work.folder, work.runner())
 
 
@@ -119,7 +131,7 @@ def stream_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each trip from the stream."""
     work = Workspace(spark)
     job = partial(windows.summarise_live_trips, folder=work.folder, runner=work.runner())
-    replay(job, load_for_parsing(spark, data_dir, "truck_messages"))
+    replay(job, load(spark, data_dir, "truck_messages"))
     return windows.read_live_trips(work.folder, work.runner())
 
 

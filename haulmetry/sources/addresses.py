@@ -39,6 +39,14 @@ def open_table(spark: SparkSession, address: str, by_day: str | None = None) ->
     return JdbcTable(spark, url, name, settings_under(spark, JDBC_SETTINGS), split_on or None)
 
 
+def open_existing_table(spark: SparkSession, address: str, day_of: str) -> Table:
+    """Open a table in order to change it. If it is divided into folders, those are the days of ``day_of``."""
+    table = open_table(spark, address)
+    if not table.exists():
+        raise AddressError(f"there is no table at {address}")
+    return open_table(spark, address, day_of) if isinstance(table, FolderTable) and table.is_divided() else table
+
+
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """Open ``kafka://<servers>/<topic>`` or ``topic:<folder>``."""
     if address.startswith(_FOLDER_TOPIC):
@@ -67,8 +75,17 @@ def read_messages(spark: SparkSession, address: str, schema: str, key: str, stre
 
 
 def follow_files(spark: SparkSession, address: str, schema: str) -> DataFrame:
-    """Stream the Parquet files that are in a folder or arrive there."""
-    return PARQUET.follow(spark, _found(spark, address), schema)
+    """Stream the Parquet files that are in a folder or arrive there. Those already there must fit ``schema``."""
+    if any(name.endswith(".parquet") for name in SharedPath(spark, _found(spark, address)).names()):
+        read_rows(spark, address, schema)
+    return PARQUET.follow(spark, address, schema)
+
+
+def open_backlog(spark: SparkSession, address: str, schema: str, key: str) -> Topic | DataFrame:
+    """A topic on a broker, or all the messages now in a folder topic or in Parquet files."""
+    if address.startswith(_BROKER):
+        return open_topic(spark, address)
+    return read_messages(spark, address, schema, key, streaming=False)
 
 
 def _found(spark: SparkSession, path: str) -> str:

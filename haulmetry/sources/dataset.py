@@ -5,14 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmetry.schemas import TABLES
-from haulmetry.sources.files import SharedPath
 from haulmetry.sources.formats import PARQUET
 
-# Tables whose rows cost far more to parse than to read, each with a column that spreads them evenly.
-_PARSED_TABLES = {"truck_messages": "log_offset", "phone_messages": "log_offset", "sensor_dumps": "captured_at"}
-_WORTH_A_TASK = 128 << 10
-_SMALLEST_SPLIT = 4 << 20
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a dataset keeps ``table``."""
@@ -24,21 +18,6 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``load`` for a table whose text will be parsed: one too small for Spark to split is spread over the cores."""
-    return _spread(load(spark, data_dir, table), data_dir, table)
-
-
 def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table in place as a stream, in no particular order. See ``replay`` for an ordered one."""
-    return _spread(PARQUET.follow(spark, table_path(data_dir, table), TABLES[table]), data_dir, table)
-
-
-def _spread(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    if table not in _PARSED_TABLES:
-        return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = SharedPath(spark, table_path(data_dir, table)).size()
-    tasks = min(cores, size // _WORTH_A_TASK)
-    return rows.repartition(tasks, _PARSED_TABLES[table]) if tasks > 1 + size // _SMALLEST_SPLIT else rows
+    return PARQUET.follow(spark, table_path(data_dir, table), TABLES[table])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from haulmetry.schemas import require_schema
 from haulmetry.sources.scratch import materialize, scratch_scope
@@ -26,7 +28,8 @@ class JdbcTable(Table):
     transaction moves the rows into the table and records the batch in a ledger.
 
     ``options`` go to Spark's JDBC source; they hold credentials and TLS settings, and ``numPartitions``
-    limits the connections. Reads run in parallel over ranges of the numeric column ``split_on``.
+    limits the connections. Reads run in parallel over ranges of the numeric column ``split_on``, by
+    default the first column of whole numbers.
     """
 
     def __init__(
@@ -48,11 +51,12 @@ class JdbcTable(Table):
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.name, **self.options)
-        if self.split_on is not None:
-            column = self._quoted(self.split_on)
+        numbers = (field.name for field in reader.load().schema if isinstance(field.dataType, IntegralType))
+        if split_on := self.split_on or next(numbers, None):
+            column = self._quoted(split_on)
             low, high = self._first_row(f"SELECT MIN({column}), MAX({column}) FROM {self.name}")
             if low is not None:
-                reader = reader.options(partitionColumn=self.split_on, lowerBound=low, upperBound=high)
+                reader = reader.options(partitionColumn=split_on, lowerBound=low, upperBound=high)
         return reader.load()
 
     def last_batch(self, writer: str) -> int | None:
@@ -68,8 +72,15 @@ class JdbcTable(Table):
         self._write(rows, None, displaced=lambda staging: "1 = 1")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+        self._write(rows, batch, displaced=partial(self._has_staged_key, keys))
+
+    def remove(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        with self._staged(rows.select(*keys)) as staging, self._transaction() as connection:
+            _execute(connection, f"DELETE FROM {self.name} WHERE {self._has_staged_key(keys, staging)}")
+
+    def _has_staged_key(self, keys: Sequence[str], staging: str) -> str:
         same_key = " AND ".join(f"staged.{key} = {self.name}.{key}" for key in map(self._quoted, keys))
-        self._write(rows, batch, displaced=lambda staging: f"EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})")
+        return f"EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})"
 
     def _write(self, rows: DataFrame, batch: Batch | None, displaced: Callable[[str], str] | None) -> None:
         """Store ``rows``; ``displaced`` maps the staging table's name to a condition on the rows they replace."""

@@ -2,7 +2,8 @@
 
 A job with watermarks or running state expects rows roughly in order of arrival, but the files of a
 table have no order. A replay cuts the table into consecutive slices and lets the job catch up, stop
-and resume once per slice, which also keeps its state as small as one slice.
+and resume once per slice, which also keeps its state as small as one slice. Like the boundaries
+of any batches, those of the slices never affect a job's result.
 """
 
 from __future__ import annotations
@@ -12,15 +13,51 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulmetry.operators.ranges import with_range_number
-from haulmetry.sources.files import SharedPath
+from haulmetry.sources.files import OwnFolder, SharedPath
 from haulmetry.sources.scratch import new_folder
 
 ROWS_PER_SLICE = 1_000_000_000
 MIN_SLICES = 2
 
 
+class Arrivals:
+    """Slices of rows that wait in a folder until they are released, each at once, to whoever follows ``stream``.
+
+    A slice is known by the number of the ``enqueue`` call that brought it and by its own number within that.
+    """
+
+    def __init__(self, folder: SharedPath, schema: StructType):
+        self._folder, self._waiting, self._arrived = folder, folder / "waiting", folder / "arrived"
+        self._waiting.make_folder()
+        self._arrived.make_folder()
+        self.stream = folder.spark.readStream.schema(schema).parquet(f"{self._arrived}/*")
+
+    def enqueue(self, rows: DataFrame) -> None:
+        """Let all ``rows``, or none if this fails, wait in the slices that their column ``slice`` numbers."""
+        draft = OwnFolder(self._folder, "draft")
+        rows.write.partitionBy("slice").parquet(f"{draft}/rows")
+        (draft / "rows").rename_to(self._waiting / str(len(self._waiting.names())))
+        draft.remove()
+
+    def waiting(self) -> list[tuple[int, int]]:
+        """The slices not yet released, in order."""
+        folders = ((call, name) for call in self._waiting.names() for name in (self._waiting / call).names())
+        return sorted((int(call), int(name.removeprefix("slice="))) for call, name in folders if "=" in name)
+
+    def released(self) -> int:
+        """How many slices have been released."""
+        return len(self._arrived.names())
+
+    def release(self, place: tuple[int, int]) -> None:
+        """Let a slice arrive. One without rows is no folder, and nothing happens."""
+        source = self._waiting / f"{place[0]}/slice={place[1]}"
+        if source.exists():
+            source.rename_to(self._arrived / f"{place[0]}-{place[1]}")
+
+
 def replay(
     job: Callable[..., object], *tables: DataFrame, order: str | Sequence[str] = "broker_ts", slices: int | None = None
 ) -> None:
@@ -33,20 +70,13 @@ def replay(
     places = [F.col(name).cast("long") for name in ([order] * len(tables) if isinstance(order, str) else order)]
     bounds = _slice_bounds(tables[0], places[0], slices)
 
-    folders, streams = [], []
-    for table, place in zip(tables, places, strict=True):
-        folder = SharedPath(spark, new_folder(spark, "replay"))
-        with_range_number(table, "slice", place, bounds).write.partitionBy("slice").parquet(f"{folder}/waiting")
-        (folder / "arrived").make_folder()
-        folders.append(folder)
-        streams.append(spark.readStream.schema(table.schema).parquet(f"{folder}/arrived/*"))
-
+    queues = [Arrivals(SharedPath(spark, new_folder(spark, "replay")), table.schema) for table in tables]
+    for queue, table, place in zip(queues, tables, places, strict=True):
+        queue.enqueue(with_range_number(table, "slice", place, bounds))
     for number in range(len(bounds) + 1):
-        for folder in folders:
-            waiting = folder / f"waiting/slice={number}"
-            if waiting.exists():
-                waiting.rename_to(folder / f"arrived/{number}")
-        job(*streams)
+        for queue in queues:
+            queue.release((0, number))
+        job(*(queue.stream for queue in queues))
 
 
 def _slice_bounds(table: DataFrame, place: Column, slices: int | None) -> list[str]:

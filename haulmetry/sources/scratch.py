@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,7 +26,9 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulmetry-"))
+    own_root = tempfile.mkdtemp(prefix="haulmetry-")
+    atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 

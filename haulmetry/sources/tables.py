@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,9 @@ from haulmetry.functions.times import day_label
 from haulmetry.schemas import SchemaMismatch, require_schema
 from haulmetry.sources.files import SharedPath
 from haulmetry.sources.formats import PARQUET, READERS, FileFormat
-from haulmetry.sources.scratch import materialize, scratch_scope
+
+# A folder table folds in its patches when it has this many: once an hour for a stream that runs every 15 seconds.
+MAX_PATCHES = 240
 
 
 class Batch(NamedTuple):
@@ -59,6 +62,10 @@ class Table(ABC):
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add ``rows`` in place of the stored rows that have the same non-null ``keys``."""
 
+    @abstractmethod
+    def remove(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Take out ``rows``, which were read from the table and are recognised by their non-null ``keys``."""
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` was written before."""
         last = None if batch is None else self.last_batch(batch.writer)
@@ -100,17 +107,31 @@ class Partitioning(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """The marker of one finished write. It describes the table and says which earlier writes still count."""
+    """The marker of one finished write. It describes the table and says which earlier writes still count.
+
+    Those are the writes in the ``live`` ranges, less each partition's writes before its ``partitions_since``.
+    The rows of the writes in ``patches`` hide all earlier rows with the same ``keys``.
+    """
 
     schema: str
     source: str
     divided_by: str | None
     number: int = 0
-    since: int = 1
+    live: list[list[int]] = field(default_factory=list)
     partitions_since: dict[str, int] = field(default_factory=dict)
-    unfinished: list[int] = field(default_factory=list)
+    patches: list[int] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def live_numbers(self) -> list[int]:
+        """The numbers of the writes that count."""
+        return [number for first, last in self.live for number in range(first, last + 1)]
+
+    def counting(self, numbers: Iterable[int]) -> _Commit:
+        """The marker with just these writes live."""
+        runs = (list(run) for _, run in groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0]))
+        return replace(self, live=[[run[0][1], run[-1][1]] for run in runs])
+
 
 class FolderTable(Table):
     """A table of plain files, for use where no database or table format is at hand.
@@ -137,6 +158,11 @@ class FolderTable(Table):
     def exists(self) -> bool:
         return self._head() is not None
 
+    def is_divided(self) -> bool:
+        """Whether the stored table has partitions."""
+        head = self._head()
+        return head is not None and head.divided_by is not None
+
     def holds_other_files(self) -> bool:
         """Whether the path is taken by plain files instead of a table."""
         return any(not name.startswith(("commit=", "_", ".")) for name in self.path.names())
@@ -158,38 +184,41 @@ class FolderTable(Table):
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """``check`` sees the written files before they are published, and rejects them by raising."""
         commit = self._stage(rows, None)
-        commit = replace(commit, since=commit.number, partitions_since={}, unfinished=[])
+        commit = replace(commit, partitions_since={}, patches=[]).counting([commit.number])
         if check:
             check(self._scan(as_of=commit))
         self._publish(commit)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-        """Rewrites only the partitions that ``rows`` fall in, so a key must stay in its partition."""
+        """Writes only ``rows``, as a patch that readers apply. A key must stay in its partition."""
         if self.holds(batch):
             return
-        if not self.exists():
-            self.append(rows, batch)
-            return
-        with scratch_scope():
-            rows = materialize(rows)
-            touched = self._partitions_of(rows)
-            stored = self._scan(touched)
-            require_schema(rows.schema, stored.schema, str(self.path))
-            merged = stored.join(rows, list(keys), "left_anti").unionByName(rows)
-            commit = self._stage(merged, batch)
-        if touched is None:
-            self._publish(replace(commit, since=commit.number))
-        else:
-            renewed = dict.fromkeys(touched, commit.number)
-            self._publish(replace(commit, partitions_since=commit.partitions_since | renewed))
+        head = self._head()
+        if head and head.patches and (len(head.patches) >= MAX_PATCHES or head.keys != list(keys)):
+            self.compact()
+        commit = self._stage(rows, batch)
+        self._publish(replace(commit, patches=[*commit.patches, commit.number], keys=list(keys)) if head else commit)
+
+    def remove(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Rewrites only the partitions that ``rows`` fall in."""
+        touched = self._partitions_of(rows)
+        self._publish(self._restage(self._scan(touched).join(rows, list(keys), "left_anti"), touched))
+
+    def compact(self) -> None:
+        """Fold all patches into the partitions that they touch, which makes reading cheaper and changes no row."""
+        head = self._head()
+        if head and head.patches:
+            touched = self._partitions_of(self._files(head, head.patches))
+            commit = self._restage(self._scan(touched), touched)
+            self._publish(replace(commit, patches=[]).counting(set(commit.live_numbers()) - set(head.patches)))
 
     def superseded(self) -> list[str]:
         """Folders that current readers no longer need."""
         head = self._head()
-        folders = []
+        folders, live = [], set(head.live_numbers() if head else [])
         for number in (number for number in self._numbers() if head and number < head.number):
             folder = self._folder(number)
-            if number < head.since or number in head.unfinished:
+            if number not in live:
                 folders.append(folder)
                 continue
             stale = {f"{head.divided_by}={value}" for value, since in head.partitions_since.items() if number < since}
@@ -242,12 +271,15 @@ class FolderTable(Table):
             # Unlike a repartition, a rebalance splits an oversized partition among several tasks.
             rows = rows.hint("rebalance", name) if gather else rows
         rows.write.save(self._folder(number), source, partitionBy=divided_by, **self.file_format.write_options)
-        return replace(
-            head,
-            number=number,
-            unfinished=[*head.unfinished, *range(head.number + 1, number)],
-            batches=head.batches | dict([batch] if batch else []),
-        )
+        commit = replace(head, number=number, batches=head.batches | dict([batch] if batch else []))
+        return commit.counting([*head.live_numbers(), number])
+
+    def _restage(self, rows: DataFrame, partitions: list[str] | None) -> _Commit:
+        """``_stage`` for rows that are the whole new content of ``partitions``, or of the table for ``None``."""
+        commit = self._stage(rows, None)
+        if partitions is None:
+            return replace(commit, patches=[]).counting([commit.number])
+        return replace(commit, partitions_since=commit.partitions_since | dict.fromkeys(partitions, commit.number))
 
     def _publish(self, commit: _Commit) -> None:
         if self._last_number() != commit.number:
@@ -258,15 +290,22 @@ class FolderTable(Table):
         head = as_of or self._head()
         if head is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(json.loads(head.schema))
-        live = [self._folder(n) for n in range(head.since, head.number + 1) if n not in head.unfinished]
-        on_disk = StructType(list(schema)).add("commit", "long")
-        if head.divided_by and head.divided_by not in schema.names:
+        rows = self._files(head, head.live_numbers(), partitions)
+        if head.patches:
+            patched = self._files(head, head.patches, partitions).groupBy(*head.keys)
+            newest = patched.agg(F.max("commit").alias("_patch"))
+            rows = rows.join(newest, head.keys, "left").where("_patch IS NULL OR commit >= _patch")
+        return rows.select(*StructType.fromJson(json.loads(head.schema)).names)
+
+    def _files(self, head: _Commit, numbers: list[int], partitions: list[str] | None = None) -> DataFrame:
+        """The rows, each with its ``commit``, that these writes hold outside partitions rewritten since."""
+        on_disk = StructType.fromJson(json.loads(head.schema)).add("commit", "long")
+        if head.divided_by and head.divided_by not in on_disk.names:
             on_disk.add(head.divided_by, "string")
-        rows = READERS[head.source].read(self.spark, live, on_disk, basePath=str(self.path))
+        rows = READERS[head.source].read(self.spark, list(map(self._folder, numbers)), on_disk, basePath=str(self.path))
         if head.partitions_since:
             since = F.from_json(F.lit(json.dumps(head.partitions_since)), "map<string, bigint>")
             rows = rows.where(F.col("commit") >= F.coalesce(since[F.col(head.divided_by)], F.lit(0)))
         if head.divided_by and partitions is not None:
             rows = rows.where(F.col(head.divided_by).isin(partitions))
-        return rows.select(*schema.names)
+        return rows

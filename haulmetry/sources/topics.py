@@ -6,6 +6,7 @@ key as an id, the ``payload`` bytes, and any headers that the reader's schema na
 
 from __future__ import annotations
 
+import copy
 import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -26,19 +27,29 @@ PRODUCER_OPTIONS = {
     "kafka.retries": "5",
     "kafka.enable.idempotence": "true",
 }
+# The most messages that one micro-batch takes from a backlog. The others wait for the next.
+MESSAGES_PER_BATCH = 100_000_000
+
 # Start at the oldest message, and go on when the broker has already dropped some offsets.
-CONSUMER_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false", "includeHeaders": "true"}
+CONSUMER_OPTIONS = {
+    "startingOffsets": "earliest",
+    "failOnDataLoss": "false",
+    "includeHeaders": "true",
+    "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH),
+}
 
 
 class Topic(ABC):
     """A log of keyed messages."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, batch: Batch | None = None, resumed: bool = False) -> None:
+    def publish(
+        self, messages: DataFrame, batch: Batch | None = None, resumed: bool = False, ordered: bool = True
+    ) -> None:
         """Send rows of ``key`` and ``value`` bytes; all other columns travel as headers.
 
-        ``message_id`` is unique among the rows and orders the messages of a key. ``resumed`` says that
-        an earlier attempt at the same ``batch`` may have sent some of them; those are not sent again.
+        ``message_id`` is unique among the rows and, if ``ordered``, orders the messages of a key. ``resumed``
+        says that an earlier attempt at the same ``batch`` may have sent some of them; those are not sent again.
         """
 
     @abstractmethod
@@ -61,7 +72,9 @@ class KafkaTopic(Topic):
         self.consumer_options = {**CONSUMER_OPTIONS, "subscribe": name, **shared}
         self.producer_options = {**PRODUCER_OPTIONS, "topic": name, **shared}
 
-    def publish(self, messages: DataFrame, batch: Batch | None = None, resumed: bool = False) -> None:
+    def publish(
+        self, messages: DataFrame, batch: Batch | None = None, resumed: bool = False, ordered: bool = True
+    ) -> None:
         if batch is not None:
             messages = messages.withColumn("batch", F.lit(_batch_name(batch)))
             if resumed:
@@ -72,10 +85,17 @@ class KafkaTopic(Topic):
             for name, kind in messages.dtypes
             if name not in ("key", "value")
         ]
-        # A broker keeps order only per producer, so each key has one sender. Keyless messages need none.
-        sender = F.coalesce("key", F.col("message_id").cast("string").cast("binary"))
-        ordered = messages.repartition(sender).sortWithinPartitions("message_id")
-        self._send(ordered.select("key", "value", F.array(*headers).alias("headers")))
+        if ordered:
+            # A broker keeps order only per producer, so each key has one sender. Keyless messages need none.
+            sender = F.coalesce("key", F.col("message_id").cast("string").cast("binary"))
+            messages = messages.repartition(sender).sortWithinPartitions("message_id")
+        self._send(messages.select("key", "value", F.array(*headers).alias("headers")))
+
+    def limited_to(self, messages_per_batch: int) -> KafkaTopic:
+        """The same topic, streamed in batches of at most this many messages."""
+        limited = copy.copy(self)
+        limited.consumer_options = self.consumer_options | {"maxOffsetsPerTrigger": str(messages_per_batch)}
+        return limited
 
     def _messages(self, fields: StructType, streaming: bool) -> DataFrame:
         envelope = {
@@ -111,7 +131,9 @@ class FolderTopic(Topic):
         self._log = self.path / "log"
         self._log.make_folder()
 
-    def publish(self, messages: DataFrame, batch: Batch | None = None, resumed: bool = False) -> None:
+    def publish(
+        self, messages: DataFrame, batch: Batch | None = None, resumed: bool = False, ordered: bool = True
+    ) -> None:
         published = self._log.names()
         if batch is not None and _batch_name(batch) in published:
             return

@@ -12,7 +12,7 @@ from haulmetry.functions.times import add_seconds, floor_time
 from haulmetry.operators.phone_messages import decode_sensor_values
 from haulmetry.operators.ranks import distribution, nearest_rank
 from haulmetry.operators.skew import lookup, salted_join
-from haulmetry.operators.speeding_join import join_speeding
+from haulmetry.operators.speeding_join import STREAM_LANES, join_speeding
 from haulmetry.operators.truck_messages import decode_readings, is_punctual, timed_readings
 from haulmetry.schemas import ACCELEROMETER, LOG_POSITION
 from haulmetry.sources.formats import PARQUET
@@ -35,10 +35,9 @@ BASELINE_ALERTS = (
 
 # In m/s² with gravity included, so a phone at rest reads about 9.8.
 JOLT_ACCELERATION = 15.0
-JOLT_LANES = 8
 
 
-def pair_speeding(messages: DataFrame, folder: str, runner: StreamRunner, lanes: int = 1) -> None:
+def pair_speeding(messages: DataFrame, folder: str, runner: StreamRunner, lanes: int = STREAM_LANES) -> None:
     """Pair each punctual speeding message with every such message of its truck in the same second.
 
     The watermarked second is a join key, so Spark drops a reading once no partner can still arrive.
@@ -70,7 +69,7 @@ def pair_jolts(
     folder: str,
     runner: StreamRunner,
     reach: int = 5,
-    lanes: int = JOLT_LANES,
+    lanes: int = STREAM_LANES,
 ) -> None:
     """Pair each phone jolt with its truck's punctual speeding messages within ``reach`` seconds either way.
 

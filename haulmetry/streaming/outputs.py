@@ -16,10 +16,14 @@ BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 class Output(NamedTuple):
-    """A streaming query, not yet started. ``name`` labels its checkpoint and its progress."""
+    """A streaming query, not yet started. ``name`` labels its checkpoint and its progress.
+
+    A query that feeds several targets lists them in ``parts``, and its progress is reported for each of those.
+    """
 
     name: str
     writer: DataStreamWriter
+    parts: tuple[str, ...] = ()
 
 
 def to_files(

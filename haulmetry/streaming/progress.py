@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,22 +27,28 @@ class ProgressLog:
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
-        self._last_batch: dict[str, int] = {}
+        self._last_batch: dict[tuple[str, str], int] = {}
 
     def record(self, queries: Mapping[str, StreamingQuery]) -> None:
         """Log and store the batches finished since the last call."""
-        entries = [_entry(name, progress) for name, query in queries.items() for progress in self._new_batches(query)]
+        entries = [_entry(name, done) for name, query in queries.items() for done in self._new_batches(name, query)]
         for entry in entries:
             logger.info("%s", entry)
             if entry["late_rows"]:
                 logger.warning("%(stream_name)s dropped %(late_rows)d rows that came out of arrival order", entry)
-        if entries:
-            (self.folder / f"{uuid.uuid4().hex}.json").write_text("\n".join(map(json.dumps, entries)))
+        self._store(entries)
+
+    def record_commit(self, names: Sequence[str], commits: SharedPath) -> None:
+        """Note the last batch in a query's commit log. If a kill kept it from being recorded, it gets null figures."""
+        if numbers := [int(name) for name in commits.names() if name.isdigit()]:
+            self._store([{"stream_name": name, "batch_no": max(numbers)} for name in names])
 
     def batches(self) -> DataFrame:
         """Rows read, duration, rate and state size of each batch, over all runs."""
         self.folder.make_folder()
-        return self.folder.spark.read.schema(PROGRESS).json(str(self.folder))
+        entries = self.folder.spark.read.schema(PROGRESS).json(str(self.folder))
+        batch, figures = entries.columns[:2], entries.columns[2:]
+        return entries.groupBy(*batch).agg(*(F.max(name).alias(name) for name in figures))
 
     def totals(self) -> DataFrame:
         """Per stream: rows read, the state size last reported, the number of batches and the overall rate."""
@@ -57,15 +63,19 @@ class ProgressLog:
             )
         )
 
-    def _new_batches(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
-        latest, seen = query.lastProgress, self._last_batch.get(query.runId, -1)
+    def _store(self, entries: list[dict[str, object]]) -> None:
+        if entries:
+            (self.folder / f"{uuid.uuid4().hex}.json").write_text("\n".join(map(json.dumps, entries)))
+
+    def _new_batches(self, name: str, query: StreamingQuery) -> list[StreamingQueryProgress]:
+        latest, seen = query.lastProgress, self._last_batch.get((name, query.runId), -1)
         if latest is None:
             return []
         # An idle stream also reports, under the number of the batch that it is waiting to run.
         finished = latest.batchId if _ran(latest) else latest.batchId - 1
         if finished <= seen:
             return []
-        self._last_batch[query.runId] = finished
+        self._last_batch[name, query.runId] = finished
         reports = [latest] if latest.batchId == seen + 1 else query.recentProgress
         return [report for report in reports if _ran(report) and seen < report.batchId <= finished]
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import copy
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from haulmetry.schemas import SchemaMismatch
 from haulmetry.session import default_settings
 from haulmetry.sources.files import SharedPath
 from haulmetry.streaming.outputs import Output
@@ -17,23 +19,14 @@ from haulmetry.streaming.progress import ProgressLog
 DEFAULT_INTERVAL = "15 seconds"
 _POLL_SECONDS = 1
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
 # Sessions are merged before the shuffle, so a busy truck sends trips to its task rather than readings.
-_COMMON_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-# On a cluster, state outgrows the heap: keep it in RocksDB and upload only its changes.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# A local disk renames atomically and Hadoop already checksums its files, so the slower safeguards add nothing.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+# State outgrows the heap, so it is kept in RocksDB, and only its changes are uploaded.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # A query copies the session's settings as it starts, so jobs that share a session start one at a time.
@@ -75,41 +68,49 @@ class StreamRunner:
         """Make the current or coming ``run`` return; to be called from another thread or a signal handler."""
         self._stopping.set()
 
-    def open_groups(self, name: str, columns: Sequence[str]) -> DataFrame | None:
+    def is_stopping(self) -> bool:
+        """Whether ``stop`` has been called."""
+        return self._stopping.is_set()
+
+    def once(self) -> StreamRunner:
+        """A runner on the same checkpoint that only works off the backlog, and that stops when this one does."""
+        single = copy.copy(self)
+        single.every = None
+        return single
+
+    def open_groups(self, name: str, columns: Mapping[str, str]) -> DataFrame | None:
         """The groups that an aggregating output still holds; ``None`` before its first batch.
 
-        Rows have the struct ``key`` and the stored values, which Spark keeps in the order in which the
-        output uses its aggregates but under no usable names. ``columns`` names them.
+        Rows have the struct ``key`` and the stored values. Spark keeps those in the order in which the output uses
+        its aggregates, and calls them only by their kind, such as ``sum``. ``columns`` gives the name and the kind of
+        each. Any other layout is refused, so that values are never read under the wrong names.
         """
         folder = self.checkpoint / f"queries/{name}"
         if not (folder / "commits").names():
             return None
         state = self.spark.read.format("statestore").load(str(folder))
-        stored = zip(columns, state.schema["value"].dataType, strict=True)
-        named = StructType([StructField(column, field.dataType) for column, field in stored])
+        stored = state.schema["value"].dataType
+        if stored.names != list(columns.values()):
+            raise SchemaMismatch(f"{folder} holds the values {stored.names}, not {list(columns.values())}")
+        named = StructType([StructField(column, field.dataType) for column, field in zip(columns, stored)])
         return state.withColumn("value", state["value"].cast(named)).select("key", "value.*")
 
     def _supervise(self, outputs: Sequence[Output]) -> None:
         queries: dict[str, StreamingQuery] = {}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         try:
-            with _starting, default_settings(self.spark, self._settings()):
-                for name, writer in outputs:
-                    located = writer.option("checkpointLocation", f"{self.checkpoint}/queries/{name}")
-                    queries[name] = located.trigger(**trigger).start()
+            with _starting, default_settings(self.spark, STREAM_SETTINGS):
+                for name, writer, parts in outputs:
+                    folder = self.checkpoint / f"queries/{name}"
+                    self.progress.record_commit(parts or [name], folder / "commits")
+                    query = writer.option("checkpointLocation", str(folder)).trigger(**trigger).start()
+                    queries |= dict.fromkeys(parts or [name], query)
             self._wait(queries)
         finally:
             for query in queries.values():
                 query.stop()
             self.progress.record(queries)
 
-    def _settings(self) -> dict[str, str]:
-        context = self.spark.sparkContext
-        # Adaptive execution cannot merge the partitions of state, so a single machine gets one per core.
-        one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-        settings = _COMMON_SETTINGS | (one_machine if context.master.startswith("local") else CLUSTER_SETTINGS)
-        return settings | _LOCAL_DISK_SETTINGS if self.checkpoint.is_local() else settings
-
     def _wait(self, queries: dict[str, StreamingQuery]) -> None:
         while not self._stopping.is_set():
             running = [query for query in queries.values() if query.isActive]

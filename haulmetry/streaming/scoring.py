@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import partial, reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmetry.functions.times import DAY
 from haulmetry.ml.classifiers import fit_logistic, score, training_rows
 from haulmetry.ml.store import ModelStore
 from haulmetry.operators.truck_messages import decode_readings
 from haulmetry.schemas import LOG_POSITION, MEASURES
+from haulmetry.sources.scratch import materialize
 from haulmetry.sources.tables import Batch, Table
-from haulmetry.streaming.outputs import to_console, to_handler
+from haulmetry.streaming.outputs import to_console, to_handler, to_table
 from haulmetry.streaming.runner import StreamRunner
 
 SCORED_MESSAGES = (
@@ -21,42 +24,66 @@ SCORED_MESSAGES = (
 )
 VERSIONED_SCORES = f"{SCORED_MESSAGES}, model_version int"
 
+_MESSAGE = (*LOG_POSITION, "truck_id", *MEASURES)
+
 
 def classify_stream(
     labelled: DataFrame, messages: DataFrame, runner: StreamRunner, scores: Table | None = None
 ) -> None:
-    """Fit the logistic classifier on stored rows, then score the stream, show it and keep it in ``scores`` if given."""
-    model = fit_logistic(labelled)
-    runner.run(to_console("scores", score(model, _measures(messages)), scores))
+    """Fit the logistic classifier on stored rows, then score the stream, show it and keep it in ``scores`` if given.
+
+    The model is saved with the checkpoint, so a resumed stream goes on with the same one.
+    """
+    model = ModelStore(runner.spark, f"{runner.checkpoint}/models").load_or_fit(1, lambda: fit_logistic(labelled))
+    runner.run(to_console("scores", score(model, decode_readings(messages).select(*_MESSAGE)), scores))
 
 
 def refit_and_score(
-    messages: DataFrame, labelled: DataFrame, examples: Table, models: ModelStore, scores: Table, runner: StreamRunner
+    messages: DataFrame,
+    labelled: DataFrame,
+    examples: Table,
+    models: ModelStore,
+    scores: Table,
+    runner: StreamRunner,
+    period_days: int = 3,
+    memory: int = 10,
 ) -> None:
-    """Refit on all examples so far whenever the stream ``labelled`` brings more, and score with the newest model.
+    """Keep the inspections that the stream ``labelled`` brings, and score each message with the model of its period.
 
-    Each score names its ``model_version``. Messages that precede the first model are kept unscored.
+    Periods of ``period_days`` are numbered from 1970, and a message belongs to the one in which it reached the broker.
+    That number is the ``model_version``. The model is fitted once, when first needed, on the inspections then known of
+    the ``memory`` periods before. No message is thus scored with later labels, and the cost of a fit does not grow
+    as the stream runs. Where those periods have no inspection, messages are kept unscored.
     """
-    load = lru_cache(maxsize=1)(models.load)
+    runner.pin("periods", (period_days, memory))
+    length = period_days * DAY
 
-    def refit(rows: DataFrame, batch: Batch) -> None:
-        if not rows.isEmpty():
-            examples.append(rows, batch)
-            models.save(fit_logistic(examples.read()))
+    def fit(period: int) -> PipelineModel | None:
+        start, end = (F.timestamp_seconds(F.lit(number * length)) for number in (period - memory, period))
+        recent = examples.read_or_empty(labelled.schema).where(F.col("reading_ts") >= start)
+        known = materialize(recent.where(F.col("reading_ts") < end))
+        return None if known.isEmpty() else fit_logistic(known)
 
-    def apply_newest(rows: DataFrame, batch: Batch) -> None:
-        version = models.newest_version()
-        if version is None:
-            scored = rows.selectExpr("*", "double(NULL) AS probability", "int(NULL) AS prediction")
-        else:
-            scored = score(load(version), rows)
-        scores.append(scored.withColumn("model_version", F.lit(version).cast("int")), batch)
+    def scored(rows: DataFrame, period: int) -> DataFrame:
+        own = rows.where(F.col("model_version") == period)
+        model = loaded.get(period) or models.load_or_fit(period, lambda: fit(period))
+        if model is None:
+            return own.drop("model_version")
+        loaded.clear()
+        loaded[period] = model
+        return score(model, own)
 
+    def apply_models(rows: DataFrame, batch: Batch) -> None:
+        if scores.holds(batch):
+            return
+        # These come from the broker's clock, so a batch has only as many as its backlog is long.
+        periods = sorted(period for (period,) in rows.select("model_version").distinct().collect())
+        parts = [rows.sparkSession.createDataFrame([], VERSIONED_SCORES).limit(0), *(scored(rows, p) for p in periods)]
+        scores.append(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), batch)
+
+    loaded: dict[int, PipelineModel] = {}
+    period = F.floor(F.unix_seconds("broker_ts") / length).cast("int").alias("model_version")
     runner.run(
-        to_handler("scores", _measures(messages), apply_newest),
-        upstream=[to_handler("training", training_rows(labelled), refit)],
+        to_handler("scores", decode_readings(messages).select(*_MESSAGE, period), apply_models),
+        upstream=[to_table("examples", training_rows(labelled), examples)],
     )
-
-
-def _measures(messages: DataFrame) -> DataFrame:
-    return decode_readings(messages).select(*LOG_POSITION, "truck_id", *MEASURES)

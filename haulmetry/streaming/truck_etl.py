@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmetry.operators.metrics import combine_metrics, distance_speed_ratio, scale_speed
-from haulmetry.operators.speeding_join import join_speeding
+from haulmetry.operators.speeding_join import STREAM_LANES, join_speeding
 from haulmetry.operators.truck_messages import decode_readings, with_finite_measures
 from haulmetry.schemas import LOG_POSITION, MEASURES
-from haulmetry.sources.files import SharedPath
-from haulmetry.sources.formats import CSV, PARQUET
-from haulmetry.sources.tables import Table
-from haulmetry.streaming.outputs import to_files, to_table
+from haulmetry.session import in_parallel
+from haulmetry.sources.formats import CSV
+from haulmetry.sources.tables import Batch, FolderTable, Table
+from haulmetry.streaming.loads import STORED_MESSAGES
+from haulmetry.streaming.outputs import to_files, to_handler
 from haulmetry.streaming.runner import StreamRunner
 
 # The CSV folders and their columns, in file order.
@@ -27,7 +28,7 @@ CSV_OUTPUTS = {
 }
 
 
-def export_views(readings: DataFrame, lanes: int = 1) -> dict[str, DataFrame]:
+def export_views(readings: DataFrame, lanes: int = STREAM_LANES) -> dict[str, DataFrame]:
     """The content of each CSV folder, for a table or a stream of decoded readings.
 
     ``joined`` pairs readings on their exact clock text however far apart they arrive, so on a stream
@@ -45,24 +46,31 @@ def export_views(readings: DataFrame, lanes: int = 1) -> dict[str, DataFrame]:
 
 
 def run_truck_etl(
-    messages: DataFrame, folder: str, table: Table, runner: StreamRunner, writers: int | None = None, lanes: int = 1
+    messages: DataFrame,
+    folder: str,
+    table: Table,
+    runner: StreamRunner,
+    writers: int | None = None,
+    lanes: int = STREAM_LANES,
 ) -> None:
     """Write the five CSV outputs under ``folder`` and append the decoded readings to ``table``.
 
-    Streaming queries share no work, so six of them would read and parse the topic seven times.
-    One query decodes it into Parquet instead, and the six follow that. ``writers`` limits the
-    tasks, and so the small files, of each CSV batch; ``lanes`` tasks share each key of the join.
+    Streaming queries share no work, so one query decodes each batch into scratch space, writes the five outputs
+    that need no state from there, and drops it. The join is a second query. ``writers`` limits the tasks, and so
+    the small files, of each CSV batch; ``lanes`` tasks share each key of the join.
     """
     runner.pin("lanes", lanes)
-    decoded = decode_readings(messages).select(*LOG_POSITION, "truck_id", "ts_text", *MEASURES)
-    staged = SharedPath(runner.spark, f"{folder}/decoded")
-    staged.make_folder()
-    readings = PARQUET.follow(runner.spark, str(staged), decoded.schema)
-    views = export_views(readings, lanes)
+    exports = {name: _export(runner.spark, folder, name) for name in CSV_OUTPUTS if name != "joined"}
+
+    def distribute(rows: DataFrame, batch: Batch) -> None:
+        views = export_views(rows.repartition(writers) if writers else rows)
+        writes = [(table, with_finite_measures(rows)), *((export, views[name]) for name, export in exports.items())]
+        in_parallel(rows.sparkSession, lambda target, content: target.append(content, batch), writes)
+
+    readings = decode_readings(messages).select(*LOG_POSITION, "truck_id", "ts_text", *MEASURES)
     runner.run(
-        *(to_files(name, rows, f"{folder}/{name}", CSV, writers) for name, rows in views.items()),
-        to_table("table", with_finite_measures(readings), table),
-        upstream=[to_files("decoded", decoded, str(staged))],
+        to_handler("exports", readings, distribute)._replace(parts=(*exports, "table")),
+        to_files("joined", export_views(readings, lanes)["joined"], f"{folder}/joined", CSV, writers),
     )
 
 
@@ -71,7 +79,14 @@ def read_etl_outputs(folder: str, table: Table) -> DataFrame:
     outputs = {}
     for name, columns in CSV_OUTPUTS.items():
         schema = ", ".join(f"{column} {'string' if column == 'ts_text' else 'double'}" for column in columns)
-        outputs[name] = CSV.read(table.spark, f"{folder}/{name}", schema)
-    outputs["table"] = table.read().selectExpr("nullif(ts_text, '') AS ts_text", *MEASURES)
+        if name == "joined":
+            outputs[name] = CSV.read(table.spark, f"{folder}/{name}", schema)
+        else:
+            outputs[name] = _export(table.spark, folder, name).read_or_empty(schema)
+    outputs["table"] = table.read_or_empty(STORED_MESSAGES).selectExpr("nullif(ts_text, '') AS ts_text", *MEASURES)
     labelled = (rows.select(F.lit(name).alias("sink"), "*") for name, rows in outputs.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _export(spark: SparkSession, folder: str, name: str) -> FolderTable:
+    return FolderTable(spark, f"{folder}/{name}", file_format=CSV)

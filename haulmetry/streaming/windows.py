@@ -6,6 +6,8 @@ job, the readers add the groups still open in its checkpoint. Nothing is flushed
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from haulmetry.functions.driving import TRIP_PAUSE_SECONDS
 from haulmetry.functions.times import DAY, MINUTE
 from haulmetry.operators.truck_messages import with_finite_measures
 from haulmetry.sources.formats import PARQUET
+from haulmetry.sources.tables import Table
 from haulmetry.streaming.lateness import ARRIVAL_SLACK, EVENT_SLACK, split_punctual
 from haulmetry.streaming.outputs import to_files
 from haulmetry.streaming.runner import StreamRunner
@@ -24,6 +27,9 @@ WINDOW_AVERAGES = (
 TRIPS = "truck_id bigint, start_ts timestamp, end_ts timestamp, readings bigint, avg_speed double, max_speed double"
 SILENCES = "truck_id bigint, last_seen timestamp, alert_ts timestamp"
 
+# The state of a session repeats its key among its values.
+_SESSION_KEY = {"truck_id": "truck_id", "session_window": "session_window"}
+
 
 def average_windows(
     messages: DataFrame, folder: str, runner: StreamRunner, length: int = 5 * MINUTE, slide: int | None = None
@@ -42,7 +48,7 @@ def average_windows(
 def read_window_averages(folder: str, runner: StreamRunner) -> DataFrame:
     """The windows written by ``average_windows`` and those still open."""
     written = PARQUET.read(runner.spark, f"{folder}/averages", WINDOW_AVERAGES)
-    windows = runner.open_groups("averages", list(measure_totals()))
+    windows = runner.open_groups("averages", _kinds(measure_totals()))
     return written if windows is None else written.union(_as_averages(windows.select("key.*", "*")))
 
 
@@ -59,7 +65,7 @@ def summarise_live_trips(
 def read_live_trips(folder: str, runner: StreamRunner) -> DataFrame:
     """The trips written by ``summarise_live_trips`` and those still under way."""
     written = PARQUET.read(runner.spark, f"{folder}/trips", TRIPS)
-    sessions = runner.open_groups("trips", ["truck_id", "session_window", *_trip_totals()])
+    sessions = runner.open_groups("trips", _SESSION_KEY | _kinds(_trip_totals()))
     return written if sessions is None else written.union(_as_trips(sessions))
 
 
@@ -73,7 +79,7 @@ def alert_on_silence(messages: DataFrame, folder: str, runner: StreamRunner, sil
         messages.select("truck_id", "broker_ts")
         .withWatermark("broker_ts", ARRIVAL_SLACK)
         .groupBy("truck_id", F.session_window("broker_ts", f"{silence} seconds"))
-        .agg(F.max("broker_ts").alias("last_seen"), F.count("truck_id").alias("keyed"))
+        .agg(*(total.alias(name) for name, total in _silence_totals().items()))
     )
     runner.run(to_files("silences", _as_alerts(sessions), f"{folder}/silences"))
 
@@ -81,13 +87,34 @@ def alert_on_silence(messages: DataFrame, folder: str, runner: StreamRunner, sil
 def read_silence_alerts(folder: str, runner: StreamRunner) -> DataFrame:
     """The alerts written by ``alert_on_silence``, and those that are due but still within the arrival slack."""
     written = PARQUET.read(runner.spark, f"{folder}/silences", SILENCES)
-    sessions = runner.open_groups("silences", ["truck_id", "session_window", "last_seen", "keyed"])
+    sessions = runner.open_groups("silences", _SESSION_KEY | _kinds(_silence_totals()))
     if sessions is None:
         return written
     now = sessions.agg(F.max("last_seen")).scalar()
     return written.union(_as_alerts(sessions.where(F.col("session_window.end") < now)))
 
 
+READERS = {
+    "window-averages": read_window_averages,
+    "live-trips": read_live_trips,
+    "silence-alerts": read_silence_alerts,
+}
+
+
+def export_with_open_groups(job: str, folder: str, checkpoint: StreamRunner, table: Table) -> None:
+    """Make ``table`` all that a window job has written, together with the windows, trips or alerts it still holds."""
+    table.replace(READERS[job](folder, checkpoint))
+
+
+def _kinds(totals: dict[str, Column]) -> dict[str, str]:
+    """The name of the function behind each aggregate."""
+    return {name: re.search(r"(\w+)\(", str(total))[1] for name, total in totals.items()}
+
+
+def _silence_totals() -> dict[str, Column]:
+    return {"last_seen": F.max("broker_ts"), "keyed": F.count("truck_id")}
+
+
 def _totals_per_truck(readings: DataFrame, period: Column, totals: dict[str, Column]) -> DataFrame:
     watched = with_finite_measures(readings).withWatermark("event_ts", EVENT_SLACK)
     return watched.groupBy("truck_id", period).agg(*(total.alias(name) for name, total in totals.items()))

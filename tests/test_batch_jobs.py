@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulmetry.analytics.dashboards import hourly_speeds
 from haulmetry.jobs import exports
 from haulmetry.jobs.history_upkeep import backfill_history, refresh_hours, upsert_history
+from haulmetry.jobs.retention import archive_old_readings, read_retained
 from haulmetry.jobs.truck_ingest import ingest_steps
 from haulmetry.jobs.validation import load_orientation, read_both, split_messages
 from haulmetry.operators.history import merge_updates
@@ -112,14 +113,42 @@ def test_backfill_creates_the_table_and_then_adds_nothing(spark, work):
 def test_refreshed_hours_equal_a_rebuild(work, stored, updates):
     hourly = work.table("hourly", Partitioning.by_day("hour_start"))
     rebuilt = bag(hourly_speeds(merge_updates(stored, updates, last_id=None)))
-    changes = refresh_hours(stored, updates, hourly)
+    history = work.copy("history", stored)
+    changes = refresh_hours(history, updates, hourly)
 
     assert sorted(tuples(changes)) == [(1, at(0), 2, 55.0, 3, 40.0, 40.0), (3, at(0), 0, None, 1, 2.0, 2.0)]
     assert bag(hourly.read()) == rebuilt
-    refresh_hours(stored, updates, hourly)
+    refresh_hours(history, updates, hourly)
     assert bag(hourly.read()) == rebuilt
 
 
+def test_a_second_refresh_builds_on_the_first_even_after_a_crash(work, stored, updates):
+    history, hourly = work.copy("history", stored), work.table("hourly", Partitioning.by_day("hour_start"))
+    refresh_hours(history, updates.where("update_id <= 4"), hourly)
+    crash_once(hourly, "upsert")
+    with pytest.raises(Crash):
+        refresh_hours(history, updates.where("update_id > 4"), hourly)
+    refresh_hours(history, updates.where("update_id > 4"), hourly)
+    assert bag(hourly.read()) == bag(hourly_speeds(merge_updates(stored, updates, last_id=None)))
+    assert bag(hourly.read()) == bag(hourly_speeds(history.read()))
+
+
+def test_retention_keeps_last_and_timeless_rows_and_survives_a_crash_between_its_tables(spark, work):
+    times = [(1, -1), (1, 0), (1, None), (1, -5), (None, -9), (None, -8), (2, -3), (2, 100)]
+    rows = [(n, truck, time if time is None else at(time), 1.0, None, 2.0) for n, (truck, time) in enumerate(times)]
+    by_day = Partitioning.by_day("reading_ts")
+    live, archive = work.copy("live", frame(spark, TRUCK_HISTORY, rows), by_day), work.table("archive", by_day)
+    crash_once(live, "remove")
+    with pytest.raises(Crash):
+        archive_old_readings(live, archive, at(-2))
+    assert bag(live.read()) == Counter(rows)
+
+    archive_old_readings(live, archive, at(0))
+    moved = {0: 2, 4: 1, 6: 1}
+    expected = [(*row, "archive" if row[0] in moved else "live", moved.get(row[0])) for row in rows]
+    assert sorted(tuples(read_retained(live, archive))) == expected
+
+
 def test_validation_keeps_raw_payloads_and_doubles_nothing(spark, work):
     clean, quarantine = work.table("clean"), work.table("quarantine")
     rows = [message(1, 1, 0), raw_message(2, 1, b"\xff made-up junk"), message(3, 1, 0)]

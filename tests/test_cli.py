@@ -60,6 +60,20 @@ def test_a_query_replaces_its_output_table(spark, run, data_root, tmp_path):
 
 @pytest.mark.parametrize(("source", "complaint"), [("trip_steps", "dump string"), ("absent", "there is nothing at")])
 def test_unfitting_or_missing_input_is_a_usage_error(run, data_root, tmp_path, capsys, source, complaint):
+    targets = f"--topic topic:{tmp_path}/topic --checkpoint {tmp_path}/checkpoint"
     with pytest.raises(SystemExit):
-        run(f"phone-ingest --dumps {data_root}/sf0.001/{source}.parquet --topic topic:{tmp_path}")
+        run(f"phone-ingest --dumps {data_root}/sf0.001/{source}.parquet {targets} --once")
     assert complaint in capsys.readouterr().err
+
+
+def test_a_backlog_is_caught_up_and_old_readings_are_archived(spark, run, data_root, tmp_path):
+    messages = f"{data_root}/sf0.001/truck_messages.parquet"
+    targets = f"--table {tmp_path}/table --positions {tmp_path}/positions --checkpoint {tmp_path}/checkpoint"
+    run(f"catch-up --topic {messages} {targets} --batch-limit 100000")
+    assert open_table(spark, f"{tmp_path}/table").read().count() == spark.read.parquet(messages).count()
+
+    run(f"backfill-history --messages {messages} --history {tmp_path}/live")
+    stored = open_table(spark, f"{tmp_path}/live").read().count()
+    run(f"archive-history --live {tmp_path}/live --archive {tmp_path}/archive --cutoff 2024-02-26")
+    counts = [open_table(spark, f"{tmp_path}/{name}").read().count() for name in ("live", "archive")]
+    assert sum(counts) == stored and all(counts)

@@ -6,15 +6,18 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from haulmetry.ml.classifiers import FEATURES, fit_forest, fit_logistic, score, training_rows
 from haulmetry.ml.evaluation import binary_metrics, cross_validate
 from haulmetry.ml.styles import cluster_styles
 from haulmetry.plans import models
+from haulmetry.plans.workspace import Workspace
 from haulmetry.schemas import LABELLED_READINGS, TRUCK_HISTORY, TRUCK_MESSAGES
 from haulmetry.sources.dataset import load
-from haulmetry.streaming.scoring import refit_and_score
-from tests.builders import NAN, Inbox, frame, message, tuples
+from haulmetry.sources.replay import replay
+from haulmetry.streaming.scoring import classify_stream, refit_and_score
+from tests.builders import DAY, NAN, Inbox, at, bag, crash_once, frame, message, tuples
 from tests.compare import assert_same_rows
 
 
@@ -134,16 +137,51 @@ def test_area_under_the_curve_is_exact_with_ties(spark, tiny_segments):
     assert tuples(binary_metrics(rows, []), "auc", "accuracy") == [pytest.approx(expected)]
 
 
-def test_live_scores_follow_the_newest_model(spark, work, tmp_path):
+def dated(rows: list[tuple], day: float) -> list[tuple]:
+    return [(*row[:2], at(day * DAY), *row[3:]) for row in rows]
+
+
+def test_live_scores_use_only_earlier_labels_however_the_stream_is_sliced(spark):
+    labels = dated(inspections(40), 0.5) + dated(inspections(400, faulty_when_fast=False), 1)
+    days = [0, 0.6, 0.99, 1, 1.5, 1.99, 2, 2.5, 4]
+    tables = (
+        frame(spark, TRUCK_MESSAGES, [message(n, 1, day * DAY, speed=115.0) for n, day in enumerate(days)]),
+        frame(spark, LABELLED_READINGS, labels),
+    )
+
+    def scored(slices: int):
+        work = Workspace(spark)
+        targets = {name: work.table(name) for name in ("examples", "scores")}
+        job = partial(refit_and_score, **targets, models=work.models(), runner=work.runner(), period_days=1, memory=2)
+        replay(job, *tables, order=["broker_ts", "reading_ts"], slices=slices)
+        return targets["scores"].read()
+
+    coarse, today = scored(2), int(at(0).timestamp()) // DAY
+    expected = [(None, None)] * 3 + [(today + 1, 1)] * 3 + [(today + 2, 0)] * 2 + [(None, None)]
+    assert tuples(coarse.orderBy("log_offset"), "model_version", "prediction") == expected
+    assert_same_rows(coarse, scored(7))
+
+
+def test_a_batch_that_comes_again_adds_no_model(spark, work, tmp_path):
     messages, labelled = Inbox(spark, tmp_path / "m", TRUCK_MESSAGES), Inbox(spark, tmp_path / "l", LABELLED_READINGS)
     scores = work.table("scores")
     job = partial(refit_and_score, messages.stream, labelled.stream, work.table("examples"), work.models(), scores)
-    for offset, arriving in enumerate([[], inspections(40), inspections(400, faulty_when_fast=False)]):
-        labelled.add(*arriving)
-        messages.add(message(offset, 1, 0, speed=115.0))
+    labelled.add(*dated(inspections(40), 0))
+    messages.add(message(1, 1, 5 * DAY, speed=115.0))
+    crash_once(scores, "append")
+    with pytest.raises(StreamingQueryException, match="crash in"):
         job(work.runner())
-    result = sorted(tuples(scores.read(), "log_offset", "model_version", "prediction"))
-    assert result == [(0, None, None), (1, 1, 1), (2, 2, 0)]
+    job(work.runner())
+    (version,) = work.models().versions()
+    assert tuples(scores.read(), "model_version", "prediction") == [(version, 1)]
+
+
+def test_a_resumed_classifier_keeps_its_model(spark, work, tmp_path):
+    messages, scores = Inbox(spark, tmp_path, TRUCK_MESSAGES), work.table("scores")
+    for offset, labels in enumerate([inspections(40), inspections(40, faulty_when_fast=False)]):
+        messages.add(message(offset, 1, 0, speed=115.0))
+        classify_stream(frame(spark, LABELLED_READINGS, labels), messages.stream, work.runner(), scores)
+    assert list(bag(scores.read(), "probability", "prediction").values()) == [2]
 
 
 def lloyd_cost(points: np.ndarray, centres: np.ndarray) -> float:

@@ -10,16 +10,19 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from haulmetry.operators.speeding_join import STREAM_LANES
 from haulmetry.plans.streams import stream_progress_report
-from haulmetry.schemas import PHONE_MESSAGES, READING_UPDATES, TRIP_STEPS, TRUCK_HISTORY, TRUCK_MESSAGES
+from haulmetry.schemas import PHONE_MESSAGES, READING_UPDATES, TRIP_STEPS, TRUCK_HISTORY, TRUCK_MESSAGES, SchemaMismatch
 from haulmetry.session import default_settings
+from haulmetry.sources.files import SharedPath
 from haulmetry.sources.jdbc import JdbcTable
 from haulmetry.sources.replay import replay
+from haulmetry.sources.scratch import shared_root
 from haulmetry.sources.tables import Partitioning
-from haulmetry.streaming import joins, loads, merges, truck_etl, windows
+from haulmetry.streaming import backlog, joins, loads, merges, truck_etl, windows
 from haulmetry.streaming.dashboard_chain import run_dashboard_chain
 from haulmetry.streaming.outputs import to_files, to_handler
-from haulmetry.streaming.runner import CLUSTER_SETTINGS, StreamRunner
+from haulmetry.streaming.runner import STREAM_SETTINGS, StreamRunner
 from tests.builders import DAY, NAN, Inbox, at, bag, crash_once, frame, message, phone_message, raw_message, tuples
 
 
@@ -62,6 +65,26 @@ def test_main_job_fails_as_one_and_resumes_every_output(work, inbox):
         + [("combined", None, None, None)] * 3
         + [("joined", 100.0, None, None), ("joined", 0.0, None, None)]
     )
+    assert bag(work.runner().progress.totals(), "stream_name") == Counter(zip([*truck_etl.CSV_OUTPUTS, "table"]))
+
+
+def test_a_stuck_clock_is_joined_by_several_tasks_and_leaves_no_copy_of_the_topic(spark, work, inbox):
+    table, scratch = work.table("table"), SharedPath(spark, shared_root(spark))
+    before = set(scratch.names())
+
+    def job(stream):
+        truck_etl.run_truck_etl(stream, work.folder, table, work.runner())
+        joins.pair_speeding(stream, work.folder, work.runner())
+
+    flood = [message(n, 1, 0, speed=90.0 if n % 10 == 0 else 50.0) for n in range(200)]
+    feed(inbox, job, flood[:100], flood[100:])
+
+    assert truck_etl.read_etl_outputs(work.folder, table).where("sink = 'joined'").count() == 20 * 200
+    assert len(bag(joins.read_speeding_pairs(spark, work.folder), "log_offset", "other_offset")) == 20 * 200
+    for pairs in (spark.read.csv(f"{work.folder}/joined"), spark.read.parquet(f"{work.folder}/pairs")):
+        per_task = bag(pairs.selectExpr("left(_metadata.file_name, 10)"))
+        assert per_task.total() == 20 * 200 and len(per_task) >= 3
+    assert set(scratch.names()) == before
 
 
 def test_a_batch_that_comes_again_reaches_the_database_once(spark, work, inbox, database_url):
@@ -183,11 +206,10 @@ def test_sliding_windows_count_a_message_in_each_that_covers_it(work, inbox):
     assert averages == {at(-300): 10, at(0): 15, at(300): 20, at(DAY - 300): 30, at(DAY): 30}
 
 
-def test_a_straggler_merges_two_trips_with_cluster_state_settings(spark, work, inbox):
+def test_a_straggler_merges_two_trips_held_in_rocksdb(spark, work, inbox):
     job = partial(windows.summarise_live_trips, folder=work.folder, runner=work.runner())
     first = [message(1, 1, 0), message(2, 1, 2000), message(3, 2, 0), message(4, 2, 1800.000001)]
-    with default_settings(spark, CLUSTER_SETTINGS):
-        feed(inbox, job, first, [message(5, 1, 1800, arrival=2100, speed=100.0), message(6, 3, DAY, speed=None)])
+    feed(inbox, job, first, [message(5, 1, 1800, arrival=2100, speed=100.0), message(6, 3, DAY, speed=None)])
     assert sorted(tuples(windows.read_live_trips(work.folder, work.runner()))) == [
         (1, at(0), at(2000), 3, 80.0, 100.0),
         (2, at(0), at(0), 1, 70.0, 70.0),
@@ -196,7 +218,16 @@ def test_a_straggler_merges_two_trips_with_cluster_state_settings(spark, work, i
     ]
     assert state_rows(work.runner(), "trips") == 1
     assert "RocksDB" in (work.runner().checkpoint / "queries/trips/offsets/0").read_text()
-    assert not CLUSTER_SETTINGS.keys() & spark.conf.getAll.keys()
+    assert not STREAM_SETTINGS.keys() & spark.conf.getAll.keys()
+
+
+def test_open_trips_can_be_exported_but_not_under_the_wrong_names(work, inbox):
+    job = partial(windows.summarise_live_trips, folder=work.folder, runner=work.runner())
+    feed(inbox, job, [message(1, 1, 0), message(2, 2, DAY)])
+    windows.export_with_open_groups("live-trips", work.folder, work.runner(), work.table("all"))
+    assert sorted(tuples(work.table("all").read(), "truck_id", "start_ts")) == [(1, at(0)), (2, at(DAY))]
+    with pytest.raises(SchemaMismatch, match="holds the values"):
+        work.runner().open_groups("trips", dict.fromkeys("abcdefgh", "sum"))
 
 
 def test_silence_alerts_need_more_than_a_day_and_no_further_message(spark, work, inbox):
@@ -244,7 +275,7 @@ def test_jolts_wait_for_a_truck_stream_that_lags_and_the_reverse(spark, work, in
     pairs = joins.read_jolt_pairs(spark, work.folder)
     assert sorted(tuples(pairs, "phone_offset", "log_offset")) == [(1, 1), (1, 2), (4, 4)]
     # What is left is the last jolt, in two slots of every lane, and the last message.
-    assert state_rows(work.runner(), "jolts") == 2 * joins.JOLT_LANES + 1
+    assert state_rows(work.runner(), "jolts") == 2 * STREAM_LANES + 1
 
 
 def test_baselines_stay_fixed_when_the_stream_resumes(spark, work, inbox):
@@ -282,6 +313,34 @@ def test_a_timed_job_runs_until_stopped_and_logs_more_batches_than_spark_keeps(s
     assert sorted(tuples(runner.progress.batches(), "batch_no", "input_rows"))[:5] == [(n, 1) for n in range(5)]
 
 
+def test_a_batch_committed_just_before_a_kill_still_gets_its_progress_row(work, inbox):
+    killed = work.runner()
+    killed.progress.record = lambda queries: None
+    for runner, offset in ((killed, 1), (work.runner(), 2), (work.runner(), 3)):
+        feed(inbox, partial(loads.append_readings, table=work.table("t"), runner=runner), [message(offset, 1, 0)])
+    assert sorted(tuples(work.runner().progress.batches(), "batch_no", "input_rows")) == [(0, None), (1, 1), (2, 1)]
+
+
+def test_a_backlog_is_read_in_order_within_its_limit_through_a_crash_and_new_arrivals(spark, work):
+    table, positions = work.table("table"), work.table("positions")
+
+    def run(*places):
+        rows = [(offset, partition, "t", at(0), 1, b"junk" if offset == 7 else b"{}") for partition, offset in places]
+        backlog.catch_up(frame(spark, TRUCK_MESSAGES, rows), table, positions, work.runner(), batch_limit=2)
+
+    first = [(0, 9), (0, 1), (1, 7), (0, 2), (1, 30)]
+    crash_once(positions, "append")
+    with pytest.raises(StreamingQueryException, match="crash in"):
+        run(*first)
+    assert sorted(tuples(table.read(), "log_offset")) == [(1,), (2,)]
+    run(*first, (0, 10))
+    run(*first, (0, 10))
+    assert sorted(tuples(backlog.report_catch_up(table, positions))) == [
+        (0, 4, 0, 1, 10, [2, 1, 1, 0]),
+        (1, 2, 1, 7, 30, [2, 1, 0, 0]),
+    ]
+
+
 def test_a_stop_that_comes_while_a_job_is_still_preparing_is_not_lost(spark, work, inbox):
     runner = StreamRunner(spark, f"{work.folder}/checkpoint")
     runner.stop()

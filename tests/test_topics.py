@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from haulmetry.jobs.history_upkeep import republish_history, republished_readings
 from haulmetry.jobs.phone_ingest import ingest_dumps, published_records
@@ -11,9 +12,11 @@ from haulmetry.schemas import SENSOR_DUMPS, TRUCK_HISTORY
 from haulmetry.session import default_settings
 from haulmetry.sources.addresses import AddressError, open_table, open_topic
 from haulmetry.sources.tables import Batch
-from haulmetry.sources.topics import KafkaTopic
-from tests.builders import at, bag, frame, tuples
+from haulmetry.sources.topics import MESSAGES_PER_BATCH, KafkaTopic
+from haulmetry.streaming.phones import publish_dumps
+from tests.builders import Inbox, at, bag, crash_once, frame, tuples
 
+DUMP = "Gyroscope Sensor:\n x: 1.5\n y: n/a"
 KAFKA_RECORDS = (
     "offset bigint, partition int, topic string, timestamp timestamp, "
     "key binary, value binary, headers array<struct<key string, value binary>>"
@@ -25,10 +28,11 @@ class RecordedKafkaTopic(KafkaTopic):
 
     def __init__(self, spark):
         super().__init__(spark, "broker.invalid:9092", "readings")
-        self.records = []
+        self.records, self.senders = [], 0
 
     def _send(self, records):
         self.records += tuples(records)
+        self.senders = len(bag(records.selectExpr("spark_partition_id()")))
 
     def _receive(self, streaming):
         return frame(self.spark, KAFKA_RECORDS, [(n, 0, "readings", at(0), *r) for n, r in enumerate(self.records)])
@@ -70,12 +74,30 @@ def test_a_half_sent_batch_is_completed_on_a_broker(spark):
 
 
 def test_phone_records_travel_with_their_capture_time(spark, topic):
-    dump = "Gyroscope Sensor:\n x: 1.5\n y: n/a"
-    ingest_dumps(frame(spark, SENSOR_DUMPS, [(7, at(0.25), dump), (None, None, dump), (7, at(1), "asleep")]), topic)
+    ingest_dumps(frame(spark, SENSOR_DUMPS, [(7, at(0.25), DUMP), (None, None, DUMP), (7, at(1), "asleep")]), topic)
     records = bag(published_records(topic), "device_id", "captured_at", "gyro_x", "field_count")
     assert records == {(7, at(0.25), 1.5, 1): 1, (None, None, 1.5, 1): 1}
 
 
+def test_a_busy_phone_is_sent_by_several_tasks(spark):
+    topic = RecordedKafkaTopic(spark)
+    dumps = spark.range(40, numPartitions=4).selectExpr("7L device_id", "now() captured_at", f"'{DUMP}' dump")
+    ingest_dumps(dumps, topic)
+    assert topic.senders == 4
+
+
+def test_arriving_dumps_are_published_once_through_a_crash_and_reruns(spark, work, topic, tmp_path):
+    dumps = Inbox(spark, tmp_path, SENSOR_DUMPS)
+    dumps.add((7, at(9), DUMP), (7, at(9), DUMP), (None, None, DUMP), (7, at(9), "asleep"))
+    crash_once(topic, "publish", after=True)
+    with pytest.raises(StreamingQueryException, match="crash in"):
+        publish_dumps(dumps.stream, topic, work.runner())
+    dumps.add((7, at(0), DUMP))
+    for _ in range(2):
+        publish_dumps(dumps.stream, topic, work.runner())
+    assert bag(published_records(topic), "device_id", "captured_at") == {(7, at(9)): 2, (None, None): 1, (7, at(0)): 1}
+
+
 def test_a_broker_address_yields_the_connector_options(spark):
     with default_settings(spark, {"spark.haulmetry.topic.kafka.security.protocol": "SSL"}):
         topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/readings")
@@ -84,6 +106,8 @@ def test_a_broker_address_yields_the_connector_options(spark):
     receiving = {"subscribe": "readings", "startingOffsets": "earliest", "failOnDataLoss": "false"}
     assert topic.producer_options.items() >= (shared | sending).items()
     assert topic.consumer_options.items() >= (shared | receiving).items()
+    assert topic.limited_to(5).consumer_options["maxOffsetsPerTrigger"] == "5"
+    assert topic.consumer_options["maxOffsetsPerTrigger"] == str(MESSAGES_PER_BATCH)
 
 
 def test_incomplete_addresses_are_refused(spark):
