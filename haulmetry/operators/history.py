@@ -46,14 +46,13 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return updates.where(~present(*READING_KEY)).distinct()
 
 
-def merge_updates(history: DataFrame, updates: DataFrame, last_id: int | None) -> DataFrame:
+def merge_updates(history: DataFrame, updates: DataFrame, last_id: int) -> DataFrame:
     """Merge ``updates`` into ``history`` on truck and time, and return all rows.
 
     A key's greatest ``update_id`` wins. It overwrites the measures, nulls included, in every stored row
     of the key, or adds a row whose id counts on from ``last_id`` in order of the keys' first updates.
     ``change_type`` is ``updated``, ``inserted`` or ``kept``, and ``update_id`` names the update that a row
     now reflects. If ``history`` already has that column, updates that are not newer are ignored.
-    With no ``last_id``, added rows get a null id, which saves numbering them.
     """
     if "update_id" not in history.columns:
         history = history.withColumn("update_id", F.lit(None).cast("bigint"))
@@ -75,8 +74,5 @@ def merge_updates(history: DataFrame, updates: DataFrame, last_id: int | None) -
     # The semi-join lets Spark match a small set of updates against the history without shuffling the latter.
     known = history.select(*READING_KEY).distinct().join(winners, list(READING_KEY), "left_semi")
     unknown = winners.join(known, list(READING_KEY), "left_anti")
-    if last_id is None:
-        inserted = unknown.withColumn("reading_id", F.lit(None))
-    else:
-        inserted = number_rows(unknown, "reading_id", ["first_update_id"], after=last_id)
+    inserted = number_rows(unknown, "reading_id", ["first_update_id"], after=last_id)
     return stored.unionByName(inserted.selectExpr("reading_id", *READING_KEY, "winner.*", "'inserted' AS change_type"))

@@ -30,13 +30,9 @@ class SharedPath:
         """Whether a file, rather than a folder or nothing, is there."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def is_local(self) -> bool:
-        """Whether the path lies on a locally mounted file system."""
-        return self._fs.getUri().getScheme() == "file"
-
-    def size(self) -> int:
-        """Bytes in the file, or in all files under the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def uri(self) -> str:
+        """The absolute address, with the scheme of the file system that Spark resolves the path on."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self) -> list[str]:
         """Names of the folder's entries; none if it does not exist."""

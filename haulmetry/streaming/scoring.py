@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from haulmetry.ml.classifiers import fit_logistic, score, training_rows
 from haulmetry.ml.store import ModelStore
 from haulmetry.operators.truck_messages import decode_readings
 from haulmetry.schemas import LOG_POSITION, MEASURES
-from haulmetry.sources.scratch import materialize
 from haulmetry.sources.tables import Batch, Table
 from haulmetry.streaming.outputs import to_console, to_handler, to_table
 from haulmetry.streaming.runner import StreamRunner
@@ -56,34 +56,45 @@ def refit_and_score(
     as the stream runs. Where those periods have no inspection, messages are kept unscored.
     """
     runner.pin("periods", (period_days, memory))
-    length = period_days * DAY
-
-    def fit(period: int) -> PipelineModel | None:
-        start, end = (F.timestamp_seconds(F.lit(number * length)) for number in (period - memory, period))
-        recent = examples.read_or_empty(labelled.schema).where(F.col("reading_ts") >= start)
-        known = materialize(recent.where(F.col("reading_ts") < end))
-        return None if known.isEmpty() else fit_logistic(known)
-
-    def scored(rows: DataFrame, period: int) -> DataFrame:
-        own = rows.where(F.col("model_version") == period)
-        model = loaded.get(period) or models.load_or_fit(period, lambda: fit(period))
-        if model is None:
-            return own.drop("model_version")
-        loaded.clear()
-        loaded[period] = model
-        return score(model, own)
+    schedule = _PeriodModels(examples, models, period_days * DAY, memory)
 
     def apply_models(rows: DataFrame, batch: Batch) -> None:
-        if scores.holds(batch):
-            return
-        # These come from the broker's clock, so a batch has only as many as its backlog is long.
-        periods = sorted(period for (period,) in rows.select("model_version").distinct().collect())
-        parts = [rows.sparkSession.createDataFrame([], VERSIONED_SCORES).limit(0), *(scored(rows, p) for p in periods)]
-        scores.append(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), batch)
-
-    loaded: dict[int, PipelineModel] = {}
-    period = F.floor(F.unix_seconds("broker_ts") / length).cast("int").alias("model_version")
+        if not scores.holds(batch):
+            scores.append(schedule.score(rows), batch)
+
     runner.run(
-        to_handler("scores", decode_readings(messages).select(*_MESSAGE, period), apply_models),
+        to_handler("scores", decode_readings(messages).select(*_MESSAGE, "broker_ts"), apply_models),
         upstream=[to_table("examples", training_rows(labelled), examples)],
     )
+
+
+@dataclass
+class _PeriodModels:
+    """One model for each period of ``seconds``. The one last used stays loaded."""
+
+    examples: Table
+    store: ModelStore
+    seconds: int
+    memory: int
+    _loaded: dict[int, PipelineModel | None] = field(default_factory=dict)
+
+    def score(self, messages: DataFrame) -> DataFrame:
+        """Messages as rows of ``VERSIONED_SCORES``."""
+        number = F.floor(F.unix_seconds("broker_ts") / self.seconds).cast("int")
+        dated = messages.select(*_MESSAGE, number.alias("model_version"))
+        scored = messages.sparkSession.createDataFrame([], VERSIONED_SCORES).limit(0)
+        # Periods come from the broker's clock, so a batch has only as many as its backlog is long.
+        for (period,) in sorted(dated.select("model_version").distinct().collect()):
+            model = self._loaded.get(period) or self.store.load_or_fit(period, partial(self._fit, period))
+            self._loaded = {period: model}
+            own = dated.where(F.col("model_version") == period)
+            part = own.drop("model_version") if model is None else score(model, own)
+            scored = scored.unionByName(part, allowMissingColumns=True)
+        return scored
+
+    def _fit(self, period: int) -> PipelineModel | None:
+        if not self.examples.exists():
+            return None
+        start, end = (F.timestamp_seconds(F.lit(number * self.seconds)) for number in (period - self.memory, period))
+        known = self.examples.read().where((F.col("reading_ts") >= start) & (F.col("reading_ts") < end))
+        return None if known.isEmpty() else fit_logistic(known)

@@ -112,7 +112,7 @@ def test_backfill_creates_the_table_and_then_adds_nothing(spark, work):
 
 def test_refreshed_hours_equal_a_rebuild(work, stored, updates):
     hourly = work.table("hourly", Partitioning.by_day("hour_start"))
-    rebuilt = bag(hourly_speeds(merge_updates(stored, updates, last_id=None)))
+    rebuilt = bag(hourly_speeds(merge_updates(stored, updates, last_id=40)))
     history = work.copy("history", stored)
     changes = refresh_hours(history, updates, hourly)
 
@@ -129,7 +129,7 @@ def test_a_second_refresh_builds_on_the_first_even_after_a_crash(work, stored, u
     with pytest.raises(Crash):
         refresh_hours(history, updates.where("update_id > 4"), hourly)
     refresh_hours(history, updates.where("update_id > 4"), hourly)
-    assert bag(hourly.read()) == bag(hourly_speeds(merge_updates(stored, updates, last_id=None)))
+    assert bag(hourly.read()) == bag(hourly_speeds(merge_updates(stored, updates, last_id=40)))
     assert bag(hourly.read()) == bag(hourly_speeds(history.read()))
 
 
