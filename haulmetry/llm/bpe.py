@@ -37,12 +37,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_
     """Return ``doc_id`` and ``token_ids`` for each ``text``. No text stands for a special token.
 
     Neither ``chunk_chars`` nor ``overlap`` affects the ids. A null or empty text has none. Every row gives one row,
-    whether its id is null or it is repeated, and other columns are ignored.
+    whether its id is null or it is repeated, and other columns are ignored. Bytes that are not UTF-8 become U+FFFD.
     """
     if not 0 <= overlap <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunk_chars must be positive and no smaller than the overlap")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    texts = docs.select("doc_id", or_empty().alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(or_empty()).alias("text"))
     is_long = F.length("text") > chunk_chars
 
     encode_whole = _coding(shared, "array<int>", _id_lists, lambda coder, text: coder.encode(coder.split(text)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import io
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -106,7 +107,7 @@ def write_warc(pages: DataFrame, folder: str, settings: WarcSettings = WarcSetti
         raise FileExistsError(f"{folder} already holds an archive")
 
     staging = OwnFolder(target, "_temporary")
-    writer = _ShardWriter(str(target), str(staging), settings)
+    writer = _ShardWriter(target.uri(), staging.uri(), settings)
     try:
         staged = materialize(_sorted_records(pages, settings).mapInArrow(writer.write, from_arrow_schema(_STAGED)))
         staged.mapInArrow(writer.publish, from_arrow_schema(MANIFEST)).write.json(str(staging / MANIFEST_NAME))
@@ -126,10 +127,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     A revisit has a null ``payload``, but the size and digest of the payload of the page that it ``refers_to``.
     """
+    uri = SharedPath(spark, folder).uri()
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            pages = _read_file(folder, entry["file"], entry["records"])
+            pages = _read_file(uri, entry["file"], entry["records"])
             sized = ((page, page["payload_bytes"] + _RECORD_OVERHEAD_BYTES) for page in pages)
             for _, group in groupby(_numbered_by_size(sized, _BYTES_AT_ONCE), itemgetter(0)):
                 yield pa.RecordBatch.from_pylist([page for _, page in group], RECORDS)
@@ -146,7 +148,8 @@ def _sorted_records(pages: DataFrame, settings: WarcSettings) -> DataFrame:
     payload = or_empty("html").cast("binary")
     parts = ordering_id("page_id").bitwiseXOR(-1 << 63), F.xxhash64(or_empty("url"), payload)
     key = F.concat(*(F.lpad(F.hex(part), 16, "0") for part in parts)).alias("key")
-    records = pages.select(key, F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    url = F.make_valid_utf8(or_empty("url")).alias("url")
+    records = pages.select(key, F.col("page_id").cast("long"), url, payload.alias("payload"))
     measures = {"bytes": F.length("payload"), "digest": F.unhex(F.sha2("payload", 256))}
     catalogue = materialize(records.withColumns(measures).drop("payload"))
 
@@ -274,8 +277,9 @@ def _file_name(shard: int, number: int) -> str:
     return f"part-{shard:05d}-{number:05d}.warc.gz"
 
 
-def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(folder)
+def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's file system and path for one of Hadoop's addresses, which name S3 differently."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def _numbered_by_size(sized: Iterable[tuple[object, int]], limit: int) -> Iterator[tuple[int, object]]:
@@ -288,8 +292,8 @@ def _numbered_by_size(sized: Iterable[tuple[object, int]], limit: int) -> Iterat
         yield number, item
 
 
-def _read_file(folder: str, name: str, expected: int) -> Iterator[dict]:
-    files, root = _file_system(folder)
+def _read_file(uri: str, name: str, expected: int) -> Iterator[dict]:
+    files, root = _file_system(uri)
     count = 0
     with files.open_input_stream(f"{root}/{name}", "gzip") as stream:
         for headers, block in read_records(io.BufferedReader(stream, 1 << 20)):

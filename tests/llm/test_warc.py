@@ -53,9 +53,9 @@ def test_odd_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path):
 
 
 def test_files_are_sorted_rolled_listed_and_independent_of_partitioning(spark, tmp_path):
-    manifest = write_warc(table(spark, PAGES, MANY), str(tmp_path / "one"), SMALL_FILES).orderBy("file").collect()
+    manifest = write_warc(table(spark, PAGES, MANY), str(tmp_path / "o é"), SMALL_FILES).orderBy("file").collect()
     write_warc(table(spark, PAGES, MANY[::-1]).repartition(5), (tmp_path / "two").as_uri(), SMALL_FILES)
-    files = archives(tmp_path / "one")
+    files = archives(tmp_path / "o é")
     assert files == archives(tmp_path / "two")
 
     described = {name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in files.items()}
