@@ -32,6 +32,7 @@ from haulmetry.sources.scratch import materialize
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 _ROW_OVERHEAD_BYTES = 64
+_PLACE_BYTES = 32
 
 
 def find_contamination(
@@ -42,7 +43,7 @@ def find_contamination(
     Both tables have a ``text``, whose words are compared without ASCII case and punctuation. An item shorter than
     ``window`` must occur whole. Adds ``n_words``, ``hit_spans`` (first word and length of each occurrence), ``n_hit``
     (the words they cover), ``item_ids`` (sorted, each once) and ``contaminated``. ``gram`` affects only speed, and
-    so does ``broadcast_bytes``: a benchmark whose windows take more than that is shuffled rather than broadcast.
+    so does ``broadcast_bytes``: a table of the benchmark that takes more than that is shuffled, not broadcast.
 
     A null or empty text has no words, so it neither hits nor is hit. An item with a null ``item_id`` hits but is
     not listed. Rows with a null or repeated ``doc_id`` are each judged by their own text. Other columns of ``docs``
@@ -94,12 +95,8 @@ class _BenchmarkIndex:
         rounded = F.expr("shiftleft(1, length(bin(size(words))) - 1)")
         guarantee = F.when(F.size("words") == window, window).otherwise(rounded)
         self._windows = materialize(cut.withColumns({"phrase": F.array_join("words", " "), "guarantee": guarantee}))
-
-        size = F.octet_length("phrase") + F.octet_length(or_empty("item_id")) + _ROW_OVERHEAD_BYTES
-        sizes = dict(self._windows.groupBy("guarantee").agg(F.sum(size)).collect())
-        self._guarantees = sorted(sizes) or [window]
-        self._is_small = sum(sizes.values()) <= broadcast_bytes
-        self._gram = gram
+        self._guarantees = sorted(row[0] for row in self._windows.select("guarantee").distinct().collect()) or [window]
+        self._gram, self._broadcast_bytes = gram, broadcast_bytes
 
     def winnow(self, words: Column) -> Column:
         """A document's fingerprints under each guarantee that the benchmark needs."""
@@ -112,14 +109,16 @@ class _BenchmarkIndex:
         fingerprint = hash_part(F.col("placed")).alias("fingerprint")
         places = own.groupBy(fingerprint).agg(F.collect_set(place).alias("places"))
 
-        matches = self._join(places, placed.select("*", fingerprint), ["fingerprint"]).select("*", F.inline("places"))
-        spans = matches.withColumn("start", position_part(F.col("placed")) - F.col("offset")).where("start >= 0")
+        matches = self._join(placed.select("*", fingerprint), places, ["fingerprint"], F.size("places") * _PLACE_BYTES)
+        start = position_part(F.col("placed")) - F.col("offset")
+        spans = matches.select("*", F.inline("places")).withColumn("start", start).where("start >= 0")
         return spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
     def hits(self, spelled: DataFrame) -> DataFrame:
         """Per document, the spans whose words are those of a window, and the items that hold such windows."""
         windows = self._windows.select("phrase", F.size("words").alias("length"), "item_id").distinct()
-        found = self._join(windows, spelled, ["phrase", "length"]).groupBy(*DOCUMENT_KEY)
+        size = F.octet_length("phrase") + F.octet_length(or_empty("item_id"))
+        found = self._join(spelled, windows, ["phrase", "length"], size).groupBy(*DOCUMENT_KEY)
         return found.agg(
             F.sort_array(F.collect_set(F.struct("start", "length"))).alias("hit_spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -130,8 +129,11 @@ class _BenchmarkIndex:
         windows = self._windows.where(F.col("guarantee") == guarantee)
         return windows.select(placed.alias("placed"), F.size("words").alias("length"))
 
-    def _join(self, own: DataFrame, corpus: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return corpus.join(F.broadcast(own), list(keys)) if self._is_small else salted_join(own, corpus, keys, LANES)
+    def _join(self, corpus: DataFrame, own: DataFrame, keys: Sequence[str], row_bytes: Column) -> DataFrame:
+        """Broadcast a table of the benchmark if its measured size allows, and otherwise salt the join."""
+        if (own.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= self._broadcast_bytes:
+            return corpus.join(F.broadcast(own), list(keys))
+        return salted_join(own, corpus, keys, LANES)
 
 
 def _words(text: Column) -> Column:
