@@ -122,6 +122,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_table(spark, data_dir, "documents"), held_out=_in_fold(7, 2))
 
 
+QUERIES = (
+    quality_rule_verdicts,
+    quality_scores,
+    url_verdicts,
+    near_duplicate_groups,
+    repeated_substrings,
+    repeated_line_blocks,
+    warc_round_trip,
+    benchmark_contamination,
+    token_round_trip,
+    language_model_scores,
+)
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a checksum of ``doc_id`` puts the row in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from haulmetry.llm import __main__ as command_line
 from haulmetry.llm import queries, statements
 from haulmetry.llm.vocabulary import SPLIT_PATTERN
 from tests.compare import assert_same_rows, run_sql
@@ -80,3 +81,12 @@ def test_templates_block_suspect_hosts_and_spare_the_others(spark, data_root):
     counts = bag(unruled.select(suspect, "verdict"), "suspect", "verdict")
     assert counts[True, "block"] > counts[True, "allow"]
     assert counts[False, "block"] <= 0.01 * counts[False, "allow"]
+
+
+def test_the_command_line_writes_texts_from_which_long_copies_are_gone(spark, data_dir, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["repeated_line_blocks", "--data-dir", data_dir, "--output", f"{tmp_path}/out"])
+    cleaned = dict(spark.read.parquet(f"{tmp_path}/out").select("doc_id", "text").collect())
+    first = {texts[doc_id]: doc_id for doc_id in sorted(texts, reverse=True)}
+    copies = [doc_id for doc_id, text in texts.items() if first[text] != doc_id and len(text) > 500]
+    assert cleaned.keys() == texts.keys() and {cleaned[doc_id] for doc_id in copies} == {""}
