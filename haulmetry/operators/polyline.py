@@ -81,7 +81,7 @@ class _Curve:
         return count
 
     def _short_path(self, allowed: list[bool], width: int) -> tuple[list[int], bool]:
-        """Search breadth first from at most ``width`` points per level, the farthest among them; say if that was all."""
+        """Search breadth first from up to ``width`` points per level, the farthest included; say if that was all."""
         came_from, frontier, exhaustive = {0: 0}, [0], True
         while frontier and frontier[0] < self._last:
             exhaustive &= len(frontier) <= width
