@@ -32,8 +32,10 @@ def fit_quality_model(
     a repeated document counts once. With no example at all, the model gives one half for every text.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("label"))
-    usable = known.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    usable = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"))
+    # The filter leaves about twice as many as are wanted, so the final choice is small however many labels there are.
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
+    chosen = usable.where(ticket < 2 * max_examples).orderBy(ticket, "doc_id").limit(max_examples)
 
     @F.arrow_udf("binary")
     def spread_chunks(texts: pa.Array) -> pa.Array:
