@@ -27,11 +27,11 @@ _KEY_TYPE = pa.struct([(name, pa.int64()) for name in DOCUMENT_KEY])
 _BLOCKS = pa.schema([("later", _KEY_TYPE), ("earlier_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
 
 
-def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 50, rare_lines: int = 20) -> DataFrame:
+def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 50, rare_up_to: int = 20) -> DataFrame:
     """Delete from each ``text`` the blocks of lines that patience diff aligns with a document of smaller ``doc_id``.
 
     Two documents are aligned if the earlier is the first holder of a rare line of the later, one that occurs at most
-    ``rare_lines`` times. Much-copied texts have no rare lines, so frequent lines link them too once they add up to
+    ``rare_up_to`` times. Much-copied texts have no rare lines, so frequent lines link them too once they add up to
     ``min_block_chars``. Shorter common blocks, which may agree by chance, stay. White space around lines is ignored.
 
     Adds ``clean_text``, ``n_lines``, ``removed_lines`` (their numbers, from 0) and ``partner_ids`` (the documents
@@ -42,7 +42,7 @@ def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 50, rare_line
     rows = pack_documents(docs)
     lines = F.split(or_empty("row.text"), "\n")
     outlines = _outlines(rows, lines)
-    blocks = _align(_overlapping_pairs(outlines, min_block_chars, rare_lines), outlines, min_block_chars)
+    blocks = _align(_overlapping_pairs(outlines, min_block_chars, rare_up_to), outlines, min_block_chars)
 
     numbers = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line")
     deletions = blocks.select("later.*", "earlier_id", numbers).groupBy(*DOCUMENT_KEY).agg(
@@ -69,7 +69,7 @@ def _outlines(rows: DataFrame, lines: Column) -> DataFrame:
     return materialize(outlined.distinct())
 
 
-def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_lines: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_up_to: int) -> DataFrame:
     """The keys of the ``longer`` and the ``shorter`` document of each pair that is worth aligning."""
     holder = F.struct("key", F.size("digests").alias("size")).alias("holder")
     lines = outlines.select(holder, lane_of("key"), F.inline(F.arrays_zip("digests", "chars"))).where("chars > 0")
@@ -77,7 +77,7 @@ def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_lines: in
     shared = join_by_lane(lines, counted.where("seen > 1"), ["digests"]).where("first.key.id < holder.key.id")
 
     evidence = shared.groupBy("holder", "first").agg(F.min("seen").alias("rarest"), F.sum("chars").alias("chars"))
-    pairs = evidence.where((F.col("rarest") <= rare_lines) | (F.col("chars") >= min_block_chars))
+    pairs = evidence.where((F.col("rarest") <= rare_up_to) | (F.col("chars") >= min_block_chars))
     return materialize(
         pairs.selectExpr(
             "if(holder.size > first.size, holder.key, first.key) AS longer",
@@ -100,6 +100,7 @@ def _align(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataF
     queue = queue.repartition("longer", "share").sortWithinPartitions("longer", "share", "visits")
 
     def align(batches: Batches) -> Iterator[pa.RecordBatch]:
+        aligner = base = None
         for batch in slabs(batches, "digests", _LINES_AT_ONCE):
             found = []
             for row in batch.to_pylist():

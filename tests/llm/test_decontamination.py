@@ -6,15 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from haulmetry.llm.decontamination import find_contamination, winnow
 from haulmetry.llm.text import let, position_part, split_words
-from tests.llm.corpus import bag, documents, odd_rows, plan_of, prose, table, with_clashing_columns
-
-BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+from tests.llm.corpus import BENCHMARK, bag, documents, odd_rows, plan_of, prose, table, with_clashing_columns
 
 
 def words_of(text: str | None) -> list[bytes]:

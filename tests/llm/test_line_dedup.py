@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -62,7 +63,7 @@ def test_blocks_leave_the_later_document_whichever_is_longer(spark):
 
 def test_copies_without_any_rare_line_are_removed_too(spark):
     shared = paragraphs(1, 4)
-    result = cleaned(spark, {n: [*shared[:2], f"edit {n}", *shared[2:]] for n in range(300)}, rare_lines=5)
+    result = cleaned(spark, {n: [*shared[:2], f"edit {n}", *shared[2:]] for n in range(300)}, rare_up_to=5)
     assert result[0].clean_text == result[0].text
     assert all((result[n].clean_text, result[n].partner_ids) == (f"edit {n}", [0]) for n in range(1, 300))
 
@@ -73,6 +74,31 @@ def test_a_short_rare_line_links_documents_whose_other_lines_are_common(spark):
     assert [row.removed_lines for _, row in sorted(cleaned(spark, texts).items())] == [[], [], [], [0, 1, 2]]
 
 
+def test_edited_copies_match_a_comparison_of_all_pairs(spark):
+    draw, pool = random.Random(5), [line for words in (1, 3, 9) for line in paragraphs(words, 60, words)]
+    texts = [draw.choices(pool, k=8)]
+    while len(texts) < 120:
+        lines, cut = list(draw.choice(texts)), draw.randrange(8)
+        lines[cut : cut + draw.randrange(6)] = draw.choices(pool, k=draw.randint(1, 4))
+        texts.insert(draw.randrange(len(texts)), lines)
+
+    seen = Counter(line for lines in texts for line in lines)
+    first = {line: n for n, lines in reversed(list(enumerate(texts))) for line in lines}
+    removed = [set() for _ in texts]
+    for earlier, later in combinations(range(len(texts)), 2):
+        owed = [line for line in texts[later] if first[line] == earlier]
+        if any(seen[line] <= 4 for line in owed) or sum(map(len, owed)) >= 50:
+            is_base = len(texts[later]) > len(texts[earlier])
+            base, other = (later, earlier) if is_base else (earlier, later)
+            for *starts, length in Aligner(texts[base]).common_blocks(texts[other]):
+                block = range(starts[is_base], starts[is_base] + length)
+                removed[later].update(block if sum(len(texts[later][at]) for at in block) >= 50 else ())
+
+    result = cleaned(spark, dict(enumerate(texts)), rare_up_to=4)
+    assert [row.removed_lines for _, row in sorted(result.items())] == list(map(sorted, removed))
+    assert sum(map(bool, removed)) > 60
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     copies = {(912, rows[9][1]), (None, rows[9][1]), rows[-1]}

@@ -8,8 +8,17 @@ import pytest
 
 import corpus_pipeline
 from haulmetry.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, bag, documents, odd_rows, paragraphs, prose, table, with_clashing_columns
-from tests.llm.test_decontamination import BENCHMARK
+from tests.llm.corpus import (
+    BENCHMARK,
+    DOCUMENTS,
+    bag,
+    documents,
+    odd_rows,
+    paragraphs,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 FOOTER = "Subscribe to our newsletter"
 ITEM = prose(77, 20)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -63,6 +66,45 @@ def test_templates_generalise_merge_and_reject(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def plain_templates(paths: list[list[str]], labels: list[bool | None]) -> list[tuple[str, float]]:
+    """The template and purity of each page of one host, by comparing it with every other page."""
+
+    def is_supported(depth, segment):
+        return sum(path[depth : depth + 1] == [segment] for path in paths) >= 3
+
+    def labels_where(chosen):
+        return [label for is_chosen, label in zip(chosen, labels) if is_chosen and label is not None]
+
+    def is_like_siblings(parent, segment):
+        branches = [path[len(parent) : len(parent) + 1] if path[: len(parent)] == parent else [] for path in general]
+        own = labels_where(branch == [segment] for branch in branches)
+        others = labels_where(branch not in ([], [segment]) for branch in branches)
+        if not own or not others:
+            return False
+        gap, pooled = abs(fmean(own) - fmean(others)), fmean(own + others)
+        return gap == 0 or gap < 2 * math.sqrt(pooled * (1 - pooled) * (1 / len(own) + 1 / len(others)))
+
+    general = [[part if is_supported(depth, part) else "*" for depth, part in enumerate(path)] for path in paths]
+    merged = [["*" if is_like_siblings(path[:at], part) else part for at, part in enumerate(path)] for path in general]
+    known = [labels_where(other == template for other in merged) for template in merged]
+    return [("/" + "/".join(template), (sum(own) + 0.2) / (len(own) + 2)) for template, own in zip(merged, known)]
+
+
+def test_templates_of_random_sites_match_brute_force(spark):
+    draw, pages, expected = random.Random(2), [], []
+    for host, size in {"small.test": 12, "medium.test": 60, "large.test": 400}.items():
+        names = ["spam", "news", "shop", "{n}"]
+        paths = [[draw.choice([*names, prose(n, 1)]) for _ in range(draw.randint(1, 3))] for n in range(size)]
+        labels = [draw.choice([None, *[draw.random() < (0.9 if "spam" in path else 0.1)] * 3]) for path in paths]
+        for n, (path, label) in enumerate(zip(paths, labels)):
+            pages.append((len(pages), "/".join([f"http://{host}", *path]).format(n=n), label))
+        expected += plain_templates(paths, labels)
+
+    result = judge_urls(table(spark, PAGES, pages), bad="bad").orderBy("page_id").collect()
+    assert [(row.template, pytest.approx(row.purity)) for row in result] == expected
+    assert {row.verdict for row in result if row.purity >= 0.7} == {"block"}
+
+
 def test_rules_override_templates_and_block_wins_a_tie(spark):
     pages = table(spark, PAGES, [(n, f"http://a.test/p/{n}", True) for n in range(10, 40)])
     rules = [Rule("allow", "test", "/p/10"), Rule("allow", "test", "/p/11"), Rule("block", "test", "/p/11")]
