@@ -6,12 +6,13 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from haulmetry.operators.speeding_join import STREAM_LANES
-from haulmetry.plans.streams import stream_progress_report
+from haulmetry.plans.streams import stream_backlog_catchup, stream_progress_report
 from haulmetry.schemas import PHONE_MESSAGES, READING_UPDATES, TRIP_STEPS, TRUCK_HISTORY, TRUCK_MESSAGES, SchemaMismatch
 from haulmetry.session import default_settings
 from haulmetry.sources.files import SharedPath
@@ -341,6 +342,16 @@ def test_a_backlog_is_read_in_order_within_its_limit_through_a_crash_and_new_arr
     ]
 
 
+def test_the_stored_topic_is_caught_up_in_five_bounded_batches(spark, data_root):
+    rows = stream_backlog_catchup(spark, f"{data_root}/sf0.01").collect()
+    stored = spark.read.parquet(f"{data_root}/sf0.01/truck_messages.parquet")
+    assert {(row.log_partition,): row.messages for row in rows} == bag(stored, "log_partition")
+    assert all(row.waiting == sorted(row.waiting, reverse=True) for row in rows)
+    waiting = [stored.count(), *map(sum, zip(*(row.waiting for row in rows), strict=True))]
+    assert len(waiting) == 6 and waiting[-1] == 0
+    assert all(1 <= before - after <= rows[0].batch_limit for before, after in pairwise(waiting))
+
+
 def test_a_stop_that_comes_while_a_job_is_still_preparing_is_not_lost(spark, work, inbox):
     runner = StreamRunner(spark, f"{work.folder}/checkpoint")
     runner.stop()
