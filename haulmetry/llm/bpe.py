@@ -11,6 +11,8 @@ A text that fits in one chunk has no seams and is encoded where it is read, with
 
 from __future__ import annotations
 
+import base64
+import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -18,19 +20,18 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmetry.llm.arrays import as_lists, offsets, slabs
+from haulmetry.llm.arrays import as_lists, offsets
 from haulmetry.llm.rows import or_empty
 from haulmetry.llm.text import let
 from haulmetry.llm.vocabulary import LOOKAHEAD, PieceCoder, Vocabulary
 
 _PART = pa.struct({"head": pa.string(), "peek": pa.string(), "body": pa.binary(), "tail": pa.string()})
 _PART_TYPE = "struct<head: string, peek: string, body: binary, tail: string>"
-_IDS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 256
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 64) -> DataFrame:
@@ -63,20 +64,14 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null if the list is null or holds a null or unknown id. A column named ``decoded`` is replaced.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary.tokens(), pa.binary()))
+    # As JSON, the table reaches the JVM in one call. Strings there may hold any bytes, and are joined unchanged.
+    encoded = json.dumps([token and base64.b64encode(token).decode() for token in vocabulary.tokens()])
+    tokens = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
 
-    def concatenated(lists: pa.ListArray) -> pa.Array:
-        ids, tokens = lists.flatten(), shared.value
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        pieces = as_lists(offsets(lists.value_lengths().fill_null(0).to_numpy()), tokens.take(known))
-        return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+    def concatenated(pieces: Column) -> Column:
+        return F.when(F.forall(pieces, F.isnotnull), F.array_join(pieces, "").cast("binary"))
 
-    @F.arrow_udf("binary")
-    def decode(token_ids: pa.Array) -> pa.Array:
-        parts = slabs([pa.record_batch({"ids": token_ids})], "ids", _IDS_AT_ONCE)
-        return pa.chunked_array([concatenated(part["ids"]) for part in parts], pa.binary()).combine_chunks()
-
-    return rows.withColumn("decoded", decode("token_ids"))
+    return rows.withColumn("decoded", let(F.transform("token_ids", lambda rank: F.get(tokens, rank)), concatenated))
 
 
 def encode_chunk(coder: PieceCoder, chunk: dict) -> dict:
@@ -135,7 +130,8 @@ def _coding(shared: Broadcast, result_type: str, gather: Callable[[list], pa.Arr
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = cache(lambda: PieceCoder(shared.value))
         for values in columns:
-            yield gather([code(coder(), value.as_py()) for value in values])
+            for start in range(0, len(values), _ROWS_AT_ONCE):
+                yield gather([code(coder(), value.as_py()) for value in values.slice(start, _ROWS_AT_ONCE)])
 
     return F.arrow_udf(apply, result_type)
 
