@@ -99,7 +99,7 @@ class StreamRunner:
         queries: dict[str, StreamingQuery] = {}
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         try:
-            with _starting, default_settings(self.spark, STREAM_SETTINGS):
+            with _starting, default_settings(self.spark, self._settings()):
                 for name, writer, parts in outputs:
                     folder = self.checkpoint / f"queries/{name}"
                     self.progress.record_commit(parts or [name], folder / "commits")
@@ -111,6 +111,12 @@ class StreamRunner:
                 query.stop()
             self.progress.record(queries)
 
+    def _settings(self) -> dict[str, str]:
+        # Adaptive execution cannot merge the partitions of state, so a single machine gets one per core, not 200.
+        context = self.spark.sparkContext
+        one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        return STREAM_SETTINGS | one_machine if context.master.startswith("local") else STREAM_SETTINGS
+
     def _wait(self, queries: dict[str, StreamingQuery]) -> None:
         while not self._stopping.is_set():
             running = [query for query in queries.values() if query.isActive]
