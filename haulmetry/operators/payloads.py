@@ -36,12 +36,13 @@ def with_json_object(
 
     All fields are parsed as text, so no odd value can spoil another field. To tell numbers from strings and keep
     their digits, they are first quoted behind a tag that a payload cannot contain: its own hash. ``from_json``
-    ignores whatever follows the closing brace, so the text is parsed inside an array that must end in that tag too.
+    ignores whatever follows the closing brace, so the text is parsed inside an array, between two such tags.
     """
     tag = F.concat(F.lit("<"), F.hex(F.xxhash64("_text")), F.lit(">"))
     pattern = _UP_TO_WRAPPED_NUMBER if python_style else _UP_TO_NUMBER
     quoted = F.regexp_replace("_text", F.lit(pattern), F.concat(F.lit('$1"'), tag, F.lit('$2$3"')))
-    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{_TAG}":"'), tag, F.lit('"}]}'))
+    guard = F.concat(F.lit(f'{{"{_TAG}":"'), tag, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), quoted, F.lit(","), guard, F.lit("]}"))
 
     item = ", ".join(f"`{field}` string" for field in (*fields, _TAG))
     options = {
@@ -50,8 +51,9 @@ def with_json_object(
         "columnNameOfCorruptRecord": "unreadable",
     }
     parsed = F.from_json(wrapped, f"items array<struct<{item}>>, unreadable string", options)
-    found, closing = (F.get("_parsed.items", place) for place in (0, 1))
-    is_whole = F.expr("_parsed.unreadable IS NULL AND array_size(_parsed.items) = 2") & (closing[_TAG] == tag)
+    opening, found, closing = (F.get("_parsed.items", place) for place in range(3))
+    is_enclosed = (opening[_TAG] == tag) & (closing[_TAG] == opening[_TAG])
+    is_whole = F.expr("_parsed.unreadable IS NULL AND array_size(_parsed.items) = 3") & is_enclosed
     read = rows.withColumn("_text", text).withColumn("_parsed", computed_once(parsed))
     return read.withColumn(name, F.when(is_whole, found.withField(_TAG, closing[_TAG]))).drop("_text", "_parsed")
 

@@ -54,6 +54,7 @@ PAYLOADS = {
     '{"timestamp":"t","engine_speed":{"a":1,"a":2},"fuel_consumed":1.5}': ("t", None, None, 1.5, True),
     '{"engine_speed":90},null]} junk': UNREADABLE,
     '{"engine_speed":90},{"_tag":"<0>"}]} junk': UNREADABLE,
+    '{}],"items":[{},{"engine_speed":90}': UNREADABLE,
     '{"_tag":"1","engine_speed":"12"}': (None, None, None, None, True),
     '{1: 2, "engine_speed": 3}': UNREADABLE,
     usual("+INF"): UNREADABLE,
