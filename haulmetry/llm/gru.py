@@ -71,7 +71,7 @@ class Gru:
 
         network = replace(self, weights=self.weights.copy())
         optimiser, state = Adam(network.weights), np.zeros((settings.hidden, tracks), np.float32)
-        for start, inputs, targets in self._windows(grid):
+        for start, inputs, targets in self._windows(grid, settings.window):
             gradient, state = network.gradient(inputs, targets, state)
             optimiser.step(gradient, rate * min(1.0, 2 * (1 - start / len(grid))))
         return network
@@ -86,7 +86,9 @@ class Gru:
 
         parts, scores = self._parts(self.weights), np.zeros((steps, tracks), np.float32)
         state = np.zeros((self.settings.hidden, tracks), np.float32)
-        for start, inputs, targets in self._windows(grid.reshape(tracks, steps).T):
+        # Without gradients a window may be of any length, so it is longer where there are few tracks.
+        window = self.settings.window * self.settings.tracks // tracks
+        for start, inputs, targets in self._windows(grid.reshape(tracks, steps).T, window):
             states = self._run(parts, inputs, state).states
             scores[start : start + len(inputs)], state = self._predict(parts, states, targets)[0], states[-1]
         return np.add.reduceat(scores.T.ravel()[places], offsets(lengths)[:-1], dtype=np.float64)
@@ -123,11 +125,11 @@ class Gru:
     def _parts(self, vector: np.ndarray) -> SimpleNamespace:
         return named_parts(vector, _shapes(self.settings.hidden, self.class_edges))
 
-    def _windows(self, grid: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _windows(self, grid: np.ndarray, steps: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The first step, inputs and targets of each window of a grid of steps by tracks."""
         before = np.full((1, grid.shape[1]), self.end)
-        for start in range(0, len(grid), self.settings.window):
-            targets = grid[start : start + self.settings.window]
+        for start in range(0, len(grid), steps):
+            targets = grid[start : start + steps]
             yield start, np.concatenate([before, targets[:-1]]).clip(min=0), targets
             before = targets[-1:].astype(np.intp)
 

@@ -71,8 +71,8 @@ def _outlines(rows: DataFrame, lines: Column) -> DataFrame:
 
 def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_up_to: int) -> DataFrame:
     """The keys of the ``longer`` and the ``shorter`` document of each pair that is worth aligning."""
-    holder = F.struct("key", F.size("digests").alias("size")).alias("holder")
-    lines = outlines.select(holder, lane_of("key"), F.inline(F.arrays_zip("digests", "chars"))).where("chars > 0")
+    held = outlines.withColumn("holder", F.struct("key", F.size("digests").alias("size")))
+    lines = held.select("holder", lane_of("key"), F.inline(F.arrays_zip("digests", "chars"))).where("chars > 0")
     counted = lines.groupBy("digests").agg(F.min("holder").alias("first"), F.count("*").alias("seen"), lanes_used())
     shared = join_by_lane(lines, counted.where("seen > 1"), ["digests"]).where("first.key.id < holder.key.id")
 

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from haulmetry.functions.columns import computed_once
 from haulmetry.llm.lanes import join_by_lane, lane_of, lanes_used
 from haulmetry.llm.rows import or_empty, pack, unpack
-from haulmetry.llm.text import WHITE_SPACE, count_covered, hash_part, let, placed_hashes, position_part, split_words
+from haulmetry.llm.text import (
+    WHITE_SPACE,
+    bisect_right,
+    count_covered,
+    hash_part,
+    let,
+    placed_hashes,
+    position_part,
+    split_words,
+)
 from haulmetry.sources.scratch import materialize
 
 SYMBOLS = "[#*$%&|<>]+"
@@ -119,7 +128,7 @@ def _line_hashes(text: Column) -> Column:
 
 
 def _frequent_lines(rows: DataFrame, text: Column, limits: QualityLimits) -> DataFrame:
-    """Per host, the hashes of its ``frequent`` lines.
+    """Per host, the sorted hashes of its ``frequent`` lines.
 
     However large a host is, the list is no longer than its mean lines per document over ``max_line_share``.
     The table is written out, so Spark knows its true size when it chooses between a broadcast and a shuffle.
@@ -134,7 +143,7 @@ def _frequent_lines(rows: DataFrame, text: Column, limits: QualityLimits) -> Dat
     sized = join_by_lane(common, hosts.join(common.groupBy("host").agg(lanes_used()), "host"), ["host"])
     frequent = sized.where(F.col("count") > limits.max_line_share * F.col("documents"))
     per_host = frequent.groupBy("host", F.col("document_lanes").alias("lanes"))
-    return materialize(per_host.agg(F.collect_list("line").alias("frequent")))
+    return materialize(per_host.agg(F.sort_array(F.collect_list("line")).alias("frequent")))
 
 
 def _without_lines(text: Column, frequent: Column) -> Column:
@@ -145,9 +154,8 @@ def _without_lines(text: Column, frequent: Column) -> Column:
             F.size(split_words(F.array_join(removed, " "))).cast("long").alias("n_removed_words"),
         )
 
-    def flags(hashes: Column) -> Column:
-        present = F.array_intersect(hashes, frequent)
-        return let(present, lambda own: F.transform(hashes, lambda line: F.array_contains(own, line).eqNullSafe(True)))
+    def is_frequent(line: Column) -> Column:
+        return (F.get(frequent, bisect_right(frequent, line) - 1) == line).eqNullSafe(True)
 
     def divided(goes: Column) -> Column:
         lines = F.split(text, "\n")
@@ -155,4 +163,4 @@ def _without_lines(text: Column, frequent: Column) -> Column:
         return let(F.filter(lines, lambda _, at: goes[at]), lambda gone: outcome(F.array_join(staying, "\n"), gone))
 
     untouched = outcome(text, F.array().cast("array<string>"))
-    return F.when(frequent.isNull(), untouched).otherwise(let(let(_line_hashes(text), flags), divided))
+    return F.when(frequent.isNull(), untouched).otherwise(let(F.transform(_line_hashes(text), is_frequent), divided))

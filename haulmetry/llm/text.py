@@ -1,4 +1,4 @@
-"""Column expressions over the words of one text. All of them run in the JVM."""
+"""Column expressions over arrays and the words of one text. All of them run in the JVM."""
 
 from __future__ import annotations
 
@@ -25,6 +25,16 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def bisect_right(ascending: Column, value: Column) -> Column:
+    """How many items of a sorted array are at most ``value``, by binary search. For a null value that is none."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.length(F.bin(F.size(ascending))) - 1, F.lit(0)), F.lit(0), advance)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

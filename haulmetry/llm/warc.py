@@ -20,13 +20,14 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from haulmetry.llm.arrays import Batches, slabs
 from haulmetry.llm.lanes import join_by_lane, lane_of, lanes_used
 from haulmetry.llm.rows import or_empty, ordering_id
+from haulmetry.llm.text import bisect_right, split_words
 from haulmetry.llm.warc_records import (
     BLANK_LINE,
     PAGE_ID,
@@ -159,7 +160,8 @@ def _sorted_records(pages: DataFrame, settings: WarcSettings) -> DataFrame:
     notices = join_by_lane(large, shared, ["digest"]).select("key", "original")
 
     boundaries = _shard_boundaries(catalogue, settings.shard_bytes)
-    rows = records.unionByName(notices, allowMissingColumns=True).withColumn("shard", _shard(F.col("key"), boundaries))
+    shard = bisect_right(split_words(F.lit(" ".join(boundaries))), F.col("key"))
+    rows = records.unionByName(notices, allowMissingColumns=True).withColumn("shard", shard)
     sharded = rows.repartitionById(len(boundaries) + 1, "shard")
     return sharded.sortWithinPartitions("key", F.col("original").isNull())
 
@@ -176,19 +178,6 @@ def _shard_boundaries(catalogue: DataFrame, shard_bytes: int) -> list[str]:
     return sorted({keys[len(keys) * cut // shards].as_py() for cut in range(1, shards) if len(keys)})
 
 
-def _shard(key: Column, boundaries: list[str]) -> Column:
-    """How many boundaries are not above ``key``, by binary search."""
-    if not boundaries:
-        return F.lit(0)
-    table = F.split(F.lit(",".join(boundaries)), ",")
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(boundaries).bit_length()))))
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= key, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 @dataclass(frozen=True)
 class _ShardWriter:
     """What tasks do to the archive's files."""

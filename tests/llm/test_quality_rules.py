@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from haulmetry.llm.quality_rules import STATISTICS, QualityLimits, apply_quality_rules
-from tests.llm.corpus import bag, documents, odd_rows, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import bag, documents, odd_rows, paragraphs, plan_of, prose, with_clashing_columns
 
 FOOTER = "Copyright 2024 by the owners of this site"
 
@@ -67,6 +67,12 @@ def test_copies_count_once_and_the_limit_grows_with_the_host(spark):
     assert bag(lenient, "kept", "n_removed_lines") == {(True, 0): 70}
 
 
+def test_very_many_frequent_lines_are_all_removed(spark):
+    shared = "\n".join(paragraphs(1, 20_000, words=2))
+    result = apply_quality_rules(documents(spark, [(n, f"{shared}\n{prose(n, 5)}") for n in range(6)]))
+    assert bag(result, "clean_text", "n_removed_lines", "kept") == {(prose(n, 5), 20_000, False): 1 for n in range(6)}
+
+
 def test_empty_table_and_no_python_in_the_plan(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []
     assert not re.search("Python|Arrow|Pandas", plan_of(apply_quality_rules(documents(spark, [(1, "x")]))))
