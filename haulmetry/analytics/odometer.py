@@ -100,12 +100,12 @@ def _vertices_across_segments(busy: Series, tolerance: float) -> DataFrame:
     ends = busy.with_overall("ends", _first_and_last_second)
     marked = ends.with_columns(is_end=F.array_contains("ends", F.col("second")), vertex=F.lit(True))
     bound = partial(polyline.least_vertices, tolerance=tolerance)
-    outlines = _outlines(marked.with_computed("needed bigint", bound, *_AXES, "is_end"), tolerance)
+    outlines = _shrunk(_outlined(marked, tolerance).with_computed("needed bigint", bound, *_AXES, "is_end", "chosen"))
     needed = outlines.select("truck_id", SEGMENT, "needed").distinct()
 
     while True:
         joined, size = Series.of(outlines.drop(SEGMENT), busy.keys, busy.order), outlines.count()
-        outlines = _outlines(joined, tolerance)
+        outlines = _shrunk(_outlined(joined, tolerance))
         if joined.split is None or outlines.count() > _WORTHWHILE_SHRINKING * size:
             break
 
@@ -118,10 +118,14 @@ def _vertices_across_segments(busy: Series, tolerance: float) -> DataFrame:
     return kept.where(~unproven).unionByName(_vertices(whole, tolerance))
 
 
-def _outlines(curve: Series, tolerance: float) -> DataFrame:
-    shrink = partial(polyline.outline, tolerance=tolerance)
-    marked = curve.with_computed("chosen boolean, retained boolean", shrink, *_AXES, "vertex").rows.where("retained")
-    return materialize(marked.drop("vertex", "retained").withColumnRenamed("chosen", "vertex"))
+def _outlined(curve: Series, tolerance: float) -> Series:
+    outline = partial(polyline.outline, tolerance=tolerance)
+    return curve.with_computed("chosen boolean, retained boolean", outline, *_AXES, "vertex")
+
+
+def _shrunk(outlined: Series) -> DataFrame:
+    retained = outlined.rows.where("retained").drop("vertex", "retained")
+    return materialize(retained.withColumnRenamed("chosen", "vertex"))
 
 
 def _first_and_last_second(window: WindowSpec | None) -> Column:

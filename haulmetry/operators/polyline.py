@@ -16,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STARTS_AT_ONCE = 1024
 _SHORT_REACH = 32
+_BOUND_WIDTHS = (8, 32, 128)
 
 
 def vertices(times: np.ndarray, values: np.ndarray, tolerance: float) -> tuple[np.ndarray]:
@@ -39,27 +40,30 @@ def outline(
 
 
 def least_vertices(
-    times: np.ndarray, values: np.ndarray, is_end: np.ndarray, tolerance: float
+    times: np.ndarray, values: np.ndarray, is_end: np.ndarray, chosen: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray]:
     """On every row, how many of the segment's points any simplification of the whole curve has to keep at least.
 
     ``is_end`` marks the ends of the whole curve. Elsewhere a line may enter or leave the segment between points.
+    The bound is tightened a few times if it is below half the number of points ``chosen``.
     """
-    return (np.full(len(times), _Curve(times, values, tolerance).lower_bound(64, is_end[0], is_end[-1])),)
+    curve, wanted = _Curve(times, values, tolerance), chosen.sum() / 2
+    for width in _BOUND_WIDTHS:
+        if (bound := curve.lower_bound(width, is_end[0], is_end[-1])) >= wanted:
+            break
+    return (np.full(len(times), bound),)
 
 
 class _Curve:
     def __init__(self, times: np.ndarray, values: np.ndarray, tolerance: float):
         self._last = len(times) - 1
         self._lines = _Lines(times, values, tolerance)
-        # Any line that passes a point within the tolerance can be shifted onto that point at twice the tolerance.
-        self._passing = _Lines(times, values, 2 * tolerance)
 
     def simplify(self, eligible: np.ndarray, width: int) -> np.ndarray:
         """Widen a search until a lower bound proves its result good enough, or until it has found the fewest."""
         allowed = eligible.tolist()
         path, exhaustive = self._short_path(allowed, width)
-        while not exhaustive and not 0 < len(path) <= 2 * self.lower_bound(width):
+        while not exhaustive and not 0 < len(path) <= 2 * self.lower_bound(max(width, _BOUND_WIDTHS[0])):
             width *= 4
             path, exhaustive = self._short_path(allowed, width)
         kept = np.zeros(len(eligible), bool)
@@ -67,13 +71,16 @@ class _Curve:
         return kept
 
     def lower_bound(self, width: int, fixed_start: bool = True, fixed_end: bool = True) -> int:
-        """Count vertices as if each could be any point up to the farthest that the one before might reach."""
-        if not fixed_start and not fixed_end and self._passing.horizon(0) == self._last:
+        """Count vertices as if each could be any point up to the farthest that the one before might reach.
+
+        The reach of the last ``width`` such points is exact. Lines from earlier ones must pass the point before those.
+        """
+        count, first, farthest = 1, 0, 0 if fixed_start else self._lines.straight_until(0)
+        if farthest == self._last and not fixed_start and not fixed_end:
             return 0
-        count, first, farthest = 1, 0, 0 if fixed_start else self._passing.horizon(0)
         while farthest < self._last:
             starts = range(max(first, farthest - width + 1), farthest + 1)
-            from_earlier = self._passing.horizon(starts[0] - 1) if starts[0] > first else 0
+            from_earlier = self._lines.straight_until(starts[0] - 1) if starts[0] > first else 0
             if not fixed_end and self._last in (from_earlier, *map(self._lines.horizon, starts)):
                 break
             reach = max(from_earlier, *(self._lines.ends(start)[-1] for start in starts))
@@ -114,6 +121,28 @@ class _Lines:
         """The last point that such a line can pass."""
         return start + int(self._from(start)[1])
 
+    def straight_until(self, start: int) -> int:
+        """The last point of the longest stretch from ``start`` that any line passes, whether or not it meets a point.
+
+        This bisects the slope. Where a trial slope fails, two points show on which side a better one must lie.
+        """
+        low, high, slope, longest, reach = -math.inf, math.inf, 0.0, 0, _SHORT_REACH
+        while low < slope < high:
+            run = self.times[start : start + reach] - self.times[start]
+            off = self.values[start : start + reach] - self.values[start] - slope * run
+            fails = int((np.maximum.accumulate(off) - np.minimum.accumulate(off) > 2 * self.tolerance).argmax())
+            if not fails and len(run) < reach:
+                return len(self.times) - 1
+            if not fails:
+                reach *= 4
+                continue
+            other = np.abs(off[:fails] - off[fails]).argmax()
+            gap, span = off[fails] - off[other], run[fails] - run[other]
+            low = max(low, slope + (gap - 2 * self.tolerance) / span)
+            high = min(high, slope + (gap + 2 * self.tolerance) / span)
+            slope, longest = (low + high) / 2, max(longest, fails - 1)
+        return start + longest
+
     def _from(self, start: int) -> tuple[np.ndarray, int]:
         block, row = divmod(start, _STARTS_AT_ONCE)
         if block not in self._blocks:

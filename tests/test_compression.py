@@ -54,7 +54,7 @@ def test_any_small_curve_whole_and_in_segments(points, rising, cuts):
 
     segments = [part for part in np.split(np.arange(len(times)), sorted(cuts)) if len(part)]
     is_end = np.isin(times, times[[0, -1]])
-    bounds = (polyline.least_vertices(times[own], values[own], is_end[own], KERNEL_TOLERANCE) for own in segments)
+    bounds = (polyline.least_vertices(times[s], values[s], is_end[s], kept[s], KERNEL_TOLERANCE) for s in segments)
     assert sum(bound[0] for (bound,) in bounds) <= fewest
 
     outlines = [polyline.outline(times[own], values[own], own >= 0, KERNEL_TOLERANCE) for own in segments]
@@ -63,6 +63,22 @@ def test_any_small_curve_whole_and_in_segments(points, rising, cuts):
     assert fits(times, values, np.flatnonzero(retained)[rejoined])
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(1, 9), st.integers(-6, 6)), min_size=1, max_size=45))
+def test_straight_stretches_are_exact_and_the_narrowest_bound_holds(points):
+    times, hundredths = np.array(points).cumsum(axis=0).T
+    values = hundredths / 100
+
+    def is_straight(last: int) -> bool:
+        a, b = np.triu_indices(last + 1, 1)
+        least, most = ((values[b] - values[a] + side * 2 * TOLERANCE) / (times[b] - times[a]) for side in (-1, 1))
+        return least.max(initial=-np.inf) <= most.min(initial=np.inf)
+
+    longest = max(filter(is_straight, range(len(times))))
+    assert polyline._Lines(times, values, KERNEL_TOLERANCE).straight_until(0) == longest
+    assert polyline._Curve(times, values, KERNEL_TOLERANCE).lower_bound(width=1) <= fewest_points(times, values)
+
+
 def noisy_line(points: int, seed: int) -> np.ndarray:
     return (np.arange(points) / 45 + np.random.default_rng(seed).uniform(-0.08, 0.08, points)).round(2)
 
