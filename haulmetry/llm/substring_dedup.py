@@ -29,7 +29,7 @@ from haulmetry.llm.rows import or_empty, ordering_id
 _ANCHORS = "bucket int, block int, name array<int>, start array<int>, count array<int>"
 _SUSPECTS = "block int, start array<int>, count array<int>"
 _WINDOWS = (
-    "bucket int, block int, high array<long>, low array<long>, id array<long>, start array<int>, "
+    "bucket int, block int, high array<long>, low array<int>, id array<long>, start array<int>, "
     "follower array<int>, leader array<int>"
 )
 _REPEATS = "block int, start array<int>, follower array<int>, leader array<int>"
@@ -106,8 +106,9 @@ class _Steps:
 
         leaders = _group_minimum(np.arange(len(starts)), high, low)
         leads = leaders == np.arange(len(starts))
-        names = {"high": high[leads].view(np.int64), "low": low[leads].view(np.int64)}
-        parcels = _parcels("bucket", self._bucket(high[leads]), **names, id=ids[leads], start=_int32(starts[leads]))
+        # A quarter of each name chooses its bucket and so need not travel.
+        names = {"high": high[leads].view(np.int64), "low": _int32(low[leads])}
+        parcels = _parcels("bucket", self._bucket(low[leads]), **names, id=ids[leads], start=_int32(starts[leads]))
 
         block = rows["block"][0]
         fate = np.where(ids > ids[leaders], _CERTAIN, starts[leaders])[~leads]
