@@ -28,8 +28,9 @@ from haulmetry.llm.text import (
 from haulmetry.operators.skew import salted_join
 from haulmetry.sources.scratch import materialize
 
-# The content of a character class: all of ASCII but digits and letters.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The content of a character class: all of ASCII but digits and letters. Java looks single characters up in a table,
+# whereas it would test ranges one after the other.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 _ROW_OVERHEAD_BYTES = 64
 _PLACE_BYTES = 32
@@ -58,11 +59,15 @@ def find_contamination(
     extended = let(words, lambda bound: F.transform("spans", lambda span: _spelled(bound, span)))
     hits = index.hits(suspects.select(*DOCUMENT_KEY, F.inline(extended)))
 
-    lists = {name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")}
-    n_hit = count_covered(F.col("hit_spans"), lambda span: span["start"], lambda span: span["length"])
-    judged = with_findings(rows, hits).withColumns(lists)
-    judged = judged.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
-    return unpack(judged, "n_words", "hit_spans", "n_hit", "item_ids", "contaminated")
+    # With all results in one projection, Spark prunes unread columns of the documents from the last shuffle.
+    spans = F.coalesce("hit_spans", F.array())
+    results = {
+        "hit_spans": spans,
+        "n_hit": count_covered(spans, lambda span: span["start"], lambda span: span["length"]),
+        "item_ids": F.coalesce("item_ids", F.array()),
+        "contaminated": F.col("hit_spans").isNotNull(),
+    }
+    return unpack(with_findings(rows, hits).withColumns(results), "n_words", *results)
 
 
 def winnow(words: Column, gram: int, guarantee: int) -> Column:

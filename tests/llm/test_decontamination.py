@@ -69,6 +69,12 @@ def test_spans_are_reported_without_python_in_the_plan(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_columns_that_nobody_reads_are_not_shuffled(spark, tmp_path):
+    documents(spark, [(1, "x")]).write.parquet(f"{tmp_path}/docs")
+    result = find_contamination(spark.read.parquet(f"{tmp_path}/docs"), table(spark, BENCHMARK, [(1, "x")]))
+    assert "source" not in plan_of(result.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"))
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), table(spark, BENCHMARK, [(1, "x")])).collect() == []
     clean = find_contamination(documents(spark, [(1, "x")]), table(spark, BENCHMARK, []))
