@@ -20,12 +20,12 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.llm.arrays import as_lists, offsets
 from haulmetry.llm.rows import or_empty
+from haulmetry.llm.sharing import share
 from haulmetry.llm.text import let
 from haulmetry.llm.vocabulary import LOOKAHEAD, PieceCoder, Vocabulary
 
@@ -42,7 +42,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_
     """
     if not 0 <= overlap <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunk_chars must be positive and no smaller than the overlap")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty()).alias("text"))
     is_long = F.length("text") > chunk_chars
 
@@ -124,11 +124,13 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     return cut.groupBy(*cut.columns).agg(F.count("*").alias("copies"))
 
 
-def _coding(shared: Broadcast, result_type: str, gather: Callable[[list], pa.Array], code: Callable) -> Callable:
+def _coding(
+    vocabulary: Callable[[], Vocabulary], result_type: str, gather: Callable[[list], pa.Array], code: Callable
+) -> Callable[[str], Column]:
     """A UDF that calls ``code`` with a coder and each value. One coder, and so one cache, serves the whole task."""
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = cache(lambda: PieceCoder(shared.value))
+        coder = cache(lambda: PieceCoder(vocabulary()))
         for values in columns:
             for start in range(0, len(values), _ROWS_AT_ONCE):
                 yield gather([code(coder(), value.as_py()) for value in values.slice(start, _ROWS_AT_ONCE)])

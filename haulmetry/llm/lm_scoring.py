@@ -19,6 +19,7 @@ from haulmetry.llm.arrays import Batches, slabs
 from haulmetry.llm.gru import Gru, GruSettings
 from haulmetry.llm.lexicon import ENCODED_COLUMNS, SHAPES, Lexicon, count_words
 from haulmetry.llm.rows import or_empty
+from haulmetry.llm.sharing import share
 from haulmetry.sources.scratch import materialize
 
 _SYMBOL_BYTES_AT_ONCE = 8 << 20
@@ -62,9 +63,9 @@ def score_documents(
 
     counts = materialize(count_words(texts.where("NOT held_out")))
     lexicon = Lexicon.from_counts(counts, settings.shortlist, settings.max_listed_words)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    shared = share(docs.sparkSession, lexicon)
     schema = f"doc_id long, held_out boolean, draw long, {ENCODED_COLUMNS}"
-    encoded = texts.mapInArrow(lambda batches: shared.value.encode(batches), schema)
+    encoded = texts.mapInArrow(lambda batches: shared().encode(batches), schema)
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
 
     untrained = Gru.untrained(-np.sort(-lexicon.masses), int(lexicon.numbers[0]), settings.network)

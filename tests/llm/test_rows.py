@@ -1,11 +1,19 @@
-"""The helpers that carry rows through operators and spread hot keys."""
+"""The helpers that carry rows through operators, spread hot keys and send models to tasks."""
 
 from __future__ import annotations
 
+import pickle
+import subprocess
+import sys
+from types import SimpleNamespace
+
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from haulmetry.llm.lanes import LANES, join_by_lane, lane_of, lanes_used
 from haulmetry.llm.rows import pack_documents, unpack, with_findings
+from haulmetry.llm.sharing import share
+from haulmetry.llm.vocabulary import Vocabulary
 from tests.llm.corpus import CLASHING_NAMES, DOCUMENTS, bag, documents, plan_of, with_clashing_columns
 
 
@@ -25,3 +33,14 @@ def test_packed_columns_come_back_unchanged_and_unread_ones_are_pruned(spark, tm
     assert result.columns == [*DOCUMENTS.names, *(name for name in CLASHING_NAMES if name != "KEPT"), "kept"]
     assert bag(result, "doc_id", "id", "row", "`with.dot`", "kept") == {(1, "extra", "extra", "extra", True): 1}
     assert "source" not in plan_of(result.select("lang", "kept"))
+
+
+def test_a_shared_model_can_be_used_where_the_package_cannot_be_imported(spark, monkeypatch):
+    def broadcast(value):
+        assert b"haulmetry" not in pickle.dumps(value)
+        return SimpleNamespace(value=value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    task = cloudpickle.dumps(share(spark, Vocabulary({b"a": 1}, frozenset())))
+    program = "import pickle, sys; sys.modules['haulmetry'] = None; print(pickle.load(sys.stdin.buffer)().tokens())"
+    assert subprocess.check_output([sys.executable, "-c", program], input=task).strip() == b"[None, b'a']"
