@@ -7,7 +7,7 @@ import sys
 from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import regex
@@ -83,7 +83,7 @@ class PieceCoder(dict):
 def _unassigned_in_tiktoken() -> frozenset[str]:
     """An encoder skips what its pattern does not match, so a round trip shows what it takes for letters and digits."""
     pattern = r"[\p{L}\p{N}]+"
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    everything = array("I", range(sys.maxunicode + 1)).tobytes().decode("utf-32", "ignore")
     ours = "".join(regex.findall(pattern, everything))
     single_bytes = {bytes([value]): value for value in range(256)}
     probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
