@@ -3,6 +3,9 @@
 Of the k-gram hashes inside every sliding window, only the smallest is kept as a fingerprint. Equal windows choose
 the same k-gram at the same offset, so a shared window is certain to share a fingerprint, although fewer than a
 third of all positions are looked up. Each hit is then extended to the whole window and compared word by word.
+
+No text is shuffled for that. A bitmap of the benchmark's fingerprints rules out most of a document's where it is
+read, and the others enter the join with the few words around them.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from haulmetry.llm.lanes import LANES
 from haulmetry.llm.rows import DOCUMENT_KEY, or_empty, pack_documents, unpack, with_findings
+from haulmetry.llm.sieve import MAX_BYTES, hash_sieve
 from haulmetry.llm.text import (
     ascii_lower,
     count_covered,
@@ -52,12 +56,8 @@ def find_contamination(
     """
     index = _BenchmarkIndex(benchmark, window, gram, broadcast_bytes)
     rows = pack_documents(docs, n_words=F.regexp_count(or_empty(), F.lit(f"[^{SEPARATORS}]+")).cast("long"))
-    words = _words(or_empty("row.text"))
-
-    placed = rows.select(*DOCUMENT_KEY, F.explode(let(words, index.winnow)).alias("placed"))
-    suspects = with_findings(rows, index.candidate_spans(placed), "inner")
-    extended = let(words, lambda bound: F.transform("spans", lambda span: _spelled(bound, span)))
-    hits = index.hits(suspects.select(*DOCUMENT_KEY, F.inline(extended)))
+    leads = rows.select(*DOCUMENT_KEY, F.inline(let(_words(or_empty("row.text")), index.leads)))
+    hits = index.hits(index.extended(leads))
 
     # With all results in one projection, Spark prunes unread columns of the documents from the last shuffle.
     spans = F.coalesce("hit_spans", F.array())
@@ -102,22 +102,34 @@ class _BenchmarkIndex:
         self._windows = materialize(cut.withColumns({"phrase": F.array_join("words", " "), "guarantee": guarantee}))
         self._guarantees = sorted(row[0] for row in self._windows.select("guarantee").distinct().collect()) or [window]
         self._gram, self._broadcast_bytes = gram, broadcast_bytes
+        self._before, self._window = max(window - gram, 0), window
 
-    def winnow(self, words: Column) -> Column:
-        """A document's fingerprints under each guarantee that the benchmark needs."""
-        return F.concat(*(winnow(words, self._gram, guarantee) for guarantee in self._guarantees))
-
-    def candidate_spans(self, placed: DataFrame) -> DataFrame:
-        """Per document, the ``spans`` where a window would lie if its fingerprint's hit were real."""
         own = reduce(DataFrame.unionByName, map(self._fingerprints, self._guarantees))
         place = F.struct(position_part(F.col("placed")).alias("offset"), "length")
         fingerprint = hash_part(F.col("placed")).alias("fingerprint")
-        places = own.groupBy(fingerprint).agg(F.collect_set(place).alias("places"))
+        self._places = materialize(own.groupBy(fingerprint).agg(F.collect_set(place).alias("places")))
+        self._may_hit = hash_sieve(self._places, "fingerprint", min(broadcast_bytes, MAX_BYTES))
+
+    def leads(self, words: Column) -> Column:
+        """A document's fingerprints that may hit, each with its ``position`` and the words ``around`` it."""
+
+        def lead(placed: Column) -> Column:
+            position = position_part(placed)
+            around = _cut(words, position - self._before, F.lit(self._before + self._window))
+            return F.struct(hash_part(placed).alias("fingerprint"), position.alias("position"), around.alias("around"))
 
-        matches = self._join(placed.select("*", fingerprint), places, ["fingerprint"], F.size("places") * _PLACE_BYTES)
-        start = position_part(F.col("placed")) - F.col("offset")
-        spans = matches.select("*", F.inline("places")).withColumn("start", start).where("start >= 0")
-        return spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+        fingerprints = F.concat(*(winnow(words, self._gram, guarantee) for guarantee in self._guarantees))
+        return F.transform(F.filter(fingerprints, lambda placed: self._may_hit(hash_part(placed))), lead)
+
+    def extended(self, leads: DataFrame) -> DataFrame:
+        """The spans where a window would lie if a fingerprint's hit were real, and the ``phrase`` that stands there.
+
+        A span that reaches beyond its document has fewer words than its ``length``, and so equals no window.
+        """
+        matches = self._join(leads, self._places, ["fingerprint"], F.size("places") * _PLACE_BYTES)
+        start = (F.col("position") - F.col("offset")).alias("start")
+        phrase = F.array_join(F.slice("around", self._before + 1 - F.col("offset"), "length"), " ").alias("phrase")
+        return matches.select("*", F.inline("places")).select(*DOCUMENT_KEY, start, "length", phrase)
 
     def hits(self, spelled: DataFrame) -> DataFrame:
         """Per document, the spans whose words are those of a window, and the items that hold such windows."""
@@ -147,8 +159,3 @@ def _words(text: Column) -> Column:
 
 def _cut(words: Column, start: Column, length: Column) -> Column:
     return F.transform(indexes(length), lambda step: F.get(words, start + step))
-
-
-def _spelled(words: Column, span: Column) -> Column:
-    phrase = F.array_join(_cut(words, span["start"], span["length"]), " ")
-    return F.struct(span["start"].alias("start"), span["length"].alias("length"), phrase.alias("phrase"))

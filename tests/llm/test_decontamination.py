@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulmetry.llm.decontamination import find_contamination, winnow
+from haulmetry.llm.sieve import hash_sieve
 from haulmetry.llm.text import let, position_part, split_words
 from tests.llm.corpus import BENCHMARK, bag, documents, odd_rows, plan_of, prose, table, with_clashing_columns
 
@@ -75,6 +76,33 @@ def test_columns_that_nobody_reads_are_not_shuffled(spark, tmp_path):
     assert "source" not in plan_of(result.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"))
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_bytes": 0}], ids=["broadcast", "shuffled"])
+def test_hits_are_verified_without_shuffling_texts(spark, tmp_path, options):
+    documents(spark, [(1, prose(1, 30))]).write.parquet(f"{tmp_path}/docs")
+    docs, benchmark = spark.read.parquet(f"{tmp_path}/docs"), table(spark, BENCHMARK, [(1, prose(1, 12))])
+    result = find_contamination(docs, benchmark, **options).select("doc_id", "n_words", "n_hit")
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any(re.search(r"\b(text|row)#", columns) for columns in shuffled)
+    assert bag(result, "n_words", "n_hit") == {(30, 12): 1}
+
+
+def test_a_window_cut_off_by_either_end_of_a_document_is_no_hit(spark):
+    words = prose(1, 10).split()
+    rows = [(1, " ".join(words[1:])), (2, " ".join(words[:-1])), (3, " ".join(words))]
+    result = find_contamination(documents(spark, rows), table(spark, BENCHMARK, [(1, " ".join(words))]))
+    assert bag(result, "doc_id", "n_hit") == {(1, 0): 1, (2, 0): 1, (3, 10): 1}
+
+
+@pytest.mark.parametrize("max_bytes, most_strangers", [(1 << 20, 500), (800, 4000), (0, 20_000)])
+def test_the_sieve_passes_all_its_hashes_however_small_it_is(spark, max_bytes, most_strangers):
+    hashes = spark.range(21_000).select((F.col("id") < 1000).alias("own"), F.xxhash64("id").alias("value"))
+    passes = hash_sieve(hashes.where("own"), "value", max_bytes)
+    passed = bag(hashes.where(passes(F.col("value"))), "own")
+    assert passed[(True,)] == 1000
+    assert passed[(False,)] <= most_strangers
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), table(spark, BENCHMARK, [(1, "x")])).collect() == []
     clean = find_contamination(documents(spark, [(1, "x")]), table(spark, BENCHMARK, []))
