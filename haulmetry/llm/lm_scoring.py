@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.llm.arrays import Batches, slabs
+from haulmetry.llm.dealing import spread_repeats
 from haulmetry.llm.gru import Gru, GruSettings
 from haulmetry.llm.lexicon import ENCODED_COLUMNS, SHAPES, Lexicon, count_words
 from haulmetry.llm.rows import or_empty
@@ -55,7 +56,8 @@ def score_documents(
     under add-one word frequencies, and ``score`` under the network.
 
     A null or empty text is just the end token. Every row counts and is scored, whether its id is null or it is
-    repeated. With nothing to train on, the untrained network scores. Other columns are ignored.
+    repeated. With nothing to train on, the untrained network scores. Other columns are ignored. The copies of a
+    much-repeated row are dealt to shards by their place in the input, so only then does ``score`` depend on that.
     """
     held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     draw = F.xxhash64("doc_id", or_empty()).alias("draw")
@@ -86,6 +88,7 @@ def score_documents(
 
 
 def _train(network: Gru, texts: DataFrame, settings: ModelSettings) -> Gru:
+    texts, _ = spread_repeats(texts, F.col("n_tokens"), settings.shard_tokens)
     ticket = F.pmod("draw", F.lit((1 << settings.stages) - 1)) + 1
     staged = texts.withColumn("stage", F.length(F.bin(ticket)))
     for stage, tokens in sorted(staged.groupBy("stage").agg(F.sum("n_tokens")).collect()):

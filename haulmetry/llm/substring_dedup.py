@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmetry.llm.arrays import as_lists, expand_ranges, flat, mix, offsets, run_starts
+from haulmetry.llm.dealing import spread_repeats
 from haulmetry.llm.recompression import anchors, window_names, word_names
 from haulmetry.llm.rows import or_empty, ordering_id
 
@@ -38,6 +39,9 @@ _RESULT = "doc_id long, n_words long, n_removed long, removed_spans array<array<
 # The leader of a window that an earlier document of its own block holds.
 _CERTAIN = -1
 
+# What a row weighs besides its text, so that a block holds a bounded number of empty texts too.
+_ROW_OVERHEAD_BYTES = 32
+
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 13, block_bytes: int = 16 << 20) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also occur in a document of smaller ``doc_id``.
@@ -52,12 +56,12 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 13, block_bytes: i
     if window < 1:
         raise ValueError("a window needs at least one word")
     text = or_empty().cast("binary")
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("doc_id", text).alias("draw"))
+    rows, size = spread_repeats(rows, F.length("text").cast("long") + _ROW_OVERHEAD_BYTES, block_bytes)
     steps = _Steps(window, max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism))
 
-    block = F.pmod(F.xxhash64("doc_id", text), F.lit(steps.blocks)).cast("int").alias("block")
-    dealt = docs.select(block, F.col("doc_id").cast("long"), ordering_id().alias("id"), text.alias("text"))
-    blocks = dealt.groupBy("block")
+    block = F.pmod("draw", F.lit(steps.blocks)).cast("int").alias("block")
+    blocks = rows.select(block, "doc_id", ordering_id().alias("id"), "text").groupBy("block")
 
     offered = blocks.applyInArrow(lambda rows: steps.offer_anchors(rows), _ANCHORS)
     suspects = offered.groupBy("bucket").applyInArrow(_shared_anchors, _SUSPECTS).groupBy("block")

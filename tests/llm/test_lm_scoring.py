@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulmetry.llm.gru import Gru, GruSettings
 from haulmetry.llm.lexicon import SHAPES
 from haulmetry.llm.lm_scoring import ModelSettings, score_documents
-from tests.llm.corpus import documents, odd_rows, place, prose, with_clashing_columns
+from tests.llm.corpus import bag, documents, odd_rows, place, prose, with_clashing_columns
 
 SYMBOLS, END = 12, 3
 
@@ -90,6 +90,13 @@ def test_averaged_shards_learn_what_only_the_carried_state_can_know(spark):
     assert scores[-1].score < scores[0].score - 5
 
 
+def test_a_row_repeated_beyond_a_shard_counts_every_time(spark):
+    rows = [(1, prose(1, 9))] * 300 + [(2, prose(2, 4))]
+    result = score_documents(documents(spark, rows), settings=ModelSettings(stages=1, shard_tokens=500))
+    scored = bag(result, "doc_id", "train_tokens", "n_known")
+    assert scored == {(1, 3005, 10): 300, (2, 3005, 5): 1}
+
+
 def test_empty_table_and_nothing_to_train_on(spark):
     assert score_documents(documents(spark, [])).collect() == []
     (row,) = score_documents(documents(spark, [(1, "a b")]), F.lit(True)).collect()

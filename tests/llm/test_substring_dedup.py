@@ -71,5 +71,13 @@ def test_spans_are_reported_and_texts_are_shuffled_once(spark):
     assert plan_of(result).count("ReusedExchange") == 2
 
 
+def test_rows_repeated_beyond_a_block_match_brute_force(spark):
+    passage = prose(1, 20)
+    rows = [(5, f"{passage} {prose(2, 20)}")] * 200 + [(None, passage)] * 200 + [(None, None)] * 200
+    rows += [(3, prose(2, 15)), (9, f"{prose(3, 5)} {passage}")]
+    result = remove_repeated_substrings(documents(spark, rows), block_bytes=8000)
+    assert bag(result, "doc_id", "n_words", "n_removed", "clean_text") == brute_force(rows, 13)
+
+
 def test_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
