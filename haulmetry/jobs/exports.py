@@ -9,6 +9,7 @@ from haulmetry.functions.times import day_label, parse_clock
 from haulmetry.operators.ranks import greatest_id
 from haulmetry.schemas import SCALED_READINGS
 from haulmetry.sources.formats import BOUNDED_PARQUET, CSV, EXPORT_ROWS_PER_FILE
+from haulmetry.sources.scratch import materialize
 from haulmetry.sources.tables import Batch, FolderTable, Partitioning
 
 _SNAPSHOT_WRITER = "copied up to reading_id"
@@ -53,22 +54,19 @@ def compact_csv(spark: SparkSession, source: str, target: str, schema: str = SCA
     The new files are counted before they are published. The source is left as it is.
     """
     rows = CSV.read(spark, source, schema).withColumn("event_day", day_label(parse_clock("ts_text")))
-    expected = _rows_per_day(rows)
+    expected = materialize(rows.groupBy("event_day").count())
 
     def check(written: DataFrame) -> None:
-        if _rows_per_day(written) != expected:
+        balance = expected.union(written.select("event_day", F.lit(-1))).groupBy("event_day")
+        if not balance.agg(F.sum("count").alias("missing")).where("missing != 0").isEmpty():
             raise RuntimeError(f"the compacted rows do not add up to those in {source}")
 
     # A day gets one writer per full file. The source file is hashed too, so that equal rows spread as well.
-    shares = [part for day, count in expected.items() if count >= 2 * EXPORT_ROWS_PER_FILE for part in (day, count)]
-    day_rows = F.create_map(*map(F.lit, shares)).cast("map<string, bigint>")[F.col("event_day")]
-    writers = F.coalesce(F.floor(day_rows / EXPORT_ROWS_PER_FILE), F.lit(1))
-    dealt = rows.withColumn("writer", F.pmod(F.xxhash64("_metadata.file_path", *rows.columns), writers))
+    shares = expected.selectExpr("event_day", f"count div {EXPORT_ROWS_PER_FILE} AS writers").where("writers > 1")
+    drawn = rows.withColumn("writer", F.xxhash64("_metadata.file_path", *rows.columns))
+    writer = F.pmod("writer", F.coalesce("writers", F.lit(1))).alias("writer")
+    dealt = drawn.join(shares, "event_day", "left").select(*rows.columns, writer)
 
     compacted = FolderTable(spark, target, Partitioning.by_column("event_day"), CSV)
     compacted.replace(dealt.repartition("event_day", "writer").drop("writer"), check)
     return compacted
-
-
-def _rows_per_day(rows: DataFrame) -> dict[str, int]:
-    return dict(rows.groupBy("event_day").count().collect())

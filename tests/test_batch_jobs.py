@@ -210,3 +210,12 @@ def test_compaction_publishes_nothing_if_rows_go_missing(spark, tmp_path, monkey
     with pytest.raises(RuntimeError, match="do not add up"):
         exports.compact_csv(spark, str(tmp_path / "small"), str(tmp_path / "compact"))
     assert not FolderTable(spark, str(tmp_path / "compact")).exists()
+
+
+def test_compaction_publishes_nothing_if_rows_land_on_another_day(spark, tmp_path, monkeypatch):
+    write_small_files(spark, tmp_path / "small", 48)
+    stage, other_day = FolderTable._stage, {"event_day": F.lit("1999-12-31")}
+    monkeypatch.setattr(FolderTable, "_stage", lambda table, rows, _: stage(table, rows.withColumns(other_day), None))
+    with pytest.raises(RuntimeError, match="do not add up"):
+        exports.compact_csv(spark, str(tmp_path / "small"), str(tmp_path / "compact"))
+    assert not FolderTable(spark, str(tmp_path / "compact")).exists()
