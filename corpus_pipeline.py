@@ -17,7 +17,8 @@ from haulmetry.llm.quality_rules import apply_quality_rules
 from haulmetry.llm.queries import production_vocabulary, read_table
 from haulmetry.llm.simhash import drop_near_duplicates
 from haulmetry.llm.text import WHITE_SPACE
-from haulmetry.sources.scratch import materialize
+from haulmetry.sources.files import OwnFolder, SharedPath
+from haulmetry.sources.scratch import new_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,10 +63,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the dataset's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the dataset's documents. Each result is written to the shared folder and read back.
+
+    A finished stage frees its working tables and its predecessor's result, so at most two copies of the corpus exist.
+    """
+    work = SharedPath(spark, new_folder(spark, "pipeline"))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = OwnFolder(work, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
+        if previous is not None:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder}/rows"), folder
     return docs
 
 

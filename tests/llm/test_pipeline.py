@@ -7,7 +7,8 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from haulmetry.sources.scratch import materialize
+from haulmetry.sources.files import SharedPath
+from haulmetry.sources.scratch import materialize, shared_root
 from tests.llm.corpus import (
     BENCHMARK,
     DOCUMENTS,
@@ -60,7 +61,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, data_dir):
 
 
 @pytest.mark.parametrize("texts", [[], [None], [prose(1, 60), prose(1, 60), prose(2, 60)]], ids=len)
-def test_run_ends_in_token_ids_that_decode_to_the_kept_texts(spark, data_dir, texts):
+def test_run_leaves_only_token_ids_that_decode_to_the_kept_texts(spark, data_dir, texts):
+    scratch = SharedPath(spark, shared_root(spark))
+    before = set(scratch.names())
     documents(spark, enumerate(texts)).write.parquet(f"{data_dir}/documents.parquet")
     expected = {(hashlib.sha256(text.encode()).hexdigest(),): 1 for text in texts if text}
     assert bag(corpus_pipeline.run(spark, data_dir), "decoded_sha256") == expected
+
+    (work,) = set(scratch.names()) - before
+    assert [name.partition("-")[0] for name in (scratch / work).names()] == ["tokenization"]
+    assert spark.read.parquet(f"{data_dir}/documents.parquet").count() == len(texts)
