@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -64,6 +64,10 @@ class StreamRunner:
         elif pinned.read_text() != str(value):
             raise ValueError(f"{self.checkpoint} was started with {name}={pinned.read_text()}, not {value}")
 
+    def pin_values(self, name: str, columns: Iterable[str]) -> None:
+        """``pin`` the order of an output's stored values. Spark would not notice two sums changing places."""
+        self.pin(f"{name}-values", ", ".join(columns))
+
     def stop(self) -> None:
         """Make the current or coming ``run`` return; to be called from another thread or a signal handler."""
         self._stopping.set()
@@ -83,7 +87,8 @@ class StreamRunner:
 
         Rows have the struct ``key`` and the stored values. Spark keeps those in the order in which the output uses
         its aggregates, and calls them only by their kind, such as ``sum``. ``columns`` gives the name and the kind of
-        each. Any other layout is refused, so that values are never read under the wrong names.
+        each. Other kinds, and names other than those given to ``pin_values``, are refused, so that values are never
+        read under the wrong names.
         """
         folder = self.checkpoint / f"queries/{name}"
         if not (folder / "commits").names():
@@ -92,6 +97,7 @@ class StreamRunner:
         stored = state.schema["value"].dataType
         if stored.names != list(columns.values()):
             raise SchemaMismatch(f"{folder} holds the values {stored.names}, not {list(columns.values())}")
+        self.pin_values(name, columns)
         named = StructType([StructField(column, field.dataType) for column, field in zip(columns, stored)])
         return state.withColumn("value", state["value"].cast(named)).select("key", "value.*")
 

@@ -39,6 +39,7 @@ def average_windows(
     Windows last ``length`` seconds and start every ``slide`` seconds; by default they do not overlap.
     """
     runner.pin("windows", (length, slide or length))
+    runner.pin_values("averages", measure_totals())
     window = F.window("event_ts", f"{length} seconds", f"{slide or length} seconds")
     readings, aside = split_punctual(messages, f"{folder}/aside")
     averages = _as_averages(_totals_per_truck(readings, window, measure_totals()))
@@ -56,6 +57,7 @@ def summarise_live_trips(
     messages: DataFrame, folder: str, runner: StreamRunner, pause: int = TRIP_PAUSE_SECONDS
 ) -> None:
     """Write a summary of each trip once its truck has paused for more than ``pause`` seconds."""
+    runner.pin_values("trips", _SESSION_KEY | _trip_totals())
     session = F.session_window("event_ts", f"{pause} seconds")
     readings, aside = split_punctual(messages, f"{folder}/aside")
     trips = _as_trips(_totals_per_truck(readings, session, _trip_totals()))
@@ -75,6 +77,7 @@ def alert_on_silence(messages: DataFrame, folder: str, runner: StreamRunner, sil
     A silence is the end of a session, so the alert needs no further message from that truck.
     Keyless messages raise no alert but do move the time on.
     """
+    runner.pin_values("silences", _SESSION_KEY | _silence_totals())
     sessions = (
         messages.select("truck_id", "broker_ts")
         .withWatermark("broker_ts", ARRIVAL_SLACK)

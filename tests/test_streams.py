@@ -231,6 +231,20 @@ def test_open_trips_can_be_exported_but_not_under_the_wrong_names(work, inbox):
         work.runner().open_groups("trips", dict.fromkeys("abcdefgh", "sum"))
 
 
+def test_state_is_neither_read_nor_resumed_after_two_sums_change_places(work, inbox, monkeypatch):
+    job = partial(windows.average_windows, folder=work.folder, runner=work.runner())
+    feed(inbox, job, [message(1, 1, 0)])
+    totals = list(windows.measure_totals().items())
+    first, *_, last = (place for place, (_, total) in enumerate(totals) if "sum(" in str(total))
+    totals[first], totals[last] = totals[last], totals[first]
+    monkeypatch.setattr(windows, "measure_totals", lambda: dict(totals))
+
+    with pytest.raises(ValueError, match="started with averages-values"):
+        windows.read_window_averages(work.folder, work.runner())
+    with pytest.raises(ValueError, match="started with averages-values"):
+        job(inbox.stream)
+
+
 def test_silence_alerts_need_more_than_a_day_and_no_further_message(spark, work, inbox):
     job = partial(windows.alert_on_silence, folder=work.folder, runner=work.runner())
     signs = [(1, 0), (2, 0), (3, 0.000001), (2, DAY), (None, DAY + 0.000001)]
