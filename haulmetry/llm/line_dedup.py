@@ -1,6 +1,7 @@
 """Removing blocks of lines that an earlier document already holds, by aligning pairs of documents.
 
-A document is paired only with the first holder of each of its lines, so a group of n copies gives n - 1 pairs.
+A document is paired with the first holder of each of its shortest deletable blocks. Together those partners hold all
+that it shares with any earlier document, yet a group of n copies gives only n - 1 pairs.
 Pairs are aligned on their *outlines*, the digests and lengths of their lines. Texts are shuffled once, to be edited.
 """
 
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from haulmetry.functions.columns import computed_once
 from haulmetry.llm.arrays import Batches, slabs
+from haulmetry.llm.blocks import BlockFinder, shortest_blocks
 from haulmetry.llm.lanes import join_by_lane, lane_of, lanes_used
-from haulmetry.llm.patience import Aligner
 from haulmetry.llm.rows import DOCUMENT_KEY, or_empty, pack_documents, unpack, with_findings
 from haulmetry.llm.text import indexes, let
 from haulmetry.sources.scratch import materialize
@@ -27,22 +28,21 @@ _KEY_TYPE = pa.struct([(name, pa.int64()) for name in DOCUMENT_KEY])
 _BLOCKS = pa.schema([("later", _KEY_TYPE), ("earlier_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32())])
 
 
-def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 50, rare_up_to: int = 20) -> DataFrame:
-    """Delete from each ``text`` the blocks of lines that patience diff aligns with a document of smaller ``doc_id``.
+def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
+    """Delete from each ``text`` every block of consecutive lines that a document of smaller ``doc_id`` holds too.
 
-    Two documents are aligned if the earlier is the first holder of a rare line of the later, one that occurs at most
-    ``rare_up_to`` times. Much-copied texts have no rare lines, so frequent lines link them too once they add up to
-    ``min_block_chars``. Shorter common blocks, which may agree by chance, stay. White space around lines is ignored.
+    It does not matter where or how often either holds the block, nor how common its lines are. Blocks of fewer than
+    ``min_block_chars`` characters, which may agree by chance, stay. White space around lines is ignored.
 
     Adds ``clean_text``, ``n_lines``, ``removed_lines`` (their numbers, from 0) and ``partner_ids`` (the documents
-    they were found in). All pairs are judged on the input. A null text is one empty line. Rows with equal ids,
+    that had them first). All pairs are judged on the input. A null text is one empty line. Rows with equal ids,
     repeated rows included, take nothing from each other, and a null id is the latest. Other columns are kept unless
     a result has their name.
     """
     rows = pack_documents(docs)
     lines = F.split(or_empty("row.text"), "\n")
     outlines = _outlines(rows, lines)
-    blocks = _align(_overlapping_pairs(outlines, min_block_chars, rare_up_to), outlines, min_block_chars)
+    blocks = _align(_overlapping_pairs(outlines, min_block_chars), outlines, min_block_chars)
 
     numbers = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line")
     deletions = blocks.select("later.*", "earlier_id", numbers).groupBy(*DOCUMENT_KEY).agg(
@@ -69,15 +69,22 @@ def _outlines(rows: DataFrame, lines: Column) -> DataFrame:
     return materialize(outlined.distinct())
 
 
-def _overlapping_pairs(outlines: DataFrame, min_block_chars: int, rare_up_to: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     """The keys of the ``longer`` and the ``shorter`` document of each pair that is worth aligning."""
-    held = outlines.withColumn("holder", F.struct("key", F.size("digests").alias("size")))
-    lines = held.select("holder", lane_of("key"), F.inline(F.arrays_zip("digests", "chars"))).where("chars > 0")
-    counted = lines.groupBy("digests").agg(F.min("holder").alias("first"), F.count("*").alias("seen"), lanes_used())
-    shared = join_by_lane(lines, counted.where("seen > 1"), ["digests"]).where("first.key.id < holder.key.id")
 
-    evidence = shared.groupBy("holder", "first").agg(F.min("seen").alias("rarest"), F.sum("chars").alias("chars"))
-    pairs = evidence.where((F.col("rarest") <= rare_up_to) | (F.col("chars") >= min_block_chars))
+    def name_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slabs(batches, "digests", _LINES_AT_ONCE):
+            documents = zip(batch["digests"].to_pylist(), batch["chars"].to_pylist())
+            names = [list(shortest_blocks(digests, chars, min_block_chars)) for digests, chars in documents]
+            yield pa.record_batch([batch["holder"], pa.array(names, pa.list_(pa.binary()))], ["holder", "names"])
+
+    held = outlines.select(F.struct("key", F.size("digests").alias("size")).alias("holder"), "digests", "chars")
+    schema = "holder struct<key: struct<id: long, version: long>, size: int>, names array<binary>"
+    named = held.mapInArrow(name_blocks, schema)
+    blocks = named.select("holder", lane_of("holder.key"), F.explode("names").alias("name"))
+    counted = blocks.groupBy("name").agg(F.min("holder").alias("first"), F.count("*").alias("seen"), lanes_used())
+    shared = join_by_lane(blocks, counted.where("seen > 1"), ["name"]).where("first.key.id < holder.key.id")
+    pairs = shared.select("holder", "first").distinct()
     return materialize(
         pairs.selectExpr(
             "if(holder.size > first.size, holder.key, first.key) AS longer",
@@ -100,25 +107,22 @@ def _align(pairs: DataFrame, outlines: DataFrame, min_block_chars: int) -> DataF
     queue = queue.repartition("longer", "share").sortWithinPartitions("longer", "share", "visits")
 
     def align(batches: Batches) -> Iterator[pa.RecordBatch]:
-        aligner = base = None
+        finder = base = None
         for batch in slabs(batches, "digests", _LINES_AT_ONCE):
             found = []
             for row in batch.to_pylist():
                 if row["visits"]:
-                    found += _blocks_of_later(aligner, base, row, min_block_chars)
+                    found += _blocks_of_later(finder, base, row)
                 else:
-                    aligner, base = Aligner(row["digests"]), row["key"]
+                    finder, base = BlockFinder(row["digests"], row["chars"], min_block_chars), row["key"]
             yield pa.RecordBatch.from_pylist(found, _BLOCKS)
 
     schema = "later struct<id: long, version: long>, earlier_id long, start int, length int"
     return queue.select("key", "visits", "digests", "chars").mapInArrow(align, schema)
 
 
-def _blocks_of_later(aligner: Aligner, base: dict, visitor: dict, min_block_chars: int) -> Iterator[dict]:
-    for start, base_start, length in aligner.common_blocks(visitor["digests"]):
-        if sum(visitor["chars"][start : start + length]) < min_block_chars:
-            continue
-        if visitor["key"]["id"] > base["id"]:
-            yield {"later": visitor["key"], "earlier_id": base["id"], "start": start, "length": length}
-        else:
-            yield {"later": base, "earlier_id": visitor["key"]["id"], "start": base_start, "length": length}
+def _blocks_of_later(finder: BlockFinder, base: dict, visitor: dict) -> Iterator[dict]:
+    in_base = base["id"] > visitor["key"]["id"]
+    later, earlier = (base, visitor["key"]) if in_base else (visitor["key"], base)
+    for start, stop in finder.shared(visitor["digests"], visitor["chars"], in_base):
+        yield {"later": later, "earlier_id": earlier["id"], "start": start, "length": stop - start}

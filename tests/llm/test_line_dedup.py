@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 from hypothesis import given
 from hypothesis import strategies as st
 
+from haulmetry.llm.blocks import BlockFinder
 from haulmetry.llm.line_dedup import remove_repeated_blocks
 from haulmetry.llm.patience import Aligner
 from tests.llm.corpus import bag, documents, odd_rows, paragraphs, with_clashing_columns
@@ -23,6 +24,18 @@ def longest_common(a, b) -> int:
     return row[-1]
 
 
+def shared_lines(earlier, later, min_chars: int = 50) -> set[int]:
+    """The lines of ``later`` in blocks that ``earlier`` holds too, by trying every two starts."""
+    found = set()
+    for a, b in product(range(len(earlier)), range(len(later))):
+        length = 0
+        while a + length < len(earlier) and b + length < len(later) and earlier[a + length] == later[b + length]:
+            length += 1
+        if sum(map(len, later[b : b + length])) >= min_chars:
+            found.update(range(b, b + length))
+    return found
+
+
 def cleaned(spark, texts: dict[int, list[str]], **options) -> dict:
     docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()])
     return {row.doc_id: row for row in remove_repeated_blocks(docs, **options).collect()}
@@ -44,6 +57,35 @@ def test_unique_lines_anchor_the_repeated_ones_around_them():
     assert Aligner("p}}A}q}B}r").common_blocks("x}A}y}B}}z") == [(1, 2, 3), (5, 6, 3)]
 
 
+@given(*[st.lists(st.sampled_from([b"", b"a", b"b", b"cc", b"dddd"]), max_size=12)] * 2, st.integers(0, 6))
+def test_all_shared_blocks_are_found_on_either_side(base, other, min_chars):
+    def outline(lines):
+        return [b"#" + line for line in lines], list(map(len, lines))
+
+    for in_base, pair in ((False, (base, other)), (True, (other, base))):
+        spans = BlockFinder(*outline(base), min_chars).shared(*outline(other), in_base)
+        assert {at for span in spans for at in range(*span)} == shared_lines(*pair, min_chars)
+
+
+def test_blocks_go_however_the_first_holder_of_their_lines_has_them(spark):
+    header, footer, twice, once, *own = paragraphs(1, 20, 20)
+    halves = ["The first half of a short notice", "and the second half of the same"]
+    texts = {
+        1: [footer, own[0], header],
+        2: [header, own[1], footer],
+        3: [header, own[2], own[3], footer],
+        4: [own[4], twice, twice, own[5]],
+        5: [own[6], twice, own[7]],
+        6: [own[8], once, own[9]],
+        7: [own[10], once, own[11], once, own[12]],
+        8: [halves[0], own[13], halves[1]],
+        9: [*halves, own[14]],
+        10: [own[15], *halves],
+    }
+    found = {n: (row.removed_lines, row.partner_ids) for n, row in cleaned(spark, texts).items() if row.removed_lines}
+    assert found == {2: ([0, 2], [1]), 3: ([0, 3], [1]), 5: ([1], [4]), 7: ([1, 3], [6]), 10: ([1, 2], [9])}
+
+
 def test_blocks_leave_the_later_document_whichever_is_longer(spark):
     first, second, own = paragraphs(1, 8), paragraphs(2, 2), paragraphs(3, 9)
     result = cleaned(
@@ -63,7 +105,7 @@ def test_blocks_leave_the_later_document_whichever_is_longer(spark):
 
 def test_copies_without_any_rare_line_are_removed_too(spark):
     shared = paragraphs(1, 4)
-    result = cleaned(spark, {n: [*shared[:2], f"edit {n}", *shared[2:]] for n in range(300)}, rare_up_to=5)
+    result = cleaned(spark, {n: [*shared[:2], f"edit {n}", *shared[2:]] for n in range(300)})
     assert result[0].clean_text == result[0].text
     assert all((result[n].clean_text, result[n].partner_ids) == (f"edit {n}", [0]) for n in range(1, 300))
 
@@ -82,19 +124,14 @@ def test_edited_copies_match_a_comparison_of_all_pairs(spark):
         lines[cut : cut + draw.randrange(6)] = draw.choices(pool, k=draw.randint(1, 4))
         texts.insert(draw.randrange(len(texts)), lines)
 
-    seen = Counter(line for lines in texts for line in lines)
-    first = {line: n for n, lines in reversed(list(enumerate(texts))) for line in lines}
     removed = [set() for _ in texts]
     for earlier, later in combinations(range(len(texts)), 2):
-        owed = [line for line in texts[later] if first[line] == earlier]
-        if any(seen[line] <= 4 for line in owed) or sum(map(len, owed)) >= 50:
-            is_base = len(texts[later]) > len(texts[earlier])
-            base, other = (later, earlier) if is_base else (earlier, later)
-            for *starts, length in Aligner(texts[base]).common_blocks(texts[other]):
-                block = range(starts[is_base], starts[is_base] + length)
-                removed[later].update(block if sum(len(texts[later][at]) for at in block) >= 50 else ())
-
-    result = cleaned(spark, dict(enumerate(texts)), rare_up_to=4)
+        removed[later] |= shared_lines(texts[earlier], texts[later])
+        for start, _, length in Aligner(texts[earlier]).common_blocks(texts[later]):
+            block = range(start, start + length)
+            assert removed[later].issuperset(block) or sum(len(texts[later][at]) for at in block) < 50
+
+    result = cleaned(spark, dict(enumerate(texts)))
     assert [row.removed_lines for _, row in sorted(result.items())] == list(map(sorted, removed))
     assert sum(map(bool, removed)) > 60
 
