@@ -1,7 +1,7 @@
 """Rule-based quality filtering by cross-document line frequency, in built-in Spark functions only.
 
 A line that many documents of one host share is boilerplate: a menu, a footer or a licence notice. Only line hashes
-are shuffled to count them. Each host's few frequent hashes then go to its documents.
+are shuffled to count them. The frequent ones are joined back line by line, so a host may have any number of them.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from haulmetry.llm.lanes import join_by_lane, lane_of, lanes_used
 from haulmetry.llm.rows import or_empty, pack, unpack
 from haulmetry.llm.text import (
     WHITE_SPACE,
-    bisect_right,
     count_covered,
     hash_part,
+    indexes,
     let,
     placed_hashes,
     position_part,
@@ -38,7 +38,8 @@ class QualityLimits:
 
     A document needs ``min_words`` words, of which at most ``max_repeat_percent`` lie in repeated windows. A line
     goes if it is in more than ``max_line_documents`` documents of a host and also in more than ``max_line_share``
-    of them. A document left with less than ``min_kept_percent`` of its words is depleted.
+    of them, or in more than ``line_documents_ceiling`` however large the host is. A document left with less than
+    ``min_kept_percent`` of its words is depleted.
     """
 
     min_words: int = 50
@@ -46,10 +47,11 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_kept_percent: int = 30
+    line_documents_ceiling: int = 10
 
     def __post_init__(self) -> None:
         if self.max_line_share <= 0:
-            raise ValueError("max_line_share must be positive: it bounds the number of frequent lines per host")
+            raise ValueError("max_line_share must be positive; lower line_documents_ceiling to judge by count alone")
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -65,16 +67,17 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     """
     rows = pack(docs, host=or_empty(host), lane=lane_of("doc_id", "text"))
     text = or_empty("row.text")
-    measured = rows.withColumn("base", computed_once(text_statistics(text)))
-    joined = join_by_lane(measured, _frequent_lines(rows, text, limits), ["host"], "left")
-    cleaned = joined.withColumn("clean", computed_once(_without_lines(text, F.col("frequent"))))
+    rows = rows.withColumn("version", F.xxhash64(text))
+    line_words = F.transform(F.split(text, "\n"), lambda line: F.size(split_words(line)))
+    measured = rows.withColumn("base", computed_once(text_statistics(text))).withColumn("line_words", line_words)
+    frequent = _frequent_lines(rows, text, limits).hint("shuffle_hash")
+    joined = join_by_lane(measured, frequent, ["host", "version"], "left")
+    cleaned = joined.select("row", "base.*", *_without_lines(text, F.col("line_words"), F.col("frequent")))
 
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
     depleted = 100 * (words - F.col("n_removed_words")) < limits.min_kept_percent * words
-    judged = cleaned.select("row", "base.*", "clean.*").withColumns(
-        {"base_failed": base_failed, "kept": ~base_failed & ~depleted}
-    )
+    judged = cleaned.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~depleted})
     return unpack(judged, *STATISTICS, "base_failed", "clean_text", "n_removed_lines", "n_removed_words", "kept")
 
 
@@ -128,39 +131,34 @@ def _line_hashes(text: Column) -> Column:
 
 
 def _frequent_lines(rows: DataFrame, text: Column, limits: QualityLimits) -> DataFrame:
-    """Per host, the sorted hashes of its ``frequent`` lines.
-
-    However large a host is, the list is no longer than its mean lines per document over ``max_line_share``.
-    The table is written out, so Spark knows its true size when it chooses between a broadcast and a shuffle.
-    """
-    hashes = F.array_distinct(F.array_compact(_line_hashes(text)))
-    hashed = rows.select("host", "lane", F.xxhash64(text).alias("version"), hashes.alias("hashes"))
+    """Per host and ``version`` of a text, the numbers of its ``frequent`` lines, if it has any."""
+    hashed = rows.select("host", "version", "lane", _line_hashes(text).alias("hashes"))
     texts = materialize(hashed.groupBy("host", "version", "hashes").agg(lanes_used()))
+    texts = texts.withColumnRenamed("lanes", "document_lanes").select("*", lane_of("version"))
 
-    hosts = texts.groupBy("host").agg(F.count("*").alias("documents"), F.bit_or("lanes").alias("document_lanes"))
-    counts = texts.select("host", F.explode("hashes").alias("line")).groupBy("host", "line").count()
-    common = counts.where(F.col("count") > limits.max_line_documents).withColumn("lane", lane_of("line"))
+    hosts = texts.groupBy("host").agg(F.count("*").alias("documents"))
+    held = texts.select("host", "lane", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("line"))
+    counts = held.groupBy("host", "line").agg(F.count("*").alias("count"), lanes_used().alias("line_lanes"))
+    least = min(limits.max_line_documents, limits.line_documents_ceiling)
+    common = materialize(counts.where(F.col("count") > least)).withColumn("lane", lane_of("line"))
     sized = join_by_lane(common, hosts.join(common.groupBy("host").agg(lanes_used()), "host"), ["host"])
-    frequent = sized.where(F.col("count") > limits.max_line_share * F.col("documents"))
-    per_host = frequent.groupBy("host", F.col("document_lanes").alias("lanes"))
-    return materialize(per_host.agg(F.sort_array(F.collect_list("line")).alias("frequent")))
-
-
-def _without_lines(text: Column, frequent: Column) -> Column:
-    def outcome(clean_text: Column, removed: Column) -> Column:
-        return F.struct(
-            clean_text.alias("clean_text"),
-            F.size(removed).cast("long").alias("n_removed_lines"),
-            F.size(split_words(F.array_join(removed, " "))).cast("long").alias("n_removed_words"),
-        )
-
-    def is_frequent(line: Column) -> Column:
-        return (F.get(frequent, bisect_right(frequent, line) - 1) == line).eqNullSafe(True)
-
-    def divided(goes: Column) -> Column:
-        lines = F.split(text, "\n")
-        staying = F.filter(lines, lambda _, at: ~goes[at])
-        return let(F.filter(lines, lambda _, at: goes[at]), lambda gone: outcome(F.array_join(staying, "\n"), gone))
-
-    untouched = outcome(text, F.array().cast("array<string>"))
-    return F.when(frequent.isNull(), untouched).otherwise(let(F.transform(_line_hashes(text), is_frequent), divided))
+    limit = F.least(limits.max_line_share * F.col("documents"), F.lit(limits.line_documents_ceiling))
+    # The table is written out, so Spark knows its true size when it chooses between a broadcast and a shuffle.
+    frequent = materialize(sized.where(F.col("count") > limit).selectExpr("host", "line", "line_lanes AS lanes"))
+
+    lines = texts.select("host", "version", "document_lanes", "lane", F.posexplode("hashes").alias("number", "line"))
+    found = join_by_lane(lines, frequent, ["host", "line"])
+    per_text = found.groupBy("host", "version", F.col("document_lanes").alias("lanes"))
+    return materialize(per_text.agg(F.collect_list("number").alias("frequent")))
+
+
+def _without_lines(text: Column, line_words: Column, frequent: Column) -> list[Column]:
+    def staying(lines: Column) -> Column:
+        return F.array_join(F.transform(F.array_except(indexes(F.size(lines)), frequent), lambda at: lines[at]), "\n")
+
+    gone = F.coalesce(frequent, F.array())
+    return [
+        F.when(frequent.isNull(), text).otherwise(let(F.split(text, "\n"), staying)).alias("clean_text"),
+        F.size(gone).cast("long").alias("n_removed_lines"),
+        F.aggregate(gone, F.lit(0).cast("long"), lambda total, at: total + line_words[at]).alias("n_removed_words"),
+    ]

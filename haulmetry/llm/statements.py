@@ -28,7 +28,7 @@ lines AS (
 hosts AS (SELECT host, count(DISTINCT body) AS texts FROM docs GROUP BY host),
 frequent AS (
     SELECT host, normal FROM lines JOIN hosts USING (host)
-    GROUP BY host, normal, texts HAVING count(DISTINCT version) > greatest(5, 0.01 * texts)
+    GROUP BY host, normal, texts HAVING count(DISTINCT version) > least(10, greatest(5, 0.01 * texts))
 ),
 removed AS (
     SELECT doc_id, count(*) AS lost_lines, sum(n_words)::BIGINT AS lost_words

@@ -67,6 +67,13 @@ def test_copies_count_once_and_the_limit_grows_with_the_host(spark):
     assert bag(lenient, "kept", "n_removed_lines") == {(True, 0): 70}
 
 
+def test_a_line_above_the_ceiling_goes_however_small_its_share_of_the_host(spark):
+    endings = [f"\n{FOOTER}"] * 11 + ["\nA saying that just ten documents quote"] * 10 + [""] * 2979
+    result = apply_quality_rules(documents(spark, [(n, prose(n, 8) + ending) for n, ending in enumerate(endings)]))
+    edited = bag(result.where("n_removed_lines > 0"), "doc_id", "clean_text", "n_removed_words")
+    assert edited == {(n, prose(n, 8), 8): 1 for n in range(11)}
+
+
 def test_very_many_frequent_lines_are_all_removed(spark):
     shared = "\n".join(paragraphs(1, 20_000, words=2))
     result = apply_quality_rules(documents(spark, [(n, f"{shared}\n{prose(n, 5)}") for n in range(6)]))
