@@ -21,6 +21,7 @@ _ROUNDING = 1e-9
 _POINT = ("reading_id", *READING_KEY, "distance_covered")
 _AXES = ("second", "distance_covered")
 _WORTHWHILE_SHRINKING = 0.75
+_SEGMENTS_MERGED = 4
 
 
 def repair_restarts(history: DataFrame) -> DataFrame:
@@ -76,14 +77,14 @@ def resample(history: DataFrame, every: int = MINUTE) -> DataFrame:
 def compress(history: DataFrame, tolerance_km: float = 0.1) -> DataFrame:
     """Points of each truck whose connecting lines stay within ``tolerance_km`` of all its others.
 
-    They are at most twice the fewest that would do, wherever a busy truck is cut into segments.
+    Over all trucks they are at most twice the fewest that would do, wherever a busy truck is cut into segments.
     """
     tolerance = tolerance_km + _ROUNDING / 2
     curve = _curve(history).with_columns(second=F.unix_seconds("reading_ts"))
     if curve.split is None:
         return _vertices(curve, tolerance)
     ordinary, busy = (curve.with_rows(curve.rows.where(part)) for part in (~curve.split, curve.split))
-    return _vertices(ordinary, tolerance).unionByName(_vertices_across_segments(busy, tolerance))
+    return _vertices(ordinary, tolerance).unionByName(_proven_vertices(busy, ordinary, tolerance))
 
 
 def _vertices(curve: Series, tolerance: float) -> DataFrame:
@@ -91,11 +92,36 @@ def _vertices(curve: Series, tolerance: float) -> DataFrame:
     return marked.rows.where("kept").select(*_POINT)
 
 
-def _vertices_across_segments(busy: Series, tolerance: float) -> DataFrame:
+def _proven_vertices(busy: Series, ordinary: Series, tolerance: float) -> DataFrame:
+    """Vertices of the busy trucks, few enough for lower bounds to prove the factor of two over all trucks.
+
+    Every seam weakens a bound. While the proof fails, the trucks at fault are redone with neighbouring segments
+    merged. A curve thus ends up in one piece only if it has failed at every smaller segment size.
+    """
+    kept, excess = _vertices_across_segments(busy, tolerance)
+    spare = _spare_vertices(ordinary, tolerance) if sum(excess.values()) > 0 else 0
+    while sum(excess.values()) > spare:
+        unproven = F.col("truck_id").isin([truck for truck, count in excess.items() if count > 0])
+        wider = busy.rows.where(unproven).withColumn(SEGMENT, (F.col(SEGMENT) / _SEGMENTS_MERGED).cast("int"))
+        busy = busy.with_rows(wider)
+        redone, new_excess = _vertices_across_segments(busy, tolerance)
+        kept, excess = kept.where(~unproven).unionByName(redone), excess | new_excess
+    return kept
+
+
+def _spare_vertices(whole: Series, tolerance: float) -> int:
+    """How many more points these uncut curves could keep and still be within twice the fewest."""
+    marked = whole.with_computed("kept boolean", partial(polyline.vertices, tolerance=tolerance), *_AXES)
+    bound = partial(polyline.least_vertices, tolerance=tolerance)
+    bounded = marked.with_columns(is_end=F.lit(True)).with_computed("needed bigint", bound, *_AXES, "is_end", "kept")
+    trucks = bounded.rows.groupBy("truck_id").agg(F.expr("greatest(0, 2 * max(needed) - count_if(kept)) AS spare"))
+    return trucks.agg(F.sum("spare")).first()[0] or 0
+
+
+def _vertices_across_segments(busy: Series, tolerance: float) -> tuple[DataFrame, dict[int, int]]:
     """Shrink each segment to its outline, then join the outlines and shrink those, while that still pays.
 
-    The segments' lower bounds then prove the result good enough. A curve for which they cannot is simplified in one
-    piece instead. Even that task does not get the truck's readings, only its one point per second.
+    Also returns, per truck, by how many the vertices may exceed twice the fewest, going by the segments' lower bounds.
     """
     ends = busy.with_overall("ends", _first_and_last_second)
     marked = ends.with_columns(is_end=F.array_contains("ends", F.col("second")), vertex=F.lit(True))
@@ -111,11 +137,9 @@ def _vertices_across_segments(busy: Series, tolerance: float) -> DataFrame:
 
     kept = outlines.where("vertex").select(*_POINT)
     tally = kept.unionByName(needed, allowMissingColumns=True).groupBy("truck_id")
-    excess = tally.agg(F.expr("count(reading_id) - 2 * sum(needed) AS excess")).where("excess > 0")
-    # Only split trucks are here, and their number is capped.
-    unproven = F.col("truck_id").isin([row.truck_id for row in excess.collect()])
-    whole = busy.with_rows(busy.rows.where(unproven).withColumn(SEGMENT, F.lit(0)))
-    return kept.where(~unproven).unionByName(_vertices(whole, tolerance))
+    trucks = tally.agg(F.expr("count(reading_id) - 2 * sum(needed) AS excess"), F.count("needed").alias("segments"))
+    # The search itself guarantees the factor for a curve in one piece. The number of split trucks is capped.
+    return kept, dict(trucks.selectExpr("truck_id", "if(segments = 1, least(excess, 0), excess)").collect())
 
 
 def _outlined(curve: Series, tolerance: float) -> Series:

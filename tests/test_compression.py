@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from haulmetry.analytics.odometer import compress
 from haulmetry.operators import polyline
+from haulmetry.operators.series import SEGMENT, Series
 from haulmetry.operators.skew import MIN_ROWS_SETTING
 from haulmetry.plans.sql import statement
 from haulmetry.schemas import TRUCK_HISTORY
@@ -108,6 +109,24 @@ def test_a_noisy_line_stays_within_twice_its_two_ends_wherever_it_is_cut(spark,
     assert fits(np.arange(6000), np.array(values), kept)
 
 
+def test_a_bend_too_gentle_to_show_in_one_segment_is_not_searched_in_one_piece(spark, monkeypatch):
+    compute, sizes = Series.with_computed, []
+
+    def measured(series, *arguments):
+        sizes.extend(size for (size,) in tuples(series.rows.groupBy(SEGMENT).count(), "count"))
+        return compute(series, *arguments)
+
+    monkeypatch.setattr(Series, "with_computed", measured)
+    times = np.arange(1601)
+    values = times**2 / 4000
+    history = frame(spark, TRUCK_HISTORY, [(n, 1, at(n), km, None, None) for n, km in enumerate(values.tolist())])
+    with default_settings(spark, {MIN_ROWS_SETTING: "50"}):
+        kept = sorted(n for (n,) in tuples(compress(history), "reading_id"))
+    # A line can span 40 seconds of this parabola, so 41 points are the fewest.
+    assert fits(times, values, kept) and len(kept) <= 2 * 41
+    assert max(sizes) <= 400
+
+
 def test_splitting_a_busy_steady_truck_leaves_no_seams(spark):
     rows = [(n, 1, at(n), round(n / 45, 2), 80.0, None) for n in range(120_000)]
     assert sorted(tuples(compress(frame(spark, TRUCK_HISTORY, rows)), "reading_id")) == [(0,), (119_999,)]
