@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulmetry.functions.columns import computed_once
+
 # How times are written in JSON bounds.
 BOUND_FORMAT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -23,4 +25,5 @@ def with_range_number(rows: DataFrame, name: str, value: Column, bounds: Sequenc
         middles = bounds[2**level - 1 :: 2 ** (level + 1)]
         middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), kind, BOUND_FORMAT), name)
         rows = rows.withColumn(name, F.col(name) * 2 + F.when(middle <= F.col("_sought"), 1).otherwise(0))
-    return rows.drop("_sought")
+    # Each level uses the one before twice, so a filter that Spark moved below the search would double with every level.
+    return rows.drop("_sought").withColumn(name, computed_once(F.col(name)))

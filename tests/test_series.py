@@ -111,6 +111,13 @@ def test_lookup_equals_a_left_join(spark, rows, tiny_segments):
     assert bag(joined, "id", "name") == Counter((row[2], row[0] and names.get(row[0])) for row in rows)
 
 
+def test_a_filter_on_the_range_number_does_not_multiply_the_bounds_in_the_plan(spark):
+    bounds = [str(bound) for bound in range(7_000_010, 7_000_640, 10)]
+    placed = with_range_number(spark.range(7_000_000, 7_000_640), "n", F.col("id"), bounds).where("n <> 1")
+    assert placed._jdf.queryExecution().optimizedPlan().toString().count(bounds[31]) == 1
+    assert bag(placed, "n") == {(n,): 10 for n in range(64) if n != 1}
+
+
 def test_numbering_skips_excluded_rows(spark, rows, tiny_segments):
     numbered = number_rows(frame(spark, SCHEMA, rows), "n", ["id"], after=100, only=F.col("value") > 0)
     numbers = {row_id: n for n, row_id in enumerate(sorted(row[2] for row in rows if row[3] > 0), start=101)}
