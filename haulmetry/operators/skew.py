@@ -116,5 +116,20 @@ def salted_join(few: DataFrame, many: DataFrame, keys: Sequence[str], lanes: int
     return copied.join(dealt, [*keys, "_lane"]).drop("_lane")
 
 
+def partly_salted_join(
+    few: DataFrame, many: DataFrame, keys: Sequence[str], lanes: int, crowded: DataFrame
+) -> DataFrame:
+    """``salted_join`` for tables, in which only the keys listed in ``crowded`` have their rows of ``few`` copied."""
+    if crowded.isEmpty():
+        return few.join(many, list(keys))
+    wide = crowded.select(*keys, F.lit(lanes).alias("_lanes"))
+    few, many = (lookup(side, wide, keys).fillna({"_lanes": 1}) for side in (few, many))
+    copied = few.withColumn("_lane", F.expr("explode(sequence(0L, _lanes - 1))")).drop("_lanes")
+    dealt = many.withColumn("_lane", F.pmod(F.xxhash64(*many.columns), "_lanes")).drop("_lanes")
+    # A stated partition count keeps Spark from merging lanes again because their input looks small.
+    tasks, lane = int(few.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, "_lane"]
+    return copied.repartition(tasks, *lane).join(dealt.repartition(tasks, *lane).hint("merge"), lane).drop("_lane")
+
+
 def _key_hash_sql(keys: Sequence[str]) -> str:
     return "xxhash64(0" + "".join(f", `{key}`" for key in keys) + ")"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +11,46 @@ from pyspark.sql import functions as F
 from haulmetry.functions.columns import present
 from haulmetry.functions.driving import SPEED_LIMIT_KMH, is_speeding
 from haulmetry.operators.metrics import filter_speeding
-from haulmetry.operators.skew import lookup, salted_join, segment_rows
+from haulmetry.operators.skew import lookup, partly_salted_join, salted_join, segment_rows
 from haulmetry.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 1_000_000
 
-# The tasks that share each key of a streaming join. A stream cannot be sampled and its state cannot be dealt anew,
-# so it is salted from the start, at the price of one copy of each speeding reading per lane.
+# The tasks that share a key of a streaming join. A stream cannot be sampled and its state cannot be dealt anew,
+# so their number is fixed from the start.
 STREAM_LANES = 8
 
+# A table's moment with at most this many readings stays in one lane.
+READINGS_PER_LANE = 64
 
-def join_speeding(readings: DataFrame, on: Sequence[str], limit: float = SPEED_LIMIT_KMH, lanes: int = 1) -> DataFrame:
+
+def join_speeding(
+    readings: DataFrame,
+    on: Sequence[str],
+    limit: float = SPEED_LIMIT_KMH,
+    lanes: int = 1,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """Pair each speeding reading with every reading, itself included, that has the same non-null ``on``.
 
     The speeding reading keeps its column names; the partner's get the prefix ``other_``. On a stream,
     pairs match across batches, and state is dropped only if a watermarked column is part of ``on``.
-    A time in ``on`` already spreads a busy truck; more ``lanes`` also spread a flood at one instant.
+    A time in ``on`` already spreads a busy truck; more ``lanes`` also spread a flood at one instant. That takes
+    a copy per lane of each speeding reading of a stream, but only of those in the crowded moments of a table.
+
+    ``earlier`` holds readings that have been paired among themselves already; they are paired only with ``readings``.
     """
-    return salted_join(filter_speeding(readings, limit), _as_partners(readings, on), on, lanes)
+    known = readings if earlier is None else readings.unionByName(earlier)
+    join = salted_join
+    if lanes > 1 and not readings.isStreaming:
+        crowded = known.where(present(*on)).groupBy(*on).count().where(F.col("count") > READINGS_PER_LANE)
+        join = partial(partly_salted_join, crowded=materialize(crowded))
+
+    def pairs(first: DataFrame, second: DataFrame) -> DataFrame:
+        return join(filter_speeding(first, limit), _as_partners(second, on), on, lanes)
+
+    own = pairs(readings, known)
+    return own if earlier is None else own.unionByName(pairs(earlier, readings))
 
 
 def join_speeding_in_blocks(

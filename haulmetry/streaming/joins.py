@@ -12,13 +12,14 @@ from haulmetry.functions.times import add_seconds, floor_time
 from haulmetry.operators.phone_messages import decode_sensor_values
 from haulmetry.operators.ranks import distribution, nearest_rank
 from haulmetry.operators.skew import lookup, salted_join
-from haulmetry.operators.speeding_join import STREAM_LANES, join_speeding
+from haulmetry.operators.speeding_join import STREAM_LANES
 from haulmetry.operators.truck_messages import decode_readings, is_punctual, timed_readings
 from haulmetry.schemas import ACCELEROMETER, LOG_POSITION
 from haulmetry.sources.formats import PARQUET
-from haulmetry.sources.tables import Batch, Table
+from haulmetry.sources.tables import Batch, FolderTable, Table
 from haulmetry.streaming.lateness import ARRIVAL_SLACK, EVENT_SLACK, split_punctual
 from haulmetry.streaming.outputs import to_files, to_handler
+from haulmetry.streaming.pairing import to_speeding_pairs
 from haulmetry.streaming.runner import StreamRunner
 
 SPEEDING_PAIRS = (
@@ -40,27 +41,32 @@ JOLT_ACCELERATION = 15.0
 def pair_speeding(messages: DataFrame, folder: str, runner: StreamRunner, lanes: int = STREAM_LANES) -> None:
     """Pair each punctual speeding message with every such message of its truck in the same second.
 
-    The watermarked second is a join key, so Spark drops a reading once no partner can still arrive.
+    A truck's readings are remembered ten minutes to a bundle, which Spark drops once no partner can still arrive.
     """
     runner.pin("lanes", lanes)
     punctual, aside = split_punctual(messages, f"{folder}/aside")
     readings = punctual.select(*LOG_POSITION, "truck_id", "event_second", "distance_covered", "engine_speed")
     watched = readings.withWatermark("event_second", EVENT_SLACK)
-    pairs = join_speeding(watched, ["truck_id", "event_second"], lanes=lanes).selectExpr(
-        *LOG_POSITION,
-        "other_log_partition AS other_partition",
-        "other_log_offset AS other_offset",
-        "truck_id",
-        "event_second",
-        "distance_covered",
-        "other_engine_speed AS engine_speed",
-    )
-    runner.run(to_files("pairs", pairs, f"{folder}/pairs"), aside)
+    table = FolderTable(runner.spark, f"{folder}/pairs")
+
+    def store(pairs: DataFrame, batch: Batch) -> None:
+        named = pairs.selectExpr(
+            *LOG_POSITION,
+            "other_log_partition AS other_partition",
+            "other_log_offset AS other_offset",
+            "truck_id",
+            "event_second",
+            "distance_covered",
+            "other_engine_speed AS engine_speed",
+        )
+        table.append(named, batch)
+
+    runner.run(to_speeding_pairs("pairs", watched, store, lanes), aside)
 
 
 def read_speeding_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs written by ``pair_speeding``."""
-    return PARQUET.read(spark, f"{folder}/pairs", SPEEDING_PAIRS)
+    return FolderTable(spark, f"{folder}/pairs").read_or_empty(SPEEDING_PAIRS)
 
 
 def pair_jolts(

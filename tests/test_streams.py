@@ -269,6 +269,25 @@ def test_speeding_pairs_match_across_restarts_and_are_then_forgotten(spark, work
         job(inbox.stream, lanes=2)
 
 
+def test_speeding_pairs_need_no_state_row_per_reading_and_survive_a_crash(spark, work, inbox, monkeypatch):
+    job = partial(joins.pair_speeding, folder=work.folder, runner=work.runner())
+    speeds = {n: (90.0, 50.0, None, NAN, 80.0, 81.0, 0.0)[n % 7] for n in range(300)}
+    sent = [message(n, 1, n % 100, speed=speed) for n, speed in speeds.items()]
+    feed(inbox, job, sent[:150])
+    assert state_rows(work.runner(), "pairs") == 1 + STREAM_LANES
+
+    table = work.table("pairs")
+    monkeypatch.setattr(joins, "FolderTable", lambda spark, path: table)
+    crash_once(table, "append", after=True)
+    feed_and_crash(inbox, job, sent[150:250])
+    feed(inbox, job, [*sent[250:], sent[0]])
+
+    offsets = [*speeds, 0]
+    expected = Counter((a, b) for a in offsets for b in offsets if a % 7 in (0, 3, 5) and a % 100 == b % 100)
+    assert bag(joins.read_speeding_pairs(spark, work.folder), "log_offset", "other_offset") == expected
+    assert state_rows(work.runner(), "pairs") == 1 + STREAM_LANES
+
+
 def test_jolts_wait_for_a_truck_stream_that_lags_and_the_reverse(spark, work, inbox, tmp_path):
     phones = Inbox(spark, tmp_path / "phones", PHONE_MESSAGES)
     job = partial(joins.pair_jolts, phone_messages=phones.stream, folder=work.folder, runner=work.runner())
