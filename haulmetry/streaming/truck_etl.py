@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from haulmetry.operators.metrics import combine_metrics, distance_speed_ratio, scale_speed
 from haulmetry.operators.speeding_join import STREAM_LANES, join_speeding
 from haulmetry.operators.truck_messages import decode_readings, with_finite_measures
-from haulmetry.schemas import LOG_POSITION, MEASURES
+from haulmetry.schemas import LOG_POSITION, MEASURES, SchemaMismatch
 from haulmetry.session import in_parallel
 from haulmetry.sources.formats import CSV
 from haulmetry.sources.tables import Batch, FolderTable, Table
+from haulmetry.streaming.archive import ReadingArchive
 from haulmetry.streaming.loads import STORED_MESSAGES
-from haulmetry.streaming.outputs import to_files, to_handler
+from haulmetry.streaming.outputs import to_handler
 from haulmetry.streaming.runner import StreamRunner
 
 # The CSV folders and their columns, in file order.
@@ -27,14 +28,18 @@ CSV_OUTPUTS = {
     "joined": ("ts_text", "distance_covered", "engine_speed"),
 }
 
+JOIN_KEY = ("truck_id", "ts_text")
 
-def export_views(readings: DataFrame, lanes: int = STREAM_LANES) -> dict[str, DataFrame]:
-    """The content of each CSV folder, for a table or a stream of decoded readings.
+
+def export_views(
+    readings: DataFrame, lanes: int = STREAM_LANES, earlier: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The content of each CSV folder, for a table or a stream of decoded readings, or what they add to ``earlier``.
 
     ``joined`` pairs readings on their exact clock text however far apart they arrive, so on a stream
     its state grows without end. ``streaming.joins.pair_speeding`` is the variant that forgets.
     """
-    pairs = join_speeding(readings, ["truck_id", "ts_text"], lanes=lanes)
+    pairs = join_speeding(readings, JOIN_KEY, lanes=lanes, earlier=earlier)
     views = {
         "full": scale_speed(readings),
         "speed": scale_speed(readings),
@@ -55,23 +60,24 @@ def run_truck_etl(
 ) -> None:
     """Write the five CSV outputs under ``folder`` and append the decoded readings to ``table``.
 
-    Streaming queries share no work, so one query decodes each batch into scratch space, writes the five outputs
-    that need no state from there, and drops it. The join is a second query. ``writers`` limits the tasks, and so
-    the small files, of each CSV batch; ``lanes`` tasks share each key of the join.
+    Streaming queries share no work, so one query decodes each batch into scratch space, writes all six outputs
+    from there, and drops it. The join finds earlier readings in an archive beside the checkpoint. ``writers`` limits
+    the tasks, and so the small files, of each CSV batch; ``lanes`` tasks share each crowded key of the join.
     """
+    if (runner.checkpoint / "queries/joined").exists():
+        raise SchemaMismatch(f"{runner.checkpoint} holds its earlier readings as join state, not as an archive")
     runner.pin("lanes", lanes)
-    exports = {name: _export(runner.spark, folder, name) for name in CSV_OUTPUTS if name != "joined"}
+    exports = {name: _export(runner.spark, folder, name) for name in CSV_OUTPUTS}
+    archive = ReadingArchive(runner.checkpoint / "readings", JOIN_KEY)
 
     def distribute(rows: DataFrame, batch: Batch) -> None:
-        views = export_views(rows.repartition(writers) if writers else rows)
-        writes = [(table, with_finite_measures(rows)), *((export, views[name]) for name, export in exports.items())]
+        views = export_views(rows, lanes, archive.earlier(rows, batch))
+        writes = [(exports[name], view.repartition(writers) if writers else view) for name, view in views.items()]
+        writes += [(archive, rows), (table, with_finite_measures(rows))]
         in_parallel(rows.sparkSession, lambda target, content: target.append(content, batch), writes)
 
     readings = decode_readings(messages).select(*LOG_POSITION, "truck_id", "ts_text", *MEASURES)
-    runner.run(
-        to_handler("exports", readings, distribute)._replace(parts=(*exports, "table")),
-        to_files("joined", export_views(readings, lanes)["joined"], f"{folder}/joined", CSV, writers),
-    )
+    runner.run(to_handler("exports", readings, distribute)._replace(parts=(*exports, "table")))
 
 
 def read_etl_outputs(folder: str, table: Table) -> DataFrame:
@@ -79,10 +85,7 @@ def read_etl_outputs(folder: str, table: Table) -> DataFrame:
     outputs = {}
     for name, columns in CSV_OUTPUTS.items():
         schema = ", ".join(f"{column} {'string' if column == 'ts_text' else 'double'}" for column in columns)
-        if name == "joined":
-            outputs[name] = CSV.read(table.spark, f"{folder}/{name}", schema)
-        else:
-            outputs[name] = _export(table.spark, folder, name).read_or_empty(schema)
+        outputs[name] = _export(table.spark, folder, name).read_or_empty(schema)
     outputs["table"] = table.read_or_empty(STORED_MESSAGES).selectExpr("nullif(ts_text, '') AS ts_text", *MEASURES)
     labelled = (rows.select(F.lit(name).alias("sink"), "*") for name, rows in outputs.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

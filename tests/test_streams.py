@@ -69,6 +69,35 @@ def test_main_job_fails_as_one_and_resumes_every_output(work, inbox):
     assert bag(work.runner().progress.totals(), "stream_name") == Counter(zip([*truck_etl.CSV_OUTPUTS, "table"]))
 
 
+def test_main_job_pairs_across_batches_and_crashes_without_rows_of_state(work, inbox):
+    table = work.table("table")
+    job = partial(truck_etl.run_truck_etl, folder=work.folder, table=table, runner=work.runner())
+    first = [(1, 1, 0, 90.0), (1, 1, 0, 90.0), (2, 1, DAY, 50.0), (3, None, 0, 90.0), (4, 2, 0, float("inf"))]
+    second = [(5, 1, 0, None), (6, 1, DAY, 85.0), (7, 1, 0.5, 60.0), (8, None, 0, 70.0)]
+    third = [(9, 1, 0, 95.0), (10, 2, 0, 10.0), (2, 1, DAY, 50.0)]
+
+    def sent(rows):
+        return [message(n, truck, clock, n * DAY, speed=speed, distance=float(n)) for n, truck, clock, speed in rows]
+
+    for rows in (first, second):
+        crash_once(table, "append", after=True)
+        feed_and_crash(inbox, job, sent(rows))
+        job(inbox.stream)
+    feed(inbox, job, sent(third))
+
+    keyed = [row for row in first + second + third if row[1]]
+    expected = Counter((a[0], b[3]) for a in keyed for b in keyed if (a[3] or 0) > 80 and a[1:3] == b[1:3])
+    joined = truck_etl.read_etl_outputs(work.folder, table).where("sink = 'joined'")
+    assert bag(joined, "distance_covered", "engine_speed") == expected
+    assert state_rows(work.runner(), "joined") == 0
+
+
+def test_main_job_refuses_a_checkpoint_whose_readings_are_in_join_state(work, inbox):
+    (work.runner().checkpoint / "queries/joined").make_folder()
+    with pytest.raises(SchemaMismatch, match="as join state"):
+        truck_etl.run_truck_etl(inbox.stream, work.folder, work.table("table"), work.runner())
+
+
 def test_a_stuck_clock_is_joined_by_several_tasks_and_leaves_no_copy_of_the_topic(spark, work, inbox):
     table, scratch = work.table("table"), SharedPath(spark, shared_root(spark))
     before = set(scratch.names())
